@@ -1,3 +1,8 @@
 """GPS trip analytics on Spark: from GPX recordings to trips, reports, maps and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python workers travel with their job, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

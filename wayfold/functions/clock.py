@@ -101,3 +101,8 @@ def weekday_name(time: Column) -> Column:
 def hour_of_day(time: Column) -> Column:
     """0 to 23."""
     return F.hour(time).cast("long")
+
+
+def days_between(first: Column, last: Column) -> Column:
+    """All dates from ``first`` to ``last``, both included."""
+    return F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda days: F.date_add(first, days))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 EQUATOR_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 MEAN_RADIUS_KM = 6371.0088
+KM_PER_DEGREE = math.radians(MEAN_RADIUS_KM)
 
 _POLAR_RADIUS_KM = EQUATOR_RADIUS_KM * (1 - FLATTENING)
 _ECCENTRICITY_2 = FLATTENING * (2 - FLATTENING)

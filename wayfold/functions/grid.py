@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 CELL = ("cell_y", "cell_x")
 
+# Makes cell numbers positive. It is no power of two, so that the equator is no border of large tiles.
+_ID_OFFSET = 999_999_937
+
 
 def cell_columns(cells_per_degree: int | Column, prefix: str = "") -> dict[str, Column]:
     """``cell_y`` and ``cell_x`` of the position in ``<prefix>latitude`` and ``<prefix>longitude``."""
@@ -14,6 +17,22 @@ def cell_columns(cells_per_degree: int | Column, prefix: str = "") -> dict[str,
     }
 
 
+def cell_id(cell_y: Column, cell_x: Column) -> Column:
+    """One number for a cell, which sorts like ``(cell_y, cell_x)``."""
+    return F.shiftleft(cell_y + _ID_OFFSET, 32) + (cell_x + _ID_OFFSET)
+
+
+def cell_from_id(identifier: Column) -> tuple[Column, Column]:
+    """``cell_y`` and ``cell_x`` of a ``cell_id``."""
+    return F.shiftright(identifier, 32) - _ID_OFFSET, identifier % (1 << 32) - _ID_OFFSET
+
+
+def tile_of(identifier: Column, bits: int) -> Column:
+    """A key for the square of ``2 ** bits`` cells a side that holds a ``cell_id``."""
+    low_bits = (1 << min(bits, 31)) - 1
+    return identifier.bitwiseOR(low_bits << 32 | low_bits)
+
+
 def cube_of(vector: tuple[Column, ...], side_km: float) -> Column:
     """The key of the cube that holds a ``sphere_vector``.
 

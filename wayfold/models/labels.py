@@ -1,0 +1,12 @@
+"""How travellers say they moved."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MODES = ("walk", "bike", "bus", "car")
+
+
+def with_label(trips: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each trip's ``label``: its stated activity if that is one of ``MODES``, in any case or padding."""
+    activity = F.lower(F.trim("activity"))
+    return trips.join(labels.where(activity.isin(*MODES)).select("trip", activity.alias("label")), "trip", "left")

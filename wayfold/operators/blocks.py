@@ -14,9 +14,11 @@ Functions that return points leave the columns ``_span`` and ``_block`` on them,
 step reuses the partitioning. ``without_blocks`` removes them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -95,9 +97,51 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.dropDuplicates(list(POINT_KEY))
 
 
-def sorted_blocks(points: DataFrame) -> DataFrame:
-    """Each point once, with every block whole, contiguous and in step order within one partition."""
-    return _first_copies(in_blocks(points), _BLOCK.window(), {}).sortWithinPartitions(*BLOCK_KEY, "step")
+def distinct_blocks(points: DataFrame) -> DataFrame:
+    """Each point once, partitioned by block."""
+    return _first_copies(in_blocks(points), _BLOCK.window(), {})
+
+
+def map_blocks(
+    points: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``function`` over the distinct points of many whole blocks at a time, each in step order.
+
+    Besides the points it gets the row numbers at which the blocks start, and after them the row count.
+    """
+    window = _BLOCK.window()
+    marked = _first_copies(in_blocks(points), window, {"_opens": F.lag("step").over(window).isNull()})
+
+    def in_whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = None
+        for batch in batches:
+            arrived = pa.Table.from_batches([batch])
+            pending = arrived if pending is None else pa.concat_tables([pending, arrived])
+            bounds = np.flatnonzero(pending["_opens"].to_numpy())
+            if len(bounds) > 1:
+                yield from function(pending.slice(0, bounds[-1]), bounds).to_batches()
+                pending = pending.slice(bounds[-1])
+        if pending:
+            yield from function(pending, np.array([0, len(pending)])).to_batches()
+
+    return marked.sortWithinPartitions(*BLOCK_KEY, "step").mapInArrow(in_whole_blocks, schema)
+
+
+def concatenate(
+    points: DataFrame, text: Column, separator: str, within: Scope, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per trip or segment of distinct ``points``, with their ``text`` joined up in order.
+
+    Blocks are sorted and joined in parallel; only their finished texts meet in one task.
+    """
+    rows = in_blocks(points).withColumns({"text": text} | {name: value for name, (_, value) in measures.items()})
+    for level in _LEVELS[within]:
+        pieces = F.sort_array(F.collect_list(F.struct(*level.order, "text")))
+        rows = rows.groupBy(*level.keys).agg(
+            F.array_join(pieces.text, separator).alias("text"),
+            *(reducer(F.col(name), level.position()).alias(name) for name, (reducer, _) in measures.items()),
+        )
+    return without_blocks(rows)
 
 
 def with_previous(points: DataFrame, columns: Sequence[str], within: Scope = "trip") -> DataFrame:
@@ -149,9 +193,11 @@ def with_sequence(points: DataFrame) -> DataFrame:
     """Each point once, with ``seq`` numbering the points of its trip from 0."""
     points = in_blocks(points)
     sizes = points.groupBy(*BLOCK_KEY).agg(F.size(F.collect_set("step")).cast("long").alias("seq"))
-    seeded = _union(points.withColumn("seq", F.lit(1)), _carried(sizes, _LEVELS["trip"], ["seq"], _TOTAL))
+    seeded = _union(points, _carried(sizes, _LEVELS["trip"], ["seq"], _TOTAL))
     window = _BLOCK.window()
-    return _first_copies(seeded, window, {"seq": F.sum("seq").over(_so_far(window)) - 1})
+    # Every block's seed takes the first rank, and copies of a point share theirs.
+    seq = F.coalesce(F.max("seq").over(_so_far(window)), F.lit(0)) + F.dense_rank().over(window) - 2
+    return _first_copies(seeded, window, {"seq": seq})
 
 
 def with_trip_values(points: DataFrame, trips: DataFrame) -> DataFrame:
@@ -168,6 +214,7 @@ def fold_trips(
     linked: Sequence[str] = (),
     leg_totals: Mapping[str, Column] | None = None,
     leg_maxima: Mapping[str, Column] | None = None,
+    leg_values: Mapping[str, Column] | None = None,
     skip_nulls: bool = False,
 ) -> DataFrame:
     """One row per trip, summing up its points and the legs between them in a single pass.
@@ -177,9 +224,10 @@ def fold_trips(
         linked: The columns that leg expressions use, as ``<column>`` and ``previous_<column>``.
         leg_totals: Sums of an expression over the legs. Nulls count as 0, and so does a lack of legs.
         leg_maxima: Greatest values of an expression over the legs.
+        leg_values: Columns to work out once per leg, for the totals and maxima to use.
         skip_nulls: Link each known value to the known value before it, passing over nulls.
     """
-    leg_totals, leg_maxima = leg_totals or {}, leg_maxima or {}
+    leg_totals, leg_maxima, leg_values = leg_totals or {}, leg_maxima or {}, dict(leg_values or {})
     opening, carry = (first_known, _LAST_KNOWN) if skip_nulls else (first_value, _PREVIOUS)
     results = (
         {name: measure.reducer for name, measure in measures.items()}
@@ -195,6 +243,7 @@ def fold_trips(
     copies = F.count("*").over(window.rangeBetween(Window.currentRow, Window.currentRow))
     pieces = (
         _first_copies(in_blocks(points), window, linking | {"copies": copies})
+        .withColumns(leg_values)
         .withColumns(
             {name: measure.value for name, measure in measures.items()}
             | {f"_closing_{name}": F.col(name) for name in linked}
@@ -211,7 +260,7 @@ def fold_trips(
         window = level.window()
         linking = {f"previous_{name}": carry.from_earlier(f"_closing_{name}", window) for name in linked}
         ranked = pieces.withColumns(linking | {"_rank": F.row_number().over(window)})
-        pieces = ranked.withColumns(bridged).groupBy(*level.keys).agg(*merge)
+        pieces = ranked.withColumns(leg_values).withColumns(bridged).groupBy(*level.keys).agg(*merge)
     return pieces.select("trip", *results)
 
 

@@ -9,11 +9,6 @@ from wayfold.operators.frames import stack, with_costly_column, with_position
 from wayfold.operators.trips import MEASUREMENTS
 
 
-def distinct_fixes(fixes: DataFrame) -> DataFrame:
-    """Each ``fix_id`` once. Rows that share one are copies."""
-    return fixes.distinct()
-
-
 def with_fix_time(fixes: DataFrame) -> DataFrame:
     """Add ``time``, the phone's clock as written in ``time_text``."""
     return with_costly_column(fixes, "time", clock.read_time(F.col("time_text")))
@@ -41,7 +36,7 @@ def number_fixes(fixes: DataFrame, gap_seconds: int = 300) -> DataFrame:
     segment. One range sort numbers all fixes, however they are spread over trips and times. No gap
     fits inside a time slot of the same length, so segments are found from one row per slot.
     """
-    usable = with_fix_time(distinct_fixes(fixes.select("fix_id", "trip", "time_text", *MEASUREMENTS[1:])))
+    usable = with_fix_time(fixes.select("fix_id", "trip", "time_text", *MEASUREMENTS[1:]).distinct())
     usable = usable.where(F.col("time").isNotNull() & is_position(F.col("latitude"), F.col("longitude")))
     ordered = with_position(usable.drop("time_text"), ["trip", "time", "fix_id"])
     ordered = ordered.withColumn("slot", clock.time_slot(F.col("time"), gap_seconds))

@@ -1,5 +1,6 @@
 """General table operators: selecting, stacking, de-duplicating, counting and numbering rows."""
 
+import json
 import operator
 from collections.abc import Sequence
 from datetime import date
@@ -77,16 +78,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, numbering all rows from 1 in ``order``, which should leave no ties.
 
-    Rows are sorted by range and numbered within each partition. The only serial step adds up the
-    partitions' sizes; it sees one row per partition, which also bounds the broadcast.
+    Rows are sorted by range and numbered within each partition. Only the partitions' sizes are
+    collected, to find out where each partition's numbers start.
     """
     numbering = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(numbering))
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-    shift = F.sum("_size").over(Window.orderBy("_part")) - F.col("_last_id")
-    shifts = F.broadcast(parts.select("_part", shift.alias("_shift")))
-    position = (F.col("_id") + F.col("_shift")).alias("position")
-    return ordered.join(shifts, "_part").select(*rows.columns, position)
+    parts = sorted(ordered.groupBy("_part").agg(F.count("*"), F.max("_id")).collect())
+    shifts = [0] * (parts[-1][0] + 1 if parts else 0)
+    rows_so_far = 0
+    for part, size, last_id in parts:
+        rows_so_far += size
+        shifts[part] = rows_so_far - last_id
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
+    return ordered.select(*rows.columns, (F.col("_id") + shift).alias("position"))
 
 
 def value_counts(rows: DataFrame, column: str, name: str = "count") -> DataFrame:

@@ -11,7 +11,7 @@ from wayfold.functions.grid import cube_of, cubes_within
 from wayfold.operators.blocks import POINT_KEY, distinct_points
 from wayfold.operators.frames import with_prefix
 from wayfold.operators.sizing import fits_broadcast
-from wayfold.operators.trips import trip_endpoints
+from wayfold.operators.trips import first_and_last_points, trip_endpoints
 
 _AXES = ("_x", "_y", "_z")
 _CUBES_PER_PLACE = 8
@@ -99,17 +99,16 @@ def geocode_endpoints(points: DataFrame, index: PlaceIndex) -> DataFrame:
     return index.locate(trip_endpoints(points), ["place_id", *ADDRESS_FIELDS])
 
 
-def endpoint_addresses(points: DataFrame, index: PlaceIndex) -> DataFrame:
-    """The key and address of each trip's first and last point; one row if they are the same point."""
-    ends = trip_endpoints(points, ["segment", "step", "latitude", "longitude"]).drop("role").distinct()
-    return index.locate(ends).select(*POINT_KEY, *ADDRESS_FIELDS)
+def addressed_end_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
+    """Each trip's first and last point with the nearest address."""
+    return index.locate(first_and_last_points(points))
 
 
 def attach_addresses(points: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each point once, with the address that ``addresses`` holds for its key, or nulls."""
-    return distinct_points(points).join(addresses, list(POINT_KEY), "left")
+    return distinct_points(points).join(addresses.select(*POINT_KEY, *ADDRESS_FIELDS), list(POINT_KEY), "left")
 
 
 def enrich_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
     """The enriched layer: each point once, with an address on each trip's first and last point."""
-    return attach_addresses(points, endpoint_addresses(points, index))
+    return attach_addresses(points, addressed_end_points(points, index))

@@ -29,9 +29,15 @@ TRIP_VALUES = ("elapsed_time", "distance", "average_speed")
 END_VALUES = (*MEASUREMENTS, *ADDRESS_FIELDS, "weekday", "hour")
 
 
-def leg_km() -> Column:
-    """The geodesic from the previous point to this one."""
-    return geodesic_km("previous_latitude", "previous_longitude", "latitude", "longitude")
+def leg_km(prefix: str = "") -> Column:
+    """The geodesic from the previous point to the one in ``<prefix>latitude`` and ``<prefix>longitude``."""
+    position = f"{prefix}latitude", f"{prefix}longitude"
+    return geodesic_km(*(f"previous_{name}" for name in position), *position)
+
+
+def direct_km() -> Column:
+    """The geodesic from a trip's origin to its destination."""
+    return geodesic_km("origin_latitude", "origin_longitude", "destination_latitude", "destination_longitude")
 
 
 def leg_seconds() -> Column:
@@ -95,20 +101,24 @@ def trip_endpoints(points: DataFrame, columns: Sequence[str] = MEASUREMENTS) ->
     return trip_ends(points).select("trip", F.inline(F.array(*ends)))
 
 
+def first_and_last_points(points: DataFrame) -> DataFrame:
+    """Each trip's first and last point as they stand; one row if they are the same point."""
+    columns = ("segment", "step", *MEASUREMENTS)
+    ends = {"first": first_value, "last": last_value}
+    measures = {f"{end}_{name}": Measure(pick, F.col(name)) for end, pick in ends.items() for name in columns}
+    rows = [F.struct(*(F.col(f"{end}_{name}").alias(name) for name in columns)) for end in ends]
+    return reduce_trips(points, measures).select("trip", F.inline(F.array_distinct(F.array(*rows))))
+
+
 def trip_metrics(points: DataFrame) -> DataFrame:
     """One row per trip: ``points``, the ``end_measures``, whole minutes, km and km/h.
 
     Pauses count as time, and the legs between segments as distance. The speed is worked out from the
     whole minutes, so that the three published figures agree with each other.
     """
-    return (
-        fold_trips(
-            points,
-            {"points": count_where(), **end_measures()},
-            linked=["latitude", "longitude"],
-            leg_totals={"distance": leg_km()},
-        )
-    ).transform(with_duration_and_speed)
+    measures = {"points": count_where(), **end_measures()}
+    trips = fold_trips(points, measures, linked=["latitude", "longitude"], leg_totals={"distance": leg_km()})
+    return with_duration_and_speed(trips)
 
 
 def with_duration_and_speed(trips: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.analytics.demand import report_cube
+from wayfold.operators.frames import stack
 from wayfold.operators.places import PlaceIndex, enrich_points
-from wayfold.operators.trips import point_features, trip_table
+from wayfold.operators.trips import TRIP_VALUES, point_features, trip_table
 from wayfold.plans.workspace import POINT_TABLE, REPORT_TABLE, TRIP_TABLE, Workspace
 from wayfold.scratch import cached
 from wayfold.sources import gpx
@@ -69,6 +70,22 @@ def publish_report(workspace: Workspace) -> DataFrame:
     return _publish(workspace, REPORT_TABLE, report_cube(workspace.tables.read(TRIP_TABLE)))
 
 
+def reconcile(workspace: Workspace) -> DataFrame:
+    """Each published trip's headline values, after its row counts in both layers and the point table.
+
+    The three counts are equal unless a run has lost or doubled rows.
+    """
+    outputs = {
+        "merged_rows": workspace.merged.read(),
+        "enriched_rows": workspace.enriched.read(),
+        "feature_rows": workspace.tables.read(POINT_TABLE),
+    }
+    rows = stack(*(points.select("trip", F.lit(name).alias("output")) for name, points in outputs.items()))
+    counts = rows.groupBy("trip").agg(*(F.count_if(F.col("output") == name).alias(name) for name in outputs))
+    trips = workspace.tables.read(TRIP_TABLE).join(counts, "trip", "left").fillna(0, list(outputs))
+    return trips.select("trip", *outputs, *TRIP_VALUES, "origin_city", "destination_city")
+
+
 def _publish(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
     workspace.tables.replace(name, rows)
     return workspace.tables.read(name)

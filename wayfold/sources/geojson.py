@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.operators.blocks import BLOCK_KEY, sorted_blocks
-from wayfold.operators.reducers import first_known
+from wayfold.operators.blocks import concatenate, distinct_blocks
+from wayfold.operators.reducers import Measure, count_where, first_known
 
 # A point and a line nest their coordinates to different depths, so they are first read as text.
 FEATURE_SCHEMA = (
@@ -16,17 +16,11 @@ FEATURE_SCHEMA = (
 def segment_features(points: DataFrame) -> DataFrame:
     """The text of one feature per trip and segment: a ``LineString``, or a ``Point`` for a lone point.
 
-    Blocks of points are sorted and written as text in parallel. A feature is a single line, though,
-    so the finished text of each segment does pass through one task.
+    A feature is a single line of text, so each segment's coordinates must fit in one.
     """
-    position = F.format_string("[%s,%s]", F.col("longitude").cast("string"), F.col("latitude").cast("string"))
-    rows = sorted_blocks(points).withColumns({"text": position, "points": F.lit(1)})
-    for keys, order in ((BLOCK_KEY, "step"), (("trip", "segment"), "_block")):
-        rows = rows.groupBy(*keys).agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct(order, "text"))).text, ",").alias("text"),
-            F.sum("points").alias("points"),
-            first_known(F.col("time"), F.col(order)).alias("time"),
-        )
+    position = F.concat(F.lit("["), "longitude", F.lit(","), "latitude", F.lit("]"))
+    measures = {"points": count_where(), "time": Measure(first_known, F.col("time"))}
+    rows = concatenate(distinct_blocks(points), position, ",", "segment", measures)
     start_time = F.replace(F.col("time").cast("string"), F.lit(" "), F.lit("T")).alias("start_time")
     properties = F.to_json(F.struct("trip", "segment", start_time), {"ignoreNullFields": "false"})
     geometry = F.when(F.col("points") == 1, F.format_string('{"type":"Point","coordinates":%s}', "text")).otherwise(

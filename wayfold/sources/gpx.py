@@ -15,14 +15,14 @@ OK = "ok"
 MALFORMED = "malformed"
 
 _POINT = "struct<_lat: string, _lon: string, ele: string, time: string>"
-_GPX = f"struct<trk: array<struct<trkseg: array<struct<trkpt: array<{_POINT}>>>>>"
+_GPX = f"struct<trk: array<struct<trkseg: array<struct<trkpt: array<{_POINT}>>>>>>"
 # ``_VALUE`` and ``xs_any`` catch any text and any other element beside the root.
 _ENVELOPE = f"gpx array<{_GPX}>, _VALUE string, xs_any array<string>, envelope_end string, _corrupt_record string"
 
 _DECLARATION = r"<\?xml\s+version\s*=[^>]*\?>"
 _COMMENTS_AND_INSTRUCTIONS = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 _DOCTYPE = r"<!DOCTYPE\s[^>\[]*+(?:\[.*?\]\s*)?>"
-_PROLOG = rf"(?s)\A﻿?(?:{_DECLARATION})?({_COMMENTS_AND_INSTRUCTIONS})(?:{_DOCTYPE})?"
+_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_DECLARATION})?({_COMMENTS_AND_INSTRUCTIONS})(?:{_DOCTYPE})?"
 _ROOT_PREFIX = rf"{_PROLOG}{_COMMENTS_AND_INSTRUCTIONS}<([\w-]+:)gpx[\s/>]"
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.sources import gpx
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -45,7 +47,7 @@ class TrackFolder:
         """The ``file_path`` of every recording, empty files included. No file is opened."""
         jvm = self.spark._jvm
         # Spark has already listed the names. Handing them over inside the JVM spares a call per file.
-        listed = jvm.java.util.Arrays.asList(self._scan()._jdf.inputFiles())
+        listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan()._jdf.inputFiles())
         uris = self.spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
         name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
         return DataFrame(uris.toDF(), self.spark).select(self._file_path(name))
@@ -54,6 +56,10 @@ class TrackFolder:
         """``file_path`` and ``file_text`` of the recordings. Spark's scan passes over empty files."""
         return self._documents(self._scan())
 
+    def read_points(self) -> DataFrame:
+        """The points of all recordings that give a trip."""
+        return gpx.document_points(gpx.parse_documents(self.read()))
+
     def stream(self, files_per_batch: int) -> DataFrame:
         """Like ``read``, as a stream of the files that appear, however old their timestamps are."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.fixes import check_fixes
 from wayfold.operators.frames import keep_last
 from wayfold.operators.places import PlaceIndex
-from wayfold.scratch import cached
+from wayfold.scratch import materialize
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.job import StreamJob
 
@@ -34,8 +34,7 @@ class LatestPositions(StreamJob):
         return keep_last(fixes, ["device_id"], ["time", "fix_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._positions.upsert(self._index.locate(batch, ["city", "suburb"]))
+        self._positions.upsert(self._index.locate(materialize(batch), ["city", "suburb"]))
 
     def result(self) -> DataFrame:
         return self._positions.read()
