@@ -15,7 +15,7 @@ from tests.brute_force import great_circle_km, wrap
 from tests.builders import frame, place, table_rows, track
 from tests.compare import assert_same_rows, stated_rows
 from wayfold.models import demand_forecast, detours, duration, zones
-from wayfold.models.labels import MODES
+from wayfold.models.examples import MODES
 from wayfold.operators.places import PlaceIndex
 from wayfold.operators.trips import trip_ends, trip_metrics
 from wayfold.queries import models
@@ -37,7 +37,7 @@ def test_durations_beat_the_median_without_seeing_the_answers(spark, data_dir, t
     error = fmean(abs(row.predicted_minutes - row.elapsed_time) for row in result)
     assert error <= 0.7 * fmean(abs(usual - row.elapsed_time) for row in result)
 
-    hidden = F.when(F.col("start_time") >= CUTOFF.isoformat(), 99).otherwise(F.col("elapsed_time"))
+    hidden = F.when(F.col("trip").isin([row.trip for row in result]), 99).otherwise(F.col("elapsed_time"))
     blinded = trip_metrics(read_table(spark, data_dir, "track_points")).withColumn("elapsed_time", hidden)
     labels = read_table(spark, data_dir, "trip_labels")
     again = duration.predict_durations(blinded.drop("end_time", "average_speed"), labels, "2023-04-01", str(tmp_path / "m"))

@@ -65,7 +65,7 @@ def geodesic_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b:
     a, b = F.col(latitude_a), F.col(latitude_b)
     apart = F.abs(F.col(longitude_b) - F.col(longitude_a))
     east = F.least(apart, 360 - apart)
-    is_short = F.abs(b - a) + east < _SHORT_LINE_DEGREES
+    is_short = (F.abs(b - a) + east < _SHORT_LINE_DEGREES) | (F.abs(a + b) == 180)
     return F.when(is_short, _short_line_km(a, b, east)).when(~is_short, _long_line_km(a, b, east))
 
 
@@ -106,6 +106,7 @@ def _long_line_km(latitude_a: Column, latitude_b: Column, east: Column) -> Colum
         sin_far=F.sin(farther),
         cos_far=F.cos(farther),
         sin_near=F.sin(nearer) * -F.signum(latitude_a * latitude_b),
+        cos2_gap=F.sin(farther - nearer) * F.sin(farther + nearer),
         east=F.radians(east),
     )
 
@@ -114,7 +115,7 @@ def _line_from(ends: Column, azimuth: Column) -> Column:
     """Follow ``azimuth`` from the farther end to the latitude of the nearer one."""
 
     def on_sphere(start: Column) -> Column:
-        end_north = F.sqrt(start.north**2 + (ends.sin_far**2 - ends.sin_near**2))
+        end_north = F.sqrt(start.north**2 + ends.cos2_gap)
         to_equator, from_equator = F.atan2(ends.sin_far, start.north), F.atan2(ends.sin_near, end_north)
         cos2_crossing = 1 - start.east**2
         return _let(

@@ -1,12 +1,11 @@
 """How long a trip of known length and start will take."""
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
-from wayfold.models.labels import MODES, with_label
+from wayfold.models.examples import MODES, in_training_order, start_features, with_features, with_label
 from wayfold.operators.trips import direct_km
 from wayfold.scratch import materialize
 
@@ -36,8 +35,8 @@ def train(examples: DataFrame, model_path: str) -> None:
     forest = RandomForestRegressor(
         labelCol="log_pace", numTrees=20, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.7", seed=1
     )
-    paces = _with_features(examples).withColumn("log_pace", F.log(F.col("elapsed_time") / _likely_km()))
-    forest.fit(paces).write().overwrite().save(model_path)
+    paces = in_training_order(examples).withColumn("log_pace", F.log(F.col("elapsed_time") / _likely_km()))
+    forest.fit(_with_features(paces)).write().overwrite().save(model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
@@ -54,13 +53,6 @@ def _likely_km() -> Column:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    # The sun's time needs no time zone, and puts the rush hours of all cities on one scale.
-    solar_time = clock.add_seconds(F.col("start_time"), (F.col("origin_longitude") * 240).cast("long"))
-    features = {
-        "likely_km": _likely_km(),
-        "excess_km": F.col("distance") - _likely_km(),
-        "solar_hour": F.hour(solar_time) + F.minute(solar_time) / 60,
-        "is_weekend": F.weekday(solar_time.cast("date")) >= 5,
-        **{f"is_{mode}": F.col("label").eqNullSafe(mode) for mode in MODES},
-    }
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.withColumns(features))
+    lengths = {"likely_km": _likely_km(), "excess_km": F.col("distance") - _likely_km()}
+    modes = {f"is_{mode}": F.col("label").eqNullSafe(mode) for mode in MODES}
+    return with_features(examples, lengths | modes | start_features())

@@ -3,21 +3,19 @@
 from itertools import pairwise
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.analytics.movement import fold_timed_legs
 from wayfold.functions import clock
 from wayfold.functions.numbers import speed_kmh
-from wayfold.models.labels import MODES, with_label
+from wayfold.models.examples import MODES, in_training_order, start_features, with_features, with_label
 from wayfold.operators.trips import direct_km, end_measures
 from wayfold.scratch import materialize
 
 # Limits of the speed bands, in km/h. A leg beyond the last is taken for a GPS fault.
 _SPEED_LIMITS = (0, 1.5, 7, 12, 18, 26, 36, 50, 160)
 _PAUSE_SECONDS = 300
-_UNKNOWN = -1.0
 
 
 def classify_modes(points: DataFrame, labels: DataFrame, cutoff: str, model_path: str) -> DataFrame:
@@ -43,22 +41,26 @@ def motion_profiles(points: DataFrame) -> DataFrame:
     trips = fold_timed_legs(points, end_measures(), bands | moving)
 
     recorded = sum(map(F.col, bands))
+    moving_speed = speed_kmh(F.col("moving_km"), recorded - F.col("band_0"))
+    overall_speed = speed_kmh(F.col("moving_km"), recorded)
+    cruising_speed = F.try_divide("speed_by_km", "moving_km")
     features = {
         **{f"share_{band}": F.try_divide(band, recorded) for band in bands},
-        "moving_speed": speed_kmh(F.col("moving_km"), recorded - F.col("band_0")),
-        "cruising_speed": F.try_divide("speed_by_km", "moving_km"),
-        "overall_speed": speed_kmh(F.col("moving_km"), recorded),
+        "moving_speed": moving_speed,
+        "overall_speed": overall_speed,
+        "cruising_speed": cruising_speed,
+        "unevenness": F.try_divide(cruising_speed, moving_speed),
+        "stop_and_go": F.try_divide(cruising_speed, overall_speed),
         "direct_km": direct_km(),
     }
-    profiles = trips.withColumns(features).fillna(_UNKNOWN, list(features))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(profiles).select("trip", "start_time", "features")
+    return with_features(trips, features | start_features()).select("trip", "start_time", "features")
 
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a forest to ``motion_profiles`` with a ``label``, and save it."""
     forest = RandomForestClassifier(labelCol="mode", numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=1)
-    numbered = examples.withColumn("mode", F.array_position(F.lit(list(MODES)), F.col("label")) - 1)
+    number = F.array_position(F.lit(list(MODES)), F.col("label")) - 1
+    numbered = in_training_order(examples).withColumn("mode", number)
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(MODES)}}
     forest.fit(numbered.withMetadata("mode", classes)).write().overwrite().save(model_path)
 

@@ -39,10 +39,8 @@ def ingest(workspace: Workspace, recordings: TrackFolder, strict: bool = False)
     With ``strict``, a rejected file raises ``RejectedFileError`` before the layer is touched.
     """
     with cached(gpx.parse_documents(recordings.read()).drop("file_text")) as parsed:
-        # A file that is listed but wasn't read is empty.
-        reason = F.coalesce("status", F.lit(gpx.MALFORMED)).alias("reason")
-        verdicts = recordings.list_files().join(parsed, "file_path", "left").select("file_path", reason)
-        workspace.rejected.replace(verdicts.where(F.col("reason") != gpx.OK))
+        rejected = parsed.where(F.col("status") != gpx.OK)
+        workspace.rejected.replace(rejected.select("file_path", F.col("status").alias("reason")))
         if strict and (first := workspace.rejected.read().orderBy("file_path").first()):
             raise RejectedFileError(f"{first.file_path}: {first.reason}")
         workspace.merged.replace(gpx.document_points(parsed).hint("rebalance"))

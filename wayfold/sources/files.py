@@ -1,7 +1,23 @@
 """Small bookkeeping files and folder listings, on whatever file system Spark itself can reach."""
 
+import re
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from wayfold.session import session_settings
+
+
+def escape_pattern(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark reads every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def grouped_lookups(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark look up individually named files in one task per core, instead of one task per file."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -31,7 +31,7 @@ class Layer:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the layer's only content."""
         writer = rows.write.mode("overwrite").options(compression=self.compression, **MARK_SUCCESS)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The layer as stored."""

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from wayfold.sources import gpx
+from wayfold.sources import files, gpx
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -45,36 +47,52 @@ class TrackFolder:
 
     def list_files(self) -> DataFrame:
         """The ``file_path`` of every recording, empty files included. No file is opened."""
-        jvm = self.spark._jvm
-        # Spark has already listed the names. Handing them over inside the JVM spares a call per file.
-        listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan()._jdf.inputFiles())
-        uris = self.spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
-        name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
-        return DataFrame(uris.toDF(), self.spark).select(self._file_path(name))
+        return self._listed(self._scan())
 
     def read(self) -> DataFrame:
-        """``file_path`` and ``file_text`` of the recordings. Spark's scan passes over empty files."""
-        return self._documents(self._scan())
+        """``file_path`` and ``file_text`` of every recording, from one listing of the folder."""
+        scan = self._scan()
+        documents = self._documents(scan)
+        # Spark lists empty files but its scan passes over them.
+        empty = self._listed(scan).join(documents, "file_path", "left_anti")
+        return documents.unionByName(empty.withColumn("file_text", F.lit("")))
 
     def read_points(self) -> DataFrame:
         """The points of all recordings that give a trip."""
-        return gpx.document_points(gpx.parse_documents(self.read()))
+        return gpx.document_points(gpx.parse_documents(self._documents(self._scan())))
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """Like ``read``, as a stream of the files that appear, however old their timestamps are."""
+        """Like ``read``, as a stream of the non-empty files that appear, however old their timestamps are."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         return self._documents(self._load(reader))
 
     def _scan(self) -> DataFrame:
-        return self._load(self.spark.read)
-
-    def _load(self, reader) -> DataFrame:
-        pattern = f"*{self.selection.suffix}"
-        return reader.load(self.path, format="binaryFile", schema=_FILE_SCHEMA, pathGlobFilter=pattern)
+        try:
+            return self._load(self.spark.read)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND" and files.exists(self.spark, self.path):
+                return self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
+            raise
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Given the folder instead of a pattern, Spark would list its subfolders and take some for partitions."""
+        pattern = f"{files.escape_pattern(self.path)}*{files.escape_pattern(self.selection.suffix)}"
+        with files.grouped_lookups(self.spark):
+            return reader.load(pattern, format="binaryFile", schema=_FILE_SCHEMA)
+
+    def _listed(self, scan: DataFrame) -> DataFrame:
+        """The files that Spark found for ``scan``. Handing them over inside the JVM spares a call per file."""
+        jvm = self.spark._jvm
+        found = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        uris = self.spark._jsparkSession.createDataset(found, jvm.org.apache.spark.sql.Encoders.STRING())
+        path = F.url_decode(F.replace(F.regexp_replace("value", ":///", ":/"), F.lit("+"), F.lit("%2B")))
+        return self._named(DataFrame(uris.toDF(), self.spark).select(path.alias("path"))).select("file_path")
 
     def _documents(self, scan: DataFrame) -> DataFrame:
-        name = F.substring_index("path", "/", -1)
-        return scan.select(self._file_path(name), F.col("content").cast("string").alias("file_text"))
+        return self._named(scan).select("file_path", F.col("content").cast("string").alias("file_text"))
 
-    def _file_path(self, name: Column) -> Column:
-        return F.concat(F.lit(self.selection.prefix), name).alias("file_path")
+    def _named(self, found: DataFrame) -> DataFrame:
+        """Add ``file_path``. The pattern also lets in the content of a subfolder named like a recording."""
+        name = F.substr("path", F.lit(len(files.qualified(self.spark, self.path).rstrip("/")) + 2))
+        named = found.withColumn("file_path", F.concat(F.lit(self.selection.prefix), name))
+        return named.where(self.selection.includes(F.col("file_path")))

@@ -51,7 +51,9 @@ class CleanFixes(StreamJob):
             unseen = join_groups(accepted.distinct(), earlier, FIX_COLUMNS, "left_anti")
             self._store(unseen.withColumn("day", day), self._fixes, batch_id, "day")
         stored = self._read_days(days)
-        self.update(stored.where(F.col("batch") == batch_id).select(*FIX_COLUMNS), stored.select(*FIX_COLUMNS))
+        added = stored.where(F.col("batch") == batch_id)
+        if not added.isEmpty():
+            self.update(added.select(*FIX_COLUMNS), stored.select(*FIX_COLUMNS))
 
     def update(self, added: DataFrame, same_days: DataFrame) -> None:
         """React to the fixes that a batch ``added``. ``same_days`` are all stored fixes of their days."""

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfold.session import session_settings
+from wayfold.sources import files
 
 
 class StreamJob(ABC):
@@ -39,9 +39,7 @@ class StreamJob(ABC):
             .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        # A file stream looks up each file of a batch again, by default in a task of its own.
-        cores = self.spark.sparkContext.defaultParallelism
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with files.grouped_lookups(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
