@@ -43,8 +43,8 @@ def test_equals_a_full_search(spark, max_km):
     assert_same_rows(index.locate(frame(spark, positions, POSITION), ["place_id"]), expected)
 
 
-def test_ties_go_to_the_lowest_id_and_every_row_stays(spark):
+def test_ties_go_to_the_lowest_id_and_a_row_without_a_place_stays(spark):
     places = [place(9, 10.0, 20.001), place(4, 10.0, 19.999), place(6, 10.0, 19.999), place(1, None, 20.0)]
-    positions = frame(spark, [(10, 20), (10, 20), (None, 20), (50, 50)], POSITION)
+    positions = frame(spark, [(1, 10, 20), (2, 10, 20), (3, None, 20), (4, 50, 50)], f"id bigint, {POSITION}")
     located = PlaceIndex(frame(spark, places, "places")).locate(positions, ["place_id"])
     assert_same_rows(located.select("place_id"), [(4,), (4,), (None,), (None,)])

@@ -13,7 +13,7 @@ from wayfold.functions.addresses import ADDRESS_FIELDS
 from wayfold.operators.frames import stack, with_position
 from wayfold.operators.graphs import page_rank
 from wayfold.operators.medians import aggregate_with_median
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import PlaceIndex, locate_ends, locate_origins
 from wayfold.operators.trips import ROLES
 from wayfold.scratch import materialize
 
@@ -32,11 +32,6 @@ def _weekday_and_hour(time: Column) -> list[Column]:
     return [clock.weekday_name(time).alias("weekday"), clock.hour_of_day(time).alias("hour")]
 
 
-def with_end_suburbs(trips: DataFrame, index: PlaceIndex) -> DataFrame:
-    """Add the city and suburb of each trip's origin and of its destination."""
-    return index.locate(index.locate(trips, _SUBURB, "origin_"), _SUBURB, "destination_")
-
-
 def demand_by_place(endpoints: DataFrame, levels: Sequence[str] = ADDRESS_FIELDS) -> DataFrame:
     """The trips, and their share of all trips, per ``role`` and place at each level of the address."""
     places = endpoints.unpivot("role", list(levels), "address_level", "place")
@@ -51,8 +46,8 @@ def demand_by_time(trips: DataFrame) -> DataFrame:
 
 def local_demand_by_time(trips: DataFrame, index: PlaceIndex) -> DataFrame:
     """The trips per weekday and hour in the time zone of their origin, or in UTC if that is unknown."""
-    located = index.locate(trips.where(F.col("start_time").isNotNull()), ["time_zone"], "origin_")
-    stated = F.col("origin_time_zone")
+    located = locate_origins(trips.dropna(subset="start_time"), index, ["start_time"], ["time_zone"])
+    stated = F.col("time_zone")
     zoned = located.withColumn("time_zone", F.when(_is_iana_zone(trips.sparkSession, stated), stated).otherwise("UTC"))
     local_start = clock.local_time(F.col("start_time"), F.col("time_zone"))
     return zoned.groupBy("time_zone", *_weekday_and_hour(local_start)).agg(_trips())
@@ -67,15 +62,11 @@ def _is_iana_zone(spark: SparkSession, name: Column) -> Column:
 
 def top_origins_by_hour(trips: DataFrame, index: PlaceIndex, top: int = 3) -> DataFrame:
     """For each city and hour of the day, the ``top`` neighbourhoods by trips that start there."""
-    starts = index.locate(trips, ["city", "neighbourhood"], "origin_").select(
-        F.col("origin_city").alias("city"),
-        clock.hour_of_day(F.col("start_time")).alias("hour"),
-        F.col("origin_neighbourhood").alias("neighbourhood"),
-    )
+    starts = locate_origins(trips, index, ["start_time"], ["city", "neighbourhood"])
     busiest_first = Window.partitionBy("city", "hour").orderBy(F.desc("trips"), "neighbourhood")
     return (
         starts.dropna()
-        .groupBy("city", "hour", "neighbourhood")
+        .groupBy("city", clock.hour_of_day(F.col("start_time")).alias("hour"), "neighbourhood")
         .agg(_trips())
         .withColumn("position", F.row_number().over(busiest_first))
         .where(F.col("position") <= top)
@@ -89,9 +80,9 @@ def daily_demand_trend(trips: DataFrame, index: PlaceIndex) -> DataFrame:
     last_quiet_day = F.coalesce(F.date_sub(F.lead("start_date").over(by_day), 1), "start_date")
     is_own_day = F.col("day") == F.col("start_date")
     days = (
-        index.locate(trips, ["city"], "origin_")
-        .dropna(subset=["origin_city", "start_time"])
-        .groupBy(F.col("origin_city").alias("city"), F.col("start_time").cast("date").alias("start_date"))
+        locate_origins(trips, index, ["start_time", "distance"], ["city"])
+        .dropna()
+        .groupBy("city", F.col("start_time").cast("date").alias("start_date"))
         .agg(_trips(), F.sum("distance").alias("total_km"))
         .withColumn("until", last_quiet_day)
         .withColumn("day", F.explode(clock.days_between(F.col("start_date"), F.col("until"))))
@@ -112,7 +103,8 @@ def daily_demand_trend(trips: DataFrame, index: PlaceIndex) -> DataFrame:
 
 def origin_destination_flows(trips: DataFrame, index: PlaceIndex) -> DataFrame:
     """The trips from each suburb to each other, with their mean length and median duration."""
-    flows = materialize(with_end_suburbs(trips, index).select(*_FLOW, "distance", "elapsed_time"))
+    measures = ["distance", "elapsed_time"]
+    flows = materialize(locate_ends(trips, index, measures, _SUBURB).select(*_FLOW, *measures))
     totals = [_trips(), F.avg("distance").alias("mean_km")]
     return aggregate_with_median(flows, _FLOW, totals, "elapsed_time", "median_minutes")
 
@@ -166,7 +158,7 @@ def report_cube(trip_table: DataFrame) -> DataFrame:
 
 def suburb_flow_rank(trips: DataFrame, index: PlaceIndex, damping: float = 0.85) -> DataFrame:
     """Each suburb's departures, arrivals and PageRank ``score`` in the network of trips."""
-    flows = materialize(with_end_suburbs(trips, index).dropna(subset=_FLOW).groupBy(*_FLOW).agg(_trips()))
+    flows = materialize(locate_ends(trips, index, [], _SUBURB).dropna().groupBy(*_FLOW).agg(_trips()))
     origins, destinations = _FLOW[:2], _FLOW[2:]
     ends = stack(
         flows.select(*origins, "trips", F.lit(0)).toDF(*_SUBURB, "departures", "arrivals"),

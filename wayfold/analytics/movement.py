@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from wayfold.functions import clock
 from wayfold.functions.numbers import speed_kmh
-from wayfold.operators.blocks import POINT_KEY, collapse_runs, fold_trips, with_previous
+from wayfold.operators.blocks import POINT_KEY, collapse_runs, distinct_blocks, fold_trips, with_previous
 from wayfold.operators.places import PlaceIndex
 from wayfold.operators.reducers import Measure, first_known, first_value, highest, last_known, lowest, total
-from wayfold.operators.sizing import use_all_cores
 from wayfold.operators.trips import leg_km, leg_seconds, with_legs
 from wayfold.scratch import materialize
 
@@ -91,7 +90,7 @@ def elevation_gain(points: DataFrame) -> DataFrame:
 
 def city_visits(points: DataFrame, index: PlaceIndex) -> DataFrame:
     """One row per run of a trip's points in one city, or in none, in the order visited."""
-    located = materialize(index.locate(use_all_cores(points), ["city"]).select(*POINT_KEY, "time", "city"))
+    located = materialize(index.locate(distinct_blocks(points.drop("elevation")), ["city"]).drop(*_POSITION))
     enters = F.col("previous_seen").isNull() | ~F.col("city").eqNullSafe(F.col("previous_city"))
     visits = collapse_runs(
         with_previous(located.withColumn("seen", F.lit(True)), ["city", "seen"]),

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.geodesy import geodesic_km
-from wayfold.operators.blocks import distinct_points, fold_trips, with_neighbours, with_sequence
+from wayfold.operators.blocks import POINT_KEY, distinct_points, fold_trips, with_neighbours, with_sequence
 from wayfold.operators.frames import stack, with_costly_column
 from wayfold.operators.reducers import Measure, count_where, total
 from wayfold.operators.trips import MEASUREMENTS, leg_km, leg_seconds
 from wayfold.scratch import materialize
 
 _POSITION = ["latitude", "longitude"]
+_LONGEST_DEGREE_KM = 111.7
 
 
 def is_zero_position() -> Column:
@@ -55,8 +56,8 @@ def audit_points(points: DataFrame) -> DataFrame:
     )
 
 
-def flag_false_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio: float = 2.0) -> DataFrame:
-    """Each point once, with the ``reason`` to remove it: ``'zero_position'``, ``'spike'`` or null.
+def false_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio: float = 2.0) -> DataFrame:
+    """The points that should be removed, each with its ``reason``: ``'zero_position'`` or ``'spike'``.
 
     Leaving zero positions aside, a spike is farther from each neighbour than ``min_jump_km``, and
     than ``min_ratio`` times the distance between the two neighbours.
@@ -65,12 +66,18 @@ def flag_false_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio:
     outbound = geodesic_km("latitude", "longitude", "next_latitude", "next_longitude")
     direct = geodesic_km("previous_latitude", "previous_longitude", "next_latitude", "next_longitude")
     limit = F.greatest(min_ratio * direct, F.lit(min_jump_km))
-    # Nearly every point fails the first test, and so costs one distance instead of three.
-    is_spike = (inbound > min_jump_km) & F.col("next_latitude").isNotNull() & (F.least(inbound, outbound) > limit)
-    located = with_neighbours(points.where(~is_zero_position()), _POSITION)
-    judged = with_costly_column(located, "reason", F.when(is_spike, "spike")).select(*points.columns, "reason")
-    zeros = distinct_points(points.where(is_zero_position()))
-    return stack(judged, zeros.withColumn("reason", F.lit("zero_position")))
+    # This rough upper bound settles nearly every point without working out a distance.
+    degrees = sum(F.abs(F.col(name) - F.col(f"previous_{name}")) for name in _POSITION)
+    may_jump = (degrees * _LONGEST_DEGREE_KM > min_jump_km) & F.col("next_latitude").isNotNull()
+    suspects = with_neighbours(points.where(~is_zero_position()), _POSITION).where(may_jump)
+    spikes = with_costly_column(suspects, "is_spike", F.least(inbound, outbound) > limit).where("is_spike")
+    zeros = distinct_points(points.where(is_zero_position())).withColumn("reason", F.lit("zero_position"))
+    return stack(zeros, spikes.select(*points.columns, F.lit("spike").alias("reason")))
+
+
+def without_points(points: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows of ``points`` that are no copy of a ``removed`` point."""
+    return points.join(removed, list(POINT_KEY), "left_anti")
 
 
 def cleaning_report(points: DataFrame, kept: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from wayfold.analytics.quality import group_copies
 from wayfold.functions import clock
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.geodesy import chord_km, sphere_vector, squared_chord
-from wayfold.functions.grid import cube_of, cubes_within
-from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, distinct_blocks
+from wayfold.functions.grid import cube_of, with_cubes_in_reach
+from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, distinct_blocks, with_trip_values
 from wayfold.operators.frames import stack, with_prefix
 from wayfold.scratch import materialize
 
@@ -30,7 +30,7 @@ def shared_rides(
         .select("trip", "kept_trip", "copies", F.col("fingerprint.rows").alias("points"))
     )
     is_compared = (F.col("trip") == F.col("kept_trip")) & (F.col("points") >= min_points)
-    compared = distinct_blocks(timed.join(trips.where(~is_compared), "trip", "left_anti"))
+    compared = distinct_blocks(with_trip_values(timed, trips.where(is_compared).select("trip")))
 
     matched = F.col("matched")
     close = (
@@ -62,7 +62,7 @@ def _matched_points(points: DataFrame, max_seconds: int, max_km: float) -> DataF
 
     slots = F.sequence(clock.time_slot(earliest, slot_seconds), clock.time_slot(latest, slot_seconds))
     passing = (
-        placed.withColumn("cube", F.explode(cubes_within(vector, reach_km, side_km)))
+        with_cubes_in_reach(placed, "cube", vector, reach_km, side_km)
         .withColumn("slot", F.explode(slots))
         .groupBy(*BLOCK_KEY, "cube", "slot")
         .agg(F.collect_list(F.struct("time", *_AXES)).alias("fixes"))

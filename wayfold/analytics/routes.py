@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.analytics.maps import cell_entries
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.grid import cell_columns, cell_from_id, cell_id
-from wayfold.operators.blocks import POINT_KEY, concatenate, with_running_total
+from wayfold.operators.blocks import POINT_KEY, concatenate, with_running_total, with_trip_values
 from wayfold.operators.frames import with_prefix
 from wayfold.scratch import materialize
 
@@ -36,7 +36,7 @@ def popular_routes(points: DataFrame, cells_per_degree: int = 100, min_cells: in
         .where(F.col("trips") >= min_trips)
     )
     cell_text = F.format_string("%d:%d", *cell_from_id(F.col("cell")))
-    texts = concatenate(entries.join(routes, "trip", "left_semi"), cell_text, ">", "trip", {})
+    texts = concatenate(with_trip_values(entries, routes.select("trip")), cell_text, ">", "trip", {})
     spelled = routes.join(texts, "trip").select("text", "route.rows", "trips", "trip")
     return spelled.toDF("route", "cells", "trips", "first_trip")
 

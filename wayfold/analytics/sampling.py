@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
-from wayfold.operators.blocks import distinct_points
+from wayfold.operators.blocks import distinct_blocks, with_trip_values, without_blocks
 from wayfold.operators.frames import join_groups, with_position
 from wayfold.operators.trips import trip_ends
 from wayfold.scratch import materialize
@@ -28,6 +28,6 @@ def draw_trips(trips: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
 def save_sample(points: DataFrame, folder: str, one_in: int = 10, seed: int = 1) -> DataFrame:
     """Replace the layer in ``folder`` with all points of ``draw_trips``, and return one row per trip."""
     drawn = materialize(draw_trips(trip_ends(points), one_in, seed))
-    saved = save_layer(distinct_points(points.join(drawn, "trip", "left_semi")), folder)
+    saved = save_layer(without_blocks(distinct_blocks(with_trip_values(points, drawn.select("trip")))), folder)
     sizes = saved.groupBy("trip").agg(F.count("*").alias("points"))
     return drawn.join(sizes, "trip").select("trip", "hour", "points", "weight")

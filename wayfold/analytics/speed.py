@@ -10,7 +10,7 @@ from wayfold.functions.grid import CELL, cell_columns
 from wayfold.functions.numbers import speed_kmh
 from wayfold.operators.frames import stack
 from wayfold.operators.medians import aggregate_with_median, exact_medians
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import PlaceIndex, locate_origins
 from wayfold.operators.trips import TRIP_VALUES, with_legs
 from wayfold.scratch import materialize
 
@@ -45,8 +45,8 @@ def speed_by_hour(trips: DataFrame) -> DataFrame:
 
 def peak_hour_slowdown(trips: DataFrame, index: PlaceIndex, peak_hours: int = 4) -> DataFrame:
     """Each city's busiest hours, and the median speed of trips that start in and outside them."""
-    located = index.locate(trips.where(F.col("elapsed_time") > 0), ["city"], "origin_")
-    speeds = _hourly_speeds(located.withColumnRenamed("origin_city", "city").dropna(subset="city"), "city")
+    located = locate_origins(trips.where(F.col("elapsed_time") > 0), index, ["start_time", "average_speed"], ["city"])
+    speeds = _hourly_speeds(located.dropna(subset="city"), "city")
     busiest_first = Window.partitionBy("city").orderBy(F.desc("count"), "hour")
     hours = speeds.groupBy("city", "hour").count().withColumn("is_peak", F.row_number().over(busiest_first) <= peak_hours)
     totals = [F.count("*").alias("trips"), F.sort_array(F.collect_set("hour")).alias("hours")]

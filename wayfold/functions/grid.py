@@ -1,6 +1,6 @@
 """Map cells for counting, and cubes of space for joining by distance."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL = ("cell_y", "cell_x")
@@ -42,14 +42,11 @@ def cube_of(vector: tuple[Column, ...], side_km: float) -> Column:
     return F.xxhash64(*(F.floor(axis / side_km) for axis in vector))
 
 
-def cubes_within(vector: tuple[Column, ...], reach_km: float, side_km: float) -> Column:
-    """The keys of all cubes that may hold a vector at most ``reach_km`` from this one."""
+def with_cubes_in_reach(rows: DataFrame, name: str, vector: tuple[Column, ...], reach_km: float, side_km: float) -> DataFrame:
+    """Each row once for every cube that may hold a vector at most ``reach_km`` from its own."""
     reach_km += 1e-9
-    xs, ys, zs = (
-        F.sequence(F.floor((axis - reach_km) / side_km), F.floor((axis + reach_km) / side_km))
-        for axis in vector
-    )
-    nested = F.transform(
-        xs, lambda x: F.transform(ys, lambda y: F.transform(zs, lambda z: F.xxhash64(x, y, z)))
-    )
-    return F.flatten(F.flatten(nested))
+    numbers = [f"_cube_{axis}" for axis in "xyz"]
+    for number, axis in zip(numbers, vector):
+        ends = F.floor((axis - reach_km) / side_km), F.floor((axis + reach_km) / side_km)
+        rows = rows.withColumn(number, F.explode(F.sequence(*ends)))
+    return rows.withColumn(name, F.xxhash64(*numbers)).drop(*numbers)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import PlaceIndex, locate_origins
 
 _WEEK_HOURS = 168
 # How many trips' worth of trust each level of the weekly shape puts in the coarser one.
@@ -22,7 +22,7 @@ def forecast_hourly_demand(trips: DataFrame, index: PlaceIndex, cutoff: str, lev
     """
     offset = F.col("offset")
     hours_ahead = F.floor(clock.seconds_between(clock.clock_time(cutoff), F.col("start_time")) / clock.HOUR)
-    starts = index.locate(trips, ["city"], "origin_").select(F.col("origin_city").alias("city"), hours_ahead.alias("offset"))
+    starts = locate_origins(trips, index, ["start_time"], ["city"]).select("city", hours_ahead.alias("offset"))
     seen = (
         starts.dropna()
         .where(offset < _WEEK_HOURS)

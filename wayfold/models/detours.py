@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.analytics.demand import with_end_suburbs
-from wayfold.analytics.quality import flag_false_positions
+from wayfold.analytics.quality import false_positions, without_points
 from wayfold.analytics.routes import footprints
 from wayfold.operators.frames import keep_first
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import PlaceIndex, locate_ends
 from wayfold.operators.trips import ROLES, direct_km, trip_metrics
 from wayfold.scratch import materialize
 
@@ -33,7 +32,7 @@ def unusual_routes(
     trip's cells that next to no peer uses; and the speed. ``score`` is the largest departure in robust
     standard deviations. Above ``threshold`` a trip ``is_unusual``, and ``reason`` names the signal.
     """
-    clean = materialize(flag_false_positions(points).where(F.col("reason").isNull()))
+    clean = without_points(points, materialize(false_positions(points.drop("time", "elevation"))))
     trips = materialize(_describe(clean, index))
 
     members = trips.select("*", F.posexplode(_peer_groups()).alias("level", "group")).dropna(subset="group")
@@ -68,8 +67,9 @@ def unusual_routes(
 
 
 def _describe(points: DataFrame, index: PlaceIndex) -> DataFrame:
-    ratio = ((F.col("distance") + _SLACK_KM) / (direct_km() + _SLACK_KM)).alias("detour_ratio")
-    return with_end_suburbs(trip_metrics(points), index).select("trip", *_ENDS, "distance", "average_speed", ratio)
+    ratio = (F.col("distance") + _SLACK_KM) / (direct_km() + _SLACK_KM)
+    trips = trip_metrics(points).withColumn("detour_ratio", ratio)
+    return locate_ends(trips, index, ["distance", "average_speed", "detour_ratio"], ["city", "suburb"])
 
 
 def _peer_groups() -> Column:

@@ -2,27 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.addresses import ADDRESS_FIELDS, address_columns
 from wayfold.functions.geodesy import chord_km, is_position, sphere_vector, squared_chord
-from wayfold.functions.grid import cube_of, cubes_within
+from wayfold.functions.grid import cube_of, with_cubes_in_reach
 from wayfold.operators.blocks import POINT_KEY, distinct_points
 from wayfold.operators.frames import with_prefix
 from wayfold.operators.sizing import fits_broadcast
-from wayfold.operators.trips import first_and_last_points, trip_endpoints
+from wayfold.operators.trips import ROLES, first_and_last_points, trip_endpoints
 
-_AXES = ("_x", "_y", "_z")
+_POSITION = ("_x", "_y", "_z")
+_SITE = ("_site_x", "_site_y", "_site_z")
 _CUBES_PER_PLACE = 8
+# Distances are compared in this many steps of the radius, so that rounding noise doesn't decide a tie.
+_DISTANCE_STEPS = 1 << 29
 
 
 class PlaceIndex:
     """Finds the nearest place within ``max_km`` by great-circle distance; ties go to the lowest id.
 
     Each place is filed under the cubes of space that its radius touches, so a position needs to look
-    in its own cube only. If the places measure small enough they are broadcast, and positions are
-    located without a shuffle. Otherwise distinct positions and places are joined on the cube.
+    in its own cube only. The places are broadcast if they measure small enough, and shuffled otherwise.
     """
 
     def __init__(self, places: DataFrame, max_km: float = 0.5):
@@ -34,64 +36,58 @@ class PlaceIndex:
         self._side_km = 2 * self._reach_km
         self._is_small = fits_broadcast(usable, copies=_CUBES_PER_PLACE)
 
-        vector = tuple(map(F.col, _AXES))
-        self._sites = self._with_vector(usable, "latitude", "longitude").select(
-            F.explode(cubes_within(vector, self._reach_km, self._side_km)).alias("_cube"),
-            F.struct("place_id", *_AXES).alias("_site"),
-        )
+        sites = _with_vector(usable, _SITE).select(F.col("place_id").alias("_place"), *_SITE)
+        filed = with_cubes_in_reach(sites, "_cube", _columns(_SITE), self._reach_km, self._side_km)
+        self._sites = filed.withColumn("_seniority", F.row_number().over(Window.partitionBy("_cube").orderBy("_place")))
 
     def locate(self, rows: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS, prefix: str = "") -> DataFrame:
-        """Add ``<prefix><field>`` of the place nearest to ``<prefix>latitude`` and ``<prefix>longitude``.
+        """The distinct ``rows``, with ``<prefix><field>`` of the place nearest to each.
 
-        The fields are null where no place is in range. ``city`` falls back on the place's town.
+        A row's position is in ``<prefix>latitude`` and ``<prefix>longitude``. The fields are null where
+        no place is in range, and ``city`` falls back on the place's town. Rows are grouped by all their
+        columns, so pass only those that are needed; a partitioning by any of them is reused.
         """
-        position = [f"{prefix}latitude", f"{prefix}longitude"]
+        position = _columns(_POSITION)
+        squared_km = squared_chord(position, _columns(_SITE))
+        in_range = (cube_of(position, self._side_km) == F.col("_cube")) & (squared_km <= self._reach_km**2)
+        # One number for distance and id keeps the choice a hash aggregate in generated code.
+        steps = F.floor(F.sqrt(squared_km) * (_DISTANCE_STEPS / self._reach_km))
+        rank = F.shiftleft(steps, 32) + F.col("_seniority")
         details = with_prefix(self._places.select(F.col("place_id").alias("_place"), *fields), prefix, fields)
-        if self._is_small:
-            located, details = self._search_in_place(rows, position), F.broadcast(details)
-        else:
-            located = self._search_by_join(rows, position)
-        return located.join(details, "_place", "left").select(*rows.columns, *(prefix + f for f in fields))
-
-    def _search_in_place(self, rows: DataFrame, position: list[str]) -> DataFrame:
-        cubes = self._sites.groupBy("_cube").agg(F.collect_list("_site").alias("_sites"))
-        in_range = F.filter("_sites", self._is_in_range)
-        nearest = F.array_min(F.transform(in_range, self._rank))
         return (
-            self._with_cube(rows, position)
-            .join(F.broadcast(cubes), "_cube", "left")
-            .withColumn("_place", nearest.place_id)
+            _with_vector(rows, _POSITION, prefix)
+            .join(self._lookup(self._sites), in_range, "left")
+            .groupBy(*rows.columns)
+            .agg(F.min_by("_place", rank).alias("_place"))
+            .join(self._lookup(details), "_place", "left")
+            .drop("_place")
         )
 
-    def _search_by_join(self, rows: DataFrame, position: list[str]) -> DataFrame:
-        nearest = (
-            self._with_cube(rows.select(*position).distinct(), position)
-            .join(self._sites, "_cube")
-            .where(self._is_in_range(F.col("_site")))
-            .groupBy(*position)
-            .agg(F.min(self._rank(F.col("_site"))).place_id.alias("_place"))
-        )
-        return rows.join(nearest, position, "left")
+    def _lookup(self, table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if self._is_small else table
+
+
+def _columns(names: Sequence[str]) -> tuple[Column, ...]:
+    return tuple(map(F.col, names))
+
 
-    def _with_cube(self, rows: DataFrame, position: list[str]) -> DataFrame:
-        cube = cube_of(tuple(map(F.col, _AXES)), self._side_km)
-        return self._with_vector(rows, *position).withColumn("_cube", cube)
+def _with_vector(rows: DataFrame, names: Sequence[str], prefix: str = "") -> DataFrame:
+    return rows.withColumns(dict(zip(names, sphere_vector(F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")))))
 
-    def _is_in_range(self, site: Column) -> Column:
-        return self._squared_km(site) <= self._reach_km**2
 
-    def _rank(self, site: Column) -> Column:
-        """Distances are compared to the micrometre, so that rounding noise doesn't decide a tie."""
-        micrometres = F.rint(F.sqrt(self._squared_km(site)) * 1e9)
-        return F.struct(micrometres.alias("micrometres"), site.place_id.alias("place_id"))
+def locate_origins(trips: DataFrame, index: PlaceIndex, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``trip`` and ``columns`` from a table of trip ends, with ``fields`` of the place nearest the origin."""
+    position = [F.col(f"origin_{name}").alias(name) for name in ("latitude", "longitude")]
+    return index.locate(trips.select("trip", *columns, *position), fields)
 
-    @staticmethod
-    def _squared_km(site: Column) -> Column:
-        return squared_chord(tuple(map(F.col, _AXES)), tuple(site[axis] for axis in _AXES))
 
-    @staticmethod
-    def _with_vector(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-        return rows.withColumns(dict(zip(_AXES, sphere_vector(F.col(latitude), F.col(longitude)))))
+def locate_ends(trips: DataFrame, index: PlaceIndex, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Like ``locate_origins`` for both ends, with ``origin_<field>`` and ``destination_<field>``."""
+    positions = [f"{role}_{name}" for role in ROLES for name in ("latitude", "longitude")]
+    located = trips.select("trip", *columns, *positions)
+    for role in ROLES:
+        located = index.locate(located, fields, f"{role}_")
+    return located
 
 
 def geocode_endpoints(points: DataFrame, index: PlaceIndex) -> DataFrame:
@@ -105,10 +101,10 @@ def addressed_end_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
 
 
 def attach_addresses(points: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each point once, with the address that ``addresses`` holds for its key, or nulls."""
-    return distinct_points(points).join(addresses.select(*POINT_KEY, *ADDRESS_FIELDS), list(POINT_KEY), "left")
+    """Add the address that ``addresses`` holds for each point's key, or nulls."""
+    return points.join(addresses.select(*POINT_KEY, *ADDRESS_FIELDS), list(POINT_KEY), "left")
 
 
 def enrich_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
     """The enriched layer: each point once, with an address on each trip's first and last point."""
-    return attach_addresses(points, addressed_end_points(points, index))
+    return attach_addresses(distinct_points(points), addressed_end_points(points, index))

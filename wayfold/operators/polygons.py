@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.grid import CELL, cell_columns
 from wayfold.functions.numbers import is_finite
+from wayfold.operators.frames import with_costly_column
 from wayfold.operators.sizing import broadcast_if_small
 from wayfold.scratch import materialize
 
@@ -18,28 +19,31 @@ def join_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
     Inside is decided by the even-odd rule in the plane of longitude and latitude. A ring with fewer
     than three vertices or an unusable coordinate holds nothing. Outlines are cut along a grid, so a
-    position meets only the areas over its cell, and of those only the edges east of it in its row.
+    position meets only the areas over its cell, and needs edges only where an outline crosses that.
     """
     pieces = materialize(_pieces(areas))
     grids = pieces.agg(F.collect_set("grid")).first()[0] or _GRIDS[:1]
-    crossings = F.array_size(F.filter("edges", _crosses_eastward_ray))
     return (
         rows.withColumn("grid", F.explode(F.lit(grids)))
         .withColumns(cell_columns(F.col("grid")))
         .join(broadcast_if_small(pieces), ["grid", *CELL])
-        .where(crossings % 2 == 1)
+        .where(F.col("edges").isNull() | _is_inside(F.col("latitude"), F.col("longitude")))
         .select(*rows.columns, "area_id")
     )
 
 
-def _crosses_eastward_ray(edge: Column) -> Column:
-    y, x = F.col("latitude"), F.col("longitude")
-    crossing_x = edge.x1 + (edge.x2 - edge.x1) * (y - edge.y1) / (edge.y2 - edge.y1)
-    return F.when((edge.y1 > y) != (edge.y2 > y), x < crossing_x).otherwise(False)
+def _is_inside(y: Column, x: Column) -> Column:
+    """Whether a ray from a position to the east crosses an odd number of ``edges``."""
+
+    def is_crossed(edge: Column) -> Column:
+        crossing_x = edge.x1 + (edge.x2 - edge.x1) * (y - edge.y1) / (edge.y2 - edge.y1)
+        return F.when((edge.y1 > y) != (edge.y2 > y), x < crossing_x).otherwise(False)
+
+    return F.array_size(F.filter("edges", is_crossed)) % 2 == 1
 
 
 def _pieces(areas: DataFrame) -> DataFrame:
-    """For each area and cell of its grid, the edges that a ray from the cell to the east could cross."""
+    """The cells of each area's grid: wholly inside it, or with the ``edges`` that decide what is."""
     ring, edge = F.col("ring"), F.col("edge")
     usable = (F.array_size(ring) >= 3) & F.forall(ring, lambda at: is_finite(at.latitude) & is_finite(at.longitude))
     extent = F.greatest(*(F.array_max(axis) - F.array_min(axis) for axis in (ring.latitude, ring.longitude)))
@@ -59,6 +63,8 @@ def _pieces(areas: DataFrame) -> DataFrame:
     def reaches_cell(other: Column) -> Column:
         return F.greatest(other.x1, other.x2) * F.col("grid") >= F.col("cell_x")
 
+    on_outline = F.exists("edges", lambda other: F.least(other.x1, other.x2) * F.col("grid") <= F.col("cell_x") + 1)
+    centre = [(F.col(name) + 0.5) / F.col("grid") for name in CELL]
     return (
         areas.where(usable)
         .select("area_id", F.coalesce(F.get(fitting, 0), F.lit(_GRIDS[-1])).alias("grid"), edges.alias("edges"))
@@ -71,5 +77,7 @@ def _pieces(areas: DataFrame) -> DataFrame:
             F.max(F.greatest(edge.x1, edge.x2)).alias("east"),
         )
         .withColumn("cell_x", cells(F.col("west"), F.col("east"), 180))
-        .select("area_id", "grid", *CELL, F.filter("edges", reaches_cell).alias("edges"))
+        .transform(with_costly_column, "edges", F.filter("edges", reaches_cell))
+        .where(on_outline | _is_inside(*centre))
+        .select("area_id", "grid", *CELL, F.when(on_outline, F.col("edges")).alias("edges"))
     )

@@ -26,6 +26,7 @@ from wayfold.operators.reducers import (
 MEASUREMENTS = ("time", "latitude", "longitude", "elevation")
 ROLES = ("origin", "destination")
 TRIP_VALUES = ("elapsed_time", "distance", "average_speed")
+FEATURES = ("elapsed_time", "distance", "weekday", "hour", "average_speed")
 END_VALUES = (*MEASUREMENTS, *ADDRESS_FIELDS, "weekday", "hour")
 
 
@@ -57,8 +58,8 @@ def with_legs(points: DataFrame, within: Scope = "trip") -> DataFrame:
 def reduce_trips(points: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per trip, for measures that need no legs and that copies of a point don't change.
 
-    Points are neither shuffled nor sorted. Reducing segments first keeps the order a plain number,
-    which lets Spark use a hash aggregate on the large side.
+    Only one row per segment is shuffled. Reducing segments first also keeps the order a plain number,
+    so that measures of numbers and times need no sort.
     """
     per_segment = [reducer(value, F.col("step")).alias(name) for name, (reducer, value) in measures.items()]
     per_trip = [reducer(F.col(name), F.col("segment")).alias(name) for name, (reducer, _) in measures.items()]
@@ -152,7 +153,7 @@ def point_features(enriched: DataFrame) -> DataFrame:
     """The point table: enriched points with their weekday and hour and their trip's metrics."""
     metrics = trip_metrics(enriched).select("trip", *TRIP_VALUES)
     features = with_weekday_hour(without_blocks(with_trip_values(enriched, metrics)))
-    return features.select(*enriched.columns, "elapsed_time", "distance", "weekday", "hour", "average_speed")
+    return features.select(*enriched.columns, *FEATURES)
 
 
 def trip_table(
@@ -165,19 +166,9 @@ def trip_table(
     the first point as it stands instead.
     """
     pick_origin = {"first_non_null": first_known, "first_row": first_value}[origin]
-    order = F.col("_order")
-    trips = (
-        features.withColumn("_order", F.struct("segment", "step"))
-        .groupBy("trip")
-        .agg(
-            first_value(F.struct("step", *TRIP_VALUES), order).alias("_first"),
-            *(pick_origin(F.col(name), order).alias(f"origin_{name}") for name in END_VALUES),
-            last_value(F.struct(*END_VALUES), order).alias("_last"),
-        )
-    )
-    return trips.select(
-        "trip",
-        "_first.*",
-        *(f"origin_{name}" for name in END_VALUES),
-        *(F.col("_last")[name].alias(f"destination_{name}") for name in END_VALUES),
-    )
+    measures = {
+        **{name: Measure(first_value, F.col(name)) for name in ("step", *TRIP_VALUES)},
+        **{f"origin_{name}": Measure(pick_origin, F.col(name)) for name in END_VALUES},
+        **{f"destination_{name}": Measure(last_value, F.col(name)) for name in END_VALUES},
+    }
+    return reduce_trips(features, measures)

@@ -1,16 +1,14 @@
 """Saving tracks without their false positions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfold.analytics.quality import cleaning_report, flag_false_positions
-from wayfold.scratch import materialize
+from wayfold.analytics.quality import cleaning_report, false_positions, without_points
+from wayfold.operators.blocks import distinct_points
 from wayfold.sources.layers import save_layer
 
 
 def remove_position_spikes(points: DataFrame, folder: str) -> DataFrame:
     """Replace the layers ``cleaned`` and ``removed`` in ``folder``, and return the ``cleaning_report``."""
-    flagged = materialize(flag_false_positions(points))
-    save_layer(flagged.where(F.col("reason").isNotNull()).hint("rebalance"), f"{folder}/removed")
-    cleaned = save_layer(flagged.where(F.col("reason").isNull()).drop("reason"), f"{folder}/cleaned")
+    removed = save_layer(false_positions(points).hint("rebalance"), f"{folder}/removed")
+    cleaned = save_layer(distinct_points(without_points(points, removed)), f"{folder}/cleaned")
     return cleaning_report(points, cleaned)

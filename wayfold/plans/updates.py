@@ -6,9 +6,9 @@ A trip depends on its own file alone, so an update recomputes only the files tha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.places import PlaceIndex, enrich_points
+from wayfold.operators.places import PlaceIndex
 from wayfold.operators.sizing import use_all_cores
-from wayfold.operators.trips import point_features, trip_table
+from wayfold.operators.summaries import point_rows, summarise_trips, trip_rows
 from wayfold.plans.workspace import POINT_TABLE, TRIP_TABLE, Workspace
 from wayfold.scratch import materialize
 from wayfold.sources import gpx
@@ -27,12 +27,12 @@ def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceInd
     """
     deleted = F.col("file_text").isNull().alias("deleted")
     parsed = materialize(gpx.parse_documents(documents).select("file_path", deleted, "status", "segments"))
-    enriched = materialize(enrich_points(gpx.document_points(parsed), index))
-    features = materialize(point_features(enriched))
+    points = gpx.document_points(parsed)
+    summaries = materialize(summarise_trips(points, index))
 
     touched = parsed.select(F.col("file_path").alias("trip"))
-    workspace.tables.replace_trips(POINT_TABLE, touched, features)
-    workspace.tables.replace_trips(TRIP_TABLE, touched, trip_table(features))
+    workspace.tables.replace_trips(POINT_TABLE, touched, point_rows(points, summaries))
+    workspace.tables.replace_trips(TRIP_TABLE, touched, trip_rows(summaries))
     rejected = parsed.where((F.col("status") != gpx.OK) & ~F.col("deleted"))
     workspace.rejected.upsert(rejected.select("file_path", F.col("status").alias("reason")), replacing=parsed)
 

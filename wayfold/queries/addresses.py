@@ -38,7 +38,7 @@ def attach_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched points with each trip's last known time, elevation and address carried forward."""
-    enriched = materialize(enriched_points(spark, data_dir))
+    enriched = places.attach_addresses(track_points(spark, data_dir), materialize(_addressed_points(spark, data_dir)))
     return blocks.without_blocks(blocks.forward_fill(enriched, ["time", "elevation", *ADDRESS_FIELDS]))
 
 

@@ -1,10 +1,9 @@
 """Predictions and structures learned from the archive. ``cutoff`` is the first day not trained on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfold.models import demand_forecast, destination, detours, duration, streets, travel_mode, zones
-from wayfold.operators.places import geocode_endpoints
+from wayfold.operators.places import locate_origins
 from wayfold.operators.trips import trip_ends, trip_metrics
 from wayfold.queries.inputs import place_index, track_points
 from wayfold.scratch import new_folder
@@ -40,8 +39,8 @@ def predict_destination(spark: SparkSession, data_dir: str, cutoff: str = "2023-
 
 def cluster_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five pick-up zones in each city, and the zone that each trip starts in."""
-    endpoints = geocode_endpoints(track_points(spark, data_dir), place_index(spark, data_dir))
-    return zones.demand_zones(endpoints.where((F.col("role") == "origin") & F.col("city").isNotNull()))
+    origins = locate_origins(trip_ends(track_points(spark, data_dir)), place_index(spark, data_dir), [], ["city"])
+    return zones.demand_zones(origins.dropna())
 
 
 def unusual_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
-from wayfold.operators import blocks, frames, trips
+from wayfold.operators import blocks, frames, summaries, trips
 from wayfold.operators.blocks import POINT_KEY
 from wayfold.operators.trips import MEASUREMENTS, TRIP_VALUES
-from wayfold.queries.inputs import enriched_points, track_points
-from wayfold.scratch import materialize
+from wayfold.queries.inputs import place_index, track_points
 
 _PREVIOUS = [f"previous_{name}" for name in MEASUREMENTS]
 
 
-def trip_table(spark: SparkSession, data_dir: str, origin: str = "first_non_null") -> DataFrame:
-    """One origin-and-destination row per trip, without publishing anything."""
-    return trips.trip_table(point_features(spark, data_dir), origin)
+def trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One origin-and-destination row per trip, in one pass over the points and without publishing anything."""
+    return summaries.trip_rows(summaries.summarise_trips(track_points(spark, data_dir), place_index(spark, data_dir)))
 
 
 def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its address, weekday, hour and trip metrics, without publishing anything."""
-    return trips.point_features(materialize(enriched_points(spark, data_dir)))
+    points = track_points(spark, data_dir)
+    return summaries.point_rows(points, summaries.summarise_trips(points, place_index(spark, data_dir)))
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
