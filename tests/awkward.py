@@ -29,7 +29,7 @@ def tables() -> dict[str, list[tuple]]:
 def track_points() -> list[tuple]:
     ride = [(20 * n, 10.001 + 0.004 * n, 20.001, None if n == 2 else 50 + n) for n in range(9)]
     crossing = [(25 * n, -16.5, (179.9985 + 0.0007 * n + 180) % 360 - 180, -3) for n in range(7)]
-    jumps = [(10, 20), (0, 0), (10.0001, 20), (10.1, 20), (0, 0), (10.0002, 20), (10.2, 20), (10.2, 20), (10, 20), (11, 20)]
+    jumps = [(north, 20 if north else 0) for north in (10, 0, 10.0001, 10.1, 0, 10.0002, 10.2, 10.2, 10, 11)]
     rows = [
         *track("lone", [(0, 10, 20, 5)]),
         *track("", [(None, 10, 20)]),

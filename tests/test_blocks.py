@@ -74,7 +74,8 @@ def test_fold(spark, skip_nulls, rows):
         values = [row[3] for row in trip]
         known = [value for value in values if value is not None]
         legs = [3 * a + b for a, b in pairwise(known if skip_nulls else values) if None not in (a, b)]
-        expected.append((trip[0][0], len(trip), next(iter(known), None), values[-1], sum(legs), max(legs, default=None)))
+        first = next(iter(known), None)
+        expected.append((trip[0][0], len(trip), first, values[-1], sum(legs), max(legs, default=None)))
 
     value, leg = F.col("value"), 3 * F.col("previous_value") + F.col("value")
     measures = {"points": count_where(), "first": Measure(first_known, value), "last": Measure(last_value, value)}
@@ -101,7 +102,7 @@ def test_runs(spark, rows):
 
 
 def test_one_huge_segment_is_spread_over_all_partitions(spark):
-    points = spark.range(60_000).select(F.lit("hot").alias("trip"), F.lit(0).alias("segment"), F.col("id").alias("step"), "id")
+    points = spark.range(60_000).selectExpr("'hot' AS trip", "0 AS segment", "id AS step", "id")
     with session_settings(spark, {settings.BLOCK_BITS: 8, "spark.sql.shuffle.partitions": 6}):
         sizes = blocks.with_previous(points, ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 6 and max(size for _, size in sizes) < 15_000

@@ -25,7 +25,7 @@ DOCUMENTS = [
     f"{BYTE_ORDER_MARK}{DECLARATION}\r\n<!-- first --><?style none?>{segment(POINT * 2)}<!-- last -->\r\n",
     f'{DECLARATION}<!-- c --><!DOCTYPE gpx SYSTEM "absent.dtd">{segment(POINT)}',
     '<g:gpx xmlns:g="urn:made-up"><g:trk><g:trkseg><g:trkpt lat="1" lon="2"/></g:trkseg></g:trk></g:gpx>',
-    f'<gpx xmlns="urn:made-up"><wpt lat="x"/><trk><trkseg/><trkseg>{POINT}</trkseg><trkseg>{POINT}</trkseg></trk></gpx>',
+    f'<gpx xmlns="urn:x"><wpt lat="x"/><trk><trkseg/><trkseg>{POINT}</trkseg><trkseg>{POINT}</trkseg></trk></gpx>',
     f'<gpx><trk><trkseg>{POINT}</trkseg></trk><trk><trkseg><trkpt lat="99"/></trkseg></trk></gpx>',
     f"<gpx><trk/><trk><trkseg>{POINT}</trkseg></trk></gpx>",
     f"<gpx><trk><name><![CDATA[a & <b>]]></name><trkseg><!-- {POINT} --></trkseg></trk></gpx>",
@@ -67,7 +67,8 @@ def test_documents_with_a_piece_cut_out(spark):
 
 def test_entities_are_never_fetched(spark, tmp_path):
     (tmp_path / "height").write_text("42")
-    text = f'<!DOCTYPE gpx [<!ENTITY height SYSTEM "{(tmp_path / "height").as_uri()}">]>' + point_with("<ele>&height;</ele>")
+    doctype = f'<!DOCTYPE gpx [<!ENTITY height SYSTEM "{(tmp_path / "height").as_uri()}">]>'
+    text = doctype + point_with("<ele>&height;</ele>")
     assert gpx.parse_documents(frame(spark, [("a", at(0), text)], "gpx_files")).first().status == "malformed"
 
 

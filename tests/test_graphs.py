@@ -63,10 +63,11 @@ def test_shortest_paths_leave_and_enter_tiles_again(spark):
 
 def test_page_rank_converges_across_parts(spark):
     chooser = random.Random(3)
-    weights = Counter((part + chooser.randrange(7), part + chooser.randrange(8)) for part in (0, 8, 16) for _ in range(150))
+    weights = Counter((n + chooser.randrange(7), n + chooser.randrange(8)) for n in (0, 8, 16) for _ in range(150))
     weights.update([(1, 9), (10, 2), (11, 20), (3, 30)])
     expected = long_run_shares(weights)
-    links = frame(spark, [(*link, weight) for link, weight in weights.items()], "node bigint, target bigint, weight bigint")
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = frame(spark, rows, "node bigint, target bigint, weight bigint")
     nodes = frame(spark, [(node,) for node in expected], "node bigint")
     assert_same_rows(graphs.page_rank(nodes, links, part_size=8), expected.items())
 
@@ -77,7 +78,8 @@ def test_suburb_flow_rank(spark, request, tables):
     ends = [tuple(row.values())[1:] for row in stated_rows(folder, "trip_suburbs")]
     trips = [(names[:2], names[2:]) for names in ends if None not in names]
     departures, arrivals = map(Counter, zip(*trips))
-    expected = [(*node, departures[node], arrivals[node], share) for node, share in long_run_shares(Counter(trips)).items()]
+    shares = long_run_shares(Counter(trips))
+    expected = [(*node, departures[node], arrivals[node], share) for node, share in shares.items()]
     assert_same_rows(reports.suburb_flow_rank(spark, folder), expected)
 
 
@@ -91,5 +93,6 @@ def test_travel_time_reach(spark, request, tables):
             if 0 < (seconds := (next_time - time).total_seconds()) <= 600:
                 moves[cell, next_cell].append(seconds)
     origins = Counter(points[0].cell(200) for points in brute_force.by_trip(rows, timed=True).values())
-    costs = least_costs({link: fmean(seconds) for link, seconds in moves.items()}, max(sorted(origins), key=origins.get))
+    busiest = max(sorted(origins), key=origins.get)
+    costs = least_costs({link: fmean(seconds) for link, seconds in moves.items()}, busiest)
     assert_same_rows(maps.travel_time_reach(spark, folder), [(*cell, cost) for cell, cost in costs.items()])

@@ -40,7 +40,8 @@ def test_durations_beat_the_median_without_seeing_the_answers(spark, data_dir, t
     hidden = F.when(F.col("trip").isin([row.trip for row in result]), 99).otherwise(F.col("elapsed_time"))
     blinded = trip_metrics(read_table(spark, data_dir, "track_points")).withColumn("elapsed_time", hidden)
     labels = read_table(spark, data_dir, "trip_labels")
-    again = duration.predict_durations(blinded.drop("end_time", "average_speed"), labels, "2023-04-01", str(tmp_path / "m"))
+    model_path = str(tmp_path / "model")
+    again = duration.predict_durations(blinded.drop("end_time", "average_speed"), labels, "2023-04-01", model_path)
     assert_same_rows(again.drop("elapsed_time"), [(row.trip, row.predicted_minutes) for row in result])
 
 
@@ -104,7 +105,8 @@ def test_forecast_learns_rush_hours_from_the_past_alone(spark):
     assert [(row.hour_start, row.trips) for row in week] == [(hour, starts.count(hour)) for hour in hours[-168:]]
     flat = sum(monday - timedelta(days=28) <= start < monday for start in starts) / (28 * 24)
     assert sum((row.forecast - row.trips) ** 2 for row in week) <= 0.6 * sum((flat - row.trips) ** 2 for row in week)
-    assert [row.forecast for row in forecast([start for start in starts if start < monday])] == [row.forecast for row in week]
+    without_future = forecast([start for start in starts if start < monday])
+    assert [row.forecast for row in without_future] == [row.forecast for row in week]
 
 
 def spherical_mean(positions) -> tuple[float, float]:
@@ -133,7 +135,8 @@ def assert_good_zones(result, origins: list[tuple]) -> None:
 
 
 def test_zones_of_the_sample(spark, data_dir):
-    origins = [(row["trip"], row["city"], row["latitude"], row["longitude"]) for row in stated_rows(data_dir, "origins")]
+    located = stated_rows(data_dir, "origins")
+    origins = [(row["trip"], row["city"], row["latitude"], row["longitude"]) for row in located]
     assert_good_zones(models.cluster_demand_zones(spark, data_dir), [row for row in origins if row[1] is not None])
 
 
@@ -145,7 +148,7 @@ def test_zones_of_odd_cities(spark, as_if_large):
         "dateline": [(chooser.gauss(-16, 0.01), wrap(chooser.gauss(180, 0.01))) for _ in range(200)],
         "namesakes": [(60.0, 100.0)] + [(chooser.gauss(1, 0.01), chooser.gauss(1, 0.01)) for _ in range(60)],
     }
-    origins = [(f"{city} {n}", city, *position) for city, positions in cities.items() for n, position in enumerate(positions)]
+    origins = [(f"{city} {n}", city, *start) for city, starts in cities.items() for n, start in enumerate(starts)]
     table = frame(spark, origins, "trip string, city string, latitude double, longitude double")
     assert_good_zones(zones.demand_zones(table), origins)
 
@@ -163,7 +166,7 @@ def test_planted_odd_trips_stand_out_but_gps_faults_do_not(spark):
     rows += [(*row[:4], 10.5, *row[5:]) if row[2] == 9 else row for row in commute("gps spike")]
     back_and_forth = [*range(26), *range(24, 0, -1), *range(31)]
     rows += track("forgot the keys", [(25 * n, 10.0025, 20.001 + k * 0.002) for n, k in enumerate(back_and_forth)])
-    places = [place(1, 10.0025, 20.001, city="Elm", suburb="West"), place(2, 10.0025, 20.061, city="Elm", suburb="East")]
+    places = [place(n, 10.0025, east, city="Elm", suburb=str(n)) for n, east in enumerate([20.001, 20.061])]
 
     scored = detours.unusual_routes(frame(spark, rows), PlaceIndex(frame(spark, places, "places"))).collect()
     assert len(scored) == 34 and {(row.peer_level, row.peers) for row in scored} == {("suburbs", 33)}

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from wayfold.analytics.quality import group_copies
 from wayfold.queries import points, trips
 from wayfold.queries.inputs import place_index, track_points
 from wayfold.queries.recordings import parse_gpx_documents
@@ -42,3 +43,24 @@ def test_each_document_is_parsed_once(spark, data_dir, plan):
 
 def test_places_beyond_the_limit_are_not_broadcast(spark, data_dir, as_if_large, plan):
     assert "Broadcast" not in plan(place_index(spark, data_dir).locate(track_points(spark, data_dir)))
+
+
+@pytest.fixture
+def splitting_small_partitions(spark, as_if_large):
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with session_settings(spark, {f"spark.sql.adaptive.{limit}": "10k" for limit in limits}):
+        yield
+
+
+def test_a_huge_group_of_copies_is_split_over_tasks(spark, splitting_small_partitions, plan):
+    trips = spark.range(50_000).selectExpr("string(id) AS trip", "if(id % 50 = 0, id, 1) AS fingerprint")
+    grouped = group_copies(trips)
+    assert max(row.copies for row in grouped.collect()) == 49_000
+    assert "skew=true" in plan(grouped)
+
+
+def test_a_crowded_place_is_split_over_tasks(spark, data_dir, splitting_small_partitions, plan):
+    crowd = spark.range(50_000).selectExpr("id", "3.41D + id * 1e-13 AS latitude", "-71.85D AS longitude")
+    located = place_index(spark, data_dir).locate(crowd, ["place_id"])
+    assert len({row.place_id for row in located.collect()}) == 1
+    assert plan(located).count("skew=true") == 2

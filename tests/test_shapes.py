@@ -35,7 +35,8 @@ def test_smoothing_the_sample(spark, data_dir):
 def test_smoothing_carries_its_estimate_across_blocks(spark, as_if_large):
     chooser = random.Random(1)
     frozen_clock = track("frozen", [(0, chooser.gauss(5, 1), wrap(chooser.gauss(180, 1))) for _ in range(150)])
-    half_a_world = track("lost fixes", [(n, *((0, 0) if n % 4 == 0 else (-16, wrap(179.9 + n / 50)))) for n in range(22)])
+    positions = [(0, 0) if n % 4 == 0 else (-16, wrap(179.9 + n / 50)) for n in range(22)]
+    half_a_world = track("lost fixes", [(n, *position) for n, position in enumerate(positions)])
     rows = awkward.track_points() + frozen_clock + half_a_world
     assert_same_rows(smooth_tracks(frame(spark, rows)), smoothed(rows))
 
@@ -43,7 +44,8 @@ def test_smoothing_carries_its_estimate_across_blocks(spark, as_if_large):
 def in_plane(points) -> list[tuple[float, float]]:
     first = points[0]
     scale = math.cos(math.radians(first.latitude))
-    return [(111195 * scale * wrap(p.longitude - first.longitude), 111195 * (p.latitude - first.latitude)) for p in points]
+    degrees = [(wrap(point.longitude - first.longitude), point.latitude - first.latitude) for point in points]
+    return [(111195 * scale * east, 111195 * north) for east, north in degrees]
 
 
 def metres_off(point, start, end) -> float:

@@ -69,16 +69,20 @@ def test_the_session_chooses_where_tables_go(spark, tmp_path):
         assert isinstance(open_tables(spark, str(tmp_path)), JdbcTables)
 
 
-def test_keyed_table_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=2)
+@pytest.mark.parametrize("base_rows", [1, 5000])
+def test_updates_are_merged_but_a_large_base_is_left_alone(spark, tmp_path, base_rows):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], max_folders=3)
     updates = [{"a": [1, 2], None: [3]}, {"a": [4], "b": [5]}, {None: []}, {"b": [], "c": [6]}, {"b": [7]}, {}]
-    expected = {}
+    expected = {name: [0] for name in ["a", *map(str, range(base_rows))]}
+    table.replace(frame(spark, [(name, 0) for name in expected], SCHEMA))
     for update in updates:
         rows = [(name, value) for name, values in update.items() for value in values]
         table.upsert(frame(spark, rows, SCHEMA), replacing=frame(spark, [(name,) for name in update], "name string"))
         expected |= update
         assert_same_rows(table.read(), [(name, value) for name, values in expected.items() for value in values])
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert len(folders) <= 3 and ("table" in folders) == (base_rows > 1)
+    assert_same_rows(table.read(like=frame(spark, [("b",), ("0",), ("z",)], "name string")), [("b", 7), ("0", 0)])
 
 
 def test_a_half_written_update_has_no_effect(spark, tmp_path):

@@ -2,13 +2,16 @@
 
 import cmath
 import random
+from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.builders import frame, track
 from tests.compare import assert_same_rows
 from wayfold.functions.geodesy import KM_PER_DEGREE
-from wayfold.models import streets
+from wayfold.models import centre_lines, streets
 from wayfold.queries import models
 from wayfold.queries.inputs import track_points
 from wayfold.scratch import materialize
@@ -41,19 +44,30 @@ def on_plan(latitude: float, longitude: float) -> complex:
 def test_each_stretch_between_junctions_is_found_with_its_traffic(points):
     found = streets.street_traffic(points).collect()
     assert len(found) == 3 * len(ROADS)
+    arms = Counter(node for street in found for node in (street.from_node, street.to_node))
+    assert sorted(arms.values()) == [1] * 8 + [4] * 4
     for start, end, trips, kmh in ROADS:
         for third in range(3):
             ends = [start + (end - start) * part / 3 for part in (third, third + 1)]
             (street,) = [
                 street
                 for street in found
-                if all(min(abs(on_plan(*street[1:3]) - end), abs(on_plan(*street[3:5]) - end)) < 0.15 for end in ends)
+                if all(min(abs(on_plan(*street[2:4]) - end), abs(on_plan(*street[5:7]) - end)) < 0.15 for end in ends)
             ]
             assert street.trips == trips
             assert street.speed == pytest.approx(kmh, rel=0.05)
             assert street.length_km == pytest.approx(0.55, abs=0.13)
 
 
+def test_streets_stand_out_when_stray_fixes_cover_every_cell():
+    cell_y, cell_x = (axis.ravel() for axis in np.mgrid[-40:140, -40:140])
+    on_street = (cell_y == 50) | (cell_x == 50)
+    trips = np.random.default_rng(1).poisson(np.where(on_street, 2000, 40))
+    cells = pd.DataFrame({"cell_y": cell_y, "cell_x": cell_x, "trips": trips, "tile_y": 0, "tile_x": 0})
+    lines = centre_lines.trace_tile(cells, 100, streets.CELLS_PER_DEGREE).dropna(subset="kind")
+    assert len(lines) >= 195 and ((lines.cell_y == 50) | (lines.cell_x == 50)).all()
+
+
 def test_tiles_leave_no_seams(points):
     visits = materialize(streets.cell_visits(points))
     whole, tiled = streets.learn_streets(visits), streets.learn_streets(visits, tile_cells=25)

@@ -108,7 +108,8 @@ def test_listing_keeps_names_intact_and_stays_in_the_folder(spark, recordings):
 
 
 def test_a_second_run_replaces_every_output(spark, workspace, recordings, index, tmp_path):
-    other = TrackFolder(spark, write_files(tmp_path / "other", {"data/01_raw/gone.gpx": LONG, "data/01_raw/x.gpx": "x"}))
+    earlier_files = {"data/01_raw/gone.gpx": LONG, "data/01_raw/x.gpx": "x"}
+    other = TrackFolder(spark, write_files(tmp_path / "other", earlier_files))
     TripJob(workspace, other, index).run()
     TripJob(workspace, recordings, index).run()
     assert_tables_hold(workspace, FILES)

@@ -24,7 +24,8 @@ def test_minutes_distance_and_speed(spark):
         "no clock": ([(None, 0, 0), (None, 0, 0.01)], (None, KM, None)),
     }
     points = frame(spark, [row for name, (fixes, _) in cases.items() for row in track(name, fixes)])
-    metrics = {trip: tuple(values) for trip, *values in trips.trip_metrics(points).select("trip", *trips.TRIP_VALUES).collect()}
+    rows = trips.trip_metrics(points).select("trip", *trips.TRIP_VALUES).collect()
+    metrics = {trip: tuple(values) for trip, *values in rows}
     assert metrics == {name: pytest.approx(expected) for name, (_, expected) in cases.items()}
 
 

@@ -8,6 +8,7 @@ from wayfold.functions.geodesy import geodesic_km
 from wayfold.operators.blocks import POINT_KEY, distinct_points, fold_trips, with_neighbours, with_sequence
 from wayfold.operators.frames import stack, with_costly_column
 from wayfold.operators.reducers import Measure, count_where, total
+from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import MEASUREMENTS, leg_km, leg_seconds
 from wayfold.scratch import materialize
 
@@ -96,7 +97,7 @@ def cleaning_report(points: DataFrame, kept: DataFrame) -> DataFrame:
 def group_copies(fingerprints: DataFrame) -> DataFrame:
     """Add ``kept_trip``, the least name among the trips of a ``fingerprint``, and their number ``copies``."""
     groups = fingerprints.groupBy("fingerprint").agg(F.min("trip").alias("kept_trip"), F.count("*").alias("copies"))
-    return fingerprints.join(groups, "fingerprint")
+    return fingerprints.join(splittable(groups), "fingerprint")
 
 
 def duplicate_recordings(points: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.grid import cell_columns, cell_from_id, cell_id
 from wayfold.operators.blocks import POINT_KEY, concatenate, with_running_total, with_trip_values
 from wayfold.operators.frames import with_prefix
+from wayfold.operators.sizing import splittable
 from wayfold.scratch import materialize
 
 _MIN_HASHES = 64
@@ -76,7 +77,8 @@ def similar_routes(
         .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    both_ways = similar.withColumn("pair", F.explode(F.array(F.array("trip", "other_trip"), F.array("other_trip", "trip"))))
+    pair = F.array("trip", "other_trip")
+    both_ways = similar.withColumn("pair", F.explode(F.array(pair, F.reverse(pair))))
     partner = F.col("pair")[1]
     return both_ways.groupBy(F.col("pair")[0].alias("trip")).agg(
         F.min_by(partner, F.struct(-F.col("similarity"), partner)).alias("similar_trip"),
@@ -86,7 +88,8 @@ def similar_routes(
 
 def _bucket_pairs(trips: DataFrame) -> DataFrame:
     """Distinct pairs of ``id`` and a greater ``other_id`` that share a bucket."""
-    members = trips.select("id", F.xxhash64("trip").alias("name"), F.explode(_buckets(F.col("signature"))).alias("bucket"))
+    bucket = F.explode(_buckets(F.col("signature"))).alias("bucket")
+    members = trips.select("id", F.xxhash64("trip").alias("name"), bucket)
     draw = F.xxhash64("name", "bucket")
     drawn = (
         members.groupBy("bucket")
@@ -94,7 +97,7 @@ def _bucket_pairs(trips: DataFrame) -> DataFrame:
         .where(F.col("one") != F.col("another"))
     )
     return (
-        members.join(drawn, "bucket")
+        members.join(splittable(drawn), "bucket")
         .select("id", F.explode(F.array("one", "another")).alias("drawn"))
         .where(F.col("id") != F.col("drawn"))
         .select(F.least("id", "drawn").alias("id"), F.greatest("id", "drawn").alias("other_id"))

@@ -26,7 +26,7 @@ def draw_trips(trips: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
 
 
 def save_sample(points: DataFrame, folder: str, one_in: int = 10, seed: int = 1) -> DataFrame:
-    """Replace the layer in ``folder`` with all points of ``draw_trips``, and return one row per trip."""
+    """Save all points of ``draw_trips`` as a new layer in ``folder``, and return one row per trip."""
     drawn = materialize(draw_trips(trip_ends(points), one_in, seed))
     saved = save_layer(without_blocks(distinct_blocks(with_trip_values(points, drawn.select("trip")))), folder)
     sizes = saved.groupBy("trip").agg(F.count("*").alias("points"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
@@ -17,9 +17,11 @@ from wayfold.scratch import materialize
 
 def trip_summary(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact statistics of distance, duration and speed: one row each, for every group of ``by``."""
-    values = materialize(trips.unpivot(list(by), list(TRIP_VALUES), "measure", "value")).withColumn("is_trip", F.lit(True))
+    measured = materialize(trips.unpivot(list(by), list(TRIP_VALUES), "measure", "value"))
+    values = measured.withColumn("is_trip", F.lit(True))
     if not by:
-        names = trips.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(TRIP_VALUES))).alias("measure"))
+        # Like any total over a whole table, each measure has its row even without trips.
+        names = trips.sparkSession.sql("SELECT 1").select(F.explode(F.lit(list(TRIP_VALUES))).alias("measure"))
         values = stack(values, names)
     statistics = [
         F.count("is_trip").alias("trips"),
@@ -48,14 +50,15 @@ def peak_hour_slowdown(trips: DataFrame, index: PlaceIndex, peak_hours: int = 4)
     located = locate_origins(trips.where(F.col("elapsed_time") > 0), index, ["start_time", "average_speed"], ["city"])
     speeds = _hourly_speeds(located.dropna(subset="city"), "city")
     busiest_first = Window.partitionBy("city").orderBy(F.desc("count"), "hour")
-    hours = speeds.groupBy("city", "hour").count().withColumn("is_peak", F.row_number().over(busiest_first) <= peak_hours)
+    is_peak = F.row_number().over(busiest_first) <= peak_hours
+    hours = speeds.groupBy("city", "hour").count().withColumn("is_peak", is_peak)
     totals = [F.count("*").alias("trips"), F.sort_array(F.collect_set("hour")).alias("hours")]
     halves = aggregate_with_median(
         speeds.join(materialize(hours), ["city", "hour"]), ["city", "is_peak"], totals, "average_speed", "speed"
     )
 
-    def of(is_peak: bool, name: str):
-        return F.max(F.when(F.col("is_peak") == is_peak, F.col(name)))
+    def of(peak: bool, name: str) -> Column:
+        return F.max(F.when(F.col("is_peak") == peak, F.col(name)))
 
     cities = halves.groupBy("city").agg(
         F.array_join(of(True, "hours").cast("array<string>"), ",").alias("peak_hours"),

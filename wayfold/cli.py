@@ -98,7 +98,7 @@ def _watch(options: argparse.Namespace) -> None:
     recordings = TrackFolder(spark, options.root, _selection(options))
     job.catch_up_with(recordings, options.files_per_batch)
     if options.every:
-        job.start(recordings.stream(options.files_per_batch), processingTime=options.every).awaitTermination()
+        job.follow(recordings.stream(options.files_per_batch), options.every)
 
 
 def _report(options: argparse.Namespace) -> None:

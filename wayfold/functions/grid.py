@@ -42,7 +42,9 @@ def cube_of(vector: tuple[Column, ...], side_km: float) -> Column:
     return F.xxhash64(*(F.floor(axis / side_km) for axis in vector))
 
 
-def with_cubes_in_reach(rows: DataFrame, name: str, vector: tuple[Column, ...], reach_km: float, side_km: float) -> DataFrame:
+def with_cubes_in_reach(
+    rows: DataFrame, name: str, vector: tuple[Column, ...], reach_km: float, side_km: float
+) -> DataFrame:
     """Each row once for every cube that may hold a vector at most ``reach_km`` from its own."""
     reach_km += 1e-9
     numbers = [f"_cube_{axis}" for axis in "xyz"]

@@ -7,24 +7,27 @@ cells therefore gets the same lines as the whole map would, and lines join up ac
 import numpy as np
 import pandas as pd
 
-SCHEMA = "cell_y bigint, cell_x bigint, line_y bigint, line_x bigint, degrees double, is_end boolean"
+SCHEMA = "cell_y bigint, cell_x bigint, line_y bigint, line_x bigint, kind string, degrees double"
 
-# The eight neighbours of a cell, going round.
+# The eight neighbours of a cell, clockwise.
 _AROUND = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 # Cells are peeled off in the order of their traffic, as a share of the most nearby.
 _PEELING_SHARES = (0.1, 0.1, 0.25, 0.25, 0.5, 0.75, 1.0, 1.0)
+# With enough trips every cell is crossed by some, so a street must stand out from the cells around it.
+_BACKGROUND_CELLS = 4
+_TIMES_BACKGROUND = 2
 _SPUR_CELLS = 3
 _MATCH_CELLS = 2
 
-MARGIN = 2 + 4 * (len(_PEELING_SHARES) + 1) + _SPUR_CELLS + 2 + _MATCH_CELLS
+MARGIN = _BACKGROUND_CELLS + 2 + 4 * (len(_PEELING_SHARES) + 1) + _SPUR_CELLS + 2 + _MATCH_CELLS
 
 
 def trace_tile(cells: pd.DataFrame, tile_cells: int, cells_per_degree: int) -> pd.DataFrame:
     """For each cell of a tile that is on or beside a street, the nearest cell of the centre line.
 
-    ``cells`` are the travelled cells of the tile and its margin, with their ``trips``. Junctions are
-    left out, so each remaining line is one street. On a line, ``degrees`` is the cell's part of its
-    length, in degrees of latitude, and ``is_end`` marks where it stops.
+    ``cells`` are the travelled cells of the tile and its margin, with their ``trips``. A cell on a centre
+    line has the ``kind`` ``'junction'``, or else the ``'end'`` or ``'middle'`` of a street; ``degrees``
+    is its part of that street's length, in degrees of latitude.
     """
     size = tile_cells + 2 * MARGIN
     south, west = (int(cells[name].iloc[0]) * tile_cells - MARGIN for name in ("tile_y", "tile_x"))
@@ -32,8 +35,8 @@ def trace_tile(cells: pd.DataFrame, tile_cells: int, cells_per_degree: int) -> p
     traffic = np.zeros((size, size))
     traffic[cells.cell_y - south, cells.cell_x - west] = cells.trips
 
-    lines = _ridges(traffic, cell_y % 2 * 2 + cell_x % 2)
-    lines &= _neighbours(lines).sum(axis=0) <= 2
+    ridges = _ridges(_above_background(traffic), cell_y % 2 * 2 + cell_x % 2)
+    lines = ridges & (_neighbours(ridges).sum(axis=0) <= 2)
     linked = _neighbours(lines)
     east = np.cos(np.radians(cell_y / cells_per_degree))
     degrees = sum(link * np.hypot(dy, dx * east) for link, (dy, dx) in zip(linked, _AROUND)) / 2 / cells_per_degree
@@ -47,14 +50,14 @@ def trace_tile(cells: pd.DataFrame, tile_cells: int, cells_per_degree: int) -> p
         line_x[found] += dx
         matched |= found
 
-    own = np.pad(matched[MARGIN:-MARGIN, MARGIN:-MARGIN], MARGIN)
+    own = np.pad((matched | ridges)[MARGIN:-MARGIN, MARGIN:-MARGIN], MARGIN)
     columns = {
         "cell_y": cell_y,
         "cell_x": cell_x,
         "line_y": line_y,
         "line_x": line_x,
+        "kind": np.select([~ridges, ~lines, linked.sum(axis=0) < 2], [None, "junction", "end"], "middle"),
         "degrees": degrees * lines,
-        "is_end": lines & (linked.sum(axis=0) < 2),
     }
     return pd.DataFrame({name: values[own] for name, values in columns.items()})
 
@@ -67,6 +70,12 @@ def _grow(raster: np.ndarray) -> np.ndarray:
     return np.maximum(raster, _neighbours(raster).max(axis=0))
 
 
+def _above_background(traffic: np.ndarray) -> np.ndarray:
+    steps = range(-_BACKGROUND_CELLS, _BACKGROUND_CELLS + 1, 2)
+    background = np.median([np.roll(traffic, (dy, dx), (0, 1)) for dy in steps for dx in steps], axis=0)
+    return traffic * (traffic >= _TIMES_BACKGROUND * background + 3 * np.sqrt(background))
+
+
 def _ridges(traffic: np.ndarray, quarter: np.ndarray) -> np.ndarray:
     """Thin the travelled area to lines that follow its busiest cells and keep its connections."""
     area = ~_grow(~_grow(traffic > 0))

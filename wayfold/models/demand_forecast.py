@@ -44,7 +44,8 @@ def forecast_hourly_demand(trips: DataFrame, index: PlaceIndex, cutoff: str, lev
         )
         .where(F.col("all_past") > 0)
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
-        .withColumns({name: F.coalesce(F.try_element_at("slots", "slot")[name], F.lit(0)) for name in ("past", "trips")})
+        .withColumns({name: F.try_element_at("slots", "slot")[name] for name in ("past", "trips")})
+        .fillna(0, ["past", "trips"])
         .withColumn("hour_start", clock.add_seconds(clock.clock_time(cutoff), F.col("slot") * clock.HOUR))
         .withColumns({"hour": F.hour("hour_start"), "day": F.weekday(F.col("hour_start").cast("date"))})
         .withColumn("is_weekend", F.col("day") >= 5)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.grid import CELL, cell_columns, cell_id
 from wayfold.operators.frames import stack
+from wayfold.operators.sizing import splittable
 from wayfold.scratch import materialize
 
 _DAY_PART_HOURS = 6
@@ -40,7 +41,7 @@ def predict_destinations(trips: DataFrame, cutoff: str, top: int = 3, cells_per_
         .withColumn("position", F.row_number().over(likeliest_first))
         .where(F.col("position") <= top)
     )
-    return coming.join(ranked, "kinds").select("trip", F.col("position").cast("long"), *CELL)
+    return coming.join(splittable(ranked), "kinds").select("trip", F.col("position").cast("long"), *CELL)
 
 
 def _kinds_of_start(cells_per_degree: int) -> Column:

@@ -7,6 +7,7 @@ from wayfold.analytics.quality import false_positions, without_points
 from wayfold.analytics.routes import footprints
 from wayfold.operators.frames import keep_first
 from wayfold.operators.places import PlaceIndex, locate_ends
+from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import ROLES, direct_km, trip_metrics
 from wayfold.scratch import materialize
 
@@ -14,7 +15,7 @@ PEER_LEVELS = ("suburbs", "cities", "all")
 
 # The least spread assumed for each signal, so that a few very alike peers don't make everything odd.
 _MIN_SPREADS = {"detour": 0.12, "off_route": 0.12, "speed": 0.6}
-# Added to both distances, so that a walk round the block is no detour of a hundred times its reach.
+# Added to both distances, so that a walk around the block is no detour of a hundred times its reach.
 _SLACK_KM = 0.3
 _RARE_SHARE = 0.02
 _IQR_PER_SIGMA = 1.349
@@ -31,25 +32,28 @@ def unusual_routes(
     median: ``detour_ratio``, the distance over the direct one; ``off_route_share``, the part of the
     trip's cells that next to no peer uses; and the speed. ``score`` is the largest departure in robust
     standard deviations. Above ``threshold`` a trip ``is_unusual``, and ``reason`` names the signal.
+    Trips in general have no usual way, so against them rare cells alone don't count.
     """
     clean = without_points(points, materialize(false_positions(points.drop("time", "elevation"))))
     trips = materialize(_describe(clean, index))
 
     members = trips.select("*", F.posexplode(_peer_groups()).alias("level", "group")).dropna(subset="group")
-    sizes = members.groupBy("group").agg((F.count("*") - 1).alias("peers"))
+    sizes = splittable(members.groupBy("group").agg((F.count("*") - 1).alias("peers")))
     is_last_resort = F.col("level") == len(PEER_LEVELS) - 1
     members = materialize(members.join(sizes, "group").where((F.col("peers") >= min_peers) | is_last_resort))
     signals = materialize(
-        members.join(_off_route_shares(members, footprints(clean, cells_per_degree)), ["trip", "group"]).withColumns(
-            {"detour": F.log("detour_ratio"), "off_route": F.col("off_route_share"), "speed": F.log("average_speed")}
-        )
+        members.join(_off_route_shares(members, footprints(clean, cells_per_degree)), ["trip", "group"])
+        .withColumn("detour", F.log("detour_ratio"))
+        .withColumn("off_route", F.when(~is_last_resort, F.col("off_route_share")))
+        .withColumn("speed", F.log("average_speed"))
     )
 
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _MIN_SPREADS]
-    judged = keep_first(signals, ["trip"], ["level"]).join(signals.groupBy("group").agg(*quartiles), "group")
-    worst = F.greatest(*(F.struct(_departure(name).alias("score"), F.lit(name).alias("reason")) for name in _MIN_SPREADS))
+    usual = splittable(signals.groupBy("group").agg(*quartiles))
+    judged = keep_first(signals, ["trip"], ["level"]).join(usual, "group")
+    departures = [F.struct(_departure(name).alias("score"), F.lit(name).alias("reason")) for name in _MIN_SPREADS]
     is_unusual = F.col("worst.score") > threshold
-    return judged.withColumn("worst", worst).select(
+    return judged.withColumn("worst", F.greatest(*departures)).select(
         "trip",
         *_ENDS,
         F.get(F.lit(list(PEER_LEVELS)), "level").alias("peer_level"),

@@ -36,7 +36,7 @@ def train(examples: DataFrame, model_path: str) -> None:
         labelCol="log_pace", numTrees=20, maxDepth=6, minInstancesPerNode=5, featureSubsetStrategy="0.7", seed=1
     )
     paces = in_training_order(examples).withColumn("log_pace", F.log(F.col("elapsed_time") / _likely_km()))
-    forest.fit(_with_features(paces)).write().overwrite().save(model_path)
+    forest.fit(_with_features(paces)).save(model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:

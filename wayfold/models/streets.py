@@ -7,13 +7,14 @@ and Disparity", 2012). A street is the stretch from one junction or dead end to
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.geodesy import KM_PER_DEGREE, wrap_longitude
-from wayfold.functions.grid import CELL, cell_columns
+from wayfold.functions.grid import CELL, cell_columns, cell_from_id, cell_id
 from wayfold.functions.numbers import speed_kmh
 from wayfold.models import centre_lines
+from wayfold.operators.frames import stack
 from wayfold.operators.graphs import connected_cells
 from wayfold.operators.trips import with_legs
 from wayfold.scratch import materialize
@@ -33,7 +34,8 @@ class StreetNetwork(NamedTuple):
     """What ``learn_streets`` finds.
 
     Attributes:
-        streets: ``street_id``, the positions of both ends and ``length_km``.
+        streets: ``street_id``, ``length_km``, and the node and position of both ends. Streets that
+            meet share a node.
         cells: The ``street_id`` of every raster cell on or beside a street.
     """
 
@@ -91,28 +93,56 @@ def learn_streets(visits: DataFrame, min_trips: int = 2, tile_cells: int = 256)
         )
     )
 
-    on_line = (F.col("cell_y") == F.col("line_y")) & (F.col("cell_x") == F.col("line_x"))
-    lines = materialize(connected_cells(traced.where(on_line)).withColumnRenamed("component", "street_id"))
-    centre = F.struct(*(((F.col(cell) + 0.5) / CELLS_PER_DEGREE).alias(name) for cell, name in zip(CELL, "yx")))
+    on_lines = traced.where(F.col("kind").isin("end", "middle"))
+    lines = materialize(connected_cells(on_lines).withColumnRenamed("component", "street_id"))
     # A ring has no ends, and is said to start and finish at its least cell.
-    start, finish = (F.coalesce(pick(F.when(F.col("is_end"), centre)), F.min(centre)) for pick in (F.min, F.max))
-    streets = materialize(
+    cell = cell_id(F.col("cell_y"), F.col("cell_x"))
+    start, finish = (F.coalesce(pick(F.when(F.col("kind") == "end", cell)), F.min(cell)) for pick in (F.min, F.max))
+    stretches = materialize(
         lines.groupBy("street_id")
         .agg(
-            start.y.alias("from_latitude"),
-            start.x.alias("from_longitude"),
-            finish.y.alias("to_latitude"),
-            finish.x.alias("to_longitude"),
+            start.alias("from_cell"),
+            finish.alias("to_cell"),
             (F.sum("degrees") * KM_PER_DEGREE).alias("length_km"),
             F.count("*").alias("cells"),
         )
         .where(F.col("cells") >= _MIN_STREET_CELLS)
-        .drop("cells")
     )
+    # Lines too short for a street are the inside of a wide junction.
+    crossings = stack(traced.where(F.col("kind") == "junction"), lines.join(stretches, "street_id", "left_anti"))
+    streets = materialize(_join_at_junctions(stretches, connected_cells(crossings.select(*CELL))))
     cells = traced.join(lines.select("line_y", "line_x", "street_id"), ["line_y", "line_x"])
     return StreetNetwork(streets, cells.join(streets, "street_id", "left_semi").select(*CELL, "street_id"))
 
 
+def _join_at_junctions(stretches: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Extend each end of a stretch to the middle of the junction that it touches, if any."""
+    y, x = map(F.col, CELL)
+    centre = [F.avg(axis).over(Window.partitionBy("component")).alias(axis) for axis in CELL]
+    around = F.explode(F.array(*(cell_id(y + dy, x + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1))))
+    touching = (
+        crossings.withColumn("middle", F.struct("component", *centre))
+        .withColumn("cell", around)
+        .groupBy("cell")
+        .agg(F.min("middle").alias("middle"))
+    )
+    streets, columns = stretches, []
+    for end in ("from", "to"):
+        middle, (end_y, end_x) = F.col("middle"), cell_from_id(F.col(f"{end}_cell"))
+        node_y, node_x = F.coalesce(middle.cell_y, end_y), F.coalesce(middle.cell_x, end_x)
+        node = {
+            f"{end}_node": F.coalesce(middle.component, f"{end}_cell"),
+            f"{end}_latitude": (node_y + 0.5) / CELLS_PER_DEGREE,
+            f"{end}_longitude": (node_x + 0.5) / CELLS_PER_DEGREE,
+        }
+        gap = F.hypot(node_y - end_y, (node_x - end_x) * F.cos(F.radians(node_y / CELLS_PER_DEGREE)))
+        length = F.col("length_km") + gap * (KM_PER_DEGREE / CELLS_PER_DEGREE)
+        joined = streets.join(touching.withColumnRenamed("cell", f"{end}_cell"), f"{end}_cell", "left")
+        streets = joined.withColumns({**node, "length_km": length}).drop("middle")
+        columns += node
+    return streets.select("street_id", *columns, "length_km")
+
+
 def match_trips(visits: DataFrame, network: StreetNetwork) -> DataFrame:
     """One row for each street that each trip of ``cell_visits`` used, with its km and seconds there."""
     sums = [F.sum(name).alias(name) for name in ("km", "timed_km", "seconds")]

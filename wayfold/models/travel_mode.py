@@ -62,7 +62,7 @@ def train(examples: DataFrame, model_path: str) -> None:
     number = F.array_position(F.lit(list(MODES)), F.col("label")) - 1
     numbered = in_training_order(examples).withColumn("mode", number)
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(MODES)}}
-    forest.fit(numbered.withMetadata("mode", classes)).write().overwrite().save(model_path)
+    forest.fit(numbered.withMetadata("mode", classes)).save(model_path)
 
 
 def predict(profiles: DataFrame, model_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.geodesy import MEAN_RADIUS_KM, sphere_vector, squared_chord, vector_position
-from wayfold.operators.sizing import broadcast_if_small
+from wayfold.operators.sizing import broadcast_if_small, splittable
 from wayfold.scratch import materialize
 
 _AXES = ["x", "y", "z"]
@@ -85,7 +85,7 @@ def _first_centres(origins: DataFrame, zones: int) -> DataFrame:
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES), F.lit(1e-6))
     steps = origins.groupBy("city").agg((extent / _GRID_STEPS).alias("grid_km"))
     grid = (
-        origins.join(steps, "city")
+        origins.join(splittable(steps), "city")
         .groupBy("city", *(F.floor(F.col(axis) / F.col("grid_km")).alias(f"cube_{axis}") for axis in _AXES))
         .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES))
     )
@@ -98,7 +98,8 @@ def _first_centres(origins: DataFrame, zones: int) -> DataFrame:
         _, best = min(attempts, key=lambda attempt: np.float32(attempt[0]))
         return pd.DataFrame({"city": [cubes.city.iloc[0]], "centres": [best.tolist()], "is_settled": [False]})
 
-    return grid.groupBy("city").applyInPandas(seed_city, "city string, centres array<array<double>>, is_settled boolean")
+    schema = "city string, centres array<array<double>>, is_settled boolean"
+    return grid.groupBy("city").applyInPandas(seed_city, schema)
 
 
 def _weighted_k_means(

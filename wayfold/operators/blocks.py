@@ -205,7 +205,8 @@ def with_trip_values(points: DataFrame, trips: DataFrame) -> DataFrame:
     points = in_blocks(points)
     per_block = points.select(*BLOCK_KEY).distinct().join(trips, "trip")
     added = [name for name in trips.columns if name != "trip"]
-    return points.join(per_block, list(BLOCK_KEY)).select(*points.columns, *added)
+    # Spark overestimates a derived table, and would rather broadcast the points if their files are small.
+    return points.join(per_block.hint("merge"), list(BLOCK_KEY)).select(*points.columns, *added)
 
 
 def fold_trips(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.geodesy import is_position
 from wayfold.operators.frames import stack, with_costly_column, with_position
+from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import MEASUREMENTS
 
 
@@ -55,7 +56,7 @@ def number_fixes(fixes: DataFrame, gap_seconds: int = 300) -> DataFrame:
             F.min("first").over(along_trip).alias("trip_start"),
         )
     )
-    return ordered.join(slots, ["trip", "slot"]).select(
+    return ordered.join(splittable(slots), ["trip", "slot"]).select(
         "fix_id",
         "trip",
         "segment",

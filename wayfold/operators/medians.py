@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators.frames import join_groups
+from wayfold.operators.sizing import splittable
 
 _ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _ACCURACY, 0.5 + 3 / _ACCURACY]
@@ -22,7 +23,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     known = rows.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
     brackets = known.groupBy(*keys).agg(F.percentile_approx("_value", _BRACKET, _ACCURACY).alias("_ends"))
     clamped = F.least(F.greatest("_value", F.col("_ends")[0]), F.col("_ends")[1])
-    counts = join_groups(known, brackets, keys).groupBy(*keys, clamped.alias("_value")).count()
+    counts = join_groups(known, splittable(brackets), keys).groupBy(*keys, clamped.alias("_value")).count()
 
     group = Window.partitionBy(*keys)
     ranked = counts.withColumn(

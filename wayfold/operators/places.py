@@ -10,7 +10,7 @@ from wayfold.functions.geodesy import chord_km, is_position, sphere_vector, squa
 from wayfold.functions.grid import cube_of, with_cubes_in_reach
 from wayfold.operators.blocks import POINT_KEY, distinct_points
 from wayfold.operators.frames import with_prefix
-from wayfold.operators.sizing import fits_broadcast
+from wayfold.operators.sizing import fits_broadcast, splittable
 from wayfold.operators.trips import ROLES, first_and_last_points, trip_endpoints
 
 _POSITION = ("_x", "_y", "_z")
@@ -64,7 +64,7 @@ class PlaceIndex:
         )
 
     def _lookup(self, table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if self._is_small else table
+        return F.broadcast(table) if self._is_small else splittable(table)
 
 
 def _columns(names: Sequence[str]) -> tuple[Column, ...]:

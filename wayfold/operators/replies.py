@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import addresses
 from wayfold.functions.addresses import ADDRESS_FIELDS
 from wayfold.operators.frames import keep_last, with_costly_column
+from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import trip_endpoints
 
 OK = "ok"
@@ -38,7 +39,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def geocode_from_replies(points: DataFrame, replies: DataFrame) -> DataFrame:
     """Each trip's origin and destination with the latest good reply for exactly that position."""
     good = _located(replies).where(F.col("status") == OK).select(*_POSITION, *REPLY_ORDER, *ADDRESS_FIELDS)
-    latest = keep_last(good, _POSITION, REPLY_ORDER)
+    latest = splittable(keep_last(good, _POSITION, REPLY_ORDER))
     endpoints = trip_endpoints(points, _POSITION)
     return endpoints.join(latest, _POSITION, "left").select(*endpoints.columns, "reply_id", *ADDRESS_FIELDS)
 

@@ -1,6 +1,6 @@
 """Putting points on a regular clock: per-minute and per-month summaries, and interpolation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.geodesy import wrap_longitude
 from wayfold.operators.frames import drop_incomplete, filter_day, join_groups, stack, with_position
+from wayfold.scratch import materialize
 
 RESAMPLED_COLUMNS = ("trip", "step", "latitude", "longitude", "elevation")
 
@@ -22,9 +23,8 @@ def minute_maxima(
 
     All trips are pooled unless ``by`` says otherwise.
     """
-    maxima = [F.max(name).alias(name) for name in columns if name not in by]
-    minute = clock.floor_time(F.col("time"), clock.MINUTE).alias("time")
-    return drop_incomplete(points.where(F.col("time").isNotNull()).groupBy(*by, minute).agg(*maxima))
+    minutes = points.where(F.col("time").isNotNull()).withColumn("time", clock.floor_time(F.col("time"), clock.MINUTE))
+    return drop_incomplete(_extremes(minutes, [*by, "time"], columns, F.max))
 
 
 def month_minima(
@@ -32,16 +32,24 @@ def month_minima(
 ) -> DataFrame:
     """Each column's own minimum per calendar month, with a row of nulls for an empty month in between."""
     dated = points.where(F.col("time").isNotNull()).withColumn("month_end", F.last_day(F.col("time").cast("date")))
-    minima = dated.groupBy(*by, "month_end").agg(*(F.min(name).alias(name) for name in columns if name not in by))
+    minima = materialize(_extremes(dated, [*by, "month_end"], columns, F.min))
     first, last = F.trunc(F.min("month_end"), "month"), F.trunc(F.max("month_end"), "month")
     months = (
-        dated.groupBy(*by)
+        minima.groupBy(*by)
         .agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).alias("months"))
         .select(*by, F.explode(F.transform("months", F.last_day)).alias("month_end"))
     )
     return join_groups(months, minima, [*by, "month_end"], "left")
 
 
+def _extremes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
+    """``pick`` of each column per group. Texts start out as keys, because aggregating them needs a sort."""
+    values = {name: pick(name).alias(name) for name in columns if name not in keys}
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in values]
+    numbers = [value for name, value in values.items() if name not in texts]
+    return rows.groupBy(*keys, *texts).agg(F.count("*"), *numbers).groupBy(*keys).agg(*values.values())
+
+
 def trips_in_resample(points: DataFrame) -> DataFrame:
     """Each trip once, with ``in_resample``: whether its name survives in the ``minute_maxima``."""
     everything = points.select("trip", F.lit(False).alias("in_resample"))

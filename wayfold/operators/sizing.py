@@ -1,9 +1,12 @@
-"""Decisions that depend on how large a table turns out to be."""
+"""Choices of join and partitioning that depend on how large a table or a key turns out to be."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
+from wayfold.operators.frames import join_groups
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
@@ -14,7 +17,21 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for a broadcast join if they measure small enough; otherwise they are shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else splittable(rows)
+
+
+def splittable(groups: DataFrame) -> DataFrame:
+    """Prepare one row per key for a join with a table in which a single key may hold most of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle.
+    The result of an aggregate or a window doesn't, as it is already partitioned by the key.
+    """
+    return groups.hint("rebalance")
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that share ``keys`` with ``batch``; unless the batch is huge, they aren't shuffled."""
+    return join_groups(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ from wayfold.scratch import materialize
 _BLOCK_SCHEMA = "trip string, _span bigint, segment bigint, _block bigint"
 _ENTRY = ("entry_latitude", "entry_longitude", "entry_variance")
 _ENTRY_SCHEMA = f"{_BLOCK_SCHEMA}, {' double, '.join(_ENTRY)} double, is_exact boolean"
-_SUMMARY_SCHEMA = f"{_BLOCK_SCHEMA}, next_block bigint, entry_longitude double, matrix array<double>, east array<double>"
+_SUMMARY_SCHEMA = (
+    f"{_BLOCK_SCHEMA}, next_block bigint, entry_longitude double, matrix array<double>, east array<double>"
+)
 _RESULT_SCHEMA = (
     "trip string, segment bigint, step bigint, smooth_latitude double, smooth_longitude double, variance double"
 )
@@ -51,7 +53,7 @@ def smooth_tracks(points: DataFrame, fix_variance: float = 25.0, variance_per_se
         .where(F.col("next_block").isNotNull())
     )
 
-    # Which way round the globe a fix pulls depends on the estimate. Where that could matter, a matrix
+    # Which way around the globe a fix pulls depends on the estimate. Where that could matter, a matrix
     # is only trusted once it was made from the right entry. Each pass settles at least one more block.
     entered = timed.withColumns(dict.fromkeys(_ENTRY, F.lit(None).cast("double")))
     is_exact = continued.isEmpty()

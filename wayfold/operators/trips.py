@@ -29,6 +29,8 @@ TRIP_VALUES = ("elapsed_time", "distance", "average_speed")
 FEATURES = ("elapsed_time", "distance", "weekday", "hour", "average_speed")
 END_VALUES = (*MEASUREMENTS, *ADDRESS_FIELDS, "weekday", "hour")
 
+_TEXTS = (*ADDRESS_FIELDS, "weekday")
+
 
 def leg_km(prefix: str = "") -> Column:
     """The geodesic from the previous point to the one in ``<prefix>latitude`` and ``<prefix>longitude``."""
@@ -171,4 +173,9 @@ def trip_table(
         **{f"origin_{name}": Measure(pick_origin, F.col(name)) for name in END_VALUES},
         **{f"destination_{name}": Measure(last_value, F.col(name)) for name in END_VALUES},
     }
-    return reduce_trips(features, measures)
+    # Aggregating text would sort every point. Of points with equal texts only the first and last matter.
+    steps = F.array(F.min("step"), F.max("step")).alias("steps")
+    variants = features.groupBy("trip", "segment", *_TEXTS).agg(steps).withColumn("step", F.explode("steps"))
+    of_texts = {f"{role}_{name}": measures[f"{role}_{name}"] for role in ROLES for name in _TEXTS}
+    of_numbers = {name: measure for name, measure in measures.items() if name not in of_texts}
+    return reduce_trips(features, of_numbers).join(reduce_trips(variants, of_texts), "trip").select("trip", *measures)

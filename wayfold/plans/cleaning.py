@@ -8,7 +8,7 @@ from wayfold.sources.layers import save_layer
 
 
 def remove_position_spikes(points: DataFrame, folder: str) -> DataFrame:
-    """Replace the layers ``cleaned`` and ``removed`` in ``folder``, and return the ``cleaning_report``."""
+    """Save the new layers ``cleaned`` and ``removed`` in ``folder``, and return the ``cleaning_report``."""
     removed = save_layer(false_positions(points).hint("rebalance"), f"{folder}/removed")
     cleaned = save_layer(distinct_points(without_points(points, removed)), f"{folder}/cleaned")
     return cleaning_report(points, cleaned)

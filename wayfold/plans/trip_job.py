@@ -54,7 +54,10 @@ def enrich(workspace: Workspace, index: PlaceIndex, points: DataFrame | None = N
 
 
 def publish_points(workspace: Workspace) -> DataFrame:
-    """Replace and return the point table, from the enriched layer."""
+    """Replace and return the point table, from the enriched layer. That undoes changes applied since."""
+    applied = workspace.applied_changes.read()
+    if not applied.isEmpty():
+        workspace.applied_changes.replace(applied.limit(0))
     return _publish(workspace, POINT_TABLE, point_features(workspace.enriched.read()))
 
 

@@ -1,6 +1,7 @@
 """Keeping the point and trip tables current as recordings are added, replaced and deleted.
 
 A trip depends on its own file alone, so an update recomputes only the files that it touches.
+The merged and enriched layers keep the state of the last full run.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,9 @@ from wayfold.operators.summaries import point_rows, summarise_trips, trip_rows
 from wayfold.plans.workspace import POINT_TABLE, TRIP_TABLE, Workspace
 from wayfold.scratch import materialize
 from wayfold.sources import gpx
-from wayfold.sources.keyed_table import KeyedTable
 from wayfold.sources.track_folder import Selection
 
 _CHANGE_ORDER = ("changed_at", "change_id")
-_APPLIED_SCHEMA = "file_path string, changed_at timestamp_ntz, change_id bigint"
 
 
 def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceIndex) -> None:
@@ -46,7 +45,7 @@ def apply_changes(
     it. The winners are remembered, deletions too, so a late put never revives a deleted trip. They are
     recorded last, so a batch that stopped midway can simply be applied again.
     """
-    applied = KeyedTable(workspace.spark, f"{workspace.folder}/applied_changes", _APPLIED_SCHEMA, ["file_path"])
+    applied = workspace.applied_changes
     winners = materialize(applied.newer(changes.where(selection.includes(F.col("file_path"))), _CHANGE_ORDER))
     if winners.isEmpty():
         return

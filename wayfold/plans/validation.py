@@ -16,7 +16,7 @@ def validate_files(documents: DataFrame, quarantine: str, selection: Selection =
     """Give each file's ``status``, size and point counts, and save the faulty ones in ``quarantine``.
 
     A file outside ``selection`` is ``'skipped'`` without being parsed; for the other statuses see
-    ``parse_documents``. The quarantine keeps the path, status and whole text of each faulty file.
+    ``parse_documents``. The quarantine is a new layer with each faulty file's path, status and text.
     """
     selected = selection.includes(F.col("file_path"))
     parsed = gpx.parse_documents(

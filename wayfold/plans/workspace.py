@@ -12,6 +12,7 @@ TRIP_TABLE = "compact_data"
 REPORT_TABLE = "report_cube"
 
 _FINISHED = "finished"
+_APPLIED_SCHEMA = "file_path string, changed_at timestamp_ntz, change_id bigint"
 
 
 class Workspace:
@@ -21,6 +22,7 @@ class Workspace:
         merged: The points of all accepted recordings.
         enriched: The same points, with addresses on each trip's endpoints.
         rejected: The recordings that gave no trip, with the reason.
+        applied_changes: For each file, the latest change applied to the tables since they were built.
         tables: The point table, the trip table and the report table.
     """
 
@@ -30,6 +32,7 @@ class Workspace:
         self.merged = Layer(spark, f"{folder}/merged", POINTS_SCHEMA)
         self.enriched = Layer(spark, f"{folder}/enriched", ENRICHED_SCHEMA)
         self.rejected = KeyedTable(spark, f"{folder}/rejected", "file_path string, reason string", ["file_path"])
+        self.applied_changes = KeyedTable(spark, f"{folder}/applied_changes", _APPLIED_SCHEMA, ["file_path"])
         self.tables = tables or open_tables(spark, f"{folder}/tables")
 
     def is_finished(self, stage: str) -> bool:

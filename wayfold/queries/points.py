@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators import blocks, frames, resample
 from wayfold.operators.blocks import POINT_KEY
-from wayfold.operators.trips import MEASUREMENTS, with_weekday_hour
+from wayfold.operators.trips import with_weekday_hour
 from wayfold.queries.inputs import track_points
 from wayfold.sources.tables import read_table
 
@@ -41,7 +41,8 @@ def replace_infinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
     """The weekday and hour of each point."""
-    return with_weekday_hour(track_points(spark, data_dir).select(*POINT_KEY, "time").distinct(), time_zone).drop("time")
+    times = track_points(spark, data_dir).select(*POINT_KEY, "time").distinct()
+    return with_weekday_hour(times, time_zone).drop("time")
 
 
 def points_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:

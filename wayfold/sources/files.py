@@ -50,6 +50,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of the files directly in ``folder``."""
+    file_system, target = _locate(spark, folder)
+    return sum(status.getLen() for status in file_system.listStatus(target) if status.isFile())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Replace the content of a small text file."""
     file_system, target = _locate(spark, path)

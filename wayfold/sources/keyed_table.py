@@ -3,44 +3,60 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.frames import join_groups, keep_last, stack
+from wayfold.operators.sizing import broadcast_if_small
 from wayfold.sources import files
 from wayfold.sources.layers import MARK_SUCCESS
 
-_ENTRY = re.compile(r"(\d+)-(changes|snapshot)")
+
+class _Entry(NamedTuple):
+    """A folder of the log that holds a range of updates. From 0, it holds the whole table."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first}-{self.last}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table in which the rows of a key can be replaced without rewriting the others.
 
-    An update is one numbered folder of changes under ``_log``, so it costs only its own size and
-    takes effect whole or not at all. Reading lays the latest changes over the base files. After
-    ``compact_after`` updates the table is written out as a new base, which keeps reads short.
-    Updates delete nothing. There must be only one writer at a time.
+    An update is one numbered folder under ``_log``, so it costs only its own size and takes effect
+    whole or not at all. Reading lays the latest updates over the base files. Once there are
+    ``max_folders`` to read, the small ones are merged. Updates delete no files. There must be only
+    one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    compact_after: int = 30
-
-    def read(self) -> DataFrame:
-        """The current rows. The result doesn't change when the table is updated later."""
-        base, changes = _current_folders(self.spark, self.folder)
-        if base:
-            rows = self.spark.read.schema(self.schema).parquet(base)
-        else:
-            rows = self.spark.createDataFrame([], self.schema).limit(0)
-        if not changes:
-            return rows
-        logged = self.spark.read.schema(f"{self.schema}, _removed boolean, _update bigint").parquet(changes)
-        return self.spark.sql(_overlay("{base}", "{logged}", self.keys), base=rows, logged=logged)
+    max_folders: int = 30
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``like``, only those that agree with one of its rows in the keys it has.
+
+        The result doesn't change when the table is updated later.
+        """
+        base, updates = _current(self.spark, self.folder)
+        if not base and not updates:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        parts = {"base": self.spark.read.schema(self.schema).parquet(base)} if base else {}
+        if updates:
+            parts["logged"] = self._read_log(updates)
+        if like is not None:
+            keys = [key for key in self.keys if key in like.columns]
+            wanted = broadcast_if_small(like.select(*keys).distinct())
+            parts = {name: join_groups(rows, wanted, keys, "left_semi") for name, rows in parts.items()}
+        return self.spark.sql(_overlay(self.keys, **{name: f"{{{name}}}" for name in parts}), **parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content, and start a new log."""
@@ -48,64 +64,83 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all earlier rows of their keys, and of the keys in ``replacing``."""
-        entries = _entries(self.spark, self.folder)
-        number = entries[0][0] + 1 if entries else 1
-        if number % (self.compact_after + 1) == 0:
-            self._write(self.read(), f"{number}-snapshot")
-            number += 1
+        number = 1 + max((entry.last for entry in _entries(self.spark, self.folder)), default=0)
         changes = rows.withColumn("_removed", F.lit(False))
         if replacing is not None:
             changes = stack(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
-        self._write(changes.withColumn("_update", F.lit(number).cast("long")), f"{number}-changes")
+        self._write(changes.withColumn("_update", F.lit(number).cast("long")), _Entry(number, number))
+        self._merge_small_folders(number + 1)
 
     def newer(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """The last of each key's ``candidates`` in ``order``, where that comes after the stored row."""
-        stored = self.read().select(*self.keys, F.struct(*order).alias("_stored"))
+        stored = self.read(like=candidates).select(*self.keys, F.struct(*order).alias("_stored"))
         compared = join_groups(keep_last(candidates, self.keys, order), stored, self.keys, "left")
-        is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-        return compared.where(is_newer).drop("_stored")
+        return compared.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).drop("_stored")
+
+    def _merge_small_folders(self, number: int) -> None:
+        """Merge the newer half, and older folders while they are no larger, so big ones are rarely rewritten."""
+        base, updates = _current(self.spark, self.folder)
+        if len(updates) < self.max_folders:
+            return
+        sizes = [files.size(self.spark, f"{self.folder}/_log/{entry.name}") for entry in updates]
+        sizes.append(files.size(self.spark, base) if base else 0)
+        merged = max(len(updates) // 2, 2)
+        while merged < len(sizes) and sizes[merged] <= sum(sizes[:merged]):
+            merged += 1
+        if merged == len(sizes):
+            self._write(self.read(), _Entry(number, 0))
+        else:
+            self._write(self._read_log(updates[:merged]), _Entry(number, updates[merged - 1].first))
+
+    def _read_log(self, entries: Sequence[_Entry]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _update bigint")
+        return reader.parquet(_pattern(self.folder, entries))
 
-    def _write(self, rows: DataFrame, entry: str) -> None:
-        rows.hint("rebalance").write.options(**MARK_SUCCESS).parquet(f"{self.folder}/_log/{entry}")
+    def _write(self, rows: DataFrame, entry: _Entry) -> None:
+        rows.hint("rebalance").write.options(**MARK_SUCCESS).parquet(f"{self.folder}/_log/{entry.name}")
 
 
 def current_rows_sql(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
     """A self-contained query for the rows of the ``KeyedTable`` in ``folder``; None before any write."""
-    base, changes = _current_folders(spark, folder)
-    if not changes:
-        return f"SELECT * FROM parquet.`{base}`" if base else None
-    logged = f"parquet.`{changes}`"
-    nothing = f"(SELECT * EXCEPT (_removed, _update) FROM {logged} WHERE false)"
-    return _overlay(f"parquet.`{base}`" if base else nothing, logged, keys)
+    base, updates = _current(spark, folder)
+    paths = {"base": base, "logged": updates and _pattern(folder, updates)}
+    parts = {name: f"parquet.`{path}`" for name, path in paths.items() if path}
+    return _overlay(keys, **parts) if parts else None
 
 
-def _overlay(base: str, logged: str, keys: Sequence[str]) -> str:
+def _overlay(keys: Sequence[str], base: str | None = None, logged: str | None = None) -> str:
+    if not logged:
+        return f"SELECT * FROM {base}"
     key_list = ", ".join(f"`{key}`" for key in keys)
     same_key = " AND ".join(f"kept.`{key}` <=> latest.`{key}`" for key in keys)
+    untouched = f"SELECT * FROM {base} AS kept LEFT ANTI JOIN latest ON {same_key} UNION ALL" if base else ""
     return f"""
         WITH latest AS (SELECT {key_list}, max(_update) AS _latest FROM {logged} GROUP BY {key_list})
-        SELECT * FROM {base} AS kept LEFT ANTI JOIN latest ON {same_key}
-        UNION ALL
+        {untouched}
         SELECT * EXCEPT (_removed, _update)
         FROM {logged} AS kept LEFT ANTI JOIN latest ON {same_key} AND _latest > _update
         WHERE NOT _removed
     """
 
 
-def _entries(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """The number and kind of every log entry, whole or not, newest first."""
-    matches = map(_ENTRY.fullmatch, files.child_names(spark, f"{folder}/_log"))
-    return sorted(((int(match[1]), match[2]) for match in matches if match), reverse=True)
+def _pattern(folder: str, entries: Sequence[_Entry]) -> str:
+    return f"{folder}/_log/{{{','.join(entry.name for entry in entries)}}}"
+
+
+def _entries(spark: SparkSession, folder: str) -> list[_Entry]:
+    """Every folder of the log, whole or not, newest first."""
+    matches = (re.fullmatch(r"(\d+)-(\d+)", name) for name in files.child_names(spark, f"{folder}/_log"))
+    return sorted((_Entry(int(match[2]), int(match[1])) for match in matches if match), reverse=True)
 
 
-def _current_folders(spark: SparkSession, folder: str) -> tuple[str | None, str | None]:
-    """The folder of the base, and a pattern for the whole updates since; either may be missing."""
-    base = folder if files.exists(spark, f"{folder}/_SUCCESS") else None
+def _current(spark: SparkSession, folder: str) -> tuple[str | None, list[_Entry]]:
+    """The folder of the base, if there is one, and the whole folders with the updates since, newest first."""
     updates = []
-    for number, kind in _entries(spark, folder):
-        if files.exists(spark, f"{folder}/_log/{number}-{kind}/_SUCCESS"):
-            if kind == "snapshot":
-                base = f"{folder}/_log/{number}-{kind}"
-                break
-            updates.append(str(number))
-    return base, (f"{folder}/_log/{{{','.join(updates)}}}-changes" if updates else None)
+    for entry in _entries(spark, folder):
+        path = f"{folder}/_log/{entry.name}"
+        is_merged = updates and entry.last >= updates[-1].first
+        if not is_merged and files.exists(spark, f"{path}/_SUCCESS"):
+            if entry.first == 0:
+                return path, updates
+            updates.append(entry)
+    return (folder if files.exists(spark, f"{folder}/_SUCCESS") else None), updates

@@ -43,7 +43,6 @@ class Layer:
 
 
 def save_layer(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the layer at ``path`` with ``rows`` and return it as stored."""
-    layer = Layer(rows.sparkSession, path, rows.schema)
-    layer.replace(rows)
-    return layer.read()
+    """Save ``rows`` as a new layer and return it as stored. Fails if ``path`` already exists."""
+    rows.write.options(**MARK_SUCCESS).parquet(path, compression=Layer.compression)
+    return Layer(rows.sparkSession, path, rows.schema).read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions import clock
 from wayfold.functions.grid import CELL, cell_columns
+from wayfold.operators.sizing import touched_by
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
 
@@ -41,18 +42,13 @@ class ActiveTrips(CleanFixes):
 
     def update(self, added: DataFrame, same_days: DataFrame) -> None:
         touched = added.withColumns(self._location).select(*_PRESENCE_KEY)
-        fixes = same_days.withColumns(self._location).join(touched.distinct(), _PRESENCE_KEY, "left_semi")
+        fixes = touched_by(same_days.withColumns(self._location), touched, _PRESENCE_KEY)
         self._presence.upsert(fixes.groupBy(*_PRESENCE_KEY).agg(F.count("*").alias("fixes")))
 
         first, last = touched.agg(F.min("slot"), F.max("slot")).first()
         nearby = self._presence.read().where(F.col("slot").between(first - self._reach, last + self._reach))
-        periods = self._in_periods(touched).select(*_COUNT_KEY).distinct()
-        self._counts.upsert(
-            self._in_periods(nearby)
-            .join(periods, _COUNT_KEY, "left_semi")
-            .groupBy(*_COUNT_KEY)
-            .agg(F.sum("fixes").alias("fixes"), F.count_distinct("trip").alias("trips"))
-        )
+        periods = touched_by(self._in_periods(nearby), self._in_periods(touched), _COUNT_KEY).groupBy(*_COUNT_KEY)
+        self._counts.upsert(periods.agg(F.sum("fixes").alias("fixes"), F.count_distinct("trip").alias("trips")))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -31,7 +31,7 @@ class CityDemand(CleanFixes):
 
     def update(self, added: DataFrame, same_days: DataFrame) -> None:
         stored = self._origins.read()
-        moves = materialize(self._moved_origins(added, stored))
+        moves = materialize(self._moved_origins(added, self._origins.read(like=added)))
         moved = moves.select(*stored.columns)
         left_behind = moves.where(F.col("before").isNotNull()).select("before.*")
         groups = stack(moved, left_behind).select(*_GROUP).distinct()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions import clock
 from wayfold.operators.fixes import check_fixes
 from wayfold.operators.frames import join_groups
+from wayfold.operators.sizing import touched_by
 from wayfold.scratch import cached
 from wayfold.sources import files
 from wayfold.sources.tables import SCHEMAS
@@ -48,8 +50,7 @@ class CleanFixes(StreamJob):
             if not days:
                 return
             earlier = self._read_days(days).where(F.col("batch") < batch_id)
-            unseen = join_groups(accepted.distinct(), earlier, FIX_COLUMNS, "left_anti")
-            self._store(unseen.withColumn("day", day), self._fixes, batch_id, "day")
+            self._store(_unseen(accepted, earlier).withColumn("day", day), self._fixes, batch_id, "day")
         stored = self._read_days(days)
         added = stored.where(F.col("batch") == batch_id)
         if not added.isEmpty():
@@ -77,3 +78,12 @@ class CleanFixes(StreamJob):
         """Each batch has its own partitions, which a second attempt replaces."""
         writer = rows.hint("rebalance", *partitions).withColumn("batch", F.lit(batch_id)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", [*partitions, "batch"])
+
+
+def _unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``fixes`` that aren't ``stored``. Only those of the same phones and hours are compared."""
+    if stored.isEmpty():
+        return fixes.distinct()
+    hour = clock.time_slot(F.col("time"), clock.HOUR)
+    nearby = touched_by(stored.withColumn("hour", hour), fixes.withColumn("hour", hour), ["device_id", "hour"])
+    return join_groups(fixes.distinct(), nearby, FIX_COLUMNS, "left_anti")

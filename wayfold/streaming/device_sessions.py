@@ -1,10 +1,11 @@
 """Each phone's spells of travel, whatever recordings they belong to."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
 from wayfold.operators.frames import stack
+from wayfold.operators.sizing import touched_by
 from wayfold.scratch import materialize
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
@@ -34,21 +35,20 @@ class DeviceSessions(CleanFixes):
 
     def update(self, added: DataFrame, same_days: DataFrame) -> None:
         added = added.withColumn("slot", self._slot("time"))
-        touched = added.select(*_BURST_KEY).distinct()
-        fixes = same_days.withColumn("slot", self._slot("time")).join(touched, _BURST_KEY, "left_semi")
+        fixes = touched_by(same_days.withColumn("slot", self._slot("time")), added, _BURST_KEY)
         times = F.min("time").alias("start_time"), F.max("time").alias("end_time")
         self._bursts.upsert(fixes.groupBy(*_BURST_KEY).agg(*times, F.count("*").alias("fixes")))
 
         earliest = clock.clock_time(added.agg(F.min("time").cast("string")).first()[0])
         within_reach = F.col("end_time") >= clock.add_seconds(earliest, -self._gap_seconds)
-        stored = self._sessions.read().where(within_reach).select(*_SESSION_KEY, "end_time")
+        stored = self._sessions.read(like=added.select("device_id")).where(within_reach).drop("fixes", "trips")
         spans = materialize(self._merge(stored, added.groupBy("device_id", "slot").agg(*times)))
         self._sessions.upsert(self._recount(spans), replacing=spans.where(F.col("slot").isNull()))
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _slot(self, time: str):
+    def _slot(self, time: str) -> Column:
         return clock.time_slot(F.col(time), self._gap_seconds)
 
     def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -68,10 +68,8 @@ class DeviceSessions(CleanFixes):
         """Add up the bursts in the slots that each changed session covers."""
         slots = F.explode(F.sequence(self._slot("start_time"), self._slot("end_time"))).alias("slot")
         covered = spans.select("device_id", "session", slots).distinct()
-        first_slot = spans.agg(F.min(self._slot("start_time"))).first()[0]
         return (
-            self._bursts.read()
-            .where(F.col("slot") >= F.lit(first_slot))
+            self._bursts.read(like=covered)
             .join(covered, ["device_id", "slot"])
             .groupBy("device_id", "session")
             .agg(

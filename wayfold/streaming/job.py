@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.sources import files
 
@@ -31,22 +30,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as stored now."""
 
-    def start(self, source: DataFrame, **trigger) -> StreamingQuery:
-        """Start or continue the stream. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            self.prepare(source)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-        )
-        with files.grouped_lookups(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
-
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the ``result``."""
-        query = self.start(source, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self._run(source, availableNow=True)
         return self.result()
+
+    def follow(self, source: DataFrame, every: str) -> None:
+        """Process what arrives at an interval such as ``'1 minute'``, until the stream is stopped."""
+        self._run(source, processingTime=every)
+
+    def _run(self, source: DataFrame, **trigger) -> None:
+        writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
+        with files.grouped_lookups(self.spark):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

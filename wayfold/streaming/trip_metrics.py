@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
+from wayfold.operators.sizing import touched_by
 from wayfold.operators.trips import leg_km, with_duration_and_speed
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
@@ -33,11 +34,9 @@ class LiveTripMetrics(CleanFixes):
         self._trips = KeyedTable(spark, f"{folder}/trips", _TRIP_SCHEMA, ["trip"])
 
     def update(self, added: DataFrame, same_days: DataFrame) -> None:
-        touched = added.select("trip", self._slice.alias("slice")).distinct()
-        fixes = same_days.withColumn("slice", self._slice).join(touched, ["trip", "slice"], "left_semi")
-        self._slices.upsert(_measure_slices(fixes))
-        slices = self._slices.read().join(added.select("trip").distinct(), "trip", "left_semi")
-        self._trips.upsert(_join_slices(slices))
+        stored, added = (fixes.withColumn("slice", self._slice) for fixes in (same_days, added))
+        self._slices.upsert(_measure_slices(touched_by(stored, added, ["trip", "slice"])))
+        self._trips.upsert(_join_slices(self._slices.read(like=added.select("trip"))))
 
     def result(self) -> DataFrame:
         return self._trips.read()
