@@ -13,6 +13,17 @@ from wayfold import settings
 from wayfold.session import build_session, session_settings
 from wayfold.sources.tables import SCHEMAS
 
+# Makes small tables take the paths of huge ones, in a session whose time zone has summer time.
+AS_IF_LARGE = {
+    settings.BLOCK_BITS: 2,
+    settings.BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 hypothesis_settings.register_profile(
     "spark",
     max_examples=4,
@@ -60,15 +71,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of huge ones, in a session whose time zone has summer time."""
-    changed = {
-        settings.BLOCK_BITS: 2,
-        settings.BROADCAST_BYTES: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 3,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, changed):
+    with session_settings(spark, AS_IF_LARGE):
         yield

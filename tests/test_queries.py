@@ -1,11 +1,18 @@
-"""Every ready-made query: against its plain SQL where it has one, and on tables without rows."""
+"""Every ready-made query: against its plain SQL where it has one, and on tables without rows.
+
+On small tables most of a query's time goes to planning, on one core. So the checks that are selected
+all start together, each in a session of its own, and a test only waits for the outcome of its check.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_statement
+from tests.conftest import AS_IF_LARGE
 from wayfold.queries import catalog, plain_sql
+from wayfold.session import session_settings
 
 QUERIES = catalog()
 
@@ -13,19 +20,39 @@ QUERIES = catalog()
 SERIAL_STEPS = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
 
 
-@pytest.mark.parametrize("name", plain_sql.stated_queries())
-def test_sample_tables(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    result.explain()
-    assert not re.search(SERIAL_STEPS, capsys.readouterr().out)
-    assert_matches_statement(result, data_dir, name)
+def sample_tables(spark, folder: str, name: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert not re.search(SERIAL_STEPS, result._jdf.queryExecution().executedPlan().toString())
+    assert_matches_statement(result, folder, name)
+
+
+def edge_cases_as_if_large(spark, folder: str, name: str) -> None:
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_statement(QUERIES[name](spark, folder), folder, name)
+
+
+def empty_tables(spark, folder: str, name: str) -> None:
+    assert len(QUERIES[name](spark, folder).collect()) == (3 if name == "trip_summary" else 0)
+
+
+CHECKS = [
+    *((check, name) for check in (sample_tables, edge_cases_as_if_large) for name in plain_sql.stated_queries()),
+    *((empty_tables, name) for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", plain_sql.stated_queries())
-def test_edge_cases_on_the_paths_of_large_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward_dir, empty_dir):
+    folders = {sample_tables: data_dir, edge_cases_as_if_large: awkward_dir, empty_tables: empty_dir}
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (check, name): pool.submit(check, spark.newSession(), folders[check], name)
+        for check, name in ((params["check"], params["name"]) for params in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (3 if name == "trip_summary" else 0)
+@pytest.mark.parametrize("check, name", CHECKS)
+def test_query(outcomes, check, name):
+    outcomes[check, name].result()

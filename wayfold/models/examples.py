@@ -35,4 +35,4 @@ def with_features(trips: DataFrame, features: dict[str, Column]) -> DataFrame:
 def in_training_order(examples: DataFrame) -> DataFrame:
     """A forest draws its samples by row position, so fix that to learn the same from any storage order."""
     partitions = 1 + examples.count() // _EXAMPLES_PER_PARTITION
-    return examples.repartition(partitions, "trip").sortWithinPartitions("trip")
+    return examples.repartition(partitions, "start_time").sortWithinPartitions("start_time", "trip")

@@ -33,6 +33,7 @@ from wayfold.operators.reducers import (
     last_value,
     total,
 )
+from wayfold.operators.sizing import splittable
 from wayfold.scratch import materialize
 
 Scope = Literal["trip", "segment"]
@@ -203,7 +204,7 @@ def with_sequence(points: DataFrame) -> DataFrame:
 def with_trip_values(points: DataFrame, trips: DataFrame) -> DataFrame:
     """Inner-join one row per trip to its points, block by block, so that a long trip is no hot key."""
     points = in_blocks(points)
-    per_block = points.select(*BLOCK_KEY).distinct().join(trips, "trip")
+    per_block = points.select(*BLOCK_KEY).distinct().join(splittable(trips), "trip")
     added = [name for name in trips.columns if name != "trip"]
     # Spark overestimates a derived table, and would rather broadcast the points if their files are small.
     return points.join(per_block.hint("merge"), list(BLOCK_KEY)).select(*points.columns, *added)

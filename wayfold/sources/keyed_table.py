@@ -82,7 +82,7 @@ class KeyedTable:
         base, updates = _current(self.spark, self.folder)
         if len(updates) < self.max_folders:
             return
-        sizes = [files.size(self.spark, f"{self.folder}/_log/{entry.name}") for entry in updates]
+        sizes = [files.size(self.spark, self._path(entry)) for entry in updates]
         sizes.append(files.size(self.spark, base) if base else 0)
         merged = max(len(updates) // 2, 2)
         while merged < len(sizes) and sizes[merged] <= sum(sizes[:merged]):
@@ -92,18 +92,22 @@ class KeyedTable:
         else:
             self._write(self._read_log(updates[:merged]), _Entry(number, updates[merged - 1].first))
 
+    def _path(self, entry: _Entry) -> str:
+        return f"{self.folder}/_log/{entry.name}"
+
     def _read_log(self, entries: Sequence[_Entry]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _update bigint")
-        return reader.parquet(_pattern(self.folder, entries))
+        return reader.parquet(*map(self._path, entries))
 
     def _write(self, rows: DataFrame, entry: _Entry) -> None:
-        rows.hint("rebalance").write.options(**MARK_SUCCESS).parquet(f"{self.folder}/_log/{entry.name}")
+        rows.hint("rebalance").write.options(**MARK_SUCCESS).parquet(self._path(entry))
 
 
 def current_rows_sql(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
     """A self-contained query for the rows of the ``KeyedTable`` in ``folder``; None before any write."""
     base, updates = _current(spark, folder)
-    paths = {"base": base, "logged": updates and _pattern(folder, updates)}
+    names = ",".join(entry.name for entry in updates)
+    paths = {"base": base, "logged": updates and f"{folder}/_log/{{{names}}}"}
     parts = {name: f"parquet.`{path}`" for name, path in paths.items() if path}
     return _overlay(keys, **parts) if parts else None
 
@@ -123,10 +127,6 @@ def _overlay(keys: Sequence[str], base: str | None = None, logged: str | None =
     """
 
 
-def _pattern(folder: str, entries: Sequence[_Entry]) -> str:
-    return f"{folder}/_log/{{{','.join(entry.name for entry in entries)}}}"
-
-
 def _entries(spark: SparkSession, folder: str) -> list[_Entry]:
     """Every folder of the log, whole or not, newest first."""
     matches = (re.fullmatch(r"(\d+)-(\d+)", name) for name in files.child_names(spark, f"{folder}/_log"))

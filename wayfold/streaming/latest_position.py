@@ -7,6 +7,7 @@ from wayfold.operators.fixes import check_fixes
 from wayfold.operators.frames import keep_last
 from wayfold.operators.places import PlaceIndex
 from wayfold.scratch import materialize
+from wayfold.session import session_settings
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.job import StreamJob
 
@@ -34,7 +35,10 @@ class LatestPositions(StreamJob):
         return keep_last(fixes, ["device_id"], ["time", "fix_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._positions.upsert(self._index.locate(materialize(batch), ["city", "suburb"]))
+        heard_from = materialize(batch)
+        # Spark turns adaptive execution off for a stream with state. The rest is ordinary batch work.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._positions.upsert(self._index.locate(heard_from, ["city", "suburb"]))
 
     def result(self) -> DataFrame:
         return self._positions.read()
