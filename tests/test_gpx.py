@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
+
 from tests import brute_force
-from tests.builders import at, frame, table_rows
+from tests.builders import at, frame, table_rows, write_tables
 from tests.compare import assert_same_rows
 from wayfold.queries import jobs, recordings
 from wayfold.sources import gpx
@@ -78,7 +80,12 @@ def test_sample_documents(spark, data_dir):
     assert_same_rows(recordings.parse_gpx_documents(spark, data_dir), expected)
 
 
-def test_validation_reports_every_file_and_quarantines_the_faulty(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("odd", [False, True])
+def test_validation_reports_every_file_and_quarantines_the_faulty(spark, data_dir, tmp_path, odd):
+    if odd:
+        names = ["ñ {}.gpx", "{}gpx", "{}.GPX", "_{}.gpx", ".{}.gpx", "old/{}.gpx", "{}.gpx\n"]
+        files = [(f"data/01_raw/{name.format(n)}", at(0), text) for name in names for n, text in enumerate(DOCUMENTS)]
+        data_dir = write_tables(tmp_path, gpx_files=files)
     report, quarantine = [], []
     for path, _, text in table_rows(data_dir, "gpx_files"):
         status, points = brute_force.read_gpx(path, text) if brute_force.is_recording(path) else ("skipped", [])

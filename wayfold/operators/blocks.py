@@ -94,7 +94,7 @@ def without_blocks(points: DataFrame) -> DataFrame:
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
-    """Each point once."""
+    """Each point once. Copies are dropped before the shuffle, so start with this if one row has millions."""
     return points.dropDuplicates(list(POINT_KEY))
 
 

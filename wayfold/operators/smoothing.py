@@ -7,7 +7,7 @@ their matrices in parallel, a short scan over the matrices gives every block its
 and then all blocks are smoothed in parallel.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,9 +20,12 @@ from wayfold.functions import clock
 from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, in_blocks, map_blocks
 from wayfold.scratch import materialize
 
-_BLOCK_SCHEMA = "trip string, _span bigint, segment bigint, _block bigint"
 _ENTRY = ("entry_latitude", "entry_longitude", "entry_variance")
-_ENTRY_SCHEMA = f"{_BLOCK_SCHEMA}, {' double, '.join(_ENTRY)} double, is_exact boolean"
+
+_BLOCK_SCHEMA = "trip string, _span bigint, segment bigint, _block bigint"
+_ENTRY_SCHEMA = (
+    f"{_BLOCK_SCHEMA}, entry_latitude double, entry_longitude double, entry_variance double, is_exact boolean"
+)
 _SUMMARY_SCHEMA = (
     f"{_BLOCK_SCHEMA}, next_block bigint, entry_longitude double, matrix array<double>, east array<double>"
 )
@@ -66,33 +69,10 @@ def smooth_tracks(points: DataFrame, fix_variance: float = 25.0, variance_per_se
     return map_blocks(entered, kalman.smooth, _RESULT_SCHEMA)
 
 
-def _wrap(degrees: np.ndarray | float) -> np.ndarray | float:
+def _wrap(degrees: float) -> float:
     return degrees - 360 * ((degrees + 180) // 360)
 
 
-def _scan(parts: np.ndarray, bounds: np.ndarray, after: Callable[..., tuple]) -> np.ndarray:
-    """Compose each row's function with those of all rows before it, in steps that double in length.
-
-    A block's first function is a constant, so nothing from an earlier block gets past it.
-    """
-    reach, longest = 1, np.diff(bounds).max()
-    while reach < longest:
-        parts[:, reach:] = after(*parts[:, reach:], *parts[:, :-reach])
-        reach *= 2
-    return parts
-
-
-def _fraction_after(a, b, c, inner_a, inner_b, inner_c) -> tuple:
-    """Compose functions of the form ``(a * v + b) / (c * v + 1)``."""
-    scale = c * inner_b + 1
-    return (a * inner_a + b * inner_c) / scale, (a * inner_b + b) / scale, (c * inner_a + inner_c) / scale
-
-
-def _line_after(slope, offset, inner_slope, inner_offset) -> tuple:
-    """Compose functions of the form ``slope * x + offset``."""
-    return slope * inner_slope, slope * inner_offset + offset
-
-
 @dataclass(frozen=True)
 class _Filter:
     fix_variance: float
@@ -120,44 +100,30 @@ class _Filter:
     def _drifts(self, micros: np.ndarray) -> np.ndarray:
         return self.variance_per_second * (np.maximum(np.diff(micros), 0) / 1e6)
 
-    def _run(self, points: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per point: the estimate, and the fix's longitude on the side of the globe that it pulls from."""
-        starts = bounds[:-1]
-        fix_latitudes, fix_longitudes = points["latitude"].to_numpy(), points["longitude"].to_numpy()
-        # At the start of a segment, the estimate is the first fix with infinite doubt.
-        afresh = np.column_stack([fix_latitudes[starts], fix_longitudes[starts], np.full(len(starts), np.inf)])
-        given = np.column_stack([points[name].to_numpy()[starts] for name in _ENTRY])
-        entries = np.where(np.isnan(given), afresh, given)
-
-        drifts = np.append(0, self._drifts(points["micros"].to_numpy())) / self.fix_variance
-        steps = np.array([np.ones(len(drifts)), drifts, np.ones(len(drifts))]) / (drifts + 1)
-        steps[:, starts] = 0
-        steps[1, starts] = 1 / (1 + self.fix_variance / entries[:, 2])
-        gains = _scan(steps, bounds, _fraction_after)[1]
-
-        def follow(fixes: np.ndarray, entering: np.ndarray) -> np.ndarray:
-            origin = np.repeat(entering, np.diff(bounds))
-            pulls = np.array([1 - gains, gains * (fixes - origin)])
-            pulls[0, starts] = 0
-            return origin + _scan(pulls, bounds, _line_after)[1]
-
-        def sum_in_block(values: np.ndarray) -> np.ndarray:
-            sums = np.cumsum(values)
-            return sums - np.repeat((sums - values)[starts], np.diff(bounds))
-
-        def turns_apart(fixes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-            before = np.roll(earlier, 1)
-            before[starts] = entries[:, 1]
-            return (fixes - before + 180) // 360
-
-        # First take the short way from fix to fix. Then, from the front, correct each fix for which the
-        # short way from the estimate is the other one.
-        unwrapped = fix_longitudes - 360 * sum_in_block(turns_apart(fix_longitudes, fix_longitudes))
-        while (turns := turns_apart(unwrapped, longitudes := follow(unwrapped, entries[:, 1]))).any():
-            unwrapped -= 360 * sum_in_block(turns * (sum_in_block(turns != 0) == 1))
-        longitudes, fresh = _wrap(longitudes), starts[np.isinf(entries[:, 2])]
-        longitudes[fresh] = fix_longitudes[fresh]
-        return follow(fix_latitudes, entries[:, 0]), longitudes, gains * self.fix_variance, unwrapped
+    def _run(self, points: pa.Table, bounds: np.ndarray) -> np.ndarray:
+        """Four rows: the estimates' three parts, and each fix's longitude on the side that it pulls from."""
+        drifts = [0.0, *self._drifts(points["micros"].to_numpy()).tolist()]
+        fixes = list(zip(points["latitude"].to_numpy().tolist(), points["longitude"].to_numpy().tolist(), drifts))
+        entries = zip(*(points[name].take(bounds[:-1]).to_pylist() for name in _ENTRY))
+        results = []
+        for (start, stop), (latitude, longitude, variance) in zip(pairwise(bounds), entries):
+            if variance is None:
+                latitude, longitude, variance = *fixes[start][:2], self.fix_variance
+                results += latitude, longitude, variance, longitude
+                start += 1
+            else:
+                # An entry already includes the drift up to its block's first fix.
+                fixes[start] = (*fixes[start][:2], 0.0)
+            turns = 0.0
+            for fix_latitude, fix_longitude, drift in fixes[start:stop]:
+                gain = (variance + drift) / (variance + drift + self.fix_variance)
+                east = _wrap(fix_longitude - longitude)
+                unwrapped, moved = turns + longitude + east, longitude + gain * east
+                latitude += gain * (fix_latitude - latitude)
+                longitude, variance = _wrap(moved), gain * self.fix_variance
+                turns += moved - longitude
+                results += latitude, longitude, variance, unwrapped
+        return np.reshape(results, (-1, 4)).T
 
     def _product(self, latitudes: np.ndarray, longitudes: np.ndarray, drifts: np.ndarray) -> np.ndarray:
         """Multiply up the steps "take in this fix, then drift until the next", pair by pair."""

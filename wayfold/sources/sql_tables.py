@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold import settings
+from wayfold.scratch import materialize
 from wayfold.sources import files
 from wayfold.sources.keyed_table import KeyedTable, current_rows_sql
 from wayfold.sources.layers import MARK_SUCCESS
@@ -125,12 +126,19 @@ class JdbcTables:
         self.connections = connections
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        sliced = rows.withColumn(self._SLICE, F.pmod(F.hash(*rows.columns), self._SLICES))
+        sliced = materialize(rows.withColumn(self._SLICE, F.pmod(F.hash(*rows.columns), self._SLICES)))
         writer = sliced.write.options(numPartitions=self.connections, batchsize=10_000)
         if "trip" in rows.columns:
             # Several databases can't compare the large-text type that strings get by default.
             writer = writer.option("createTableColumnTypes", self._TRIP_TYPE)
         writer.jdbc(self.url, name, mode="overwrite", properties=self.properties)
+        # A task that is lost just after its commit runs again, and would leave its rows twice.
+        with self._transaction() as connection:
+            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
+            counted.next()
+            stored, expected = counted.getLong(1), sliced.count()
+        if stored != expected:
+            raise RuntimeError(f"Table {name} holds {stored} rows instead of {expected}; publish it again")
 
     def replace_trips(self, name: str, trips: DataFrame, rows: DataFrame) -> None:
         if not self.exists(name):
