@@ -181,7 +181,7 @@ def test_watching_adds_each_file_once(spark, workspace, recordings, index, monke
     assert_tables_hold(workspace, FILES | ancient)
 
 
-def test_command_line(spark, recordings, tmp_path, capsys):
+def test_command_line(spark, recordings, awkward_dir, tmp_path, capsys):
     inputs = write_tables(tmp_path / "inputs", places=awkward.places(), file_changes=CHANGES)
     folder, places = str(tmp_path / "out"), f"--places={inputs}/places.parquet"
     cli.main(["run", folder, "--root", recordings.root, "--stage", "ingest"])
@@ -194,5 +194,5 @@ def test_command_line(spark, recordings, tmp_path, capsys):
 
     cli.main(["list"])
     assert "trip_metrics" in capsys.readouterr().out
-    cli.main(["query", "city_or_town", inputs, "--save", str(tmp_path / "cities")])
-    assert_matches_statement(spark.read.parquet(str(tmp_path / "cities")), inputs, "city_or_town")
+    cli.main(["query", "city_or_town", awkward_dir, "--save", str(tmp_path / "cities")])
+    assert_matches_statement(spark.read.parquet(str(tmp_path / "cities")), awkward_dir, "city_or_town")

@@ -36,7 +36,7 @@ def trace_tile(cells: pd.DataFrame, tile_cells: int, cells_per_degree: int) -> p
     traffic[cells.cell_y - south, cells.cell_x - west] = cells.trips
 
     ridges = _ridges(_above_background(traffic), cell_y % 2 * 2 + cell_x % 2)
-    lines = ridges & (_neighbours(ridges).sum(axis=0) <= 2)
+    lines = ridges & (_count(_neighbours(ridges)) <= 2)
     linked = _neighbours(lines)
     east = np.cos(np.radians(cell_y / cells_per_degree))
     degrees = sum(link * np.hypot(dy, dx * east) for link, (dy, dx) in zip(linked, _AROUND)) / 2 / cells_per_degree
@@ -56,7 +56,7 @@ def trace_tile(cells: pd.DataFrame, tile_cells: int, cells_per_degree: int) -> p
         "cell_x": cell_x,
         "line_y": line_y,
         "line_x": line_x,
-        "kind": np.select([~ridges, ~lines, linked.sum(axis=0) < 2], [None, "junction", "end"], "middle"),
+        "kind": np.select([~ridges, ~lines, _count(linked) < 2], [None, "junction", "end"], "middle"),
         "degrees": degrees * lines,
     }
     return pd.DataFrame({name: values[own] for name, values in columns.items()})
@@ -66,6 +66,10 @@ def _neighbours(raster: np.ndarray) -> np.ndarray:
     return np.stack([np.roll(raster, (-dy, -dx), (0, 1)) for dy, dx in _AROUND])
 
 
+def _count(rasters: np.ndarray) -> np.ndarray:
+    return rasters.sum(axis=0, dtype=np.uint8)
+
+
 def _grow(raster: np.ndarray) -> np.ndarray:
     return np.maximum(raster, _neighbours(raster).max(axis=0))
 
@@ -83,7 +87,7 @@ def _ridges(traffic: np.ndarray, quarter: np.ndarray) -> np.ndarray:
     for share in _PEELING_SHARES:
         area = _peel(area, traffic <= share * busiest_nearby, quarter)
     for _ in range(_SPUR_CELLS):
-        area &= _neighbours(area).sum(axis=0) > 1
+        area &= _count(_neighbours(area)) > 1
     return _peel(area, area, quarter)
 
 
@@ -95,5 +99,5 @@ def _peel(area: np.ndarray, removable: np.ndarray, quarter: np.ndarray) -> np.nd
     for turn in range(4):
         empty = ~_neighbours(area)
         gaps = sum(empty[side] & ~(empty[side + 1] & empty[(side + 2) % 8]) for side in (0, 2, 4, 6))
-        area = area & ~(removable & (quarter == turn) & (gaps == 1) & (empty.sum(axis=0) < 7))
+        area = area & ~(removable & (quarter == turn) & (gaps == 1) & (_count(empty) < 7))
     return area

@@ -87,10 +87,12 @@ def learn_streets(visits: DataFrame, min_trips: int = 2, tile_cells: int = 256)
     for axis in "yx":
         ends = (F.floor((F.col(f"cell_{axis}") + way * centre_lines.MARGIN) / tile_cells) for way in (-1, 1))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
+    # Tiles are small to shuffle but costly to trace, so adaptive execution must not merge their partitions.
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     traced = materialize(
-        tiled.groupBy("tile_y", "tile_x").applyInPandas(
-            lambda cells: centre_lines.trace_tile(cells, tile_cells, CELLS_PER_DEGREE), centre_lines.SCHEMA
-        )
+        tiled.repartition(partitions, "tile_y", "tile_x")
+        .groupBy("tile_y", "tile_x")
+        .applyInPandas(lambda cells: centre_lines.trace_tile(cells, tile_cells, CELLS_PER_DEGREE), centre_lines.SCHEMA)
     )
 
     on_lines = traced.where(F.col("kind").isin("end", "middle"))

@@ -1,10 +1,12 @@
 """Exact medians of groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.functions.numbers import is_finite
 from wayfold.operators.frames import join_groups
 from wayfold.operators.sizing import splittable
 
@@ -16,22 +18,25 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     """The median of ``value`` for each group that has one; for an even count, the mean of the middle two.
 
     Spark's own ``median`` gathers each whole group in one task's memory. Here a mergeable sketch
-    first brackets the middle of the group. Values outside the bracket are then moved onto its ends,
-    which leaves the median where it is, so that only the few distinct values inside remain to be
-    sorted. ``rows`` are read twice: materialize them if they are costly.
+    first brackets the middle of the group. Values below and above the bracket are then only counted,
+    so that just the few distinct values inside remain to be sorted. The values must be finite.
+    ``rows`` are read twice: materialize them if they are costly.
     """
     known = rows.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
     brackets = known.groupBy(*keys).agg(F.percentile_approx("_value", _BRACKET, _ACCURACY).alias("_ends"))
-    clamped = F.least(F.greatest("_value", F.col("_ends")[0]), F.col("_ends")[1])
-    counts = join_groups(known, splittable(brackets), keys).groupBy(*keys, clamped.alias("_value")).count()
+    number, ends = F.col("_value"), F.col("_ends")
+    pooled = F.when(number < ends[0], -math.inf).when(number > ends[1], math.inf).otherwise(number)
+    counts = join_groups(known, splittable(brackets), keys).groupBy(*keys, pooled.alias("_value")).count()
 
     group = Window.partitionBy(*keys)
     ranked = counts.withColumn(
         "_past_middle", 2 * F.sum("count").over(group.orderBy("_value")) - F.sum("count").over(group)
     )
-    lower = F.min(F.when(F.col("_past_middle") >= 0, F.col("_value")))
-    upper = F.min(F.when(F.col("_past_middle") > 0, F.col("_value")))
-    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(name))
+    lower = F.min(F.when(F.col("_past_middle") >= 0, number))
+    upper = F.min(F.when(F.col("_past_middle") > 0, number))
+    median = (lower + upper) / 2
+    checked = F.when(is_finite(median), median).otherwise(F.raise_error(f"No finite median of {value} was bracketed"))
+    return ranked.groupBy(*keys).agg(checked.alias(name))
 
 
 def aggregate_with_median(

@@ -53,9 +53,9 @@ def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_or_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name that each place reports as its city."""
-    city = addresses.city_or_town(F.col("city"), F.col("town"))
-    return read_table(spark, data_dir, "places").select("place_id", city.alias("city"))
+    """The position that each good reply is for, and the city it names, or else the town."""
+    parsed = replies.parse_replies(_replies(spark, data_dir))
+    return parsed.where(F.col("status") == replies.OK).select("reply_id", "lat_lon", "city")
 
 
 def coordinate_key(spark: SparkSession, data_dir: str) -> DataFrame:

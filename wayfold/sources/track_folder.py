@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wayfold.session import session_settings
 from wayfold.sources import files, gpx
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -77,7 +78,8 @@ class TrackFolder:
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Given the folder instead of a pattern, Spark would list its subfolders and take some for partitions."""
         pattern = f"{files.escape_pattern(self.path)}*{files.escape_pattern(self.selection.suffix)}"
-        with files.grouped_lookups(self.spark):
+        no_sink_log = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+        with files.grouped_lookups(self.spark), session_settings(self.spark, no_sink_log):
             return reader.load(pattern, format="binaryFile", schema=_FILE_SCHEMA)
 
     def _listed(self, scan: DataFrame) -> DataFrame:
