@@ -106,3 +106,11 @@ def test_one_huge_segment_is_spread_over_all_partitions(spark):
     with session_settings(spark, {settings.BLOCK_BITS: 8, "spark.sql.shuffle.partitions": 6}):
         sizes = blocks.with_previous(points, ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 6 and max(size for _, size in sizes) < 15_000
+
+
+def test_a_flood_of_copies_is_dropped_before_blocks_are_formed(spark):
+    points = spark.range(90_000).selectExpr("'t' AS trip", "0 AS segment", "least(id, 59999) AS step")
+    with session_settings(spark, {settings.BLOCK_BITS: 12}):
+        assert blocks.without_floods(points).count() == 60_000
+        calm = points.where("step < 59999")
+        assert blocks.without_floods(calm) is calm

@@ -174,11 +174,12 @@ def test_watching_adds_each_file_once(spark, workspace, recordings, index, monke
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
         stop_before_the_trip_table(patch, workspace)
         TrackFileStream(workspace, index).catch_up_with(recordings, files_per_batch=3)
-    ancient = {"data/01_raw/ancient.gpx": LONG}
-    write_files(Path(recordings.root), ancient)
+    # Spark delivers the other files of a batch twice if one has a pattern character in its name.
+    later = {"data/01_raw/ancient.gpx": LONG, "data/01_raw/take [2].gpx": SHORT, "data/01_raw/note.gpx": "note"}
+    write_files(Path(recordings.root), later)
     os.utime(Path(recordings.path) / "ancient.gpx", (1000, 1000))
     TrackFileStream(workspace, index).catch_up_with(recordings)
-    assert_tables_hold(workspace, FILES | ancient)
+    assert_tables_hold(workspace, FILES | later)
 
 
 def test_command_line(spark, recordings, awkward_dir, tmp_path, capsys):

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.geodesy import geodesic_km
-from wayfold.operators.blocks import POINT_KEY, distinct_points, fold_trips, with_neighbours, with_sequence
+from wayfold.operators.blocks import (
+    POINT_KEY,
+    distinct_points,
+    fold_trips,
+    with_neighbours,
+    with_sequence,
+    without_floods,
+)
 from wayfold.operators.frames import stack, with_costly_column
-from wayfold.operators.reducers import Measure, count_where, total
+from wayfold.operators.reducers import count_where
 from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import MEASUREMENTS, leg_km, leg_seconds
 from wayfold.scratch import materialize
@@ -25,7 +32,6 @@ def audit_points(points: DataFrame) -> DataFrame:
     """For each trip, counts of its repeats, missing values, empty fixes and odd gaps between times."""
     counts = {
         "points": count_where(),
-        "repeated_rows": Measure(total, F.col("copies") - 1),
         "null_times": count_where(F.col("time").isNull()),
         "null_elevations": count_where(F.col("elevation").isNull()),
         "zero_positions": count_where(is_zero_position()),
@@ -36,17 +42,17 @@ def audit_points(points: DataFrame) -> DataFrame:
         "backward_times": (F.col("time") < F.col("previous_time")).cast("long"),
     }
     audit = fold_trips(
-        points.withColumn("segment_number", F.col("segment")),
+        without_floods(points).withColumn("segment_number", F.col("segment")),
         counts,
         linked=["time", "segment_number"],
         leg_totals=leg_counts,
         leg_maxima={"longest_gap_seconds": leg_seconds()},
         skip_nulls=True,
     )
-    return audit.select(
+    return audit.join(points.groupBy("trip").count(), "trip").select(
         "trip",
         "points",
-        "repeated_rows",
+        (F.col("count") - F.col("points")).alias("repeated_rows"),
         (F.col("segment_changes") + 1).alias("segments"),
         "null_times",
         "null_elevations",

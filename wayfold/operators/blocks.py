@@ -41,6 +41,8 @@ Scope = Literal["trip", "segment"]
 POINT_KEY = ("trip", "segment", "step")
 BLOCK_KEY = ("trip", "_span", "segment", "_block")
 
+_FLOOD_SIGHTINGS = 16
+
 
 class _Level(NamedTuple):
     keys: tuple[str, ...]
@@ -94,10 +96,22 @@ def without_blocks(points: DataFrame) -> DataFrame:
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
-    """Each point once. Copies are dropped before the shuffle, so start with this if one row has millions."""
+    """Each point once. Most copies are dropped before the shuffle."""
     return points.dropDuplicates(list(POINT_KEY))
 
 
+def without_floods(points: DataFrame) -> DataFrame:
+    """The same points, made distinct first if any has about as many copies as a block has steps.
+
+    The operators here drop copies within each block, which saves a shuffle but sends all copies of a
+    point to one task. A sample of the keys shows whether that is too many; no result depends on it.
+    """
+    share = min(_FLOOD_SIGHTINGS / 2 ** settings.block_bits(points.sparkSession), 1.0)
+    sightings = points.select(*POINT_KEY).sample(share, seed=1).groupBy(*POINT_KEY).count()
+    is_flooded = not sightings.where(F.col("count") >= _FLOOD_SIGHTINGS).isEmpty()
+    return distinct_points(points) if is_flooded else points
+
+
 def distinct_blocks(points: DataFrame) -> DataFrame:
     """Each point once, partitioned by block."""
     return _first_copies(in_blocks(points), _BLOCK.window(), {})
@@ -222,7 +236,7 @@ def fold_trips(
     """One row per trip, summing up its points and the legs between them in a single pass.
 
     Args:
-        measures: Results over the distinct points. They may use ``copies``, a point's row count.
+        measures: Results over the distinct points.
         linked: The columns that leg expressions use, as ``<column>`` and ``previous_<column>``.
         leg_totals: Sums of an expression over the legs. Nulls count as 0, and so does a lack of legs.
         leg_maxima: Greatest values of an expression over the legs.
@@ -242,9 +256,8 @@ def fold_trips(
 
     window = _BLOCK.window()
     linking = {f"previous_{name}": carry.from_earlier(name, window) for name in linked}
-    copies = F.count("*").over(window.rangeBetween(Window.currentRow, Window.currentRow))
     pieces = (
-        _first_copies(in_blocks(points), window, linking | {"copies": copies})
+        _first_copies(in_blocks(points), window, linking)
         .withColumns(leg_values)
         .withColumns(
             {name: measure.value for name, measure in measures.items()}

@@ -76,7 +76,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, numbering all rows from 1 in ``order``, which should leave no ties.
+    """Add ``position``, numbering all rows from 1 in ``order``. Rows that tie are numbered in any order.
 
     Rows are sorted by range and numbered within each partition. Only the partitions' sizes are
     collected, to find out where each partition's numbers start.

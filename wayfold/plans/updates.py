@@ -22,7 +22,8 @@ def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceInd
     """Replace whatever the tables hold for the files in ``documents``; a null text deletes the file.
 
     A file that is rejected loses its trip and is listed with the reason. Storing the same documents
-    again changes nothing.
+    again changes nothing. Nor does a document that comes twice, as a file stream's do in a batch with
+    a bracket or another pattern character in some name.
     """
     deleted = F.col("file_text").isNull().alias("deleted")
     parsed = materialize(gpx.parse_documents(documents).select("file_path", deleted, "status", "segments"))
@@ -33,7 +34,8 @@ def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceInd
     workspace.tables.replace_trips(POINT_TABLE, touched, point_rows(points, summaries))
     workspace.tables.replace_trips(TRIP_TABLE, touched, trip_rows(summaries))
     rejected = parsed.where((F.col("status") != gpx.OK) & ~F.col("deleted"))
-    workspace.rejected.upsert(rejected.select("file_path", F.col("status").alias("reason")), replacing=parsed)
+    reasons = rejected.select("file_path", F.col("status").alias("reason")).distinct()
+    workspace.rejected.upsert(reasons, replacing=parsed)
 
 
 def apply_changes(

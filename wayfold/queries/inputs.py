@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfold.operators.blocks import without_floods
 from wayfold.operators.places import PlaceIndex, enrich_points
 from wayfold.sources.tables import read_table
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of recorded points."""
+    """The archive of recorded points, as stored."""
     return read_table(spark, data_dir, "track_points")
 
 
+def points_for_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive for work along trips, checked for points with so many copies that they would swamp a task."""
+    return without_floods(track_points(spark, data_dir))
+
+
 def place_index(spark: SparkSession, data_dir: str) -> PlaceIndex:
     """The known places, ready for lookups within half a kilometre."""
     return PlaceIndex(read_table(spark, data_dir, "places"))

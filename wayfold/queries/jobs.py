@@ -7,7 +7,7 @@ from wayfold.plans import cleaning, trip_job, validation
 from wayfold.plans.batches import in_arrival_order
 from wayfold.plans.geocode_cache import GeocodeCache
 from wayfold.plans.workspace import Workspace
-from wayfold.queries.inputs import place_index, track_points
+from wayfold.queries.inputs import place_index, points_for_blocks, track_points
 from wayfold.queries.trips import trip_metrics
 from wayfold.scratch import new_folder
 from wayfold.sources import geojson
@@ -64,19 +64,19 @@ def merge_geocode_cache(spark: SparkSession, data_dir: str, output: str | None =
 
 def remove_position_spikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the tracks without false GPS jumps, and report the distance that those had added."""
-    return cleaning.remove_position_spikes(track_points(spark, data_dir), output or new_folder(spark, "cleaning"))
+    return cleaning.remove_position_spikes(points_for_blocks(spark, data_dir), output or new_folder(spark, "cleaning"))
 
 
 def export_trip_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every track segment as a GeoJSON feature, and read the features back."""
     folder = output or new_folder(spark, "trip-lines")
-    geojson.write_trip_lines(track_points(spark, data_dir), folder)
+    geojson.write_trip_lines(points_for_blocks(spark, data_dir), folder)
     return geojson.read_trip_lines(spark, folder)
 
 
 def sample_trips_by_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the points of a repeatable tenth of the trips, balanced by starting hour."""
-    return save_sample(track_points(spark, data_dir), output or new_folder(spark, "sample"))
+    return save_sample(points_for_blocks(spark, data_dir), output or new_folder(spark, "sample"))
 
 
 def write_parquet_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.analytics import maps, rides, routes, sketches, speed
-from wayfold.queries.inputs import track_points
+from wayfold.queries.inputs import points_for_blocks, track_points
 from wayfold.scratch import new_folder
 from wayfold.sources.layers import save_layer
 from wayfold.sources.tables import read_table
@@ -11,17 +11,17 @@ from wayfold.sources.tables import read_table
 
 def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of points and passing trips at three zoom levels."""
-    return maps.density_grid(track_points(spark, data_dir))
+    return maps.density_grid(points_for_blocks(spark, data_dir))
 
 
 def congestion_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at what hour traffic is slower than usual for the spot."""
-    return speed.congestion_by_cell(track_points(spark, data_dir))
+    return speed.congestion_by_cell(points_for_blocks(spark, data_dir))
 
 
 def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start in, end in or pass through each outline."""
-    return maps.area_traffic(track_points(spark, data_dir), read_table(spark, data_dir, "boundaries"))
+    return maps.area_traffic(points_for_blocks(spark, data_dir), read_table(spark, data_dir, "boundaries"))
 
 
 def demand_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def demand_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly every cell can be reached from the busiest origin."""
-    return maps.travel_time_reach(track_points(spark, data_dir))
+    return maps.travel_time_reach(points_for_blocks(spark, data_dir))
 
 
 def approx_trips_per_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,12 +42,12 @@ def approx_trips_per_cell(spark: SparkSession, data_dir: str, output: str | None
 
 def approx_frequent_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most travelled moves from one cell to the next."""
-    return sketches.frequent_moves(track_points(spark, data_dir))
+    return sketches.frequent_moves(points_for_blocks(spark, data_dir))
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that several trips follow from start to end."""
-    return routes.popular_routes(track_points(spark, data_dir))
+    return routes.popular_routes(points_for_blocks(spark, data_dir))
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of recordings that were made on the same ride."""
-    return rides.shared_rides(track_points(spark, data_dir))
+    return rides.shared_rides(points_for_blocks(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.analytics import demand, speed
 from wayfold.operators.places import geocode_endpoints
 from wayfold.operators.trips import trip_ends, trip_metrics
-from wayfold.queries.inputs import place_index, track_points
+from wayfold.queries.inputs import place_index, points_for_blocks, track_points
 
 
 def _ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def _ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_metrics(track_points(spark, data_dir))
+    return trip_metrics(points_for_blocks(spark, data_dir))
 
 
 def demand_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def speed_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 85th and 95th percentile of leg speed for each hour."""
-    return speed.speed_quantiles(track_points(spark, data_dir))
+    return speed.speed_quantiles(points_for_blocks(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.analytics import movement, quality
 from wayfold.operators import simplify, smoothing
-from wayfold.queries.inputs import place_index, track_points
+from wayfold.queries.inputs import place_index, points_for_blocks, track_points
 
 
 def audit_track_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,39 +14,39 @@ def audit_track_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings that were saved under several names, and the name to keep."""
-    return quality.duplicate_recordings(track_points(spark, data_dir))
+    return quality.duplicate_recordings(points_for_blocks(spark, data_dir))
 
 
 def split_trips_at_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings cut into rides at pauses of more than ten minutes."""
-    return movement.split_at_pauses(track_points(spark, data_dir))
+    return movement.split_at_pauses(points_for_blocks(spark, data_dir))
 
 
 def moving_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's moving, standing and paused time, and its speed while moving."""
-    return movement.moving_speed(track_points(spark, data_dir))
+    return movement.moving_speed(points_for_blocks(spark, data_dir))
 
 
 def detect_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when travellers stood still for two minutes or more."""
-    return movement.detect_stops(track_points(spark, data_dir), place_index(spark, data_dir))
+    return movement.detect_stops(points_for_blocks(spark, data_dir), place_index(spark, data_dir))
 
 
 def elevation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's total climb, total descent and range of height."""
-    return movement.elevation_gain(track_points(spark, data_dir))
+    return movement.elevation_gain(points_for_blocks(spark, data_dir))
 
 
 def city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that each trip passes through, in order."""
-    return movement.city_visits(track_points(spark, data_dir), place_index(spark, data_dir))
+    return movement.city_visits(points_for_blocks(spark, data_dir), place_index(spark, data_dir))
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks with their GPS jitter damped by a Kalman filter."""
-    return smoothing.smooth_tracks(track_points(spark, data_dir))
+    return smoothing.smooth_tracks(points_for_blocks(spark, data_dir))
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few points that keep each track's shape within ten metres."""
-    return simplify.simplify_tracks(track_points(spark, data_dir))
+    return simplify.simplify_tracks(points_for_blocks(spark, data_dir))

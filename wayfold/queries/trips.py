@@ -7,25 +7,26 @@ from wayfold.functions import clock
 from wayfold.operators import blocks, frames, summaries, trips
 from wayfold.operators.blocks import POINT_KEY
 from wayfold.operators.trips import MEASUREMENTS, TRIP_VALUES
-from wayfold.queries.inputs import place_index, track_points
+from wayfold.queries.inputs import place_index, points_for_blocks, track_points
 
 _PREVIOUS = [f"previous_{name}" for name in MEASUREMENTS]
 
 
 def trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One origin-and-destination row per trip, in one pass over the points and without publishing anything."""
-    return summaries.trip_rows(summaries.summarise_trips(track_points(spark, data_dir), place_index(spark, data_dir)))
+    points = points_for_blocks(spark, data_dir)
+    return summaries.trip_rows(summaries.summarise_trips(points, place_index(spark, data_dir)))
 
 
 def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its address, weekday, hour and trip metrics, without publishing anything."""
-    points = track_points(spark, data_dir)
+    points = points_for_blocks(spark, data_dir)
     return summaries.point_rows(points, summaries.summarise_trips(points, place_index(spark, data_dir)))
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long, how far and how fast each trip was."""
-    metrics = trips.trip_metrics(track_points(spark, data_dir))
+    metrics = trips.trip_metrics(points_for_blocks(spark, data_dir))
     return metrics.select("trip", "points", "start_time", "end_time", *TRIP_VALUES)
 
 
@@ -41,7 +42,7 @@ def average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_distance_3d(spark: SparkSession, data_dir: str, elevation_unit: str = "m") -> DataFrame:
     """Each trip's length on the flat and over its climbs and descents."""
-    return trips.trip_distance_3d(track_points(spark, data_dir), elevation_unit)
+    return trips.trip_distance_3d(points_for_blocks(spark, data_dir), elevation_unit)
 
 
 def elapsed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,12 @@ def elapsed_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point beside the values of the point before it."""
-    return blocks.without_blocks(blocks.with_previous(track_points(spark, data_dir), MEASUREMENTS))
+    return blocks.without_blocks(blocks.with_previous(points_for_blocks(spark, data_dir), MEASUREMENTS))
 
 
 def leg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's predecessor, and the length, duration and speed of the leg between them."""
-    legs = trips.with_legs(track_points(spark, data_dir))
+    legs = trips.with_legs(points_for_blocks(spark, data_dir))
     return legs.select(*POINT_KEY, *_PREVIOUS, "leg_km", "leg_seconds", "leg_speed")
 
 

@@ -179,11 +179,10 @@ class JdbcTables:
 
     @contextmanager
     def _transaction(self):
-        jvm = self.spark._jvm
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JDBCOptions(self.url, "unused", jvm.PythonUtils.toScalaMap(self.properties))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:
             yield connection

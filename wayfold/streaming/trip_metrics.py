@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
+from wayfold.operators.blocks import fold_trips
+from wayfold.operators.frames import with_position
+from wayfold.operators.reducers import Measure, count_where, first_value, last_value
 from wayfold.operators.sizing import touched_by
 from wayfold.operators.trips import leg_km, with_duration_and_speed
 from wayfold.sources.keyed_table import KeyedTable
@@ -43,19 +46,13 @@ class LiveTripMetrics(CleanFixes):
 
 
 def _measure_slices(fixes: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("trip", "slice").orderBy(*_FIX)
-    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in ("latitude", "longitude")}
-    return (
-        fixes.withColumns(previous)
-        .withColumn("km", F.coalesce(leg_km(), F.lit(0.0)))
-        .groupBy("trip", "slice")
-        .agg(
-            F.count("*").alias("fixes"),
-            F.min(F.struct(*_FIX)).alias("first"),
-            F.max(F.struct(*_FIX)).alias("last"),
-            F.sum("km").alias("km"),
-        )
-    )
+    """Fold each slice as if it were a trip, so that even one from a stuck clock is measured in parallel."""
+    ordered = with_position(fixes.select("trip", "slice", *_FIX), ["trip", *_FIX])
+    as_points = ordered.withColumns({"trip": F.struct("trip", "slice"), "segment": F.lit(0), "step": F.col("position")})
+    fix = F.struct(*_FIX)
+    measures = {"fixes": count_where(), "first": Measure(first_value, fix), "last": Measure(last_value, fix)}
+    slices = fold_trips(as_points, measures, ["latitude", "longitude"], {"km": leg_km()})
+    return slices.select("trip.*", *measures, "km")
 
 
 def _join_slices(slices: DataFrame) -> DataFrame:
