@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # None of these affects a result; the library runs in any session.
@@ -12,6 +13,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,9 +25,16 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("wayfold").config(map={**RECOMMENDED, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The running session, or a new one with ``settings`` and the recommended ones that the cluster leaves open."""
+    if running := SparkSession.getActiveSession():
+        return running
+    given = list((settings or {}).items())
+    # The cluster's settings only become visible once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given).setAppName("wayfold")
+    for key, value in RECOMMENDED.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
 
 
 @contextmanager
