@@ -59,7 +59,7 @@ def chord_km(great_circle_km: float) -> float:
 def geodesic_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:
     """The shortest distance over the WGS-84 ellipsoid between the positions in four named columns.
 
-    It is within 0.2 mm everywhere, antipodes included, and null if a coordinate is null. Nearly all
+    It is within a millimetre everywhere, antipodes included, and null if a coordinate is null. Nearly all
     GPS legs are short and take a closed formula; only the others pay for an iteration.
     """
     a, b = F.col(latitude_a), F.col(latitude_b)
