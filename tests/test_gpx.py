@@ -67,6 +67,12 @@ def test_documents_with_a_piece_cut_out(spark):
     assert_parsed_like_python(spark, [whole[:start] + whole[start + length :] for start, length in cuts])
 
 
+def test_runaway_documents_are_rejected_without_stopping_the_job(spark):
+    never_closed = segment('<trkpt lat="1" lon="2"><ele>3</ele>' * 20_000)
+    endless_number = segment(f'<trkpt lat="{"1" * 100_000}x" lon="2"/>')
+    assert_parsed_like_python(spark, [never_closed, endless_number, segment(POINT)])
+
+
 def test_entities_are_never_fetched(spark, tmp_path):
     (tmp_path / "height").write_text("42")
     doctype = f'<!DOCTYPE gpx [<!ENTITY height SYSTEM "{(tmp_path / "height").as_uri()}">]>'

@@ -46,6 +46,9 @@ UNREADABLE = [
     '{"address": {}}, {}',
     '{"address": {"city": "A",}}',
     '{"address": {"city": "A"}',
+    '{"address": {"city": "A}}',
+    '{"address": {}} "',
+    '{"address": {"city": "' + '\\"' * 100_000,
     "{'address': {}}",
     '{"address": {"postcode": 0123}}',
     '{"address": {"postcode": NaN}}',

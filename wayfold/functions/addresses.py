@@ -10,7 +10,8 @@ from wayfold.functions.numbers import DECIMAL
 ADDRESS_FIELDS = ("country", "state", "city", "suburb", "neighbourhood", "postcode")
 
 _LOOKUP_TEXT = rf"\A({DECIMAL}), ({DECIMAL})\z"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A string that is cut off matches to the end; otherwise the search would start over at each quote inside it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "="
