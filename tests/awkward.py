@@ -51,6 +51,7 @@ def track_points() -> list[tuple]:
         *track("dateline 散歩", [(seconds + 15, *rest) for seconds, *rest in crossing]),
         *track("dateline 🚲", [(seconds + 165.000001, *rest) for seconds, *rest in crossing[::-1]]),
         *track("pole", [(0, 89.999, 0), (60, 90, 0), (120, 89.999, 180)]),
+        *track("on the dateline", [(0, -40, 180), (5, -40, -180)]),
         *track("twin a", ride),
         *track("Twin A", ride),
         *track("twin b", ride[:4], segment=3),

@@ -1,5 +1,6 @@
 """Building small inputs. Every recording, place and reply in the tests is made up."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -76,3 +77,8 @@ def write_files(root: Path, texts: Mapping[str, str]) -> str:
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(text.encode())
     return str(root)
+
+
+def in_process_database() -> str:
+    """The URL of a new database. Derby comes with Spark and runs inside its JVM, without a server or a port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -1,13 +1,12 @@
 """Layers, keyed tables, SQL tables, GeoJSON and the shared folder."""
 
 import json
-import uuid
 from types import SimpleNamespace
 
 import pytest
 
 from tests import awkward
-from tests.builders import frame, track
+from tests.builders import frame, in_process_database, track
 from tests.compare import assert_same_rows
 from wayfold import scratch, settings
 from wayfold.session import session_settings
@@ -19,11 +18,6 @@ from wayfold.sources.sql_tables import CatalogTables, JdbcTables, open_tables
 SCHEMA = "name string, value bigint"
 
 
-def in_process_database() -> str:
-    """Derby comes with Spark and runs inside its JVM, without a server or a port."""
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["catalog", "jdbc"])
 def tables(spark, tmp_path, request):
     if request.param == "jdbc":

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward, brute_force
-from tests.builders import at, frame, gpx_text, write_files, write_tables
+from tests.builders import at, frame, gpx_text, in_process_database, write_files, write_tables
 from tests.compare import assert_matches_statement, assert_same_rows
 from wayfold import cli
 from wayfold.operators.places import PlaceIndex
 from wayfold.plans.trip_job import STAGES, RejectedFileError, TripJob, reconcile
 from wayfold.plans.updates import apply_changes
 from wayfold.plans.workspace import POINT_TABLE, REPORT_TABLE, TRIP_TABLE, Workspace
-from wayfold.sources.sql_tables import CatalogTables
+from wayfold.sources.sql_tables import CatalogTables, JdbcTables
 from wayfold.sources.track_folder import Selection, TrackFolder
 from wayfold.streaming.track_files import TrackFileStream
 
@@ -170,6 +170,15 @@ def test_changes_survive_a_stop_and_a_replay(spark, workspace, recordings, index
     assert loaded.items() <= file_times(workspace.folder).items()
 
 
+def test_the_job_and_its_updates_can_publish_over_jdbc(spark, recordings, index, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "work"), JdbcTables(spark, in_process_database(), connections=2))
+    job = TripJob(workspace, recordings, index)
+    job.run()
+    assert job.pending() == ()
+    apply_changes(workspace, frame(spark, CHANGES, "file_changes"), index)
+    assert_tables_hold(workspace, brute_force.after_changes(FILES, CHANGES))
+
+
 def test_watching_adds_each_file_once(spark, workspace, recordings, index, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
         stop_before_the_trip_table(patch, workspace)

@@ -1,11 +1,11 @@
 -- The rows of `pairs` with `km` from (lat1, lon1) to (lat2, lon2), by Vincenty's iteration on WGS-84.
 WITH RECURSIVE solving AS (
     SELECT DISTINCT lat1, lon1, lat2, lon2, 0 AS pass, 1::DOUBLE AS moved,
-        radians(lon2 - lon1) AS guess, NULL::DOUBLE AS km
+        radians(least(abs(lon2 - lon1), 360 - abs(lon2 - lon1))) AS east, east AS guess, NULL::DOUBLE AS km
     FROM pairs
     WHERE lat1 IS NOT NULL AND lat2 IS NOT NULL
     UNION ALL
-    SELECT lat1, lon1, lat2, lon2, pass + 1, abs(better - guess), better,
+    SELECT lat1, lon1, lat2, lon2, pass + 1, abs(better - guess), east, better,
         6378.137 * (1 - f) * big_a * (sigma - big_b * sin_sigma * (middle + big_b / 4 * (
             cos_sigma * (2 * middle ^ 2 - 1)
             - big_b / 6 * middle * (4 * sin_sigma ^ 2 - 3) * (4 * middle ^ 2 - 3))))
@@ -13,7 +13,7 @@ WITH RECURSIVE solving AS (
         SELECT *,
             f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha)) AS c,
             if(cos2_alpha = 0, 0, cos_sigma - 2 * sin(u1) * sin(u2) / cos2_alpha) AS middle,
-            radians(lon2 - lon1) + (1 - c) * f * sin_alpha
+            east + (1 - c) * f * sin_alpha
                 * (sigma + c * sin_sigma * (middle + c * cos_sigma * (2 * middle ^ 2 - 1))) AS better,
             cos2_alpha * (1 / (1 - f) ^ 2 - 1) AS w,
             1 + w / 16384 * (4096 + w * (-768 + w * (320 - 175 * w))) AS big_a,
