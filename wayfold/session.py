@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 # None of these affects a result; the library runs in any session.
 RECOMMENDED = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
