@@ -47,6 +47,12 @@ def among_about(members: int, group_size: Column | str, member: Column | str) ->
     return F.pmod(F.xxhash64(member), F.lit(1 << 40)) < F.try_divide(F.lit(members << 40), group_size)
 
 
+def sample_of(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """At most that many ``rows`` to fit a model on, chosen by a hash of ``key`` and so the same in every run."""
+    drawn = rows.where(among_about(most, F.lit(rows.count()), key))
+    return drawn.orderBy(F.xxhash64(*rows.columns)).limit(most)
+
+
 class DistinctTexts:
     """The different texts of some documents, so that a group of copies of any size is worked on once.
 

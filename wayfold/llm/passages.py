@@ -216,8 +216,8 @@ def _verify(pairs: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
         F.col("age").alias("source_id"),
         F.col("shingles").alias("source_shingles"),
     )
-    joined = pairs.join(tiles, "tile").join(sources, "source")
-    rows = joined.select("tile", "text_id", "source_text", "source_id", "origin", "shingles", "source_shingles", "shifts")
+    both = pairs.join(tiles, "tile").join(sources, "source")
+    rows = both.select("tile", "text_id", "source_text", "source_id", "origin", "shingles", "source_shingles", "shifts")
     columns = "tile long, text_id long, source_text long, source_id long, start long, end long"
     return map_stream(rows, partial(_matching_spans, rule), columns)
 

@@ -7,10 +7,17 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.llm import quality, search, warc
+from wayfold.llm.captures import capture_histories
 from wayfold.llm.decontamination import find_benchmark_passages
 from wayfold.llm.jaccard import jaccard_join
+from wayfold.llm.language import fit_language_model
+from wayfold.llm.mixing import balanced_mixture
 from wayfold.llm.passages import remove_repeated_passages
+from wayfold.llm.pii import fit_pii_finder
 from wayfold.llm.repeats import RepeatIndex
+from wayfold.operators.sizing import use_all_cores
+from wayfold.scratch import new_folder
 from wayfold.sources.tables import table_path
 
 
@@ -19,6 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a half-size mix with flattened source, language and topic shares, and its draw."""
+    docs = read_table(spark, data_dir, "documents")
+    drawn = balanced_mixture(docs).draw(docs)
+    return drawn.select(
+        "row.doc_id",
+        "row.source",
+        "row.lang",
+        "topic",
+        F.col("tokens").alias("n_tokens"),
+        F.col("rate").alias("probability"),
+        (F.col("copies") > 0).alias("sampled"),
+    )
+
+
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words that nearly repeat an earlier document.
 
@@ -38,6 +60,65 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a fifth of the documents are held out, to measure it on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    classifier = quality.fit_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns match, and a list of all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = use_all_cores(docs).select("doc_id", fit_pii_finder(docs).spans("text").alias("spans"))
+    matched = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(matched)).cast("long").alias("n_learned"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = search.quantize(read_table(spark, data_dir, "embeddings"))
+    return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the pages in the new folder ``output``, and give each page's record as read back and indexed."""
+    folder = output or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), folder)
+    records = warc.resolve_revisits(capture_histories(warc.read_archives(spark, folder, payloads=False)))
+    index = ("url_key", "fetched_at", "position", "capture_number")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *index)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and the shares of all its languages. A quarter is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    language = fit_language_model(docs.where(~held_out)).identify("text")
+    found = docs.select("doc_id", held_out.alias("held_out"), language.alias("found"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.map_keys("found.shares").alias("languages"),
+        F.map_values("found.shares").alias("shares"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 10-word windows of benchmark items, and of which items."""
     found = find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -69,5 +150,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
