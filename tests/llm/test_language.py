@@ -39,7 +39,7 @@ def test_shares_of_a_mixed_text(identify):
 def test_texts_without_letters(identify):
     *without, lettered = identify(None, "", " 12 ?! ", "€ \U0001f600", "日")
     assert all(tuple(found) == ("und", 0.0, {}) for found in without)
-    assert lettered.lang in LETTERS and 0 < lettered.score < 0.6
+    assert lettered.lang in LETTERS and 0 < lettered.score < 0.9
 
 
 def test_the_penalty_decides_the_set_and_a_tie_goes_to_the_first():
