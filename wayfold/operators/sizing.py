@@ -1,17 +1,18 @@
 """Choices of join and partitioning that depend on how large a table or a key turns out to be."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.operators.frames import join_groups
+from wayfold.scratch import materialize
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Measure ``rows`` and say whether that many ``copies`` of them are within the broadcast limit."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = rows.agg(_bytes_of_rows()).first()[0] or 0
     return size * copies <= settings.broadcast_bytes(rows.sparkSession)
 
 
@@ -31,7 +32,35 @@ def splittable(groups: DataFrame) -> DataFrame:
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows that share ``keys`` with ``batch``; unless the batch is huge, they aren't shuffled."""
-    return join_groups(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
+    return key_filter(batch, keys)(stored)
+
+
+def key_filter(batch: DataFrame, keys: Sequence[str], max_listed: int = 5000) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows which share ``keys`` with ``batch``. The batch is computed and measured once.
+
+    The first key also becomes a condition that a Parquet scan can skip pages by: a list of its values,
+    or their range if there are more than ``max_listed``.
+    """
+    wanted = materialize(batch.select(*keys).distinct())
+    first, kind = F.col(keys[0]), wanted.schema[0].dataType.simpleString()
+
+    def literal(value: Column) -> Column:
+        spelled = F.concat(F.lit("CAST(CAST(X'"), F.hex(value.cast("string")), F.lit(f"' AS STRING) AS {kind})"))
+        return F.coalesce(spelled, F.lit("NULL"))
+
+    sizes = wanted.groupBy(first).agg(_bytes_of_rows().alias("bytes"))
+    listed = sizes.select(literal(first), "bytes").take(max_listed + 1)
+    size, condition = sum(row[1] for row in listed), f"IN ({', '.join(row[0] for row in listed) or 'NULL'})"
+    if len(listed) > max_listed:
+        size, *ends = sizes.agg(F.sum("bytes"), literal(F.min(first)), literal(F.max(first))).first()
+        condition = f"BETWEEN {' AND '.join(ends)}"
+    may_match = F.expr(f"`{keys[0]}` {condition}") | first.isNull()
+    lookup = F.broadcast(wanted) if size <= settings.broadcast_bytes(batch.sparkSession) else splittable(wanted)
+    return lambda rows: join_groups(rows.where(may_match), lookup, keys, "left_semi")
+
+
+def _bytes_of_rows() -> Column:
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfold.session import session_settings
+from wayfold.sources import files
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share: ``spark.checkpoint.dir``, or the context's checkpoint folder.
@@ -29,12 +35,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """The next unused of ``run-1``, ``run-2``, ... in ``output``, so that a job can be repeated and deletes nothing."""
+    if not output:
+        return new_folder(spark, label)
+    runs = (re.fullmatch(r"run-(\d+)", name) for name in files.child_names(spark, output))
+    return f"{output}/run-{1 + max((int(run[1]) for run in runs if run), default=0)}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, as a Parquet table: for large results, or those that are read column by column.
+
+    The table outlives any executor, so the shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the ``with`` block. Lost partitions are recomputed."""

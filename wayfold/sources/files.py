@@ -2,6 +2,7 @@
 
 import re
 from contextlib import AbstractContextManager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` in the form that PyArrow opens inside a task."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, path)), safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, target = _locate(spark, path)

@@ -42,7 +42,7 @@ class Layer:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
 
-def save_layer(rows: DataFrame, path: str) -> DataFrame:
+def save_layer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save ``rows`` as a new layer and return it as stored. Fails if ``path`` already exists."""
-    rows.write.options(**MARK_SUCCESS).parquet(path, compression=Layer.compression)
+    rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path, compression=Layer.compression)
     return Layer(rows.sparkSession, path, rows.schema).read()
