@@ -3,14 +3,14 @@
 import json
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.analytics.maps import cell_entries
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.grid import cell_columns, cell_from_id, cell_id
 from wayfold.operators.blocks import POINT_KEY, concatenate, with_running_total, with_trip_values
-from wayfold.operators.frames import with_prefix
+from wayfold.operators.frames import stack, with_prefix
 from wayfold.operators.sizing import splittable
 from wayfold.scratch import materialize
 
@@ -50,11 +50,11 @@ def footprints(points: DataFrame, cells_per_degree: int) -> DataFrame:
 def similar_routes(
     points: DataFrame, min_similarity: float = 0.7, cells_per_degree: int = 200, min_cells: int = 5
 ) -> DataFrame:
-    """For most trips that have one, another trip whose footprint has at least ``min_similarity``.
+    """For every trip that has one, another trip whose footprint has at least ``min_similarity``.
 
-    Similarity is the Jaccard index of two trips' cells, and is reported exactly. Candidates come from
-    MinHash buckets. Each member of a bucket is paired with two members drawn for that bucket, so the
-    work grows with the number of trips however many of them share a road.
+    Similarity is the Jaccard index of two trips' cells, and is reported exactly. Most trips find a partner
+    among two members drawn from each of their MinHash buckets. The others are held against every trip
+    that shares one of their rarest cells, which misses nothing.
     """
     cells = materialize(footprints(points, cells_per_degree))
     signature = F.array(*(F.min(F.hash(F.lit(seed), "cell")) for seed in range(_MIN_HASHES)))
@@ -69,20 +69,62 @@ def similar_routes(
         .join(with_prefix(trips, "other_", trips.columns), "other_id")
         .where((smaller / larger >= min_similarity) & (agreeing >= (min_similarity - _ESTIMATE_SLACK) * _MIN_HASHES))
     )
+    both_ways = F.stack(F.lit(2), "trip", "other_trip", "other_trip", "trip").alias("trip", "other_trip")
+    drawn = materialize(_similar(likely, cells, min_similarity).select(both_ways, "similarity"))
+
+    rarest = materialize(_rarest_cells(cells, min_similarity, min_cells))
+    searched = _pairs_in_reach(rarest.join(drawn, "trip", "left_anti"), rarest, min_similarity)
+    return stack(drawn, _similar(searched, cells, min_similarity)).groupBy("trip").agg(
+        F.min_by("other_trip", F.struct(-F.col("similarity"), "other_trip")).alias("similar_trip"),
+        F.max("similarity").alias("similarity"),
+    )
+
+
+def _similar(pairs: DataFrame, cells: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` that are similar enough, with their exact ``similarity``."""
     shared = F.count("*")
-    similar = (
-        likely.join(cells, "trip")
+    return (
+        pairs.join(cells, "trip")
         .join(with_prefix(cells, "other_", ["trip"]), ["other_trip", "cell"])
         .groupBy("trip", "other_trip", "size", "other_size")
         .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    pair = F.array("trip", "other_trip")
-    both_ways = similar.withColumn("pair", F.explode(F.array(pair, F.reverse(pair))))
-    partner = F.col("pair")[1]
-    return both_ways.groupBy(F.col("pair")[0].alias("trip")).agg(
-        F.min_by(partner, F.struct(-F.col("similarity"), partner)).alias("similar_trip"),
-        F.max("similarity").alias("similarity"),
+
+
+def _rarest_cells(cells: DataFrame, min_similarity: float, min_cells: int) -> DataFrame:
+    """The cells of each trip that could be the rarest it shares with a partner, and the cells ``left`` from each on."""
+    traffic = cells.groupBy("cell").agg(F.count("*").alias("traffic"))
+    footprint = Window.partitionBy("trip")
+    ranked = cells.join(splittable(traffic), "cell").select(
+        "trip",
+        "cell",
+        F.count("*").over(footprint).alias("size"),
+        F.row_number().over(footprint.orderBy(F.desc("traffic"), "cell")).alias("left"),
+    )
+    return ranked.where((F.col("size") >= min_cells) & (F.col("left") / F.col("size") >= min_similarity))
+
+
+def _pairs_in_reach(seekers: DataFrame, rarest: DataFrame, min_similarity: float) -> DataFrame:
+    """Pair ``seekers`` with the trips that share a rare cell and have enough cells left to be similar.
+
+    The trips of a cell are first reduced to their different sizes and places, so a crowd that a seeker
+    can't match is never paired with it.
+    """
+
+    def suffices(shared: Column) -> Column:
+        return shared / (F.col("size") + F.col("other_size") - shared) >= min_similarity
+
+    others, kind = with_prefix(rarest, "other_", ["trip", "size", "left"]), ["cell", "other_size", "other_left"]
+    left = F.least("left", "other_left")
+    return (
+        seekers.join(splittable(others.select(*kind).distinct()), "cell")
+        .where(suffices(left))
+        .join(others, kind)
+        .where(F.col("trip") != F.col("other_trip"))
+        .groupBy("trip", "other_trip", "size", "other_size")
+        .agg((F.count("*") + F.min(left) - 1).alias("at_most"))
+        .where(suffices(F.col("at_most")))
     )
 
 

@@ -1,43 +1,102 @@
 """Thinning tracks to the points that keep their shape (Douglas and Peucker, 1973)."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, in_blocks, map_blocks
+from wayfold.operators.blocks import POINT_KEY, map_blocks
+from wayfold.operators.frames import stack
+from wayfold.scratch import materialize
 
 METRES_PER_DEGREE = 111_195
 
+_SEGMENT = ["trip", "segment"]
 _COLUMNS = [*POINT_KEY, "latitude", "longitude"]
 _SCHEMA = "trip string, segment bigint, step bigint, latitude double, longitude double"
+_CORNER = ("step", "latitude", "longitude")
+# A spiral loses only a sliver per split. After this many passes, stretches are split near their middle too.
+_PLAIN_PASSES = 6
 
 
-def simplify_tracks(points: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
+def simplify_tracks(points: DataFrame, tolerance_m: float = 10.0, task_steps: int = 1 << 16) -> DataFrame:
     """A subset of the points that no dropped point strays from by more than ``tolerance_m``.
 
-    Distances are measured in a plane around each segment's first point. Blocks are thinned in
-    parallel, at the price of keeping the first and last point of every block.
+    Distances are measured in a plane around each segment's first point. A stretch of more than
+    ``task_steps`` is split at its farthest point, which an aggregate finds, until its parts are straight
+    or short. The short ones are then thinned within a task.
     """
-    points = in_blocks(points.select(*_COLUMNS))
-    along_segment = Window.partitionBy("trip", "segment").orderBy("_block")
-    later_blocks = (
-        points.groupBy(*BLOCK_KEY)
-        .agg(F.min_by("latitude", "step").alias("latitude"), F.min_by("longitude", "step").alias("longitude"))
-        .select(
-            *BLOCK_KEY,
-            F.first("latitude").over(along_segment).alias("plane_latitude"),
-            F.first("longitude").over(along_segment).alias("plane_longitude"),
-            F.row_number().over(along_segment).alias("number"),
-        )
-        .where(F.col("number") > 1)
-        .drop("number")
+    points = points.select(*_COLUMNS)
+    ends = [
+        F.struct(*(pick(name, "step").alias(name) for name in _CORNER)).alias(end)
+        for end, pick in (("start", F.min_by), ("end", F.max_by))
+    ]
+    is_long = F.col("end.step") - F.col("start.step") > task_steps
+    segments = points.groupBy(*_SEGMENT).agg(*ends).where(is_long)
+    pending = materialize(segments.withColumns({"plane": F.col("start"), "straight": F.lit(False)}))
+    settled = pending.limit(0)
+    for passes in itertools.count():
+        if pending.isEmpty():
+            break
+        parts = materialize(_split(_in_stretches(points, pending, task_steps), tolerance_m, passes >= _PLAIN_PASSES))
+        is_open = is_long & ~F.col("straight")
+        pending, settled = parts.where(is_open), stack(settled, parts.where(~is_open))
+
+    step = F.col("step")
+    placed = _in_stretches(points, settled, task_steps, "left")
+    needed = placed.where(~F.col("straight").eqNullSafe(True) | step.isin(F.col("start.step"), F.col("end.step")))
+    stretches = needed.select(
+        *_COLUMNS,
+        F.lit(0).alias("_span"),
+        F.col("start.step").alias("_block"),
+        *(F.col("plane")[name].alias(f"plane_{name}") for name in ("latitude", "longitude")),
+        (step.eqNullSafe(F.col("start.step")) & ~step.eqNullSafe(F.col("plane.step"))).alias("ends_another"),
     )
 
     def thin(blocks: pa.Table, bounds: np.ndarray) -> pa.Table:
-        return blocks.select(_COLUMNS).filter(_keep_shape(_in_plane(blocks, bounds), bounds, tolerance_m))
-
-    return map_blocks(points.join(later_blocks, list(BLOCK_KEY), "left"), thin, _SCHEMA)
+        kept = _keep_shape(_in_plane(blocks, bounds), bounds, tolerance_m)
+        return blocks.select(_COLUMNS).filter(kept & ~blocks["ends_another"].to_numpy())
+
+    return map_blocks(stretches, thin, _SCHEMA)
+
+
+def _in_stretches(points: DataFrame, stretches: DataFrame, task_steps: int, how: str = "inner") -> DataFrame:
+    """Join points to the stretches that they lie in, by ranges of steps, so that a long segment is no hot key."""
+    first, last, own = (F.floor(F.col(name) / task_steps) for name in ("start.step", "end.step", "step"))
+    ranges = stretches.withColumn("range", F.explode(F.sequence(first, last)))
+    ranges = ranges.withColumnsRenamed({name: f"of_{name}" for name in _SEGMENT})
+    same = [F.col(name) == F.col(f"of_{name}") for name in _SEGMENT]
+    inside = F.col("step").between(F.col("start.step"), F.col("end.step"))
+    return points.join(ranges, [*same, own == F.col("range"), inside], how)
+
+
+def _split(placed: DataFrame, tolerance_m: float, also_midway: bool) -> DataFrame:
+    """Each stretch as ``straight``, or else its parts on either side of its farthest point."""
+    metres, corner = F.col("metres"), F.struct(*_CORNER)
+    share = (F.col("step") - F.col("start.step")) / (F.col("end.step") - F.col("start.step"))
+    strays = [metres > tolerance_m, (metres > tolerance_m) & share.between(0.25, 0.75)][: 1 + also_midway]
+    farthest = [F.max_by(corner, F.when(stray, F.struct(metres, -F.col("step")))) for stray in strays]
+    corners = F.sort_array(F.array_distinct(F.array_compact(F.array("start", *farthest, "end")))).alias("corners")
+    cut = placed.withColumn("metres", _metres_off()).groupBy(*_SEGMENT, "plane", "start", "end").agg(corners)
+    numbered = cut.withColumn("part", F.explode(F.sequence(F.lit(1), F.size("corners") - 1)))
+    ends = {"start": F.get("corners", F.col("part") - 1), "end": F.get("corners", "part")}
+    return numbered.withColumns({**ends, "straight": F.size("corners") == 2}).drop("corners", "part")
+
+
+def _metres_off() -> Column:
+    """The distance of a point from the line between the ends of its stretch."""
+
+    def in_plane(prefix: str) -> tuple[Column, Column]:
+        east = F.pmod(F.col(f"{prefix}longitude") - F.col("plane.longitude") + 180, 360) - 180
+        return east * F.cos(F.radians("plane.latitude")), F.col(f"{prefix}latitude")
+
+    (x, y), (start_x, start_y), (end_x, end_y) = map(in_plane, ("", "start.", "end."))
+    x, y, line_x, line_y = x - start_x, y - start_y, end_x - start_x, end_y - start_y
+    along = F.try_divide(x * line_x + y * line_y, line_x * line_x + line_y * line_y)
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return METRES_PER_DEGREE * F.hypot(x - along * line_x, y - along * line_y)
 
 
 def _in_plane(blocks: pa.Table, bounds: np.ndarray) -> np.ndarray:
