@@ -41,6 +41,16 @@ def test_smoothing_carries_its_estimate_across_blocks(spark, as_if_large):
     assert_same_rows(smooth_tracks(frame(spark, rows)), smoothed(rows))
 
 
+def test_smoothing_fixes_from_all_around_the_globe(spark):
+    chooser = random.Random(2)
+    rows = [
+        point
+        for pace in (0, 0.2, 60)
+        for point in track(f"every {pace} s", [(n * pace, 0, chooser.uniform(-180, 180)) for n in range(2000)])
+    ]
+    assert_same_rows(smooth_tracks(frame(spark, rows)), smoothed(rows))
+
+
 def in_plane(points) -> list[tuple[float, float]]:
     first = points[0]
     scale = math.cos(math.radians(first.latitude))
@@ -87,4 +97,13 @@ def test_later_blocks_are_thinned_in_the_plane_of_the_first(spark, as_if_large):
     # Seen from the equator this zigzag is 17 m wide, although it is under 3 m where it happens.
     northwards = track("north", [(0, 0, 0)] + [(n, 80 + n / 1000, n % 2 * 0.00015) for n in range(15)])
     rows = awkward.track_points() + northwards
-    assert_keeps_shape(rows_of(simplify_tracks(frame(spark, rows))), rows)
+    kept = rows_of(simplify_tracks(frame(spark, rows), task_steps=4))
+    assert_keeps_shape(kept, rows)
+    assert len(kept) <= 1.05 * sum(douglas_peucker_size(in_plane(points)) for points in by_segment(rows).values())
+
+
+def test_long_segments_keep_only_their_ends_and_corners(spark):
+    straight = track("straight", [(n, n / 1e5, n / 1e5) for n in range(100_000)])
+    bent = track("bent", [(n, min(n, 70_000) / 1e5, max(n, 70_000) / 1e5) for n in range(100_000)])
+    kept = simplify_tracks(frame(spark, straight + bent)).select("trip", "step")
+    assert_same_rows(kept, [("straight", 0), ("straight", 99_999), ("bent", 0), ("bent", 70_000), ("bent", 99_999)])

@@ -73,6 +73,16 @@ def _wrap(degrees: float) -> float:
     return degrees - 360 * ((degrees + 180) // 360)
 
 
+def _linear_scan(factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """``x[i] = factors[i] * x[i - 1] + terms[i]`` for all ``i`` at once, by doubling. The first factor is 0."""
+    factors, values, step = factors.copy(), terms.copy(), 1
+    while step < len(values) and factors.any():
+        values[step:] += factors[step:] * values[:-step]
+        factors[step:] *= factors[:-step]
+        step *= 2
+    return values
+
+
 @dataclass(frozen=True)
 class _Filter:
     fix_variance: float
@@ -102,28 +112,49 @@ class _Filter:
 
     def _run(self, points: pa.Table, bounds: np.ndarray) -> np.ndarray:
         """Four rows: the estimates' three parts, and each fix's longitude on the side that it pulls from."""
-        drifts = [0.0, *self._drifts(points["micros"].to_numpy()).tolist()]
-        fixes = list(zip(points["latitude"].to_numpy().tolist(), points["longitude"].to_numpy().tolist(), drifts))
-        entries = zip(*(points[name].take(bounds[:-1]).to_pylist() for name in _ENTRY))
-        results = []
-        for (start, stop), (latitude, longitude, variance) in zip(pairwise(bounds), entries):
-            if variance is None:
-                latitude, longitude, variance = *fixes[start][:2], self.fix_variance
-                results += latitude, longitude, variance, longitude
-                start += 1
-            else:
-                # An entry already includes the drift up to its block's first fix.
-                fixes[start] = (*fixes[start][:2], 0.0)
-            turns = 0.0
-            for fix_latitude, fix_longitude, drift in fixes[start:stop]:
-                gain = (variance + drift) / (variance + drift + self.fix_variance)
-                east = _wrap(fix_longitude - longitude)
-                unwrapped, moved = turns + longitude + east, longitude + gain * east
-                latitude += gain * (fix_latitude - latitude)
-                longitude, variance = _wrap(moved), gain * self.fix_variance
-                turns += moved - longitude
-                results += latitude, longitude, variance, unwrapped
-        return np.reshape(results, (-1, 4)).T
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        *entry, entry_variance = (points[name].take(starts).to_numpy() for name in _ENTRY)
+        variance = self._variances(points["micros"].to_numpy(), starts, entry_variance)
+        inertia = 1 - variance / self.fix_variance
+
+        fixes = np.stack([points[name].to_numpy() for name in ("latitude", "longitude")])
+        moves = np.diff(fixes, prepend=0)
+        moves[:, starts] = np.nan_to_num(fixes[:, starts] - entry)
+        carried = inertia.copy()
+        carried[starts] = 0
+
+        # An estimate lags behind its fix by a linear recurrence, once it is known which way around the globe
+        # each fix pulls. That is guessed and corrected; each pass settles at least one more point of a block.
+        turns, lag = None, np.zeros(len(variance))
+        while True:
+            behind = np.roll(lag, 1)
+            behind[starts] = 0
+            needed = (moves[1] + behind + 180) // 360
+            if turns is not None and np.array_equal(needed, turns, equal_nan=True):
+                break
+            turns = needed
+            lag = _linear_scan(carried, inertia * (moves[1] - 360 * turns))
+        laps = np.cumsum(turns)
+        unwrapped = fixes[1] - 360 * (laps - np.repeat(laps[starts] - turns[starts], sizes))
+        latitude, longitude = fixes[0] - _linear_scan(carried, inertia * moves[0]), _wrap(fixes[1] - lag)
+        unmoved = starts[np.isnan(entry_variance)]
+        longitude[unmoved] = fixes[1, unmoved]
+        return np.stack([latitude, longitude, variance, unwrapped])
+
+    def _variances(self, micros: np.ndarray, starts: np.ndarray, entering: np.ndarray) -> np.ndarray:
+        """A step maps the variance ``v`` to ``(a v + b) / (c v + 1)``, and such maps compose by doubling.
+
+        A block's first map is constant. Its entry already includes the drift up to its first fix.
+        """
+        drifts = np.append(0.0, self._drifts(micros))
+        c = 1 / (drifts + self.fix_variance)
+        a, b = self.fix_variance * c, self.fix_variance * drifts * c
+        a[starts] = c[starts] = 0
+        b[starts] = self.fix_variance * np.nan_to_num(entering / (entering + self.fix_variance), nan=1)
+        for step in 1 << np.arange(int(np.diff(starts, append=len(a)).max()).bit_length()):
+            (a1, b1, c1), (a2, b2, c2) = ([part[rows] for part in (a, b, c)] for rows in (np.s_[:-step], np.s_[step:]))
+            a[step:], b[step:], c[step:] = np.stack([a2 * a1 + b2 * c1, a2 * b1 + b2, c2 * a1 + c1]) / (c2 * b1 + 1)
+        return b
 
     def _product(self, latitudes: np.ndarray, longitudes: np.ndarray, drifts: np.ndarray) -> np.ndarray:
         """Multiply up the steps "take in this fix, then drift until the next", pair by pair."""
