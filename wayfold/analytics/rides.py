@@ -1,6 +1,8 @@
 """Recordings made on the same ride, such as two phones in one vehicle."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.analytics.quality import group_copies
@@ -8,11 +10,13 @@ from wayfold.functions import clock
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.geodesy import chord_km, sphere_vector, squared_chord
 from wayfold.functions.grid import cube_of, with_cubes_in_reach
-from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, distinct_blocks, with_trip_values
+from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, distinct_blocks, with_trip_values, without_blocks
 from wayfold.operators.frames import stack, with_prefix
+from wayfold.operators.sizing import splittable
 from wayfold.scratch import materialize
 
 _AXES = ("x", "y", "z")
+_BOX = ["cube", "slot"]
 
 
 def shared_rides(
@@ -31,10 +35,12 @@ def shared_rides(
     )
     is_compared = (F.col("trip") == F.col("kept_trip")) & (F.col("points") >= min_points)
     compared = distinct_blocks(with_trip_values(timed, trips.where(is_compared).select("trip")))
+    reach = _Reach(max_seconds, max_km)
+    visits = materialize(reach.visits(compared))
 
     matched = F.col("matched")
     close = (
-        _matched_points(compared, max_seconds, max_km)
+        _matched_points(visits, _possible_pairs(visits, reach, min_points, min_share), trips, reach)
         .join(trips, "trip")
         .where((matched >= min_points) & (matched >= min_share * F.col("points")))
     )
@@ -49,37 +55,83 @@ def shared_rides(
     return _name_pairs(stack(mutual, with_copies.select(side.alias("a"), side.alias("b"))), trips)
 
 
-def _matched_points(points: DataFrame, max_seconds: int, max_km: float) -> DataFrame:
-    """For each ``trip`` and ``other_trip``, how many points of the first meet some point of the other.
+@dataclass(frozen=True)
+class _Reach:
+    """How close two points must be to meet. Space and time are cut into boxes three times that size."""
+
+    seconds: int
+    km: float
+
+    def visits(self, points: DataFrame) -> DataFrame:
+        """The ``fixes`` of each block in each box, so that a point meets one row per passing block."""
+        vector = sphere_vector(F.col("latitude"), F.col("longitude"))
+        fix = F.struct("step", "time", *(axis.alias(name) for axis, name in zip(vector, _AXES)))
+        box = {"cube": cube_of(vector, self._side_km), "slot": self._slot(F.col("time"))}
+        return without_blocks(points.withColumns(box).groupBy(*BLOCK_KEY, *box).agg(F.collect_list(fix).alias("fixes")))
+
+    def meetings(self, seekers: DataFrame, visits: DataFrame, *keys: str) -> DataFrame:
+        """A row for each ``fix`` of ``seekers`` and each visit by an ``other_trip`` that it meets."""
+        time, vector, chord = F.col("fix.time"), tuple(F.col("fix")[axis] for axis in _AXES), chord_km(self.km)
+        earliest, latest = clock.add_seconds(time, -self.seconds), clock.add_seconds(time, self.seconds)
+
+        def meets(other: Column) -> Column:
+            is_near = squared_chord(vector, tuple(other[axis] for axis in _AXES)) <= chord**2
+            return other.time.between(earliest, latest) & is_near
+
+        return (
+            seekers.select("trip", "segment", *keys, F.explode("fixes").alias("fix"))
+            .transform(with_cubes_in_reach, "cube", vector, chord, self._side_km)
+            .withColumn("slot", F.explode(F.sequence(self._slot(earliest), self._slot(latest))))
+            .join(visits.select(*_BOX, F.col("trip").alias("other_trip"), "fixes"), [*_BOX, *keys])
+            .where((F.col("trip") != F.col("other_trip")) & F.exists("fixes", meets))
+        )
+
+    @property
+    def _side_km(self) -> float:
+        return max(3 * self.km, 0.001)
 
-    Space and time are cut into boxes. A block's points are gathered under every box that they reach
-    into, so a point meets one row per passing block, whatever the rate at which that was recorded.
+    def _slot(self, time: Column) -> Column:
+        return clock.time_slot(time, max(3 * self.seconds, 1))
+
+
+def _possible_pairs(visits: DataFrame, reach: _Reach, min_points: int, min_share: float) -> DataFrame:
+    """The trips that each ``trip`` meets on the least crowded part of its way.
+
+    That part has one point more than a partner may miss, so every partner is among them. Trips that only
+    cross at a busy spot are not.
     """
-    reach_km, side_km, slot_seconds = chord_km(max_km), 8 * max_km, max(8 * max_seconds, 1)
-    time, vector = F.col("time"), tuple(map(F.col, _AXES))
-    placed = points.withColumns(dict(zip(_AXES, sphere_vector(F.col("latitude"), F.col("longitude")))))
-    earliest, latest = clock.add_seconds(time, -max_seconds), clock.add_seconds(time, max_seconds)
-
-    slots = F.sequence(clock.time_slot(earliest, slot_seconds), clock.time_slot(latest, slot_seconds))
-    passing = (
-        with_cubes_in_reach(placed, "cube", vector, reach_km, side_km)
-        .withColumn("slot", F.explode(slots))
-        .groupBy(*BLOCK_KEY, "cube", "slot")
-        .agg(F.collect_list(F.struct("time", *_AXES)).alias("fixes"))
-        .select("cube", "slot", F.col("trip").alias("other_trip"), "fixes")
+    crowds = visits.groupBy(*_BOX).agg(F.count("*").alias("crowd"))
+    rated = materialize(visits.join(splittable(crowds), _BOX))
+    trip, fixes = Window.partitionBy("trip"), F.col("fixes")
+    levels = rated.groupBy("trip", "crowd").agg(F.sum(F.size("fixes")).alias("fixes"))
+    levels = levels.withColumns(
+        {"as_crowded": F.sum(fixes).over(trip.orderBy(F.desc("crowd"))), "points": F.sum(fixes).over(trip)}
     )
+    needed = levels.where(F.col("as_crowded") >= F.greatest(min_share * F.col("points"), F.lit(min_points)))
+    quiet = rated.join(splittable(needed.select("trip", "crowd")), ["trip", "crowd"], "left_semi")
+    return reach.meetings(quiet, visits).select("trip", "other_trip").distinct()
+
 
-    def meets(fix: Column) -> Column:
-        is_near = squared_chord(vector, tuple(fix[axis] for axis in _AXES)) <= reach_km**2
-        return fix.time.between(earliest, latest) & is_near
+def _matched_points(visits: DataFrame, possible: DataFrame, trips: DataFrame, reach: _Reach) -> DataFrame:
+    """For the pairs that are ``possible`` both ways, how many points of each ``trip`` meet the ``other_trip``.
 
-    return (
-        placed.withColumns({"cube": cube_of(vector, side_km), "slot": clock.time_slot(time, slot_seconds)})
-        .join(passing, ["cube", "slot"])
-        .where((F.col("trip") != F.col("other_trip")) & F.exists("fixes", meets))
-        .groupBy("trip", "other_trip")
-        .agg(F.count_distinct("segment", "step").alias("matched"))
+    Only the times of the shorter trip are looked at, so a long one isn't read once for each partner.
+    """
+    sized = F.struct("points", "trip")
+    mutual = (
+        possible.join(trips, "trip")
+        .groupBy(F.least("trip", "other_trip"), F.greatest("trip", "other_trip"))
+        .agg(F.min(sized).trip.alias("trip"), F.max(sized).trip.alias("other_trip"))
+        .where(F.col("trip") != F.col("other_trip"))
+    )
+    together = (
+        mutual.join(splittable(visits.select("trip", "slot").distinct()), "trip")
+        .withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+        .select("slot", F.stack(F.lit(2), "trip", "other_trip", "other_trip", "trip").alias("trip", "other_trip"))
+        .distinct()
     )
+    met = reach.meetings(visits.join(together, ["trip", "slot"]), visits, "other_trip")
+    return met.groupBy("trip", "other_trip").agg(F.count_distinct("segment", "fix.step").alias("matched"))
 
 
 def _name_pairs(pairs: DataFrame, trips: DataFrame) -> DataFrame:
