@@ -12,6 +12,7 @@ from tests.builders import frame, track
 from tests.compare import assert_same_rows
 from wayfold.functions.geodesy import KM_PER_DEGREE
 from wayfold.models import centre_lines, streets
+from wayfold.operators.trips import with_legs
 from wayfold.queries import models
 from wayfold.queries.inputs import track_points
 from wayfold.scratch import materialize
@@ -22,19 +23,23 @@ TURN = cmath.rect(1, 0.35)
 CENTRE = 0.9 + 0.9j
 
 
-@pytest.fixture(scope="module")
-def points(spark):
+def driven(roads, legs: int) -> list[tuple]:
     chooser, rows = random.Random(1), []
-    lone_shortcut = (2.2, 3 + 1j, 1, 20)
-    for number, (start, end, trips, kmh) in enumerate([*ROADS, lone_shortcut]):
+    for number, (start, end, trips, kmh) in enumerate(roads):
         for trip in range(trips):
             fixes = []
-            for n in range(31):
+            for n in range(legs + 1):
                 noise = complex(chooser.gauss(0, 0.004), chooser.gauss(0, 0.004))
-                position = (start + (end - start) * n / 30 + noise - CENTRE) * TURN / KM_PER_DEGREE
-                fixes.append((abs(end - start) * n / 30 / kmh * 3600, position.imag, position.real))
-            rows += track(f"{number}-{trip}", fixes)
-    return frame(spark, rows)
+                position = (start + (end - start) * n / legs + noise - CENTRE) * TURN / KM_PER_DEGREE
+                fixes.append((abs(end - start) * n / legs / kmh * 3600, position.imag, position.real))
+            rows += track(f"{legs}-{number}-{trip}", fixes)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def points(spark):
+    lone_shortcut = (2.2, 3 + 1j, 1, 20)
+    return frame(spark, driven([*ROADS, lone_shortcut], legs=30))
 
 
 def on_plan(latitude: float, longitude: float) -> complex:
@@ -42,7 +47,7 @@ def on_plan(latitude: float, longitude: float) -> complex:
 
 
 def test_each_stretch_between_junctions_is_found_with_its_traffic(points):
-    found = streets.street_traffic(points).collect()
+    found = streets.street_traffic(points).dropna(subset="street_id").collect()
     assert len(found) == 3 * len(ROADS)
     arms = Counter(node for street in found for node in (street.from_node, street.to_node))
     assert sorted(arms.values()) == [1] * 8 + [4] * 4
@@ -59,6 +64,14 @@ def test_each_stretch_between_junctions_is_found_with_its_traffic(points):
             assert street.length_km == pytest.approx(0.55, abs=0.13)
 
 
+def test_cars_with_a_fix_every_450_metres_count_in_demand_and_speed(spark, points):
+    start, end, trips, kmh = ROADS[0]
+    cars, jumps = (start, end, trips, 100), (start, end, 3, 900)
+    found = streets.street_traffic(points.union(frame(spark, driven([cars, jumps], legs=4)))).dropna(subset="street_id")
+    speeds = [street.speed for street in found.collect() if street.trips == 2 * trips]
+    assert speeds == pytest.approx([2 / (1 / kmh + 1 / 100)] * 3, rel=0.05)
+
+
 def test_streets_stand_out_when_stray_fixes_cover_every_cell():
     cell_y, cell_x = (axis.ravel() for axis in np.mgrid[-40:140, -40:140])
     on_street = (cell_y == 50) | (cell_x == 50)
@@ -77,6 +90,8 @@ def test_tiles_leave_no_seams(points):
 
 def test_most_travel_in_the_sample_is_matched_to_a_street(spark, data_dir):
     found = models.infer_street_network(spark, data_dir).collect()
-    drawn_km = streets.cell_visits(track_points(spark, data_dir)).groupBy().sum("km").first()[0]
-    assert 0.6 * drawn_km < sum(street.travelled_km for street in found) <= drawn_km
+    legs = with_legs(track_points(spark, data_dir), "segment").select("leg_km", "leg_seconds").collect()
+    plausible_km = sum(km for km, seconds in legs if km <= (seconds / 18 if 0 < (seconds or 0) <= 300 else 1))
+    assert sum(street.travelled_km for street in found) == pytest.approx(plausible_km)
+    assert sum(street.travelled_km for street in found if street.street_id) > 0.6 * plausible_km
     assert len({street.street_id for street in found}) == len(found)

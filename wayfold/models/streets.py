@@ -21,13 +21,28 @@ from wayfold.scratch import materialize
 
 CELLS_PER_DEGREE = 4000
 
-# A longer leg says too little about the way taken, and a faster or slower one about the speed.
-_MAX_LEG_KM = 0.25
-_MAX_KMH = 200
-_PAUSE_SECONDS = 300
-_MIN_STREET_CELLS = 3
-# A trip uses a street if it covers half of it, or this much of a long one. Crossing it is not enough.
-_USED_KM = 0.2
+
+class StreetRules(NamedTuple):
+    """The thresholds of learning and matching.
+
+    Attributes:
+        max_kmh: A faster leg is a false jump, not travel.
+        pause_seconds: A leg that takes longer, or no time at all, tells no speed.
+        untimed_km: A leg without a speed is travel up to this length, and a gap in the recording beyond it.
+        sharp_km: A longer leg may cut corners, so it weighs less, in proportion, when streets are drawn.
+            It counts in full towards their demand and speed.
+        min_trips: The weight of trips that a cell needs to be part of a street.
+        min_cells: A shorter line is the inside of a wide junction.
+        used_km: A trip uses a street if it covers half of it, or this much of a long one.
+    """
+
+    max_kmh: float = 200
+    pause_seconds: float = 300
+    untimed_km: float = 1.0
+    sharp_km: float = 0.25
+    min_trips: float = 2
+    min_cells: int = 3
+    used_km: float = 0.2
 
 
 class StreetNetwork(NamedTuple):
@@ -43,26 +58,31 @@ class StreetNetwork(NamedTuple):
     cells: DataFrame
 
 
-def street_traffic(points: DataFrame, min_trips: int = 2) -> DataFrame:
-    """Learn the streets, match the trips to them, and give each street's ``trips``, km and ``speed``."""
-    visits = materialize(cell_visits(points))
-    network = learn_streets(visits, min_trips)
-    usage = match_trips(visits, network).groupBy("street_id")
+def street_traffic(points: DataFrame, rules: StreetRules = StreetRules()) -> DataFrame:
+    """Learn the streets, match the trips to them, and give each street's ``trips``, km and ``speed``.
+
+    One more row, whose ``street_id`` is null, holds the travel that matches no street. So the km add up
+    to the length of all plausible legs.
+    """
+    visits = materialize(cell_visits(points, rules))
+    network = learn_streets(visits, rules)
+    usage = match_trips(visits, network, rules).groupBy("street_id")
     totals = usage.agg(
         F.count("*").alias("trips"),
         F.sum("km").alias("travelled_km"),
         speed_kmh(F.sum("timed_km"), F.sum("seconds")).alias("speed"),
     )
-    return network.streets.join(totals, "street_id", "left").fillna(0, ["trips", "travelled_km"])
+    return network.streets.join(totals, "street_id", "full").fillna(0, ["trips", "travelled_km"])
 
 
-def cell_visits(points: DataFrame) -> DataFrame:
-    """The ``km`` that each trip covers in each raster cell, and how many ``timed_km`` in what ``seconds``."""
+def cell_visits(points: DataFrame, rules: StreetRules = StreetRules()) -> DataFrame:
+    """Per trip and raster cell: the ``km`` covered, how many ``timed_km`` in what ``seconds``, and a ``weight``."""
     legs = with_legs(points.drop("elevation"), within="segment")
-    drawn = legs.where(F.col("previous_latitude").isNotNull() & (F.col("leg_km") <= _MAX_LEG_KM))
+    has_speed = (F.col("leg_seconds") > 0) & (F.col("leg_seconds") <= rules.pause_seconds)
+    is_travel = F.when(has_speed, F.col("leg_speed") <= rules.max_kmh).otherwise(F.col("leg_km") <= rules.untimed_km)
+    drawn = legs.where(F.col("previous_latitude").isNotNull() & is_travel)
     half_cell_km = KM_PER_DEGREE / CELLS_PER_DEGREE / 2 * F.greatest(F.cos(F.radians("latitude")), F.lit(0.1))
     pieces, along = F.col("pieces"), (F.col("piece") - 0.5) / F.col("pieces")
-    is_timed = (F.col("leg_speed") <= _MAX_KMH) & (F.col("leg_seconds") <= _PAUSE_SECONDS)
 
     def between(name: str, wrap=lambda degrees: degrees) -> Column:
         return wrap(F.col(f"previous_{name}") + wrap(F.col(name) - F.col(f"previous_{name}")) * along)
@@ -75,15 +95,18 @@ def cell_visits(points: DataFrame) -> DataFrame:
         .groupBy("trip", *CELL)
         .agg(
             F.sum(F.col("leg_km") / pieces).alias("km"),
-            F.sum(F.when(is_timed, F.col("leg_km") / pieces)).alias("timed_km"),
-            F.sum(F.when(is_timed, F.col("leg_seconds") / pieces)).alias("seconds"),
+            F.sum(F.when(has_speed, F.col("leg_km") / pieces)).alias("timed_km"),
+            F.sum(F.when(has_speed, F.col("leg_seconds") / pieces)).alias("seconds"),
+            (rules.sharp_km / F.greatest(F.min("leg_km"), F.lit(rules.sharp_km))).alias("weight"),
         )
     )
 
 
-def learn_streets(visits: DataFrame, min_trips: int = 2, tile_cells: int = 256) -> StreetNetwork:
-    """The streets that at least ``min_trips`` of the trips in ``cell_visits`` went along."""
-    tiled = visits.groupBy(*CELL).agg(F.count("*").alias("trips")).where(F.col("trips") >= min_trips)
+def learn_streets(visits: DataFrame, rules: StreetRules = StreetRules(), tile_cells: int = 256) -> StreetNetwork:
+    """The streets that enough of the trips in ``cell_visits`` went along."""
+    # Whole sixteenths add up exactly, in whatever order.
+    traffic = (F.sum(F.ceil(F.col("weight") * 16)) / 16).alias("trips")
+    tiled = visits.groupBy(*CELL).agg(traffic).where(F.col("trips") >= rules.min_trips)
     for axis in "yx":
         ends = (F.floor((F.col(f"cell_{axis}") + way * centre_lines.MARGIN) / tile_cells) for way in (-1, 1))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*ends)))
@@ -108,9 +131,8 @@ def learn_streets(visits: DataFrame, min_trips: int = 2, tile_cells: int = 256)
             (F.sum("degrees") * KM_PER_DEGREE).alias("length_km"),
             F.count("*").alias("cells"),
         )
-        .where(F.col("cells") >= _MIN_STREET_CELLS)
+        .where(F.col("cells") >= rules.min_cells)
     )
-    # Lines too short for a street are the inside of a wide junction.
     crossings = stack(traced.where(F.col("kind") == "junction"), lines.join(stretches, "street_id", "left_anti"))
     streets = materialize(_join_at_junctions(stretches, connected_cells(crossings.select(*CELL))))
     cells = traced.join(lines.select("line_y", "line_x", "street_id"), ["line_y", "line_x"])
@@ -145,12 +167,14 @@ def _join_at_junctions(stretches: DataFrame, crossings: DataFrame) -> DataFrame:
     return streets.select("street_id", *columns, "length_km")
 
 
-def match_trips(visits: DataFrame, network: StreetNetwork) -> DataFrame:
-    """One row for each street that each trip of ``cell_visits`` used, with its km and seconds there."""
+def match_trips(visits: DataFrame, network: StreetNetwork, rules: StreetRules = StreetRules()) -> DataFrame:
+    """One row for each street that each trip of ``cell_visits`` used, with its km and seconds there.
+
+    What a trip covers off the streets, or in merely crossing one, is in a row with a null ``street_id``.
+    """
     sums = [F.sum(name).alias(name) for name in ("km", "timed_km", "seconds")]
-    touched = visits.join(network.cells, list(CELL)).groupBy("trip", "street_id").agg(*sums)
-    return (
-        touched.join(network.streets.select("street_id", "length_km"), "street_id")
-        .where(F.col("km") >= F.least(F.col("length_km") / 2, F.lit(_USED_KM)))
-        .drop("length_km")
-    )
+    lengths = network.cells.join(network.streets.select("street_id", "length_km"), "street_id")
+    touched = visits.join(lengths, list(CELL), "left").groupBy("trip", "street_id", "length_km").agg(*sums)
+    is_used = F.col("km") >= F.least(F.col("length_km") / 2, F.lit(rules.used_km))
+    moving = touched.where(F.col("km") > 0)
+    return moving.groupBy("trip", F.when(is_used, F.col("street_id")).alias("street_id")).agg(*sums)
