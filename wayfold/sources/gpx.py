@@ -3,6 +3,10 @@
 Only the first track of a document is read. Waypoints, routes, metadata and extensions are ignored.
 """
 
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +23,14 @@ _GPX = f"struct<trk: array<struct<trkseg: array<struct<trkpt: array<{_POINT}>>>>
 # ``_VALUE`` and ``xs_any`` catch any text and any other element beside the root.
 _ENVELOPE = f"gpx array<{_GPX}>, _VALUE string, xs_any array<string>, envelope_end string, _corrupt_record string"
 
-_DECLARATION = r"<\?xml\s+version\s*=[^>]*\?>"
-_COMMENTS_AND_INSTRUCTIONS = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_DOCTYPE = r"<!DOCTYPE\s[^>\[]*+(?:\[.*?\]\s*)?>"
-_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_DECLARATION})?({_COMMENTS_AND_INSTRUCTIONS})(?:{_DOCTYPE})?"
-_ROOT_PREFIX = rf"{_PROLOG}{_COMMENTS_AND_INSTRUCTIONS}<([\w-]+:)gpx[\s/>]"
+_SPACE = r"[ \t\r\n]"
+_IS = rf"{_SPACE}*={_SPACE}*"
+_DECLARATION = (
+    rf"""<\?xml{_SPACE}+version{_IS}(["'])1\.0\1(?:{_SPACE}+encoding{_IS}(["'])[A-Za-z][\w.-]*\2)?"""
+    rf"""(?:{_SPACE}+standalone{_IS}(["'])(?:yes|no)\3)?{_SPACE}*\?>"""
+)
+# A plain document has at most a byte-order mark, a declaration and white space around its root.
+_PLAIN_START = rf"\A\x{{FEFF}}?(?:{_DECLARATION})?{_SPACE}*(?=<gpx[\s>])"
 
 
 def parse_documents(documents: DataFrame, text: str = "file_text") -> DataFrame:
@@ -79,15 +86,44 @@ def document_points(parsed: DataFrame, with_seq: bool = False) -> DataFrame:
 
 
 def _enveloped(text: Column) -> Column:
-    """Wrap a document in an element: ``from_xml`` checks neither a root's name nor what follows it.
+    """Wrap a document's root in an element: ``from_xml`` checks neither a root's name nor what follows it.
+
+    Nor does it know document types. So the rare document that isn't plain goes through Expat first.
+    """
+    text = F.make_valid_utf8(text)
+    is_plain = text.rlike(_PLAIN_START) & F.rtrim(text, F.lit(" \t\r\n")).endswith("</gpx>")
+    unusual = F.arrow_udf(_bare_roots, "string")(F.when(~is_plain, text))
+    root = F.coalesce(unusual, F.regexp_replace(text, _PLAIN_START, ""))
+    return F.concat(F.lit("<envelope>"), root, F.lit("<envelope_end>.</envelope_end></envelope>"))
+
+
+def _bare_roots(documents: pa.Array) -> pa.Array:
+    return pa.array([text and _bare_root(text) for text in documents.to_pylist()], pa.string())
+
+
+def _bare_root(document: str) -> str:
+    """The root element alone, without its prefix and with entities expanded; nothing if it isn't well-formed.
 
-    A document type is left out with the declaration, so entities are never expanded or fetched.
+    Expat bounds the expansion of internal entities. An external one is never fetched, but is an error.
     """
-    body = F.regexp_replace(F.make_valid_utf8(text), _PROLOG, "$1")
-    prefix = F.regexp_extract(text, _ROOT_PREFIX, 2)
-    unprefixed = F.regexp_replace(body, F.concat(F.lit("(</?)"), prefix), F.lit("$1"))
-    content = F.when(prefix == "", body).otherwise(unprefixed)
-    return F.concat(F.lit("<envelope>"), content, F.lit("<envelope_end>.</envelope_end></envelope>"))
+    parts, prefix = [], []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        if not prefix:
+            prefix.append("".join(name.rpartition(":")[:2]))
+        spelled = "".join(f" {key}={quoteattr(value)}" for key, value in attributes.items())
+        parts.append(f"<{name.removeprefix(prefix[0])}{spelled}>")
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda name: parts.append(f"</{name.removeprefix(prefix[0])}>")
+    parser.CharacterDataHandler = lambda text: parts.append(escape(text))
+    parser.ExternalEntityRefHandler = lambda *_: False
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return ""
+    return "".join(parts)
 
 
 def _read_segment(segment: Column) -> Column:
