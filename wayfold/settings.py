@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BLOCK_BITS = "spark.wayfold.blockBits"
 BROADCAST_BYTES = "spark.wayfold.broadcastBytes"
 JDBC_URL = "spark.wayfold.jdbcUrl"
+JDBC_CONNECTIONS = "spark.wayfold.jdbcConnections"
 
 
 def block_bits(spark: SparkSession) -> int:
@@ -20,3 +21,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def jdbc_url(spark: SparkSession) -> str | None:
     """The database that SQL tables are published to. Without one they go to Spark's catalog."""
     return spark.conf.get(JDBC_URL, None)
+
+
+def jdbc_connections(spark: SparkSession) -> int:
+    """How many connections a table of that database is written and read over."""
+    return int(spark.conf.get(JDBC_CONNECTIONS, "8"))

@@ -4,10 +4,10 @@ import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise, takewhile
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.scratch import materialize
@@ -35,7 +35,9 @@ class SqlTables(Protocol):
 def open_tables(spark: SparkSession, folder: str, database: str | None = None) -> SqlTables:
     """The JDBC database that the session names, or else catalog tables with their files in ``folder``."""
     url = settings.jdbc_url(spark)
-    return JdbcTables(spark, url) if url else CatalogTables(spark, folder, database)
+    if url:
+        return JdbcTables(spark, url, connections=settings.jdbc_connections(spark))
+    return CatalogTables(spark, folder, database)
 
 
 class CatalogTables:
@@ -104,13 +106,12 @@ class CatalogTables:
 class JdbcTables:
     """Tables in a database that every executor can reach.
 
-    Each table gets one more column, ``read_slice``, a hash of the row by which it is read back over
-    ``connections`` connections of equal load. ``properties`` go to Spark's JDBC source and to the
-    connector: credentials, for example, or ``batchsize``.
+    A table with a ``trip`` is indexed by it, and by ``segment`` and ``step`` if it has them; none of
+    those may be null. It is read back over ``connections`` ranges of that index with equally many rows.
+    ``properties`` go to Spark's JDBC source and to the connector: credentials, for example, or ``batchsize``.
     """
 
-    _SLICE = "read_slice"
-    _SLICES = 1024
+    _KEY = ("trip", "segment", "step")
     _TRIP_TYPE = "trip VARCHAR(2048)"
 
     def __init__(
@@ -126,17 +127,18 @@ class JdbcTables:
         self.connections = connections
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        sliced = materialize(rows.withColumn(self._SLICE, F.pmod(F.hash(*rows.columns), self._SLICES)))
-        writer = sliced.write.options(numPartitions=self.connections, batchsize=10_000)
+        rows = materialize(rows)
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         if "trip" in rows.columns:
             # Several databases can't compare the large-text type that strings get by default.
             writer = writer.option("createTableColumnTypes", self._TRIP_TYPE)
         writer.jdbc(self.url, name, mode="overwrite", properties=self.properties)
         # A task that is lost just after its commit runs again, and would leave its rows twice.
         with self._transaction() as connection:
-            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-            counted.next()
-            stored, expected = counted.getLong(1), sliced.count()
+            (stored,), expected = _first_row(connection, f"SELECT COUNT(*) FROM {name}"), rows.count()
+            if key := ", ".join(self._key_of(rows)):
+                index = f"key_{uuid.uuid4().hex[:20]}"
+                connection.createStatement().executeUpdate(f"CREATE INDEX {index} ON {name} ({key})")
         if stored != expected:
             raise RuntimeError(f"Table {name} holds {stored} rows instead of {expected}; publish it again")
 
@@ -156,10 +158,9 @@ class JdbcTables:
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.options(preferTimestampNTZ="true", fetchsize=10_000)
-        sliced = reader.jdbc(
-            self.url, name, self._SLICE, 0, self._SLICES, self.connections, properties=self.properties
-        )
-        return sliced.drop(self._SLICE)
+        whole = reader.jdbc(self.url, name, properties=self.properties)
+        ranges = self._key_ranges(name, self._key_of(whole))
+        return reader.jdbc(self.url, name, predicates=ranges, properties=self.properties) if ranges else whole
 
     def exists(self, name: str) -> bool:
         with self._transaction() as connection:
@@ -167,6 +168,28 @@ class JdbcTables:
             spellings = {name, name.lower(), name.upper()}
             return any(catalog.getTables(None, None, spelling, None).next() for spelling in spellings)
 
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _key_of(self, rows: DataFrame) -> list[str]:
+        return [self._dialect.quoteIdentifier(name) for name in takewhile(rows.columns.__contains__, self._KEY)]
+
+    def _key_ranges(self, name: str, key: list[str]) -> list[str]:
+        """Conditions that part the table's rows evenly, in the database's own order; none if it is too small."""
+        columns, below = ", ".join(key), []
+        with self._transaction() as connection:
+            (rows,) = _first_row(connection, f"SELECT COUNT(*) FROM {name}")
+            for part in range(1, self.connections) if key and rows >= self.connections else ():
+                skip = f"OFFSET {part * rows // self.connections} ROWS FETCH FIRST 1 ROWS ONLY"
+                border = _first_row(connection, f"SELECT {columns} FROM {name} ORDER BY {columns} {skip}")
+                condition = "1 = 0"
+                for column, value in zip(reversed(key), map(self._dialect.compileValue, reversed(border))):
+                    condition = f"{column} <= {value} AND ({column} < {value} OR {condition})"
+                below.append(condition)
+        ranges = pairwise(["1 = 0", *below, "1 = 1"]) if below else ()
+        return [f"NOT ({start}) AND {end}" for start, end in ranges]
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         name = f"staged_{uuid.uuid4().hex[:20]}"
@@ -192,3 +215,12 @@ class JdbcTables:
             raise
         finally:
             connection.close()
+
+
+def _first_row(connection, query: str) -> list:
+    result = connection.createStatement().executeQuery(query)
+    try:
+        result.next()
+        return [result.getObject(column + 1) for column in range(result.getMetaData().getColumnCount())]
+    finally:
+        result.close()
