@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.builders import arrow_table, at
 from tests.compare import assert_matches_statement, assert_same_rows
+from tests.executions import rows_scanned
 from wayfold.queries import catalog, streams
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
@@ -94,3 +95,17 @@ def test_a_late_fix_moves_an_origin_and_empties_its_group(spark, feed, tmp_path)
     assert_same_rows(streams.stream_city_demand(spark, feed.folder, str(tmp_path / "job")), [(None, at(3600), 1)])
     feed.deliver([fix(5)])
     assert_same_rows(streams.stream_city_demand(spark, feed.folder, str(tmp_path / "job")), [("Elm", at(0), 1)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_batch_reads_little_of_a_long_history(spark, feed, tmp_path, name):
+    def phone(number: int, hour: int) -> tuple:
+        time = at(3600 * hour + number % 3600)
+        return number, number, f"trip {number:06}", time.isoformat(), 10.0, 20.0, None, time
+
+    feed.deliver([phone(number, number // 2500) for number in range(50_000)])
+    STREAMS[name](spark, feed.folder, str(tmp_path / "job"))
+    feed.deliver([phone(7, 30)])
+    with rows_scanned(spark) as scanned:
+        STREAMS[name](spark, feed.folder, str(tmp_path / "job"))
+    assert sum(scanned) < 10_000

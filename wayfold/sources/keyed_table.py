@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.frames import join_groups, keep_last, stack
-from wayfold.operators.sizing import broadcast_if_small
+from wayfold.operators.sizing import key_filter
 from wayfold.sources import files
 from wayfold.sources.layers import MARK_SUCCESS
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class _Entry(NamedTuple):
     """A folder of the log that holds a range of updates. From 0, it holds the whole table."""
@@ -33,6 +35,8 @@ class KeyedTable:
     whole or not at all. Reading lays the latest updates over the base files. Once there are
     ``max_folders`` to read, the small ones are merged. Updates delete no files. There must be only
     one writer at a time.
+
+    Files are sorted by key in small pages, so looking up some keys reads only the pages that may hold them.
     """
 
     spark: SparkSession
@@ -53,14 +57,13 @@ class KeyedTable:
         if updates:
             parts["logged"] = self._read_log(updates)
         if like is not None:
-            keys = [key for key in self.keys if key in like.columns]
-            wanted = broadcast_if_small(like.select(*keys).distinct())
-            parts = {name: join_groups(rows, wanted, keys, "left_semi") for name, rows in parts.items()}
+            wanted = key_filter(like, [key for key in self.keys if key in like.columns])
+            parts = {name: wanted(rows) for name, rows in parts.items()}
         return self.spark.sql(_overlay(self.keys, **{name: f"{{{name}}}" for name in parts}), **parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content, and start a new log."""
-        rows.hint("rebalance").write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.folder)
+        self._writer(rows).mode("overwrite").parquet(self.folder)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all earlier rows of their keys, and of the keys in ``replacing``."""
@@ -100,7 +103,10 @@ class KeyedTable:
         return reader.parquet(*map(self._path, entries))
 
     def _write(self, rows: DataFrame, entry: _Entry) -> None:
-        rows.hint("rebalance").write.options(**MARK_SUCCESS).parquet(self._path(entry))
+        self._writer(rows).parquet(self._path(entry))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.hint("rebalance").sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS, **_SMALL_PAGES)
 
 
 def current_rows_sql(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.grid import CELL, cell_columns
 from wayfold.operators.sizing import touched_by
+from wayfold.scratch import materialize
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
 
@@ -31,22 +32,20 @@ class ActiveTrips(CleanFixes):
         slot_seconds: int = 5 * clock.MINUTE,
         slots_per_period: int = 3,
     ):
-        if clock.DAY % slot_seconds:
-            raise ValueError("slot_seconds must divide a day")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, slot_seconds)
         self._slot_seconds = slot_seconds
         self._reach = slots_per_period - 1
         self._location = {"slot": clock.time_slot(F.col("time"), slot_seconds), **cell_columns(cells_per_degree)}
         self._presence = KeyedTable(spark, f"{folder}/presence", _PRESENCE_SCHEMA, _PRESENCE_KEY)
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, _COUNT_KEY)
 
-    def update(self, added: DataFrame, same_days: DataFrame) -> None:
-        touched = added.withColumns(self._location).select(*_PRESENCE_KEY)
-        fixes = touched_by(same_days.withColumns(self._location), touched, _PRESENCE_KEY)
+    def update(self, added: DataFrame, same_periods: DataFrame) -> None:
+        touched = materialize(added.withColumns(self._location).select(*_PRESENCE_KEY).distinct())
+        fixes = touched_by(same_periods.withColumns(self._location), touched, _PRESENCE_KEY)
         self._presence.upsert(fixes.groupBy(*_PRESENCE_KEY).agg(F.count("*").alias("fixes")))
 
-        first, last = touched.agg(F.min("slot"), F.max("slot")).first()
-        nearby = self._presence.read().where(F.col("slot").between(first - self._reach, last + self._reach))
+        in_reach = F.explode(F.sequence(F.col("slot") - self._reach, F.col("slot") + self._reach))
+        nearby = self._presence.read(like=touched.select(in_reach.alias("slot"), *CELL))
         periods = touched_by(self._in_periods(nearby), self._in_periods(touched), _COUNT_KEY).groupBy(*_COUNT_KEY)
         self._counts.upsert(periods.agg(F.sum("fixes").alias("fixes"), F.count_distinct("trip").alias("trips")))
 

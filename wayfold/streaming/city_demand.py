@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions import clock
-from wayfold.operators.frames import join_groups, keep_first, stack
+from wayfold.operators.frames import keep_first, stack
 from wayfold.operators.places import PlaceIndex
 from wayfold.scratch import materialize
 from wayfold.sources.keyed_table import KeyedTable
@@ -12,6 +12,7 @@ from wayfold.streaming.clean_fixes import CleanFixes
 
 _FIX = ("time", "latitude", "longitude")
 _GROUP = ["city", "hour_start"]
+_MEMBER_KEY = ["hour_start", "city", "trip"]
 _GROUP_SCHEMA = "city string, hour_start timestamp_ntz"
 _ORIGIN_SCHEMA = f"trip string, time timestamp_ntz, latitude double, longitude double, {_GROUP_SCHEMA}"
 
@@ -27,21 +28,20 @@ class CityDemand(CleanFixes):
         super().__init__(spark, folder)
         self._index = index
         self._origins = KeyedTable(spark, f"{folder}/origins", _ORIGIN_SCHEMA, ["trip"])
+        self._members = KeyedTable(spark, f"{folder}/members", f"{_GROUP_SCHEMA}, trip string", _MEMBER_KEY)
         self._counts = KeyedTable(spark, f"{folder}/counts", f"{_GROUP_SCHEMA}, trips bigint", _GROUP)
 
-    def update(self, added: DataFrame, same_days: DataFrame) -> None:
-        stored = self._origins.read()
+    def update(self, added: DataFrame, same_periods: DataFrame) -> None:
         moves = materialize(self._moved_origins(added, self._origins.read(like=added)))
-        moved = moves.select(*stored.columns)
-        left_behind = moves.where(F.col("before").isNotNull()).select("before.*")
-        groups = stack(moved, left_behind).select(*_GROUP).distinct()
-
-        since = clock.clock_time(moved.agg(F.min("hour_start").cast("string")).first()[0])
-        unmoved = stored.where(F.col("hour_start") >= since).join(moved, "trip", "left_anti")
-        counts = stack(unmoved, moved).groupBy(*_GROUP).agg(F.count("*").alias("trips"))
-        # The counts go first: once the origins are stored, a second attempt finds nothing to move.
-        self._counts.upsert(join_groups(counts, groups, _GROUP, "left_semi"), replacing=groups)
-        self._origins.upsert(moved)
+        joined = moves.select(*_GROUP, "trip")
+        left = moves.where(F.col("before").isNotNull()).select("before.*", "trip")
+        groups = stack(joined, left).select(*_GROUP).distinct()
+
+        # The origins go last: once they are stored, a second attempt finds nothing to move.
+        self._members.upsert(joined, replacing=left)
+        counts = self._members.read(like=groups).groupBy(*_GROUP).agg(F.count("*").alias("trips"))
+        self._counts.upsert(counts, replacing=groups)
+        self._origins.upsert(moves.drop("before"))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -1,5 +1,7 @@
 """Validating the live feed and storing each fix once."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ FIX_COLUMNS = ("device_id", "trip", "time", "latitude", "longitude", "elevation"
 
 _STORED_SCHEMA = (
     "device_id bigint, trip string, time timestamp_ntz, latitude double, longitude double, "
-    "elevation double, day date, batch bigint"
+    "elevation double, period bigint, batch bigint"
 )
 _REFUSED_SCHEMA = f"{SCHEMAS['live_fixes']}, reason string, batch bigint"
 
@@ -24,17 +26,19 @@ _REFUSED_SCHEMA = f"{SCHEMAS['live_fixes']}, reason string, batch bigint"
 class CleanFixes(StreamJob):
     """Appends each good fix to ``fixes`` once, and sets the others aside in ``refused`` with a reason.
 
-    Repeats are found by looking at the stored fixes of the days that a batch touches. A fix is only
-    accepted within a day of its arrival, so that is a few days of data however long the stream has
-    run. Unlike state under a watermark, this also stays exact when a backlog is fed in out of order.
+    Fixes are stored by the ``period`` of their own time, and repeats are found among the stored fixes of
+    just the periods that a batch touches, however long the stream has run. Unlike state under a watermark,
+    this also stays exact when a backlog is fed in out of order. A period is the least number of whole
+    hours that is a multiple of ``slot_seconds``.
 
-    Subclasses keep further tables by overriding ``update``.
+    Subclasses keep further tables, per slot of time, by overriding ``update``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, slot_seconds: int = clock.HOUR):
         super().__init__(spark, folder)
         self._fixes = f"{folder}/fixes"
         self._refused = f"{folder}/refused"
+        self._period = clock.time_slot(F.col("time"), math.lcm(clock.HOUR, slot_seconds))
         files.make_folder(spark, self._fixes)
         files.make_folder(spark, self._refused)
 
@@ -45,19 +49,18 @@ class CleanFixes(StreamJob):
         with cached(batch):
             self._store(batch.where(F.col("reason").isNotNull()).drop("time"), self._refused, batch_id)
             accepted = batch.where(F.col("reason").isNull()).select(*FIX_COLUMNS)
-            day = F.col("time").cast("date")
-            days = accepted.agg(F.collect_set(day.cast("string"))).first()[0]
-            if not days:
+            periods = accepted.agg(F.collect_set(self._period)).first()[0]
+            if not periods:
                 return
-            earlier = self._read_days(days).where(F.col("batch") < batch_id)
-            self._store(_unseen(accepted, earlier).withColumn("day", day), self._fixes, batch_id, "day")
-        stored = self._read_days(days)
+            earlier = self._read_periods(periods).where(F.col("batch") < batch_id)
+            self._store(_unseen(accepted, earlier).withColumn("period", self._period), self._fixes, batch_id, "period")
+        stored = self._read_periods(periods)
         added = stored.where(F.col("batch") == batch_id)
         if not added.isEmpty():
             self.update(added.select(*FIX_COLUMNS), stored.select(*FIX_COLUMNS))
 
-    def update(self, added: DataFrame, same_days: DataFrame) -> None:
-        """React to the fixes that a batch ``added``. ``same_days`` are all stored fixes of their days."""
+    def update(self, added: DataFrame, same_periods: DataFrame) -> None:
+        """React to the fixes that a batch ``added``. ``same_periods`` are all stored fixes of their periods."""
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_STORED_SCHEMA).parquet(self._fixes).select(*FIX_COLUMNS)
@@ -66,9 +69,9 @@ class CleanFixes(StreamJob):
         """The refused rows of the feed, each with its ``reason``."""
         return self.spark.read.schema(_REFUSED_SCHEMA).parquet(self._refused).drop("batch")
 
-    def _read_days(self, days: list[str]) -> DataFrame:
-        """Name the days' folders, so that the files of other days aren't even listed."""
-        folders = [f"{self._fixes}/day={day}" for day in days]
+    def _read_periods(self, periods: list[int]) -> DataFrame:
+        """Name the periods' folders, so that the files of other periods aren't even listed."""
+        folders = [f"{self._fixes}/period={period}" for period in periods]
         for folder in folders:
             files.make_folder(self.spark, folder)
         return self.spark.read.schema(_STORED_SCHEMA).option("basePath", self._fixes).parquet(*folders)
@@ -81,9 +84,7 @@ class CleanFixes(StreamJob):
 
 
 def _unseen(fixes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``fixes`` that aren't ``stored``. Only those of the same phones and hours are compared."""
+    """The distinct ``fixes`` that aren't ``stored``. Only those of the same phones are compared."""
     if stored.isEmpty():
         return fixes.distinct()
-    hour = clock.time_slot(F.col("time"), clock.HOUR)
-    nearby = touched_by(stored.withColumn("hour", hour), fixes.withColumn("hour", hour), ["device_id", "hour"])
-    return join_groups(fixes.distinct(), nearby, FIX_COLUMNS, "left_anti")
+    return join_groups(fixes.distinct(), touched_by(stored, fixes, ["device_id"]), FIX_COLUMNS, "left_anti")

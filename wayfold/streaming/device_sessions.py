@@ -11,7 +11,7 @@ from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.clean_fixes import CleanFixes
 
 _SPAN = "start_time timestamp_ntz, end_time timestamp_ntz, fixes bigint"
-_BURST_KEY = ["device_id", "slot", "trip"]
+_BURST_KEY = ["slot", "device_id", "trip"]
 _BURST_SCHEMA = f"device_id bigint, slot bigint, trip string, {_SPAN}"
 _SESSION_KEY = ["device_id", "start_time"]
 _SESSION_SCHEMA = f"device_id bigint, {_SPAN}, trips bigint"
@@ -26,16 +26,14 @@ class DeviceSessions(CleanFixes):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * clock.MINUTE):
-        if clock.DAY % gap_seconds:
-            raise ValueError("gap_seconds must divide a day")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, gap_seconds)
         self._gap_seconds = gap_seconds
         self._bursts = KeyedTable(spark, f"{folder}/bursts", _BURST_SCHEMA, _BURST_KEY)
         self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION_KEY)
 
-    def update(self, added: DataFrame, same_days: DataFrame) -> None:
+    def update(self, added: DataFrame, same_periods: DataFrame) -> None:
         added = added.withColumn("slot", self._slot("time"))
-        fixes = touched_by(same_days.withColumn("slot", self._slot("time")), added, _BURST_KEY)
+        fixes = touched_by(same_periods.withColumn("slot", self._slot("time")), added, _BURST_KEY)
         times = F.min("time").alias("start_time"), F.max("time").alias("end_time")
         self._bursts.upsert(fixes.groupBy(*_BURST_KEY).agg(*times, F.count("*").alias("fixes")))
 

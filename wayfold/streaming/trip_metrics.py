@@ -29,15 +29,13 @@ class LiveTripMetrics(CleanFixes):
     """
 
     def __init__(self, spark: SparkSession, folder: str, slice_seconds: int = 15 * clock.MINUTE):
-        if clock.DAY % slice_seconds:
-            raise ValueError("slice_seconds must divide a day")
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, slice_seconds)
         self._slice = clock.time_slot(F.col("time"), slice_seconds)
         self._slices = KeyedTable(spark, f"{folder}/slices", _SLICE_SCHEMA, ["trip", "slice"])
         self._trips = KeyedTable(spark, f"{folder}/trips", _TRIP_SCHEMA, ["trip"])
 
-    def update(self, added: DataFrame, same_days: DataFrame) -> None:
-        stored, added = (fixes.withColumn("slice", self._slice) for fixes in (same_days, added))
+    def update(self, added: DataFrame, same_periods: DataFrame) -> None:
+        stored, added = (fixes.withColumn("slice", self._slice) for fixes in (same_periods, added))
         self._slices.upsert(_measure_slices(touched_by(stored, added, ["trip", "slice"])))
         self._trips.upsert(_join_slices(self._slices.read(like=added.select("trip"))))
 
