@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.geodesy import geodesic_km
-from wayfold.operators.blocks import (
-    POINT_KEY,
-    distinct_points,
-    fold_trips,
-    with_neighbours,
-    with_sequence,
-    without_floods,
-)
-from wayfold.operators.frames import stack, with_costly_column
+from wayfold.operators.blocks import fold_trips, with_neighbours, with_sequence, without_floods
+from wayfold.operators.frames import with_costly_column
 from wayfold.operators.reducers import count_where
 from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import MEASUREMENTS, leg_km, leg_seconds
@@ -63,8 +56,8 @@ def audit_points(points: DataFrame) -> DataFrame:
     )
 
 
-def false_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio: float = 2.0) -> DataFrame:
-    """The points that should be removed, each with its ``reason``: ``'zero_position'`` or ``'spike'``.
+def label_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio: float = 2.0) -> DataFrame:
+    """Each point once, with the ``reason`` to remove it: ``'zero_position'``, ``'spike'`` or null.
 
     Leaving zero positions aside, a spike is farther from each neighbour than ``min_jump_km``, and
     than ``min_ratio`` times the distance between the two neighbours.
@@ -76,15 +69,16 @@ def false_positions(points: DataFrame, min_jump_km: float = 1.0, min_ratio: floa
     # This rough upper bound settles nearly every point without working out a distance.
     degrees = sum(F.abs(F.col(name) - F.col(f"previous_{name}")) for name in _POSITION)
     may_jump = (degrees * _LONGEST_DEGREE_KM > min_jump_km) & F.col("next_latitude").isNotNull()
-    suspects = with_neighbours(points.where(~is_zero_position()), _POSITION).where(may_jump)
-    spikes = with_costly_column(suspects, "is_spike", F.least(inbound, outbound) > limit).where("is_spike")
-    zeros = distinct_points(points.where(is_zero_position())).withColumn("reason", F.lit("zero_position"))
-    return stack(zeros, spikes.select(*points.columns, F.lit("spike").alias("reason")))
+    reason = F.when(is_zero_position(), "zero_position").when(may_jump & (F.least(inbound, outbound) > limit), "spike")
+    # A leading digit makes the zero positions a trip of their own, so that they are nobody's neighbours.
+    apart = points.withColumn("trip", F.concat(is_zero_position().cast("int"), "trip"))
+    labelled = with_neighbours(apart, _POSITION).withColumn("trip", F.substr("trip", F.lit(2)))
+    return with_costly_column(labelled, "reason", reason).select(*points.columns, "reason")
 
 
-def without_points(points: DataFrame, removed: DataFrame) -> DataFrame:
-    """The rows of ``points`` that are no copy of a ``removed`` point."""
-    return points.join(removed, list(POINT_KEY), "left_anti")
+def true_positions(points: DataFrame) -> DataFrame:
+    """Each point once, unless ``label_positions`` has a reason to remove it."""
+    return label_positions(points).where(F.col("reason").isNull()).drop("reason")
 
 
 def cleaning_report(points: DataFrame, kept: DataFrame) -> DataFrame:

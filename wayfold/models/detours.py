@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.analytics.quality import false_positions, without_points
+from wayfold.analytics.quality import true_positions
 from wayfold.analytics.routes import footprints
 from wayfold.operators.frames import keep_first
 from wayfold.operators.places import PlaceIndex, locate_ends
 from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import ROLES, direct_km, trip_metrics
-from wayfold.scratch import materialize
+from wayfold.scratch import materialize, store
 
 PEER_LEVELS = ("suburbs", "cities", "all")
 
@@ -34,7 +34,7 @@ def unusual_routes(
     standard deviations. Above ``threshold`` a trip ``is_unusual``, and ``reason`` names the signal.
     Trips in general have no usual way, so against them rare cells alone don't count.
     """
-    clean = without_points(points, materialize(false_positions(points.drop("time", "elevation"))))
+    clean = store(true_positions(points), "true-positions")
     trips = materialize(_describe(clean, index))
 
     members = trips.select("*", F.posexplode(_peer_groups()).alias("level", "group")).dropna(subset="group")
@@ -88,10 +88,10 @@ def _peer_groups() -> Column:
 
 def _off_route_shares(members: DataFrame, cells: DataFrame) -> DataFrame:
     visits = members.select("trip", "group", "peers").join(cells, "trip")
-    users = visits.groupBy("group", "cell").agg((F.count("*") - 1).alias("others"))
-    is_rare = F.col("others") <= F.least(_RARE_SHARE * F.col("peers"), F.lit(2))
-    shares = visits.join(users, ["group", "cell"]).groupBy("trip", "group")
-    return shares.agg(F.avg(is_rare.cast("double")).alias("off_route_share"))
+    users = visits.groupBy("group", "peers", "cell").agg((F.count("*") - 1).alias("others"))
+    rare = users.where(F.col("others") <= F.least(_RARE_SHARE * F.col("peers"), F.lit(2))).drop("peers")
+    shares = visits.join(splittable(rare), ["group", "cell"], "left").groupBy("trip", "group")
+    return shares.agg((F.count("others") / F.count("*")).alias("off_route_share"))
 
 
 def _departure(signal: str) -> Column:

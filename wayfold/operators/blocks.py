@@ -105,6 +105,7 @@ def without_floods(points: DataFrame) -> DataFrame:
 
     The operators here drop copies within each block, which saves a shuffle but sends all copies of a
     point to one task. A sample of the keys shows whether that is too many; no result depends on it.
+    ``with_previous``, ``with_neighbours`` and ``forward_fill`` see to this themselves.
     """
     share = min(_FLOOD_SIGHTINGS / 2 ** settings.block_bits(points.sparkSession), 1.0)
     sightings = points.select(*POINT_KEY).sample(share, seed=1).groupBy(*POINT_KEY).count()
@@ -161,17 +162,17 @@ def concatenate(
 
 def with_previous(points: DataFrame, columns: Sequence[str], within: Scope = "trip") -> DataFrame:
     """Each point once, with ``previous_<column>`` from the point before it in its trip or segment."""
-    points = in_blocks(points)
-    seeded = _union(points, _seeds(points, _LEVELS[within], columns, _PREVIOUS))
+    points, (closing,) = _summarise_blocks(points, columns, _PREVIOUS)
+    seeded = _union(points, _carried(closing, _LEVELS[within], columns, _PREVIOUS))
     window = _BLOCK.window()
     return _first_copies(seeded, window, {f"previous_{name}": F.lag(name).over(window) for name in columns})
 
 
 def with_neighbours(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each point once, with ``previous_<column>`` and ``next_<column>`` from either side of it."""
-    points = in_blocks(points)
-    heads = _seeds(points, _LEVELS["trip"], columns, _PREVIOUS)
-    tails = _seeds(points, _LEVELS["trip"], columns, _NEXT, backwards=True).withColumn("_tail", F.lit(True))
+    points, (closing, opening) = _summarise_blocks(points, columns, _PREVIOUS, _NEXT)
+    heads = _carried(closing, _LEVELS["trip"], columns, _PREVIOUS)
+    tails = _carried(opening, _LEVELS["trip"], columns, _NEXT, backwards=True).withColumn("_tail", F.lit(True))
     window = Window.partitionBy(*BLOCK_KEY).orderBy("_tail", "step")
     return (
         _union(_union(points, heads), tails)
@@ -188,8 +189,8 @@ def with_neighbours(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def forward_fill(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each point once, with nulls in ``columns`` replaced by the trip's nearest earlier value."""
-    points = in_blocks(points)
-    seeded = _union(points, _seeds(points, _LEVELS["trip"], columns, _LAST_KNOWN))
+    points, (known,) = _summarise_blocks(points, columns, _LAST_KNOWN)
+    seeded = _union(points, _carried(known, _LEVELS["trip"], columns, _LAST_KNOWN))
     window = _BLOCK.window()
     return _first_copies(seeded, window, {name: F.last(name, True).over(_so_far(window)) for name in columns})
 
@@ -323,6 +324,20 @@ def collapse_runs(
     return runs.where(F.col("points") > 1) if skip_single_points else runs
 
 
+def _summarise_blocks(points: DataFrame, columns: Sequence[str], *carries: _Carry) -> tuple[DataFrame, list[DataFrame]]:
+    """The points without floods, and for each carry what leaves every block, from one pass that is kept."""
+    points = in_blocks(points)
+    leaving = {
+        f"_carry_{number}": F.struct(*(carry.summarise(F.col(name), F.col("step")).alias(name) for name in columns))
+        for number, carry in enumerate(carries)
+    }
+    parts = (value.alias(name) for name, value in leaving.items())
+    summaries = materialize(points.groupBy(*BLOCK_KEY).agg(F.count("*").alias("_rows"), *parts))
+    is_flooded = not summaries.where(F.col("_rows") > 2 << settings.block_bits(points.sparkSession)).isEmpty()
+    per_carry = [summaries.select(*BLOCK_KEY, f"{name}.*") for name in leaving]
+    return distinct_points(points) if is_flooded else points, per_carry
+
+
 def _seeds(
     rows: DataFrame, levels: Sequence[_Level], columns: Sequence[str], carry: _Carry, backwards: bool = False
 ) -> DataFrame:

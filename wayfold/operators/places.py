@@ -1,6 +1,7 @@
 """Reverse geocoding as a join: each position takes the address of the nearest known place."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from wayfold.functions.addresses import ADDRESS_FIELDS, address_columns
 from wayfold.functions.geodesy import chord_km, is_position, sphere_vector, squared_chord
 from wayfold.functions.grid import cube_of, with_cubes_in_reach
-from wayfold.operators.blocks import POINT_KEY, distinct_points
+from wayfold.operators.blocks import POINT_KEY, distinct_points, forward_fill
 from wayfold.operators.frames import with_prefix
-from wayfold.operators.sizing import fits_broadcast, splittable
+from wayfold.operators.sizing import broadcast_if_small, fits_broadcast, splittable
 from wayfold.operators.trips import ROLES, first_and_last_points, trip_endpoints
+from wayfold.scratch import materialize
 
 _POSITION = ("_x", "_y", "_z")
 _SITE = ("_site_x", "_site_y", "_site_z")
@@ -20,6 +22,13 @@ _CUBES_PER_PLACE = 8
 _DISTANCE_STEPS = 1 << 29
 
 
+class AddressSource(Protocol):
+    """Where addresses come from: a ``PlaceIndex``, or the saved answers in a ``GeocodeCache``."""
+
+    def locate(self, rows: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS, prefix: str = "") -> DataFrame:
+        """Add ``<prefix><field>`` for the position in ``<prefix>latitude`` and ``<prefix>longitude``, or nulls."""
+
+
 class PlaceIndex:
     """Finds the nearest place within ``max_km`` by great-circle distance; ties go to the lowest id.
 
@@ -75,13 +84,13 @@ def _with_vector(rows: DataFrame, names: Sequence[str], prefix: str = "") -> Dat
     return rows.withColumns(dict(zip(names, sphere_vector(F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")))))
 
 
-def locate_origins(trips: DataFrame, index: PlaceIndex, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def locate_origins(trips: DataFrame, index: AddressSource, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``trip`` and ``columns`` from a table of trip ends, with ``fields`` of the place nearest the origin."""
     position = [F.col(f"origin_{name}").alias(name) for name in ("latitude", "longitude")]
     return index.locate(trips.select("trip", *columns, *position), fields)
 
 
-def locate_ends(trips: DataFrame, index: PlaceIndex, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def locate_ends(trips: DataFrame, index: AddressSource, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Like ``locate_origins`` for both ends, with ``origin_<field>`` and ``destination_<field>``."""
     positions = [f"{role}_{name}" for role in ROLES for name in ("latitude", "longitude")]
     located = trips.select("trip", *columns, *positions)
@@ -90,12 +99,12 @@ def locate_ends(trips: DataFrame, index: PlaceIndex, columns: Sequence[str], fie
     return located
 
 
-def geocode_endpoints(points: DataFrame, index: PlaceIndex) -> DataFrame:
+def geocode_endpoints(points: DataFrame, index: AddressSource) -> DataFrame:
     """Each trip's origin and destination with the ``place_id`` and address nearest to each."""
     return index.locate(trip_endpoints(points), ["place_id", *ADDRESS_FIELDS])
 
 
-def addressed_end_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
+def addressed_end_points(points: DataFrame, index: AddressSource) -> DataFrame:
     """Each trip's first and last point with the nearest address."""
     return index.locate(first_and_last_points(points))
 
@@ -105,6 +114,22 @@ def attach_addresses(points: DataFrame, addresses: DataFrame) -> DataFrame:
     return points.join(addresses.select(*POINT_KEY, *ADDRESS_FIELDS), list(POINT_KEY), "left")
 
 
-def enrich_points(points: DataFrame, index: PlaceIndex) -> DataFrame:
+def enrich_points(points: DataFrame, index: AddressSource) -> DataFrame:
     """The enriched layer: each point once, with an address on each trip's first and last point."""
     return attach_addresses(distinct_points(points), addressed_end_points(points, index))
+
+
+def fill_forward(points: DataFrame, index: AddressSource) -> DataFrame:
+    """The enriched layer with every null replaced by the nearest earlier value of the trip.
+
+    Only a trip's ends have addresses, so those need no pass along the trip: every point takes the first
+    point's, and the last point takes it where it has none of its own.
+    """
+    end, order = F.struct("segment", "step", *ADDRESS_FIELDS), F.struct("segment", "step")
+    ends = addressed_end_points(points, index).groupBy("trip")
+    ends = materialize(ends.agg(F.min_by(end, order).alias("_first"), F.max_by(end, order).alias("_last")))
+    first, last = F.col("_first"), F.col("_last")
+    is_last = (F.col("segment") == last.segment) & (F.col("step") == last.step)
+    addresses = [F.coalesce(F.when(is_last, last[name]), first[name]).alias(name) for name in ADDRESS_FIELDS]
+    filled = forward_fill(points, ["time", "elevation"])
+    return filled.join(broadcast_if_small(ends), "trip").select(*points.columns, *addresses)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.geodesy import wrap_longitude
 from wayfold.operators.frames import drop_incomplete, filter_day, join_groups, stack, with_position
+from wayfold.operators.sizing import touched_by
 from wayfold.scratch import materialize
 
 RESAMPLED_COLUMNS = ("trip", "step", "latitude", "longitude", "elevation")
@@ -63,16 +64,24 @@ def raw_and_resampled(points: DataFrame) -> DataFrame:
     Times are not compared, so a trip's fixes at one position and elevation become one row. Raw times
     are cut to whole seconds.
     """
+    return _keep_last_of_each_kind(points, minute_maxima(points))
+
+
+def _keep_last_of_each_kind(points: DataFrame, maxima: DataFrame) -> DataFrame:
     last_time = clock.floor_time(F.max_by("time", F.struct("segment", "step")), 1)
     raw = points.groupBy(F.lit(False).alias("resampled"), "trip", *_PLACE).agg(last_time.alias("time"))
-    minutes = minute_maxima(points).groupBy(F.lit(True).alias("resampled"), "trip", *_PLACE)
+    minutes = maxima.groupBy(F.lit(True).alias("resampled"), "trip", *_PLACE)
     return stack(raw, minutes.agg(F.max("time").alias("time")))
 
 
 def day_timeline(points: DataFrame, day: date | str) -> DataFrame:
-    """The ``raw_and_resampled`` rows of one day, with their ``position`` in time order."""
+    """The ``raw_and_resampled`` rows of one day, with their ``position`` in time order.
+
+    Only trips with a point on that day can have a raw row on it, so the others aren't grouped by position.
+    """
     order = ["time", "resampled", "trip", *_PLACE]
-    rows = filter_day(raw_and_resampled(points), day)
+    under_way = touched_by(points, filter_day(points, day), ["trip"])
+    rows = filter_day(_keep_last_of_each_kind(under_way, minute_maxima(points)), day)
     return with_position(rows, [F.asc_nulls_last(name) for name in order]).select("position", *order)
 
 

@@ -173,9 +173,17 @@ def trip_table(
         **{f"origin_{name}": Measure(pick_origin, F.col(name)) for name in END_VALUES},
         **{f"destination_{name}": Measure(last_value, F.col(name)) for name in END_VALUES},
     }
-    # Aggregating text would sort every point. Of points with equal texts only the first and last matter.
-    steps = F.array(F.min("step"), F.max("step")).alias("steps")
-    variants = features.groupBy("trip", "segment", *_TEXTS).agg(steps).withColumn("step", F.explode("steps"))
-    of_texts = {f"{role}_{name}": measures[f"{role}_{name}"] for role in ROLES for name in _TEXTS}
-    of_numbers = {name: measure for name, measure in measures.items() if name not in of_texts}
-    return reduce_trips(features, of_numbers).join(reduce_trips(variants, of_texts), "trip").select("trip", *measures)
+    # Aggregating text would sort every point. So points with equal texts are reduced first, each measure to a
+    # value and the step that it came from, and only those few rows are compared.
+    step, found = F.col("step"), []
+    for name, (reducer, value) in measures.items():
+        is_text = name.partition("_")[2] in _TEXTS
+        source = F.when(value.isNotNull(), step) if reducer is first_known else step
+        found.append((value if is_text else reducer(value, step)).alias(f"{name}_value"))
+        found.append(reducer(source, step).alias(f"{name}_at"))
+    variants = features.groupBy("trip", "segment", *_TEXTS).agg(*found)
+    merged = [
+        reducer(F.col(f"{name}_value"), F.struct("segment", f"{name}_at")).alias(name)
+        for name, (reducer, _) in measures.items()
+    ]
+    return variants.groupBy("trip").agg(*merged)

@@ -1,14 +1,17 @@
 """Saving tracks without their false positions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wayfold.analytics.quality import cleaning_report, false_positions, without_points
-from wayfold.operators.blocks import distinct_points
+from wayfold.analytics.quality import cleaning_report, label_positions
 from wayfold.sources.layers import save_layer
 
 
 def remove_position_spikes(points: DataFrame, folder: str) -> DataFrame:
-    """Save the new layers ``cleaned`` and ``removed`` in ``folder``, and return the ``cleaning_report``."""
-    removed = save_layer(false_positions(points).hint("rebalance"), f"{folder}/removed")
-    cleaned = save_layer(distinct_points(without_points(points, removed)), f"{folder}/cleaned")
-    return cleaning_report(points, cleaned)
+    """Split the points into ``layer=cleaned`` and ``layer=removed`` of the new ``folder``, in one write.
+
+    Removed points have a ``reason``. Returns the ``cleaning_report``.
+    """
+    layer = F.when(F.col("reason").isNull(), "cleaned").otherwise("removed")
+    saved = save_layer(label_positions(points).withColumn("layer", layer), folder, partition_by=["layer"])
+    return cleaning_report(saved, saved.where(F.col("layer") == "cleaned"))

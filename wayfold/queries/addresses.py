@@ -7,8 +7,7 @@ from wayfold.functions import addresses
 from wayfold.functions.addresses import ADDRESS_FIELDS
 from wayfold.operators import blocks, frames, places, replies
 from wayfold.operators.trips import trip_endpoints
-from wayfold.queries.inputs import enriched_points, place_index, points_for_blocks, track_points
-from wayfold.scratch import materialize
+from wayfold.queries.inputs import enriched_points, place_index, track_points
 from wayfold.sources.tables import read_table
 
 
@@ -38,9 +37,7 @@ def attach_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched points with each trip's last known time, elevation and address carried forward."""
-    addressed = materialize(_addressed_points(spark, data_dir))
-    enriched = places.attach_addresses(points_for_blocks(spark, data_dir), addressed)
-    return blocks.without_blocks(blocks.forward_fill(enriched, ["time", "elevation", *ADDRESS_FIELDS]))
+    return places.fill_forward(track_points(spark, data_dir), place_index(spark, data_dir))
 
 
 def points_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
