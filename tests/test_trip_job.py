@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from wayfold.plans.updates import apply_changes
 from wayfold.plans.workspace import POINT_TABLE, REPORT_TABLE, TRIP_TABLE, Workspace
 from wayfold.sources.sql_tables import CatalogTables, JdbcTables
 from wayfold.sources.track_folder import Selection, TrackFolder
+from wayfold.streaming import track_files
 from wayfold.streaming.track_files import TrackFileStream
 
 LONG = gpx_text([(0, 10, 20), (60, 10.01, 20)], [], [(120, 10.02, 20), (400, 10.03, 20)])
@@ -26,6 +28,8 @@ NAMES = {
     "plain.gpx": LONG,
     "a+b 5% a%20b, [ñ].gpx": LONG,
     "nodotgpx": SHORT,
+    "2023-03-19 15:17.gpx": SHORT,
+    "notes 15:17.txt": SHORT,
     "UPPER.GPX": SHORT,
     "_hidden.gpx": SHORT,
     "_metadata.gpx": SHORT,
@@ -105,6 +109,7 @@ def test_listing_keeps_names_intact_and_stays_in_the_folder(spark, recordings):
     assert_same_rows(recordings.list_files(), [(path,) for path in FILES if brute_force.is_recording(path)])
     assert_same_rows(recordings.read_points(), brute_force.read_recordings(FILES)[0])
     assert_same_rows(TrackFolder(spark, recordings.path, Selection("", ".GPX")).list_files(), [("UPPER.GPX",)])
+    assert "LocalRelation" not in recordings.list_files()._jdf.queryExecution().toString()
 
 
 def test_a_second_run_replaces_every_output(spark, workspace, recordings, index, tmp_path):
@@ -147,7 +152,7 @@ def test_resuming_finishes_from_the_saved_layers(spark, workspace, recordings, i
     job.resume()
     assert file_times(workspace.merged.path, workspace.enriched.path) == layers
     assert_tables_hold(workspace, FILES)
-    assert sorted(row[1:4] for row in reconcile(workspace).collect()) == [(1, 1, 1), (4, 4, 4), (4, 4, 4)]
+    assert sorted(row[1:4] for row in reconcile(workspace).collect()) == [(1, 1, 1)] * 2 + [(4, 4, 4)] * 2
 
     everything = file_times(workspace.folder)
     job.resume()
@@ -171,10 +176,12 @@ def test_changes_survive_a_stop_and_a_replay(spark, workspace, recordings, index
 
 
 def test_the_job_and_its_updates_can_publish_over_jdbc(spark, recordings, index, tmp_path):
-    workspace = Workspace(spark, str(tmp_path / "work"), JdbcTables(spark, in_process_database(), connections=2))
+    database = in_process_database()
+    workspace = Workspace(spark, str(tmp_path / "work"), JdbcTables(spark, database, connections=2))
     job = TripJob(workspace, recordings, index)
     job.run()
     assert job.pending() == ()
+    assert len(spark.read.jdbc(database, TRIP_TABLE).columns) == 29
     apply_changes(workspace, frame(spark, CHANGES, "file_changes"), index)
     assert_tables_hold(workspace, brute_force.after_changes(FILES, CHANGES))
 
@@ -182,12 +189,11 @@ def test_the_job_and_its_updates_can_publish_over_jdbc(spark, recordings, index,
 def test_watching_adds_each_file_once(spark, workspace, recordings, index, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
         stop_before_the_trip_table(patch, workspace)
-        TrackFileStream(workspace, index).catch_up_with(recordings, files_per_batch=3)
-    # Spark delivers the other files of a batch twice if one has a pattern character in its name.
+        TrackFileStream(workspace, recordings, index).take_arrivals(files_per_batch=3)
     later = {"data/01_raw/ancient.gpx": LONG, "data/01_raw/take [2].gpx": SHORT, "data/01_raw/note.gpx": "note"}
     write_files(Path(recordings.root), later)
     os.utime(Path(recordings.path) / "ancient.gpx", (1000, 1000))
-    TrackFileStream(workspace, index).catch_up_with(recordings)
+    TrackFileStream(workspace, recordings, index).take_arrivals()
     assert_tables_hold(workspace, FILES | later)
 
 
@@ -200,9 +206,36 @@ def test_command_line(spark, recordings, awkward_dir, tmp_path, capsys):
     cli.main(["report", folder])
     workspace = Workspace(spark, folder, CatalogTables(spark, f"{folder}/tables", "wayfold"))
     assert_tables_hold(workspace, brute_force.after_changes(FILES, CHANGES))
-    assert spark.sql(f"SELECT max(trips) FROM wayfold.{REPORT_TABLE}").first()[0] == 3
+    assert spark.sql(f"SELECT max(trips) FROM wayfold.{REPORT_TABLE}").first()[0] == 4
 
     cli.main(["list"])
     assert "trip_metrics" in capsys.readouterr().out
     cli.main(["query", "city_or_town", awkward_dir, "--save", str(tmp_path / "cities")])
     assert_matches_statement(spark.read.parquet(str(tmp_path / "cities")), awkward_dir, "city_or_town")
+
+
+def test_a_saved_reply_reaches_the_trip_table_by_run_update_and_watch(spark, tmp_path, monkeypatch):
+    towns = {"48, 2": "Old", "4.8e1, 2": "Elm"}
+    replies = [(n, key, at(n), f'{{"address": {{"town": "{town}"}}}}') for n, (key, town) in enumerate(towns.items())]
+    change = (1, "data/01_raw/put.gpx", at(0), "put", SHORT)
+    inputs = write_tables(tmp_path / "inputs", geocoder_replies=replies, file_changes=[change])
+    root = write_files(tmp_path / "raw", {"data/01_raw/run.gpx": SHORT, "data/01_raw/unknown.gpx": LONG})
+    common = [str(tmp_path / "out"), f"--geocode-cache={tmp_path}/cache", "--database=answered"]
+    cli.main(["geocodes", f"{tmp_path}/cache", "--replies", f"{inputs}/geocoder_replies.parquet"])
+    cli.main(["run", *common, "--root", root])
+    assert spark.table(f"answered.{TRIP_TABLE}").where("origin_city = 'Elm'").count() == 1
+    cli.main(["update", *common, "--changes", f"{inputs}/file_changes.parquet"])
+
+    arrivals = [{"data/01_raw/watched.gpx": SHORT, "data/01_raw/empty.gpx": ""}]
+
+    def pause(_: float) -> None:
+        if not arrivals:
+            raise Stopped
+        write_files(Path(root), arrivals.pop())
+
+    monkeypatch.setattr(track_files, "time", SimpleNamespace(monotonic=lambda: 0, sleep=pause))
+    with pytest.raises(Stopped):
+        cli.main(["watch", *common, "--root", root, "--every", "1 minute"])
+    cities = spark.table(f"answered.{TRIP_TABLE}").selectExpr("substr(trip, 13)", "origin_city")
+    assert_same_rows(cities, [("run.gpx", "Elm"), ("put.gpx", "Elm"), ("watched.gpx", "Elm"), ("unknown.gpx", None)])
+    assert_same_rows(Workspace(spark, common[0]).rejected.read(), [("data/01_raw/empty.gpx", "malformed")])

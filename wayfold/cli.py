@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import AddressSource, PlaceIndex
 from wayfold.plans.batches import in_arrival_order
+from wayfold.plans.geocode_cache import GeocodeCache
 from wayfold.plans.trip_job import STAGES, TripJob, publish_report
 from wayfold.plans.updates import apply_changes
 from wayfold.plans.workspace import Workspace
@@ -45,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("workspace", help="shared folder for the layers, tables and progress notes")
         job.add_argument("--database", default="wayfold", help="catalog database of the SQL tables")
     for job in (run, update, watch):
-        job.add_argument("--places", required=job is not run, help="Parquet table of addressed places")
+        source = job.add_mutually_exclusive_group(required=job is not run)
+        source.add_argument("--places", help="take addresses from the nearest of this Parquet table of places")
+        source.add_argument("--geocode-cache", help="take addresses from the cache in this folder; see 'geocodes'")
         job.add_argument("--max-km", type=float, default=0.5, help="how far away the nearest place may be")
         job.add_argument("--prefix", default=Selection.prefix, help="folder of the recordings, below the root")
         job.add_argument("--suffix", default=Selection.suffix, help="how the names of recordings end")
@@ -61,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, default=100_000)
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'; default: catch up and stop")
 
+    geocodes = add_command("geocodes", _geocodes)
+    geocodes.add_argument("cache", help="shared folder of the geocode cache")
+    geocodes.add_argument("--replies", required=True, help="Parquet table of saved geocoder replies")
+
     add_command("list", _list)
     query = add_command("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="one of the names that 'list' shows")
@@ -74,8 +81,7 @@ def _run(options: argparse.Namespace) -> None:
     """Build the layers, the point table and the trip table from a folder of GPX recordings."""
     spark = build_session()
     recordings = TrackFolder(spark, options.root, _selection(options)) if options.root else None
-    index = _place_index(spark, options) if options.places else None
-    job = TripJob(_workspace(spark, options), recordings, index, options.strict)
+    job = TripJob(_workspace(spark, options), recordings, _addresses(spark, options), options.strict)
     if options.resume:
         job.resume()
     else:
@@ -85,7 +91,7 @@ def _run(options: argparse.Namespace) -> None:
 def _update(options: argparse.Namespace) -> None:
     """Apply new, replaced and deleted recordings to the point table and the trip table."""
     spark = build_session()
-    workspace, index = _workspace(spark, options), _place_index(spark, options)
+    workspace, index = _workspace(spark, options), _addresses(spark, options)
     changes = spark.read.schema(SCHEMAS["file_changes"]).parquet(options.changes)
     for batch in in_arrival_order(changes, "change_id", options.batches):
         apply_changes(workspace, batch, index, _selection(options))
@@ -94,11 +100,18 @@ def _update(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Add recordings to the point table and the trip table as they arrive."""
     spark = build_session()
-    job = TrackFileStream(_workspace(spark, options), _place_index(spark, options))
     recordings = TrackFolder(spark, options.root, _selection(options))
-    job.catch_up_with(recordings, options.files_per_batch)
+    job = TrackFileStream(_workspace(spark, options), recordings, _addresses(spark, options))
     if options.every:
-        job.follow(recordings.stream(options.files_per_batch), options.every)
+        job.watch(spark.sql(f"SELECT INTERVAL {options.every}").first()[0], options.files_per_batch)
+    else:
+        job.take_arrivals(options.files_per_batch)
+
+
+def _geocodes(options: argparse.Namespace) -> None:
+    """Merge saved geocoder replies into the cache that the other commands can take addresses from."""
+    spark = build_session()
+    GeocodeCache(spark, options.cache).merge(spark.read.schema(SCHEMAS["geocoder_replies"]).parquet(options.replies))
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -130,5 +143,9 @@ def _selection(options: argparse.Namespace) -> Selection:
     return Selection(options.prefix, options.suffix)
 
 
-def _place_index(spark: SparkSession, options: argparse.Namespace) -> PlaceIndex:
-    return PlaceIndex(spark.read.schema(SCHEMAS["places"]).parquet(options.places), options.max_km)
+def _addresses(spark: SparkSession, options: argparse.Namespace) -> AddressSource | None:
+    if options.geocode_cache:
+        return GeocodeCache(spark, options.geocode_cache)
+    if options.places:
+        return PlaceIndex(spark.read.schema(SCHEMAS["places"]).parquet(options.places), options.max_km)
+    return None

@@ -1,11 +1,13 @@
 """Addresses from saved geocoder replies, so that the service is never asked the same thing twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions import addresses
 from wayfold.functions.addresses import ADDRESS_FIELDS
-from wayfold.operators.frames import keep_last, with_costly_column
+from wayfold.operators.frames import keep_last, with_costly_column, with_prefix
 from wayfold.operators.sizing import splittable
 from wayfold.operators.trips import trip_endpoints
 
@@ -36,12 +38,27 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+class SavedAddresses:
+    """Gives a position the address of the latest answer for exactly that position.
+
+    ``answers`` are good replies as ``parse_replies`` gives them, or the entries of a ``GeocodeCache``.
+    """
+
+    def __init__(self, answers: DataFrame):
+        located = answers.withColumns(addresses.lookup_position(F.col("lat_lon")))
+        self._latest = keep_last(located.select(*_POSITION, *REPLY_ORDER, *ADDRESS_FIELDS), _POSITION, REPLY_ORDER)
+
+    def locate(self, rows: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS, prefix: str = "") -> DataFrame:
+        """``rows`` with ``<prefix><field>`` of their answer, or with nulls if they have none."""
+        answers = with_prefix(self._latest.select(*_POSITION, *fields), prefix, [*_POSITION, *fields])
+        joined = rows.join(splittable(answers), [prefix + name for name in _POSITION], "left")
+        return joined.select(*rows.columns, *(prefix + name for name in fields))
+
+
 def geocode_from_replies(points: DataFrame, replies: DataFrame) -> DataFrame:
     """Each trip's origin and destination with the latest good reply for exactly that position."""
-    good = _located(replies).where(F.col("status") == OK).select(*_POSITION, *REPLY_ORDER, *ADDRESS_FIELDS)
-    latest = splittable(keep_last(good, _POSITION, REPLY_ORDER))
-    endpoints = trip_endpoints(points, _POSITION)
-    return endpoints.join(latest, _POSITION, "left").select(*endpoints.columns, "reply_id", *ADDRESS_FIELDS)
+    saved = SavedAddresses(parse_replies(replies).where(F.col("status") == OK))
+    return saved.locate(trip_endpoints(points, _POSITION), ["reply_id", *ADDRESS_FIELDS])
 
 
 def pending_requests(points: DataFrame, replies: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import clock
 from wayfold.functions.addresses import ADDRESS_FIELDS
 from wayfold.operators.blocks import POINT_KEY, distinct_blocks, with_trip_values
-from wayfold.operators.places import PlaceIndex, locate_ends
+from wayfold.operators.places import AddressSource, locate_ends
 from wayfold.operators.trips import (
     END_VALUES,
     FEATURES,
@@ -22,7 +22,7 @@ from wayfold.operators.trips import (
 )
 
 
-def summarise_trips(points: DataFrame, index: PlaceIndex) -> DataFrame:
+def summarise_trips(points: DataFrame, index: AddressSource) -> DataFrame:
     """The ``trip_metrics`` with the address of each origin and destination."""
     ends = [f"{role}_{name}" for role in ROLES for name in ("segment", "step", "time", "elevation")]
     return locate_ends(trip_metrics(points), index, [*TRIP_VALUES, *ends], ADDRESS_FIELDS)

@@ -1,10 +1,12 @@
 """A stored address for every position that a geocoder has answered for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.addresses import ADDRESS_FIELDS
-from wayfold.operators.replies import OK, REPLY_ORDER, parse_replies
+from wayfold.operators.replies import OK, REPLY_ORDER, SavedAddresses, parse_replies
 from wayfold.scratch import cached
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.sources.layers import ADDRESS_SCHEMA
@@ -26,6 +28,10 @@ class GeocodeCache:
         self.addresses = KeyedTable(spark, f"{folder}/addresses", _CACHE_SCHEMA, ["lat_lon"])
         self.failed = KeyedTable(spark, f"{folder}/failed", _FAILED_SCHEMA, ["reply_id"])
 
+    def locate(self, rows: DataFrame, fields: Sequence[str] = ADDRESS_FIELDS, prefix: str = "") -> DataFrame:
+        """Serve as an ``AddressSource``, with whatever the cache holds at the time of the call."""
+        return SavedAddresses(self.addresses.read()).locate(rows, fields, prefix)
+
     def merge(self, replies: DataFrame) -> None:
         """Take in a batch of replies. Failed and older ones displace nothing, so it can be repeated."""
         good = F.col("status") == OK

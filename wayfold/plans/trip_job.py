@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wayfold.analytics.demand import report_cube
 from wayfold.operators.frames import stack
-from wayfold.operators.places import PlaceIndex, enrich_points
+from wayfold.operators.places import AddressSource, enrich_points
 from wayfold.operators.trips import TRIP_VALUES, point_features, trip_table
 from wayfold.plans.workspace import POINT_TABLE, REPORT_TABLE, TRIP_TABLE, Workspace
-from wayfold.scratch import cached
+from wayfold.scratch import store
 from wayfold.sources import gpx
 from wayfold.sources.track_folder import TrackFolder
 
@@ -38,16 +38,16 @@ def ingest(workspace: Workspace, recordings: TrackFolder, strict: bool = False)
 
     With ``strict``, a rejected file raises ``RejectedFileError`` before the layer is touched.
     """
-    with cached(gpx.parse_documents(recordings.read()).drop("file_text")) as parsed:
-        rejected = parsed.where(F.col("status") != gpx.OK)
-        workspace.rejected.replace(rejected.select("file_path", F.col("status").alias("reason")))
-        if strict and (first := workspace.rejected.read().orderBy("file_path").first()):
-            raise RejectedFileError(f"{first.file_path}: {first.reason}")
-        workspace.merged.replace(gpx.document_points(parsed).hint("rebalance"))
+    parsed = store(gpx.parse_documents(recordings.read()).drop("file_text"), "parsed")
+    rejected = parsed.where(F.col("status") != gpx.OK)
+    workspace.rejected.replace(rejected.select("file_path", F.col("status").alias("reason")))
+    if strict and (first := workspace.rejected.read().orderBy("file_path").first()):
+        raise RejectedFileError(f"{first.file_path}: {first.reason}")
+    workspace.merged.replace(gpx.document_points(parsed))
     return workspace.merged.read()
 
 
-def enrich(workspace: Workspace, index: PlaceIndex, points: DataFrame | None = None) -> DataFrame:
+def enrich(workspace: Workspace, index: AddressSource, points: DataFrame | None = None) -> DataFrame:
     """Replace and return the enriched layer, from the merged layer or from ``points`` kept elsewhere."""
     workspace.enriched.replace(enrich_points(workspace.merged.read() if points is None else points, index))
     return workspace.enriched.read()
@@ -102,7 +102,7 @@ class TripJob:
         self,
         workspace: Workspace,
         recordings: TrackFolder | None = None,
-        index: PlaceIndex | None = None,
+        index: AddressSource | None = None,
         strict: bool = False,
     ):
         self.workspace = workspace
@@ -118,7 +118,7 @@ class TripJob:
         if "ingest" in stages and self.recordings is None:
             raise ValueError("The stage 'ingest' needs a folder of recordings")
         if "enrich" in stages and self.index is None:
-            raise ValueError("The stage 'enrich' needs places")
+            raise ValueError("The stage 'enrich' needs places or a geocode cache")
         outputs = [self._run_stage(stage) for stage in STAGES if stage in stages]
         return outputs[-1]
 

@@ -7,7 +7,7 @@ The merged and enriched layers keep the state of the last full run.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import AddressSource
 from wayfold.operators.sizing import use_all_cores
 from wayfold.operators.summaries import point_rows, summarise_trips, trip_rows
 from wayfold.plans.workspace import POINT_TABLE, TRIP_TABLE, Workspace
@@ -18,12 +18,11 @@ from wayfold.sources.track_folder import Selection
 _CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceIndex) -> None:
+def store_recordings(workspace: Workspace, documents: DataFrame, index: AddressSource) -> None:
     """Replace whatever the tables hold for the files in ``documents``; a null text deletes the file.
 
     A file that is rejected loses its trip and is listed with the reason. Storing the same documents
-    again changes nothing. Nor does a document that comes twice, as a file stream's do in a batch with
-    a bracket or another pattern character in some name.
+    again changes nothing.
     """
     deleted = F.col("file_text").isNull().alias("deleted")
     parsed = materialize(gpx.parse_documents(documents).select("file_path", deleted, "status", "segments"))
@@ -39,7 +38,7 @@ def store_recordings(workspace: Workspace, documents: DataFrame, index: PlaceInd
 
 
 def apply_changes(
-    workspace: Workspace, changes: DataFrame, index: PlaceIndex, selection: Selection = Selection()
+    workspace: Workspace, changes: DataFrame, index: AddressSource, selection: Selection = Selection()
 ) -> None:
     """Apply one batch of ``put`` and ``delete`` changes to the point and trip tables.
 

@@ -1,16 +1,29 @@
-"""The folder that GPX recordings arrive in."""
+"""The folder that GPX recordings arrive in.
 
+Tasks list and read it through PyArrow's file systems: a shared mount, HDFS, S3 and others. Spark's own file
+sources would hold every name in the planning process, pass over empty files, and fail on a name with a colon.
+"""
+
+import itertools
+import math
+import os
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from wayfold.session import session_settings
+from wayfold.scratch import materialize
 from wayfold.sources import files, gpx
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "file_path string, length bigint"
+_NAMES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 64
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -48,53 +61,70 @@ class TrackFolder:
 
     def list_files(self) -> DataFrame:
         """The ``file_path`` of every recording, empty files included. No file is opened."""
-        return self._listed(self._scan())
+        return self._listing().select("file_path")
+
+    def read(self, listing: DataFrame | None = None) -> DataFrame:
+        """``file_path`` and ``file_text`` of every recording, or of one batch of ``arrivals``.
 
-    def read(self) -> DataFrame:
-        """``file_path`` and ``file_text`` of every recording, from one listing of the folder."""
-        scan = self._scan()
-        documents = self._documents(scan)
-        # Spark lists empty files but its scan passes over them.
-        empty = self._listed(scan).join(documents, "file_path", "left_anti")
-        return documents.unionByName(empty.withColumn("file_text", F.lit("")))
+        A file that has gone since it was listed reads as empty.
+        """
+        listing = materialize(self._listing()) if listing is None else listing
+        work = listing.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0] or 0
+        tasks = max(math.ceil(work / _TASK_BYTES), self.spark.sparkContext.defaultParallelism)
+        read_files = partial(_read_files, files.arrow_uri(self.spark, self.root))
+        contents = listing.repartition(tasks, "file_path").mapInArrow(read_files, "file_path string, content binary")
+        return contents.select("file_path", F.col("content").cast("string").alias("file_text"))
 
     def read_points(self) -> DataFrame:
         """The points of all recordings that give a trip."""
-        return gpx.document_points(gpx.parse_documents(self._documents(self._scan())))
+        return gpx.document_points(gpx.parse_documents(self.read()))
+
+    def arrivals(self, log: str, files_per_batch: int) -> DataFrame:
+        """Append the recordings that the table ``log`` doesn't name yet, and return that table as a stream.
+
+        A file counts as new by its name alone, however old its timestamp is.
+        """
+        files.make_folder(self.spark, log)
+        known = self.spark.read.schema(_LISTING).parquet(files.escape_pattern(log))
+        new = materialize(self._listing().join(known, "file_path", "left_anti"))
+        if batches := math.ceil(new.count() / files_per_batch):
+            new.repartition(batches, "file_path").write.parquet(log, mode="append")
+        return self.spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(files.escape_pattern(log))
+
+    def _listing(self) -> DataFrame:
+        folder = self.spark.range(1, numPartitions=1).select(F.lit(files.arrow_uri(self.spark, self.path)).alias("uri"))
+        names = folder.mapInArrow(_list_folders, "name string, length bigint")
+        paths = names.select(F.concat(F.lit(self.selection.prefix), "name").alias("file_path"), "length")
+        return paths.where(self.selection.includes(F.col("file_path"))).hint("rebalance", "file_path")
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for uri in batch["uri"].to_pylist() for entry in _files_in(uri))
+    while some := list(itertools.islice(entries, _NAMES_PER_BATCH)):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), ["name", "length"])
+
+
+def _files_in(uri: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly in a folder. A mounted folder is streamed, never held whole."""
+    file_system, folder = FileSystem.from_uri(uri)
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(os.fsencode(folder)) as entries:
+            yield from ((it.name.decode(errors="replace"), it.stat().st_size) for it in entries if it.is_file())
+    else:
+        yield from ((it.base_name, it.size) for it in file_system.get_file_info(FileSelector(folder)) if it.is_file)
+
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """Like ``read``, as a stream of the non-empty files that appear, however old their timestamps are."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._documents(self._load(reader))
+def _read_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
 
-    def _scan(self) -> DataFrame:
+    def content(file_path: str) -> bytes:
         try:
-            return self._load(self.spark.read)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND" and files.exists(self.spark, self.path):
-                return self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
-            raise
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Given the folder instead of a pattern, Spark would list its subfolders and take some for partitions."""
-        pattern = f"{files.escape_pattern(self.path)}*{files.escape_pattern(self.selection.suffix)}"
-        no_sink_log = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
-        with files.grouped_lookups(self.spark), session_settings(self.spark, no_sink_log):
-            return reader.load(pattern, format="binaryFile", schema=_FILE_SCHEMA)
-
-    def _listed(self, scan: DataFrame) -> DataFrame:
-        """The files that Spark found for ``scan``. Handing them over inside the JVM spares a call per file."""
-        jvm = self.spark._jvm
-        found = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-        uris = self.spark._jsparkSession.createDataset(found, jvm.org.apache.spark.sql.Encoders.STRING())
-        path = F.url_decode(F.replace(F.regexp_replace("value", ":///", ":/"), F.lit("+"), F.lit("%2B")))
-        return self._named(DataFrame(uris.toDF(), self.spark).select(path.alias("path"))).select("file_path")
-
-    def _documents(self, scan: DataFrame) -> DataFrame:
-        return self._named(scan).select("file_path", F.col("content").cast("string").alias("file_text"))
-
-    def _named(self, found: DataFrame) -> DataFrame:
-        """Add ``file_path``. The pattern also lets in the content of a subfolder named like a recording."""
-        name = F.substr("path", F.lit(len(files.qualified(self.spark, self.path).rstrip("/")) + 2))
-        named = found.withColumn("file_path", F.concat(F.lit(self.selection.prefix), name))
-        return named.where(self.selection.includes(F.col("file_path")))
+            with file_system.open_input_file(f"{root}/{file_path}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return b""
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            paths = batch["file_path"].slice(start, _FILES_PER_BATCH)
+            yield pa.record_batch({"file_path": paths, "content": list(map(content, paths.to_pylist()))})

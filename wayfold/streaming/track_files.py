@@ -1,26 +1,28 @@
 """Adding recordings to the point and trip tables as they arrive in their folder."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfold.operators.places import PlaceIndex
+from wayfold.operators.places import AddressSource
 from wayfold.plans.updates import store_recordings
 from wayfold.plans.workspace import TRIP_TABLE, Workspace
-from wayfold.sources import gpx
 from wayfold.sources.track_folder import TrackFolder
 from wayfold.streaming.job import StreamJob
 
 
 class TrackFileStream(StreamJob):
-    """Stores each file of ``TrackFolder.stream`` once. A rejected file is listed and stops nothing."""
+    """Stores each file of a folder once. A rejected file, an empty one too, is listed and stops nothing."""
 
-    def __init__(self, workspace: Workspace, index: PlaceIndex):
+    def __init__(self, workspace: Workspace, recordings: TrackFolder, index: AddressSource):
         super().__init__(workspace.spark, f"{workspace.folder}/watch")
         self.workspace = workspace
+        self.recordings = recordings
         self.index = index
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        store_recordings(self.workspace, batch, self.index)
+        store_recordings(self.workspace, self.recordings.read(batch), self.index)
 
     def result(self) -> DataFrame:
         if not self.workspace.tables.exists(TRIP_TABLE):
@@ -28,11 +30,13 @@ class TrackFileStream(StreamJob):
             store_recordings(self.workspace, nothing, self.index)
         return self.workspace.tables.read(TRIP_TABLE)
 
-    def catch_up_with(self, recordings: TrackFolder, files_per_batch: int = 100_000) -> DataFrame:
-        """``catch_up`` with a folder, and also list its empty files, which a stream never delivers."""
-        present = recordings.list_files()
-        trips = self.catch_up(recordings.stream(files_per_batch))
-        seen = trips.select(F.col("trip").alias("file_path")).union(self.workspace.rejected.read().drop("reason"))
-        empty = present.join(seen, "file_path", "left_anti")
-        self.workspace.rejected.upsert(empty.withColumn("reason", F.lit(gpx.MALFORMED)))
-        return trips
+    def take_arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
+        """Look for new files, ``catch_up`` with them, and return the trip table."""
+        return self.catch_up(self.recordings.arrivals(f"{self.folder}/arrivals", files_per_batch))
+
+    def watch(self, every: timedelta, files_per_batch: int = 100_000) -> None:
+        """``take_arrivals`` at an interval, until the process is stopped."""
+        while True:
+            due = time.monotonic() + every.total_seconds()
+            self.take_arrivals(files_per_batch)
+            time.sleep(max(due - time.monotonic(), 0))
