@@ -78,7 +78,7 @@ def assert_finds_similar_trips(result, rows) -> None:
     found = result.collect()
     assert all(row.similarity == similarity(row.trip, row.similar_trip) >= 0.7 for row in found)
     with_partner = [a for a in footprints if any(similarity(a, b) >= 0.7 for b in footprints)]
-    assert len(found) == len({row.trip for row in found}) >= 0.95 * len(with_partner) > 0
+    assert len(found) == len({row.trip for row in found}) == len(with_partner) > 0
 
 
 def test_similar_routes(spark, folder):
@@ -95,6 +95,17 @@ def test_a_lone_partner_is_found_among_many_trips_on_the_same_road(spark):
     assert_finds_similar_trips(routes.similar_routes(frame(spark, rows)), rows)
 
 
+@pytest.mark.parametrize("pairs", [2000, 8000])
+def test_partners_barely_closer_than_the_crowd_are_all_found_without_pairing_the_crowd(spark, pairs):
+    # 16 cells common to all, 1 shared with the partner and 3 of its own: partners score 0.739, others 0.667.
+    cell = "CASE WHEN id % 20 < 16 THEN id % 20 WHEN id % 20 = 16 THEN id - id % 40 + 16 ELSE id END"
+    cells = spark.range(40 * pairs).selectExpr("string(id DIV 20) AS trip", f"{cell} AS cell")
+    points = cells.selectExpr("trip", "(cell DIV 99 + 0.5D) / 200 AS latitude", "(cell % 99 + 0.5D) / 200 AS longitude")
+    assert_same_rows(routes.similar_routes(points), [(str(n), str(n ^ 1), 17 / 23) for n in range(2 * pairs)])
+    rarest = routes._rarest_cells(cells, 0.7, 5)
+    assert routes._pairs_in_reach(rarest, rarest, 0.7).count() == 2 * pairs
+
+
 def test_a_sample_is_a_tenth_of_each_hour_with_all_its_points(spark, folder, tmp_path):
     trips = brute_force.by_trip(table_rows(folder, "track_points"))
     hours = {trip: next((point.time.hour for point in points if point.time), None) for trip, points in trips.items()}
@@ -105,7 +116,7 @@ def test_a_sample_is_a_tenth_of_each_hour_with_all_its_points(spark, folder, tmp
     assert Counter(row.hour for row in drawn) == quotas
     names = {row.trip for row in drawn}
     assert_same_rows(drawn, [(t, hours[t], len(trips[t]), sizes[hours[t]] / quotas[hours[t]]) for t in names])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "sample")), [point for trip in names for point in trips[trip]])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/sample/run-1"), [point for trip in names for point in trips[trip]])
 
 
 def test_a_draw_depends_on_the_seed_but_not_on_storage_order(spark, data_dir):

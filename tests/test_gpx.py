@@ -46,6 +46,12 @@ DOCUMENTS = [
     f" {DECLARATION}{segment(POINT)}",
     *(segment(POINT) + ending for ending in ("text", "<more/>", segment(POINT), "</envelope>", "<")),
     *(point_with(f"<name>{name}</name>") for name in ("a & b", "&nbsp;", "&amp; &#233;", "\x01")),
+    '<!DOCTYPE gpx [<!ENTITY a "me">]>' + segment(POINT).replace("<gpx>", '<gpx creator="&a;">'),
+    f"<!DOCTYPE gpx [<!ENTITY two '&one;&one;'><!ENTITY one '{POINT}'>]>{segment('&two;')}",
+    f"<!DOCTYPE gpx [<!ENTITY loop '&loop;'>]>{segment('&loop;')}",
+    f"<!DOCTYPE gpx [junk]>{segment(POINT)}",
+    *(f'<?xml version="1.0" {rest}?>{segment(POINT)}' for rest in ("encoding=UTF-8 junk", "standalone='yes' ")),
+    *(text for stray in ("&#32;", "<![CDATA[ ]]>") for text in (segment(POINT) + stray, stray + segment(POINT))),
     *(segment(POINT)[:length] for length in range(1, len(segment(POINT)), 7)),
 ]
 
@@ -70,7 +76,9 @@ def test_documents_with_a_piece_cut_out(spark):
 def test_runaway_documents_are_rejected_without_stopping_the_job(spark):
     never_closed = segment('<trkpt lat="1" lon="2"><ele>3</ele>' * 20_000)
     endless_number = segment(f'<trkpt lat="{"1" * 100_000}x" lon="2"/>')
-    assert_parsed_like_python(spark, [never_closed, endless_number, segment(POINT)])
+    doubling = "".join(f'<!ENTITY e{n + 1} "&e{n};&e{n};">' for n in range(40))
+    laughs = f'<!DOCTYPE gpx [<!ENTITY e0 "{"ha" * 500}">{doubling}]>' + point_with("<name>&e40;</name>")
+    assert_parsed_like_python(spark, [never_closed, endless_number, laughs, segment(POINT)])
 
 
 def test_entities_are_never_fetched(spark, tmp_path):
@@ -100,4 +108,4 @@ def test_validation_reports_every_file_and_quarantines_the_faulty(spark, data_di
         if status not in ("ok", "skipped"):
             quarantine.append((path, status, text))
     assert_same_rows(jobs.validate_track_files(spark, data_dir, str(tmp_path / "quarantine")), report)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), quarantine)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine/run-1")), quarantine)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.executions import plans_run
 from wayfold.analytics.quality import group_copies
-from wayfold.queries import points, trips
+from wayfold.models import detours
+from wayfold.queries import catalog, points, trips
 from wayfold.queries.inputs import place_index, track_points
 from wayfold.queries.recordings import parse_gpx_documents
 from wayfold.session import session_settings
@@ -64,3 +66,32 @@ def test_a_crowded_place_is_split_over_tasks(spark, data_dir, splitting_small_pa
     located = place_index(spark, data_dir).locate(crowd, ["place_id"])
     assert len({row.place_id for row in located.collect()}) == 1
     assert plan(located).count("skew=true") == 2
+
+
+def test_a_cell_that_every_trip_uses_is_split_over_tasks(spark, splitting_small_partitions, plan):
+    members = spark.range(50_000).selectExpr("string(id) AS trip", "'all' AS group", "49999 AS peers")
+    cells = spark.range(50_000).selectExpr("string(id) AS trip", "if(id % 50 = 0, id, 1) AS cell")
+    shares = detours._off_route_shares(members, cells)
+    assert sum(row.off_route_share for row in shares.collect()) == 1000
+    assert "skew=true" in plan(shares)
+
+
+def test_a_timeline_groups_only_the_trips_of_its_day(spark, data_dir):
+    with plans_run(spark) as plans:
+        points.day_timeline(spark, data_dir)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(trip,", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("leg_distance", "track_points", 2),
+        ("remove_position_spikes", "track_points", 2),
+        ("forward_fill_addresses", "track_points", 3),
+        ("build_trip_table", "feature_data", 1),
+    ],
+)
+def test_how_often_a_query_reads_its_points_in_all_its_jobs(spark, data_dir, name, table, scans):
+    with plans_run(spark) as plans:
+        catalog()[name](spark, data_dir).write.format("noop").mode("append").save()
+    assert len(re.findall(rf"Location: .*/{table}\b", "".join(plans))) == scans

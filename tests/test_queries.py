@@ -1,4 +1,4 @@
-"""Every ready-made query: against its plain SQL where it has one, and on tables without rows.
+"""Every ready-made query: the plans of all its jobs, its plain SQL where it has one, and tables without rows.
 
 On small tables most of a query's time goes to planning, on one core. So the checks that are selected
 all start together, each in a session of its own, and a test only waits for the outcome of its check.
@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_matches_statement
 from tests.conftest import AS_IF_LARGE
+from tests.executions import plans_run
 from wayfold.queries import catalog, plain_sql
 from wayfold.session import session_settings
 
@@ -21,9 +22,13 @@ SERIAL_STEPS = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window
 
 
 def sample_tables(spark, folder: str, name: str) -> None:
-    result = QUERIES[name](spark, folder)
-    assert not re.search(SERIAL_STEPS, result._jdf.queryExecution().executedPlan().toString())
-    assert_matches_statement(result, folder, name)
+    with plans_run(spark) as plans:
+        result = QUERIES[name](spark, folder)
+        if name in plain_sql.stated_queries():
+            assert_matches_statement(result, folder, name)
+        else:
+            assert result.collect()
+    assert plans and not re.search(SERIAL_STEPS, "".join(plans))
 
 
 def edge_cases_as_if_large(spark, folder: str, name: str) -> None:
@@ -36,8 +41,8 @@ def empty_tables(spark, folder: str, name: str) -> None:
 
 
 CHECKS = [
-    *((check, name) for check in (sample_tables, edge_cases_as_if_large) for name in plain_sql.stated_queries()),
-    *((empty_tables, name) for name in QUERIES),
+    *((check, name) for check in (sample_tables, empty_tables) for name in QUERIES),
+    *((edge_cases_as_if_large, name) for name in plain_sql.stated_queries()),
 ]
 
 

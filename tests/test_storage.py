@@ -1,14 +1,18 @@
 """Layers, keyed tables, SQL tables, GeoJSON and the shared folder."""
 
 import json
+from inspect import signature
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.builders import frame, in_process_database, track
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+from tests.executions import rows_scanned
 from wayfold import scratch, settings
+from wayfold.queries import catalog
 from wayfold.session import session_settings
 from wayfold.sources import geojson
 from wayfold.sources.keyed_table import KeyedTable
@@ -46,6 +50,14 @@ def test_trips_are_inserted_replaced_and_deleted(spark, tables):
     assert_same_rows(tables.read("points"), before)
 
 
+def test_one_long_trip_is_read_over_all_connections(spark):
+    rows = track("it's long", [(n, 1, 1) for n in range(38)]) + track("short", [(0, 1, 1), (1, 1, 1)])
+    with session_settings(spark, {settings.JDBC_URL: in_process_database(), settings.JDBC_CONNECTIONS: 4}):
+        tables = open_tables(spark, "unused")
+    tables.replace("points", frame(spark, rows))
+    assert_same_rows(tables.read("points").groupBy(F.spark_partition_id()).count(), [(part, 10) for part in range(4)])
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):
     old, new = frame(spark, track("a", [(0, 1, 1)])), frame(spark, track("a", [(0, 2, 2)]))
     tables = CatalogTables(spark, str(tmp_path))
@@ -79,6 +91,22 @@ def test_updates_are_merged_but_a_large_base_is_left_alone(spark, tmp_path, base
     assert_same_rows(table.read(like=frame(spark, [("b",), ("0",), ("z",)], "name string")), [("b", 7), ("0", 0)])
 
 
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
+    table.replace(spark.range(300_000).selectExpr("md5(string(id)) AS name", "id AS value"))
+    table.upsert(spark.range(100_000).selectExpr("md5(string(id * 2)) AS name", "-id AS value"))
+    found = table.read(like=spark.range(6, 8).selectExpr("md5(string(id)) AS name"))
+    with rows_scanned(spark) as scanned:
+        assert_same_rows(found.select("value"), [(-3,), (7,)])
+    assert 0 < sum(scanned) <= 10_000
+
+
+@pytest.mark.parametrize("name", [name for name, query in catalog().items() if "output" in signature(query).parameters])
+def test_a_query_can_be_run_again_into_the_same_output(spark, awkward_dir, tmp_path, name):
+    first, second = (rows_of(catalog()[name](spark, awkward_dir, output=str(tmp_path / "out"))) for _ in range(2))
+    assert_same_rows(second, first)
+
+
 def test_a_half_written_update_has_no_effect(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.upsert(frame(spark, [("a", 1)], SCHEMA))

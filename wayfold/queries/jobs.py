@@ -9,9 +9,9 @@ from wayfold.plans.geocode_cache import GeocodeCache
 from wayfold.plans.workspace import Workspace
 from wayfold.queries.inputs import place_index, points_for_blocks, track_points
 from wayfold.queries.trips import trip_metrics
-from wayfold.scratch import new_folder
+from wayfold.scratch import new_folder, run_folder
 from wayfold.sources import geojson
-from wayfold.sources.layers import POINTS_SCHEMA, Layer, save_layer
+from wayfold.sources.layers import POINTS_SCHEMA, Layer
 from wayfold.sources.sql_tables import open_tables
 from wayfold.sources.tables import read_table, table_path
 
@@ -23,6 +23,13 @@ def _enriched_workspace(spark: SparkSession, data_dir: str, output: str | None)
     return workspace
 
 
+def _filled_cache(spark: SparkSession, data_dir: str, folder: str) -> GeocodeCache:
+    cache = GeocodeCache(spark, folder)
+    for batch in in_arrival_order(read_table(spark, data_dir, "geocoder_replies"), "reply_id", batches=3):
+        cache.merge(batch)
+    return cache
+
+
 def enrich_track_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the enriched layer: all points, with an address on each trip's first and last."""
     return _enriched_workspace(spark, data_dir, output).enriched.read()
@@ -50,21 +57,27 @@ def refresh_report_cube(spark: SparkSession, data_dir: str, output: str | None =
 
 def validate_track_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every raw file a status, and quarantine those that can't give a trip."""
-    quarantine = output or new_folder(spark, "quarantine")
+    quarantine = run_folder(spark, output, "quarantine")
     return validation.validate_files(read_table(spark, data_dir, "gpx_files"), quarantine)
 
 
 def merge_geocode_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the saved geocoder replies, batch by batch, into the stored address cache."""
-    cache = GeocodeCache(spark, output or new_folder(spark, "geocode-cache"))
-    for batch in in_arrival_order(read_table(spark, data_dir, "geocoder_replies"), "reply_id", batches=3):
-        cache.merge(batch)
-    return cache.addresses.read()
+    return _filled_cache(spark, data_dir, output or new_folder(spark, "geocode-cache")).addresses.read()
+
+
+def trips_from_geocode_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the point and trip tables with the geocoder's saved answers as their only addresses."""
+    workspace = Workspace(spark, output or new_folder(spark, "workspace"))
+    cache = _filled_cache(spark, data_dir, f"{workspace.folder}/geocode_cache")
+    trip_job.enrich(workspace, cache, track_points(spark, data_dir))
+    trip_job.publish_points(workspace)
+    return trip_job.publish_trips(workspace)
 
 
 def remove_position_spikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the tracks without false GPS jumps, and report the distance that those had added."""
-    return cleaning.remove_position_spikes(points_for_blocks(spark, data_dir), output or new_folder(spark, "cleaning"))
+    return cleaning.remove_position_spikes(track_points(spark, data_dir), run_folder(spark, output, "cleaning"))
 
 
 def export_trip_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,12 +89,14 @@ def export_trip_lines(spark: SparkSession, data_dir: str, output: str | None = N
 
 def sample_trips_by_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the points of a repeatable tenth of the trips, balanced by starting hour."""
-    return save_sample(points_for_blocks(spark, data_dir), output or new_folder(spark, "sample"))
+    return save_sample(points_for_blocks(spark, data_dir), run_folder(spark, output, "sample"))
 
 
 def write_parquet_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the archive as a GZIP Parquet layer."""
-    return save_layer(track_points(spark, data_dir), output or new_folder(spark, "layer"))
+    """Replace the merged layer of the workspace ``output`` by the archive, as GZIP Parquet."""
+    layer = Workspace(spark, output or new_folder(spark, "workspace")).merged
+    layer.replace(track_points(spark, data_dir))
+    return layer.read()
 
 
 def read_parquet_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.analytics import maps, rides, routes, sketches, speed
 from wayfold.queries.inputs import points_for_blocks, track_points
-from wayfold.scratch import new_folder
+from wayfold.scratch import run_folder
 from wayfold.sources.layers import save_layer
 from wayfold.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at what hour traffic is slower than usual for the spot."""
-    return speed.congestion_by_cell(points_for_blocks(spark, data_dir))
+    return speed.congestion_by_cell(track_points(spark, data_dir))
 
 
 def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,23 +31,23 @@ def demand_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly every cell can be reached from the busiest origin."""
-    return maps.travel_time_reach(points_for_blocks(spark, data_dir))
+    return maps.travel_time_reach(track_points(spark, data_dir))
 
 
 def approx_trips_per_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct trips per cell, by month and overall, from stored daily sketches."""
     daily = sketches.daily_trip_sketches(track_points(spark, data_dir))
-    return sketches.trips_per_cell(save_layer(daily, output or new_folder(spark, "daily-sketches")))
+    return sketches.trips_per_cell(save_layer(daily, run_folder(spark, output, "daily-sketches")))
 
 
 def approx_frequent_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most travelled moves from one cell to the next."""
-    return sketches.frequent_moves(points_for_blocks(spark, data_dir))
+    return sketches.frequent_moves(track_points(spark, data_dir))
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that several trips follow from start to end."""
-    return routes.popular_routes(points_for_blocks(spark, data_dir))
+    return routes.popular_routes(track_points(spark, data_dir))
 
 
 def approx_similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:

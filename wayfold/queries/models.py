@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.models import demand_forecast, destination, detours, duration, streets, travel_mode, zones
+from wayfold.models import demand_forecast, destination, detours, duration, heights, streets, travel_mode, zones
 from wayfold.operators.places import locate_origins
 from wayfold.operators.trips import trip_ends, trip_metrics
 from wayfold.queries.inputs import place_index, points_for_blocks, track_points
-from wayfold.scratch import new_folder
+from wayfold.scratch import run_folder
 from wayfold.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def predict_trip_duration(
 ) -> DataFrame:
     """The predicted minutes of each later trip, from its length, start and mode of travel."""
     trips, labels = trip_metrics(points_for_blocks(spark, data_dir)), read_table(spark, data_dir, "trip_labels")
-    return duration.predict_durations(trips, labels, cutoff, output or new_folder(spark, "duration-model"))
+    return duration.predict_durations(trips, labels, cutoff, run_folder(spark, output, "duration-model"))
 
 
 def classify_travel_mode(
@@ -23,7 +23,7 @@ def classify_travel_mode(
 ) -> DataFrame:
     """Whether each later or unlabelled trip was made on foot, by bike, by bus or by car."""
     points, labels = points_for_blocks(spark, data_dir), read_table(spark, data_dir, "trip_labels")
-    return travel_mode.classify_modes(points, labels, cutoff, output or new_folder(spark, "mode-model"))
+    return travel_mode.classify_modes(points, labels, cutoff, run_folder(spark, output, "mode-model"))
 
 
 def forecast_hourly_demand(spark: SparkSession, data_dir: str, cutoff: str = "2023-04-24") -> DataFrame:
@@ -45,9 +45,14 @@ def cluster_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip scored against the usual way between its ends, for detours, rare roads and odd speed."""
-    return detours.unusual_routes(points_for_blocks(spark, data_dir), place_index(spark, data_dir))
+    return detours.unusual_routes(track_points(spark, data_dir), place_index(spark, data_dir))
 
 
 def infer_street_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streets that the tracks reveal, with the trips and the speed on each."""
-    return streets.street_traffic(points_for_blocks(spark, data_dir))
+    """The streets that the tracks reveal, with the trips and the speed on each, and a row for what is unmatched."""
+    return streets.street_traffic(track_points(spark, data_dir))
+
+
+def learn_ground_elevation(spark: SparkSession, data_dir: str, cutoff: str = "2023-04-01") -> DataFrame:
+    """Each true position with the height of the ground there, as learned from the earlier trips."""
+    return heights.with_ground_heights(track_points(spark, data_dir), cutoff)
