@@ -1,26 +1,33 @@
 """Corpus-wide counts of shingles or other keys, brought back to the texts that hold them.
 
 A row per key and document would be many times the size of the corpus. Here the texts are dealt into
-shards, and a shard sends each of its distinct keys once, as four bytes inside a packed block. The
-answer names only the keys that occur more than once, which in running text are few.
+shards, and a shard sends each of its distinct keys once, as a few bytes inside a packed block, to the
+group that counts it. The answer names only the keys that occur more than once, which in running text are few.
+
+With millions of groups, a block per shard and group would hold next to nothing. So a large corpus sends
+its keys in two hops, each of which settles one digit of the counting group's number and adds up what it
+passes on. Groups and blocks keep their size however large the corpus is, and however frequent a key.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import Ragged, changes, mix, places, with_places
 from wayfold.llm.batches import ROW_BYTES, arrow_schema, slices
 
 SHARD_BYTES = "spark.wayfold.llm.shardBytes"
+MAX_FAN_OUT = "spark.wayfold.llm.maxFanOut"
 
 Counts = Callable[[np.ndarray], np.ndarray]
 
-_BLOCKS = "shard long, bucket long, marks binary, counts binary"
+_BLOCKS = "sender long, receiver long, marks binary, counts binary"
 _MOST = 2**32 - 1
 
 
@@ -30,7 +37,7 @@ def revisit_with_counts(
     finish: Callable[[pa.Table, Counts], Mapping],
     columns: str,
 ) -> DataFrame:
-    """Count 64-bit keys over all ``texts``, then pass over the texts again knowing the counts.
+    """Count 64-bit keys over all distinct ``texts``, then pass over the texts again knowing the counts.
 
     ``keys_of`` gives the keys of some rows and their weights, or None if each counts 1. ``finish`` gets
     some rows and a function from their keys to the totals, and gives ``columns`` by name.
@@ -39,68 +46,128 @@ def revisit_with_counts(
     5,000 shares its total with another, whatever the size of the corpus. So totals may order keys and
     rule out unique ones, but they don't prove a match.
     """
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    shard_bytes = int(spark.conf.get(SHARD_BYTES, str(4 << 20)))
-    shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
-    block_schema, schema = arrow_schema(_BLOCKS), arrow_schema(columns)
+    hops, schema = _plan_hops(texts), arrow_schema(columns)
+    first = hops[0]
 
     def slots_of(keys: np.ndarray) -> np.ndarray:
+        """The number of the counting group, followed by 32 bits that stand for the key there."""
         keys = mix(keys)
-        return (keys >> 32) * np.uint64(shards) >> 32 << 32 | keys.astype(np.uint32)
+        return (keys >> 32) * np.uint64(first.groups) >> 32 << 32 | keys.astype(np.uint32)
 
     def send(shard: pa.Table) -> pa.Table:
         keys, weights = zip(*(keys_of(shard[part]) for part in slices(shard["text"])))
-        slots, counts = _count(np.concatenate([slots_of(part) for part in keys]), weights)
-        starts = np.flatnonzero(changes(slots >> 32))
-        marks = Ragged(slots.astype(np.uint32), np.append(starts, len(slots)))
-        sender = np.full(len(starts), shard["shard"][0].as_py())
-        return _blocks(sender, slots[starts] >> 32, marks, counts, block_schema)
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        marks, counts = _unpack(bucket)
-        totals = _totals(marks.values, counts)
-        return _blocks(bucket["shard"], bucket["bucket"], marks.keep(totals > 1), totals[totals > 1], block_schema)
+        slots = np.concatenate([slots_of(part) for part in keys])
+        return first.send(shard["shard"][0].as_py(), slots, None if weights[0] is None else np.concatenate(weights))
 
     def revisit(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        marks, totals = _unpack(answers)
-        slots = marks.spread(answers["bucket"].to_numpy().astype(np.uint64)) << 32 | marks.values
-        slots, totals = np.append(slots, np.uint64(2**64 - 1)), np.append(totals.astype(np.int64), 1)
+        totals_of = first.read_answers(answers)
+        parts = (finish(shard[part], lambda keys: totals_of(slots_of(keys))) for part in slices(shard["text"]))
+        return pa.concat_tables(pa.table(part, schema=schema) for part in parts)
+
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(first.groups))).groupBy("shard")
+    return sharded.cogroup(_answers(sharded.applyInArrow(send, _BLOCKS), hops)).applyInArrow(revisit, columns)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step among ``groups`` groups. A slot's leading digit picks the receiver, and the rest is its mark."""
+
+    groups: int
+    fan_out: int
+    marks: int
+
+    def send(self, sender: int, slots: np.ndarray, weights: np.ndarray | None) -> pa.Table:
+        """The blocks that pass on each distinct slot with the sum of its weights."""
+        if weights is None:
+            slots, counts = np.unique(slots, return_counts=True)
+        else:
+            slots, which = np.unique(slots, return_inverse=True)
+            counts = np.bincount(which, weights, len(slots))
+        digits, marks = np.divmod(slots, np.uint64(self.marks))
+        starts = np.flatnonzero(changes(digits))
+        receivers = sender * self.fan_out % self.groups + digits[starts].astype(np.int64)
+        return self._pack(np.full(len(starts), sender), receivers, Ragged(marks, np.append(starts, len(marks))), counts)
+
+    def unpack(self, blocks: pa.Table) -> tuple[Ragged, np.ndarray]:
+        """The marks of each block, and their counts."""
+        counts = Ragged.from_bytes(blocks["counts"], np.uint32)
+        marks = np.zeros((len(counts.values), 8), np.uint8)
+        marks[:, : self._mark_bytes] = Ragged.from_bytes(blocks["marks"]).values.reshape(-1, self._mark_bytes)
+        return counts.holding(marks.view("<u8").ravel()), counts.values
+
+    def answer(self, blocks: pa.Table, marks: Ragged, totals: np.ndarray) -> pa.Table:
+        """The same blocks with the ``totals`` of their marks, less those that occur once."""
+        return self._pack(blocks["sender"], blocks["receiver"], marks.keep(totals > 1), totals[totals > 1])
+
+    def read_answers(self, answers: pa.Table) -> Counts:
+        """From all answers to one sender, a function that gives the totals of its slots."""
+        answers = answers.sort_by("receiver")
+        marks, totals = self.unpack(answers)
+        digits = marks.spread(answers["receiver"].to_numpy() % self.fan_out).astype(np.uint64)
+        known = np.append(digits * np.uint64(self.marks) + marks.values, np.uint64(2**64 - 1))
+        totals = np.append(totals.astype(np.int64), 1)
+
+        def totals_of(slots: np.ndarray) -> np.ndarray:
+            found = np.searchsorted(known, slots)
+            return np.where(known[found] == slots, totals[found], 1)
+
+        return totals_of
+
+    @property
+    def _mark_bytes(self) -> int:
+        return math.ceil((self.marks - 1).bit_length() / 8)
+
+    def _pack(self, sender, receiver, marks: Ragged, counts: np.ndarray) -> pa.Table:
+        packed = marks.values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self._mark_bytes].ravel()
+        return pa.table(
+            {
+                "sender": sender,
+                "receiver": receiver,
+                "marks": Ragged(packed, marks.offsets * self._mark_bytes).to_bytes(),
+                "counts": marks.holding(np.minimum(counts, _MOST).astype(np.uint32)).to_bytes(),
+            }
+        )
+
+
+def _plan_hops(texts: DataFrame) -> list[_Hop]:
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    shard_bytes, max_fan_out = int(spark.conf.get(SHARD_BYTES, str(4 << 20))), int(spark.conf.get(MAX_FAN_OUT, "16384"))
+    shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
+    hops = next(hops for hops in itertools.count(1) if max(max_fan_out, 2) ** hops >= shards)
+    fan_out = math.ceil(shards ** (1 / hops))
+    return [_Hop(fan_out**hops, fan_out, fan_out**later << 32) for later in reversed(range(hops))]
+
 
-        def counts_of(keys: np.ndarray) -> np.ndarray:
-            wanted = slots_of(keys)
-            found = np.searchsorted(slots, wanted)
-            return np.where(slots[found] == wanted, totals[found], 1)
+def _answers(blocks: DataFrame, hops: Sequence[_Hop]) -> GroupedData:
+    """The answers to the ``blocks`` of the first of the ``hops``, grouped by their senders."""
+    hop, *further = hops
 
-        parts = [pa.table(finish(shard[part], counts_of), schema=schema) for part in slices(shard["text"])]
-        return pa.concat_tables(parts)
+    def count(received: pa.Table) -> pa.Table:
+        marks, counts = hop.unpack(received)
+        return hop.answer(received, marks, _totals(marks.values, counts))
 
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards))).groupBy("shard")
-    answers = sharded.applyInArrow(send, _BLOCKS).groupBy("bucket").applyInArrow(answer, _BLOCKS)
-    return sharded.cogroup(answers.where(F.length("marks") > 0).groupBy("shard")).applyInArrow(revisit, columns)
+    def pass_on(received: pa.Table) -> pa.Table:
+        marks, counts = hop.unpack(received)
+        return further[0].send(received["receiver"][0].as_py(), marks.values, counts)
 
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        marks, _ = hop.unpack(received)
+        return hop.answer(received, marks, further[0].read_answers(answers)(marks.values))
 
-def _count(slots: np.ndarray, weights: tuple[np.ndarray | None, ...]) -> tuple[np.ndarray, np.ndarray]:
-    if weights[0] is None:
-        return np.unique(slots, return_counts=True)
-    slots, which = np.unique(slots, return_inverse=True)
-    return slots, np.bincount(which, np.concatenate(weights), len(slots))
+    by_receiver = blocks.groupBy("receiver")
+    if further:
+        onward = _answers(by_receiver.applyInArrow(pass_on, _BLOCKS), further)
+        answers = by_receiver.cogroup(onward).applyInArrow(pass_back, _BLOCKS)
+    else:
+        answers = by_receiver.applyInArrow(count, _BLOCKS)
+    return answers.where(F.length("marks") > 0).groupBy("sender")
 
 
 def _totals(marks: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each mark, the sum of the counts of all equal marks."""
-    ordered = np.sort(with_places(marks.astype(np.uint64) << 32))
+    """For each 32-bit mark, the sum of the counts of all equal marks."""
+    ordered = np.sort(with_places(marks << 32))
     equal = Ragged(places(ordered), np.append(np.flatnonzero(changes(ordered >> 32)), len(ordered)))
     totals = np.empty(len(marks), np.int64)
     totals[equal.values] = equal.spread(equal.reduce(counts[equal.values].astype(np.int64)))
     return totals
-
-
-def _blocks(shard, bucket, marks: Ragged, counts: np.ndarray, schema: pa.Schema) -> pa.Table:
-    counts = marks.holding(np.minimum(counts, _MOST).astype(np.uint32))
-    return pa.table([shard, bucket, marks.to_bytes(), counts.to_bytes()], schema=schema)
-
-
-def _unpack(blocks: pa.Table) -> tuple[Ragged, np.ndarray]:
-    return Ragged.from_bytes(blocks["marks"], np.uint32), Ragged.from_bytes(blocks["counts"], np.uint32).values
