@@ -56,16 +56,17 @@ def test_tiny_vocabulary_with_ties_at_the_threshold(spark, as_if_large):
     rows = [(at, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(0, 9)))) for at in range(300)]
     found = jaccard_join(documents(spark, rows), shingle_words=1, threshold=0.5)
     assert in_order(found.members()) == in_order(all_pairs_classes(rows, 1, 0.5))
-    for a, b, similarity in found.links().collect():
-        one, other = shingle_set(rows[a][1], 1), shingle_set(rows[b][1], 1)
-        assert similarity == pytest.approx(len(one & other) / len(one | other))
+    sets = {at: shingle_set(text, 1) for text, at in {text: at for at, text in reversed(rows) if text}.items()}
+    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    links = [(min(a, b), max(a, b), similarity) for a, b, similarity in found.links().collect()]
+    assert sorted(links) == sorted((*pair, score) for pair, score in scores.items() if score >= 0.5)
 
 
 def test_a_crowd_of_near_copies_is_linked_without_its_pairs(spark):
     rows = [(seed, edited(prose(1, 200), seed, 2)) for seed in range(3000)]
     found = jaccard_join(documents(spark, rows))
     assert in_order(found.members().select("component_id", "component_size").distinct()) == [(0, 3000)]
-    assert found.links().count() < 5 * len(rows)
+    assert found.connecting.count() < 5 * len(rows)
 
 
 def test_one_row_of_each_class_stays(spark):

@@ -40,11 +40,16 @@ _TRIAL_PARTNERS = 32
 
 @dataclass(frozen=True)
 class SimilarityClasses:
-    """What ``jaccard_join`` found. ``classes`` has a row per distinct text, ``verified`` one per link."""
+    """What ``jaccard_join`` found, by ``text_id``.
+
+    ``classes`` has a row per distinct text, and ``connecting`` the links that were verified to find them.
+    ``similar`` has all links, and is only computed if it is used.
+    """
 
     texts: DistinctTexts
     classes: DataFrame
-    verified: DataFrame
+    connecting: DataFrame
+    similar: DataFrame
 
     def members(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``."""
@@ -57,9 +62,12 @@ class SimilarityClasses:
         )
 
     def links(self) -> DataFrame:
-        """Links ``(a, b, similarity)`` that connect every class, between the first documents of its texts."""
+        """Every link ``(a, b, similarity)`` between different texts, each named by its least ``doc_id``.
+
+        Exact copies aren't expanded. Near copies are, so unlike ``members`` this grows with the square of a class.
+        """
         first_docs = self.texts.rows.select(F.col("text_id").alias("node"), nulls_last("first_doc").alias("component"))
-        return relabel(relabel(self.verified, first_docs, "a"), first_docs, "b")
+        return relabel(relabel(self.similar, first_docs, "a"), first_docs, "b")
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> SimilarityClasses:
@@ -84,6 +92,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.7
     sets = store(sets, "shingle-sets")
     linkable = sets.where(F.size("shared") > 0)
     postings = _postings(linkable, share)
+    unconnected = postings.withColumns({"component": F.col("text_id"), "outsider": F.lit(True)})
+    similar = _verify(_pairs_across_components(unconnected, F.lit(True)), linkable, share)
 
     links = store(_verify(_pairs_with_leaders(postings), linkable, share), "links")
     labels = connected_components(links)
@@ -96,7 +106,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.7
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-    return SimilarityClasses(texts, store(_classes(texts, sets, labels), "classes"), links)
+    return SimilarityClasses(texts, store(_classes(texts, sets, labels), "classes"), links, similar)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
