@@ -14,11 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import Ragged
-from wayfold.llm.batches import text_function
 from wayfold.llm.corpus import store
 from wayfold.llm.topics import fit_topics
-from wayfold.llm.words import word_bounds
+from wayfold.llm.words import count_words
 
 MISSING = "(missing)"
 OTHER = "(other)"
@@ -101,8 +99,7 @@ def calibrate(
 def balanced_mixture(docs: DataFrame, **options) -> Mixture:
     """``calibrate`` by ``source``, ``lang`` and a topic learned from the texts, with words as tokens."""
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": fit_topics(docs).assign("text", "lang")}
-    words = text_function(lambda texts: word_bounds(Ragged.from_bytes(texts))[0].sizes, "long")("text")
-    return calibrate(docs, dimensions, words, **options)
+    return calibrate(docs, dimensions, count_words("text"), **options)
 
 
 def rake(

@@ -14,7 +14,7 @@ so that no row grows with the length of a text.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +28,7 @@ from wayfold.llm.arrays import Ragged, cartesian_subtrees, changes, mix, places,
 from wayfold.llm.batches import map_batches, map_stream
 from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, merge_spans, nulls_last, store
 from wayfold.llm.counting import Counts, revisit_with_counts
-from wayfold.llm.words import shingle_sets, text_shingles
+from wayfold.llm.words import count_words, shingle_sets, text_shingles
 from wayfold.operators.sizing import splittable
 
 _TILE_STARTS = 256
@@ -69,8 +69,8 @@ class PassageRule:
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out of each document what nearly repeats a document with a smaller id.
 
-    Every removed word lies in a passage that matches an earlier one, and no passage stays whole that
-    matches an earlier one when the two are lined up on a common shingle. Repeats within a document stay.
+    Every removed word lies in a passage that matches an earlier one, and no such passage stays whole.
+    Repeats within a document stay.
 
     One row per input row: ``doc_id``, ``n_words``, the ``removed`` spans of words, each with the
     ``source_id`` of an earlier holder, ``is_source`` if text was cut elsewhere in its favour, and the
@@ -89,11 +89,13 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
     tiles = store(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
 
-    matches = store(_verify(_colliding_tiles(tiles, rule), tiles, rule), "passages")
-    trial = among_about(_TRIAL_SOURCES, "count", "source_age")
+    colliding = _colliding_tiles(tiles, rule).join(tiles, "tile")
+    matches = _verify(colliding, tiles, "shifts", partial(_spans_in_line, rule))
+    intact, trial = tiles, among_about(_TRIAL_SOURCES, "count", "source_age")
     for sources in (trial, ~trial):
-        pairs = _holders_of_rare_shingles(tiles, matches, sources, rule)
-        matches = matches.unionByName(store(_verify(pairs, tiles, rule), "passages"))
+        intact = _with_intact_passages(intact, matches, rule)
+        pairs = _holders_of_rare_shingles(intact, tiles, sources).join(intact, "tile")
+        matches = matches.unionByName(_verify(pairs, tiles, "starts", partial(_spans_anywhere, rule)))
     return _cut(docs.select("doc_id", "text"), store(_cuts(texts, matches), "cuts"), rule)
 
 
@@ -161,36 +163,40 @@ def _colliding_tiles(tiles: DataFrame, rule: PassageRule) -> DataFrame:
     return agreed.groupBy("tile", "source").agg(F.collect_set("shift").alias("shifts"))
 
 
-def _rare_shingles(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
-    """The rarest shingles of each passage that is still whole, one more than a match may lack."""
+def _with_intact_passages(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``tiles`` in which ``matches`` leave a passage whole, with those ``starts`` and their ``rare`` shingles."""
+    removed = matches.groupBy("tile").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    columns = f"{_TILES}, tile long, starts array<int>, rare array<long>"
+    return store(map_batches(tiles.join(removed, "tile", "left"), partial(_intact, rule), columns, 128), "intact-tiles")
+
+
+def _intact(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
+    """Of each whole passage, one more of its rarest shingles is taken than a match may lack."""
     shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"])
-    starts, ends = Ragged.from_lists(tiles["starts"]), Ragged.from_lists(tiles["ends"])
-    to_batch = starts.spread(shingles.offsets[:-1] - tiles["origin"].to_numpy())
+    start, end = (field.to_numpy() for field in tiles["spans"].flatten().flatten())
+    to_batch = (shingles.offsets[:-1] - tiles["origin"].to_numpy())[tiles["spans"].value_parent_indices()]
     gone = np.zeros(len(shingles.values), bool)
-    gone[Ragged.ranges(starts.values + to_batch, ends.values - starts.values - rule.shingle_words + 1).values] = True
+    gone[Ragged.ranges(start + to_batch, end - start - rule.shingle_words + 1).values] = True
 
     whole = _possible_starts(rule, counts)
     whole = whole[sliding_sum(gone, rule.width)[whole] == 0]
-    rare = np.zeros(len(shingles.values), bool)
+    is_start, is_rare = np.zeros((2, len(gone)), bool)
     if len(whole):
         passages = sliding_window_view(with_places(counts.values.view(np.uint64) << 32), rule.width)[whole]
         spare = rule.width - rule.overlap
-        rare[places(np.partition(passages, spare, axis=1)[:, : spare + 1])] = True
-    probes, _ = shingles.keep(rare & (counts.values > 1)).tally()
-    tile = probes.owners()
-    return {"shingle": probes.values, "tile": tiles["tile"].take(tile), "age": tiles["age"].take(tile)}
+        is_start[whole] = is_rare[places(np.partition(passages, spare, axis=1)[:, : spare + 1])] = True
+    starts = shingles.holding(shingles.positions()).keep(is_start)
+    rare, _ = shingles.keep(is_rare & (counts.values > 1)).tally()
+    columns = dict(zip(tiles.schema.names, tiles.columns)) | {"starts": starts.to_lists(), "rare": rare.to_lists()}
+    return {name: column.filter(starts.sizes > 0) for name, column in columns.items()}
 
 
-def _holders_of_rare_shingles(tiles: DataFrame, matches: DataFrame, sources: Column, rule: PassageRule) -> DataFrame:
-    """Pair the tiles that still have a whole passage with the earlier ``sources`` that could match it."""
-    removed = matches.groupBy("tile").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = tiles.join(removed, "tile", "left").select(
-        *tiles.columns, F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")
-    )
-    probes = map_batches(marked, partial(_rare_shingles, rule), "shingle long, tile long, age long", 64)
-    postings = map_batches(tiles, _postings, "shingle long, count long, source long, source_age long", 1024)
+def _holders_of_rare_shingles(intact: DataFrame, tiles: DataFrame, sources: Column) -> DataFrame:
+    """Pair the ``intact`` tiles with the earlier ``sources`` that could match one of their passages."""
+    probes = intact.select("tile", "age", F.explode("rare").alias("shingle"))
+    postings = map_batches(tiles, _postings, "shingle long, count long, source long, source_age long", 128)
     met = probes.join(postings.where(sources), "shingle").where(F.col("source_age") < F.col("age"))
-    return met.select("tile", "source").distinct().withColumn("shifts", F.lit(None).cast("array<int>"))
+    return met.select("tile", "source").distinct()
 
 
 def _postings(tiles: pa.RecordBatch) -> dict:
@@ -208,65 +214,66 @@ def _postings(tiles: pa.RecordBatch) -> dict:
     }
 
 
-def _verify(pairs: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans of words that the matching passages of each pair of tiles cover."""
+def _verify(pairs: DataFrame, tiles: DataFrame, hint: str, find_spans: Callable) -> DataFrame:
+    """The spans of words that ``find_spans`` gives for the shingles of each pair of tiles and its ``hint``."""
     sources = tiles.select(
         F.col("tile").alias("source"),
         F.col("text_id").alias("source_text"),
         F.col("age").alias("source_id"),
         F.col("shingles").alias("source_shingles"),
     )
-    both = pairs.join(tiles, "tile").join(sources, "source")
-    rows = both.select("tile", "text_id", "source_text", "source_id", "origin", "shingles", "source_shingles", "shifts")
-    columns = "tile long, text_id long, source_text long, source_id long, start long, end long"
-    return map_stream(rows, partial(_matching_spans, rule), columns)
-
-
-def _matching_spans(rule: PassageRule, pairs: Iterable[tuple]) -> Iterator[tuple]:
-    for *ids, origin, own, other, shifts in pairs:
-        ordered = np.sort(other)
-        common = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
-        possible = sliding_sum(common, rule.width) >= rule.overlap
-        if not possible.any():
-            continue
-        if shifts is None:
-            here, there = np.nonzero(own[:, None] == other)
-            shifts = np.unique(there - here)
-        starts = np.flatnonzero(_matching_starts(rule, own, other, shifts.tolist(), possible))
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > rule.width) + 1) if len(starts) else ():
-            shared = origin + run[0] + np.flatnonzero(common[run[0] : run[-1] + rule.width])
-            yield *ids, shared[0], shared[-1] + rule.shingle_words
-
-
-def _matching_starts(
-    rule: PassageRule, own: np.ndarray, other: np.ndarray, shifts: list[int], possible: np.ndarray
-) -> np.ndarray:
-    """Which passages of ``own`` match the passage of ``other`` at one of the ``shifts``, or the nearest to it.
-
-    Most have enough shingles in the very same places. Only the others are compared as bags.
-    """
-    matched = np.zeros(len(possible), bool)
-    for shift in shifts:
+    ids = ("tile", "text_id", "source_text", "source_id")
+
+    def compare(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for origin, own, other, hinted, *names in rows:
+            for start, end in find_spans(own, other, hinted):
+                yield *names, origin + start, origin + end
+
+    both = pairs.join(sources, "source").select("origin", "shingles", "source_shingles", hint, *ids)
+    return store(map_stream(both, compare, ", ".join(f"{name} long" for name in (*ids, "start", "end"))), "passages")
+
+
+def _spans_in_line(rule: PassageRule, own: np.ndarray, other: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int]]:
+    """What the passages cover that have enough shingles in the very same places at one of the ``shifts``."""
+    matched, common = np.zeros((2, len(own)), bool)
+    for shift in shifts.tolist():
         start, end = max(0, -shift), min(len(own), len(other) - shift)
         if end - start >= rule.width:
-            in_place = sliding_sum(own[start:end] == other[start + shift : end + shift], rule.width)
-            matched[start : start + len(in_place)] |= in_place >= rule.overlap
-    steps = np.arange(rule.width)
-    for shift in shifts:
-        starts = np.flatnonzero(possible & ~matched)[:, None]
-        if not len(starts):
-            break
-        facing = np.clip(starts + shift, 0, len(other) - rule.width)
-        both = np.sort(np.hstack([_as_sets(own[starts + steps]), _as_sets(other[facing + steps])]))
-        matched[starts[:, 0]] = (both[:, 1:] == both[:, :-1]).sum(axis=1) >= rule.overlap
-    return matched
-
-
-def _as_sets(bags: np.ndarray) -> np.ndarray:
-    """Tell the copies of a hash within each row apart by adding 0, 1, 2, ... to them."""
-    bags, steps = np.sort(bags), np.arange(bags.shape[1])
-    first_copy = np.maximum.accumulate(np.where(bags != np.roll(bags, 1, axis=1), steps, 0), axis=1)
-    return bags + steps - first_copy
+            equal = own[start:end] == other[start + shift : end + shift]
+            matched[start : end - rule.width + 1] |= sliding_sum(equal, rule.width) >= rule.overlap
+            common[start:end] |= equal
+    return _covered_words(rule, np.flatnonzero(matched), common)
+
+
+def _spans_anywhere(rule: PassageRule, own: np.ndarray, other: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
+    """What the passages at ``starts`` cover that match any passage of ``other``.
+
+    A passage is a row of flags, one for having a first, a second, ... copy of each common shingle. The
+    overlaps of all pairs of passages are then one matrix product.
+    """
+    distinct, codes = np.unique(np.concatenate([own, other]), return_inverse=True)
+    own, other = codes[: len(own)], codes[len(own) :]
+    copies = np.minimum(*(np.bincount(side, minlength=len(distinct)) for side in (own, other))).clip(max=rule.width)
+    own_enough, other_enough = (sliding_sum(copies[side] > 0, rule.width) >= rule.overlap for side in (own, other))
+    starts = starts[own_enough[starts]]
+    if copies.sum() < rule.overlap or not len(starts):
+        return []
+    common = np.flatnonzero(copies)
+    nth_copy = Ragged.ranges(np.ones_like(common), copies[common])
+
+    def flags(side: np.ndarray, at: np.ndarray) -> np.ndarray:
+        seen = np.cumsum(np.append(-1, side) == common[:, None], axis=1, dtype=np.int32)
+        return (nth_copy.spread(seen[:, at + rule.width] - seen[:, at]) >= nth_copy.values[:, None]).astype(np.float32)
+
+    overlaps = flags(own, starts).T @ flags(other, np.flatnonzero(other_enough))
+    return _covered_words(rule, starts[overlaps.max(axis=1, initial=0) >= rule.overlap], copies[own] > 0)
+
+
+def _covered_words(rule: PassageRule, starts: np.ndarray, common: np.ndarray) -> list[tuple[int, int]]:
+    """Merge the passages at ``starts``, and trim each span to its first and last ``common`` shingle."""
+    runs = np.split(starts, np.flatnonzero(np.diff(starts) > rule.width) + 1) if len(starts) else ()
+    shared = (run[0] + np.flatnonzero(common[run[0] : run[-1] + rule.width]) for run in runs)
+    return [(found[0], found[-1] + rule.shingle_words) for found in shared]
 
 
 def _cuts(texts: DistinctTexts, matches: DataFrame) -> DataFrame:
@@ -280,8 +287,7 @@ def _cuts(texts: DistinctTexts, matches: DataFrame) -> DataFrame:
 
 
 def _cut(docs: DataFrame, cuts: DataFrame, rule: PassageRule) -> DataFrame:
-    n_words = F.coalesce(F.regexp_count("row.text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    marked = look_up(docs, cuts, digest=digest("text")).withColumn("n_words", n_words)
+    marked = look_up(docs, cuts, digest=digest("text")).withColumn("n_words", count_words("row.text"))
     has_passage, age = F.col("n_words") >= rule.words, nulls_last("row.doc_id")
     is_copy = F.coalesce(has_passage & (F.col("first_doc") < age), F.lit(False))
     is_source = ~is_copy & F.coalesce("lends", has_passage & (F.col("last_doc") > age), F.lit(False))

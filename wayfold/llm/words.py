@@ -4,8 +4,15 @@ A word is a run of anything but ASCII white space. A to Z count as lower case; n
 """
 
 import numpy as np
+from pyspark.sql import Column
 
 from wayfold.llm.arrays import Ragged, mix
+from wayfold.llm.batches import text_function
+
+
+def count_words(text: Column | str) -> Column:
+    """The number of words in a text, 0 for null."""
+    return text_function(lambda texts: word_bounds(Ragged.from_bytes(texts))[0].sizes, "long")(text)
 
 
 def word_bounds(texts: Ragged) -> tuple[Ragged, np.ndarray]:
