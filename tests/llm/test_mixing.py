@@ -62,7 +62,7 @@ def test_small_sources_are_pooled_not_dropped(spark):
 
 def test_topics_cut_across_languages(spark):
     languages, subjects = ([prose(seed, 15) for seed in seeds] for seeds in ((1, 2), (3, 4)))
-    rows = [(at, f"{languages[at % 2] * 3} {subjects[at // 2 % 2]} {prose(9 + at, 5)}", str(at % 2)) for at in range(80)]
+    rows = [(n, f"{languages[n % 2] * 3} {subjects[n // 2 % 2]} {prose(9 + n, 5)}", str(n % 2)) for n in range(80)]
     docs = documents(spark, rows, ", lang string")
     found = docs.select("doc_id", fit_topics(docs, topics=2).assign("text", "lang")).collect()
     assert {(at // 2 % 2, topic) for at, topic in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})

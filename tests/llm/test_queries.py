@@ -11,8 +11,8 @@ import corpus_pipeline
 from tests.llm.samples import documents, in_order, odd_rows
 from tests.llm.test_repeats import without_repeats
 from wayfold.llm import plain_sql, queries
-from wayfold.llm.corpus import store
 from wayfold.llm.pii_patterns import pattern_spans
+from wayfold.scratch import store
 
 STATED = {
     queries.nearest_vectors: plain_sql.NEAREST_VECTORS,
@@ -38,7 +38,7 @@ def test_equals_its_sql(spark, data_dir, sql, query):
 
 def test_repeated_substrings(spark, data_dir, sql):
     cut = without_repeats(sql("SELECT doc_id, text FROM documents").fetchall(), 200)
-    expected = [(at, size, size - len(kept), len(gone), hashlib.sha256(kept).hexdigest()) for at, size, gone, kept in cut]
+    expected = [(at, n, n - len(kept), len(gone), hashlib.sha256(kept).hexdigest()) for at, n, gone, kept in cut]
     assert in_order(queries.repeated_substrings(spark, data_dir)) == in_order(expected)
 
 

@@ -30,7 +30,7 @@ def test_round_trip_with_revisits(spark, tmp_path, as_if_large):
 
     records = resolve_revisits(read_archives(spark, str(folder))).collect()
     assert in_order((it.page_id, it.payload.decode()) for it in records) == in_order((at, t or "") for at, t in texts)
-    assert {(it.page_id, it.refers_to) for it in records if it.record_type == "revisit"} == {(7, 3), (None, 3), (10, -1)}
+    assert {it.page_id: it.refers_to for it in records if it.record_type == "revisit"} == {7: 3, None: 3, 10: -1}
     assert {"about:blank", "http://example.org/7%0D%0A%C3%BC"} < {it.url for it in records}
     for it in records:
         record = gzip.decompress((folder / it.file).read_bytes()[it.offset : it.offset + it.length])
@@ -52,11 +52,14 @@ def test_histories_of_a_hot_url_across_many_parts(spark, tmp_path):
         (at % 290 - 5, f"http://site{at % 7 * (at % 2)}.example/", str(at), start + timedelta(seconds=at * 37 % 50 / 4))
         for at in range(300)
     ]
-    write_archives(spark.createDataFrame(rows + rows[:3], f"{PAGES}, fetched_at timestamp_ntz"), str(tmp_path))
-    index = capture_histories(read_archives(spark, str(tmp_path)), part_rows=20, run_rows=16).orderBy("position").collect()
+    rows += rows[:3]
+    write_archives(spark.createDataFrame(rows, f"{PAGES}, fetched_at timestamp_ntz"), str(tmp_path))
+    index = capture_histories(read_archives(spark, str(tmp_path)), part_rows=20, run_rows=16)
+    index = index.orderBy("position").collect()
     assert [it.position for it in index] == list(range(303))
-    assert [(it.url, it.fetched_at, it.page_id) for it in index] == sorted((u, t, at) for at, u, _, t in rows + rows[:3])
-    assert [it.capture_number for it in index] == [n + 1 for k in Counter(it.url for it in index).values() for n in range(k)]
+    assert [(it.url, it.fetched_at, it.page_id) for it in index] == sorted((u, t, at) for at, u, _, t in rows)
+    lengths = Counter(it.url for it in index).values()
+    assert [it.capture_number for it in index] == [n + 1 for length in lengths for n in range(length)]
 
 
 def test_url_keys(spark):
@@ -65,7 +68,8 @@ def test_url_keys(spark):
         "http://example.com:80": "com,example)/",
         "http://me@m.example.com:8080/A/b.html?": "com,example,m:8080)/a/b.html",
     }
-    assert dict(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key("url")).collect()) == keys
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert dict(urls.select("url", url_key("url")).collect()) == keys
 
 
 @settings(max_examples=200)

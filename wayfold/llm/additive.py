@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, for yes-or-no labels.
 
 The log odds are a sum of lookup tables, one per feature and one per chosen pair of features. Shallow
-trees are boosted on one table after the other, round after round, so that features which tell the same
+trees are boosted on one table after the other, cycle after cycle, so that features which tell the same
 share the credit (Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise
 Interactions", KDD 2013).
 """
@@ -44,7 +44,7 @@ class AdditiveModel:
 
 
 def fit_additive_model(
-    rows: np.ndarray, labels: np.ndarray, pairs: int = 6, rounds: int = 40, bins: int = 64, pair_bins: int = 16
+    rows: np.ndarray, labels: np.ndarray, pairs: int = 6, cycles: int = 40, bins: int = 64, pair_bins: int = 16
 ) -> AdditiveModel:
     """Fit a table per feature, then tables for the ``pairs`` of features that best explain what is left.
 
@@ -59,14 +59,14 @@ def fit_additive_model(
 
     fine = [_edges(column, bins) for column in rows.T]
     singles = [_blank_term((feature,), fine) for feature, edges in enumerate(fine) if len(edges)]
-    _boost(singles, rows, labels, log_odds, rounds)
+    _boost(singles, rows, labels, log_odds, cycles)
 
     coarse = [_edges(column, pair_bins) for column in rows.T]
     varying = [feature for feature, edges in enumerate(coarse) if len(edges)]
     candidates = [_blank_term(pair, coarse) for pair in itertools.combinations(varying, 2)]
     slopes = _slopes(labels, log_odds)
     candidates.sort(key=lambda term: -_quadrant_tree(_histogram(term, term.cells(rows), slopes))[0])
-    _boost(candidates[:pairs], rows, labels, log_odds, rounds)
+    _boost(candidates[:pairs], rows, labels, log_odds, cycles)
     return AdditiveModel(intercept, (*singles, *candidates[:pairs]))
 
 
@@ -88,10 +88,10 @@ def _blank_term(features: tuple[int, ...], edges: Sequence[np.ndarray]) -> Term:
     return Term(features, own, np.zeros([len(borders) + 1 for borders in own]))
 
 
-def _boost(terms: Sequence[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, rounds: int) -> None:
+def _boost(terms: Sequence[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, cycles: int) -> None:
     """Add one small tree to each table in turn, and keep ``log_odds`` up to date."""
     cells = [term.cells(rows) for term in terms]
-    for _, (term, own) in itertools.product(range(rounds), zip(terms, cells)):
+    for _, (term, own) in itertools.product(range(cycles), zip(terms, cells)):
         histogram = _histogram(term, own, _slopes(labels, log_odds))
         tree = _interval_tree(histogram, depth=2) if term.table.ndim == 1 else _quadrant_tree(histogram)[1]
         term.table[...] += _SHRINKAGE * tree

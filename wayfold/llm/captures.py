@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import changes, running_total
 from wayfold.llm.batches import map_batches
-from wayfold.llm.corpus import among_about, store
+from wayfold.llm.corpus import among_about
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 
 _SAMPLES_PER_PART = 64
 _MAX_PARTS = 200_000

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.corpus import digest, look_up, merge_spans, or_empty, store
+from wayfold.llm.corpus import digest, look_up, merge_spans, or_empty
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 
 # A word of lower-cased text: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

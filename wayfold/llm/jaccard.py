@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import Ragged, mix
 from wayfold.llm.components import connected_components, relabel
-from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, nulls_last, store
+from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, nulls_last
 from wayfold.llm.counting import Counts, revisit_with_counts
 from wayfold.llm.words import shingle_sets
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 
 # The global orders: each sorts by a function of a shingle's number of texts, then by a hash of its own.
 _ORDERS = {

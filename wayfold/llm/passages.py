@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import Ragged, cartesian_subtrees, changes, mix, places, sliding_sum, with_places
 from wayfold.llm.batches import map_batches, map_stream
-from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, merge_spans, nulls_last, store
+from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, merge_spans, nulls_last
 from wayfold.llm.counting import Counts, revisit_with_counts
 from wayfold.llm.words import count_words, shingle_sets, text_shingles
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 
 _TILE_STARTS = 256
 _TRIAL_SOURCES = 16

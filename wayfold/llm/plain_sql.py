@@ -62,7 +62,9 @@ WITH RECURSIVE docs AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap
+    FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL
 ), links AS (
     SELECT a, b FROM common JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * overlap >= 75 * (x.n_shingles + y.n_shingles - overlap)

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import Ragged, cartesian_subtrees, changes, mix, places, sliding_min, with_places
 from wayfold.llm.batches import map_stream
-from wayfold.llm.corpus import DistinctTexts, digest, look_up, merge_spans, or_empty, store
+from wayfold.llm.corpus import DistinctTexts, digest, look_up, merge_spans, or_empty
 from wayfold.llm.counting import Counts, revisit_with_counts
 from wayfold.llm.suffixes import Site, longest_repeats, repeats_around
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 
 _SITES = (
     "anchor long, crowded boolean, copied boolean, text_id long, at int, "

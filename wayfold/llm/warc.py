@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import map_stream
-from wayfold.llm.corpus import look_up, nulls_last, or_empty, store
+from wayfold.llm.corpus import look_up, nulls_last, or_empty
 from wayfold.operators.sizing import splittable
+from wayfold.scratch import store
 from wayfold.sources import files
 
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -65,8 +66,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100,
     original = (F.when(revisits, F.col(name)).alias(f"original_{name}") for name in ("page_id", "url", "date"))
     records = look_up(captures, originals, digest=F.col("digest")).select("row.*", *original)
     files.make_folder(spark, folder)
-    manifest = map_stream(records, partial(_write_files, _uri(spark, folder), file_bytes), _MANIFEST, size=256)
-    manifest.write.parquet(f"{folder}/manifest")
+    write_files = partial(_write_files, files.arrow_uri(spark, folder), file_bytes)
+    map_stream(records, write_files, _MANIFEST, size=256).write.parquet(f"{folder}/manifest")
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -77,7 +78,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """
     manifest = spark.read.schema(_MANIFEST).parquet(files.escape_pattern(f"{folder}/manifest"))
     archives = manifest.repartitionByRange(max(manifest.count(), 1), "file").select("file", "bytes")
-    records = map_stream(archives, partial(_read_files, _uri(spark, folder), payloads), _RECORDS, size=256)
+    records = map_stream(archives, partial(_read_files, files.arrow_uri(spark, folder), payloads), _RECORDS, size=256)
     return records.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
 
@@ -92,10 +93,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(files.qualified(spark, folder), safe="/:@")
-
-
 def _capture_headers(page_id: int | None, url: str, date: str, digest: str) -> tuple[str, str, str]:
     """The record id, which follows from the capture alone, the target URI and the date."""
     record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id} {date} {digest} {url}")
