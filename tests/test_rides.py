@@ -5,6 +5,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame, track
@@ -45,3 +46,10 @@ def test_trips_that_only_start_together_are_never_paired(spark, trips):
     reach = rides._Reach(seconds=15, km=0.1)
     possible = rides._possible_pairs(reach.visits(in_blocks(frame(spark, rows))), reach, min_points=5, min_share=0.5)
     assert_same_rows(possible, [(f"{trip}", f"{trip ^ 1}") for trip in range(trips)])
+
+
+def test_the_pairs_of_many_copies_are_made_in_several_tasks(spark):
+    rows = [point for copy in range(1000) for point in track(f"{copy}", [(n, 1, 1) for n in range(5)])]
+    tasks = rides.shared_rides(frame(spark, rows)).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 1000 * 999 // 2 and max(sizes) < sum(sizes) / 2

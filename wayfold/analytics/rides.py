@@ -17,6 +17,7 @@ from wayfold.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _BOX = ["cube", "slot"]
+_COPIES_PER_SALT = 64
 
 
 def shared_rides(
@@ -44,7 +45,7 @@ def shared_rides(
         .join(trips, "trip")
         .where((matched >= min_points) & (matched >= min_share * F.col("points")))
     )
-    side = F.struct("kept_trip", "matched", "points")
+    side = F.struct("kept_trip", "matched", "points", "copies")
     mutual = (
         close.groupBy(F.least("trip", "other_trip"), F.greatest("trip", "other_trip"))
         .agg(F.min(side).alias("a"), F.max(side).alias("b"))
@@ -135,11 +136,22 @@ def _matched_points(visits: DataFrame, possible: DataFrame, trips: DataFrame, re
 
 
 def _name_pairs(pairs: DataFrame, trips: DataFrame) -> DataFrame:
-    """Expand pairs of kept trips to pairs of all their copies, with the lesser name first."""
-    names = trips.select("trip", "kept_trip")
+    """Expand pairs of kept trips to pairs of all their copies, with the lesser name first.
+
+    The pairs of a large group come from few rows, so those are spread over tasks by a salt, not by their size.
+    """
+
+    def salts(copies: str) -> Column:
+        return F.ceil(F.col(copies) / _COPIES_PER_SALT)
+
+    names, tasks = ["trip", "kept_trip"], int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = trips.select(*names, F.explode(F.sequence(F.lit(0), salts("copies") - 1)).alias("b_salt"))
+    same = (F.col("b.kept_trip") == F.col("b_kept_trip")) & (F.col("salt") == F.col("b_salt"))
     named = (
-        pairs.join(with_prefix(names, "a_", names.columns), F.col("a.kept_trip") == F.col("a_kept_trip"))
-        .join(with_prefix(names, "b_", names.columns), F.col("b.kept_trip") == F.col("b_kept_trip"))
+        pairs.join(with_prefix(trips.select(*names), "a_", names), F.col("a.kept_trip") == F.col("a_kept_trip"))
+        .withColumn("salt", F.pmod(F.xxhash64("a_trip"), salts("b.copies")))
+        .repartition(tasks, "b.kept_trip", "salt")
+        .join(with_prefix(salted, "b_", names), same)
         .where((F.col("a_kept_trip") != F.col("b_kept_trip")) | (F.col("a_trip") < F.col("b_trip")))
     )
     sides = [F.struct(F.col(f"{end}_trip").alias("trip"), f"{end}.matched", f"{end}.points") for end in "ab"]
