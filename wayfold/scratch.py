@@ -52,12 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, as a Parquet table: for large results, or those that are read column by column.
 
-    The table outlives any executor, so the shuffle files that led to it are released at once.
+    The table outlives any executor, so the shuffle files that led to it are released at once. It is in a
+    folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     with session_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
