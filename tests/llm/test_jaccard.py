@@ -4,8 +4,6 @@ import itertools
 import random
 import re
 
-import pytest
-
 from tests.llm.samples import documents, edited, in_order, odd_rows, prose
 from wayfold.llm.components import connected_components
 from wayfold.llm.jaccard import drop_near_duplicates, jaccard_join
