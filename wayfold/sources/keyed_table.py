@@ -106,7 +106,8 @@ class KeyedTable:
         self._writer(rows).parquet(self._path(entry))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.hint("rebalance").sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS, **_SMALL_PAGES)
+        # The hash lets the rows of one large key spread over several files.
+        return rows.orderBy(*self.keys, F.hash(*rows.columns)).write.options(**MARK_SUCCESS, **_SMALL_PAGES)
 
 
 def current_rows_sql(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
