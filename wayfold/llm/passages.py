@@ -129,14 +129,17 @@ def _tiles(rule: PassageRule, rows: pa.Table, counts_of: Counts) -> dict:
 def _compact_windows(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
     """Per hash function, the passages starting from ``first`` to ``last`` whose min-hash is at ``root``."""
     shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"]).values
-    found = []
+    tiles_of, found = shingles.owners(), []
     for seed in range(rule.hashes):
         hashes = mix(shingles.values.view(np.uint64), seed)
         root, start, end = cartesian_subtrees(shingles.holding(hashes), rule.width)
         first, last = np.maximum(start, root - rule.width + 1), np.minimum(root, end - rule.width)
+        # In periodic text the same min-hash recurs every few words. Its neighbouring windows become one.
+        opens = changes(hashes[root]) | changes(tiles_of[root]) | (first > np.roll(last, 1) + 1)
+        root, first, last = root[opens], first[opens], last[np.roll(opens, -1)]
         found.append(np.stack([hashes[root].view(np.int64), root, first, last])[:, counts[root] > 1])
     minhash, root, first, last = np.concatenate(found, axis=1)
-    tile = shingles.owners()[root]
+    tile = tiles_of[root]
     origin = shingles.offsets[tile]
     return {
         "minhash": minhash,
