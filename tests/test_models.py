@@ -67,7 +67,8 @@ def test_models_cope_with_a_handful_of_odd_trips(spark, awkward_dir):
     assert [row.position for row in sorted(models.predict_destination(spark, awkward_dir).collect())] == [1, 2, 3]
     assert all(0 <= row.forecast < math.inf for row in models.forecast_hourly_demand(spark, awkward_dir).collect())
     assert all(0 <= row.score < math.inf for row in models.unusual_routes(spark, awkward_dir).collect())
-    assert all(row.length_km > 0 for row in models.infer_street_network(spark, awkward_dir).collect())
+    unmatched, *streets = models.infer_street_network(spark, awkward_dir).orderBy("street_id").collect()
+    assert unmatched.street_id is None and all(row.length_km > 0 for row in streets)
 
 
 def test_destinations_beat_the_three_commonest(spark, data_dir):

@@ -6,13 +6,15 @@ all start together, each in a session of its own, and a test only waits for the
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.conftest import AS_IF_LARGE
 from tests.executions import plans_run
 from wayfold.queries import catalog, plain_sql
+from wayfold.scratch import new_folder
 from wayfold.session import session_settings
 
 QUERIES = catalog()
@@ -40,7 +42,14 @@ def empty_tables(spark, folder: str, name: str) -> None:
     assert len(QUERIES[name](spark, folder).collect()) == (3 if name == "trip_summary" else 0)
 
 
+def twice_into_one_output(spark, folder: str, name: str) -> None:
+    output = new_folder(spark, "output")
+    first, second = (rows_of(QUERIES[name](spark, folder, output=output)) for _ in range(2))
+    assert_same_rows(second, first)
+
+
 CHECKS = [
+    *((twice_into_one_output, name) for name, query in QUERIES.items() if "output" in signature(query).parameters),
     *((check, name) for check in (sample_tables, empty_tables) for name in QUERIES),
     *((edge_cases_as_if_large, name) for name in plain_sql.stated_queries()),
 ]
@@ -48,11 +57,11 @@ CHECKS = [
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir, awkward_dir, empty_dir):
-    folders = {sample_tables: data_dir, edge_cases_as_if_large: awkward_dir, empty_tables: empty_dir}
+    folders = {sample_tables: data_dir, empty_tables: empty_dir}
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {
-        (check, name): pool.submit(check, spark.newSession(), folders[check], name)
+        (check, name): pool.submit(check, spark.newSession(), folders.get(check, awkward_dir), name)
         for check, name in ((params["check"], params["name"]) for params in selected)
     }
     pool.shutdown(cancel_futures=True)
