@@ -64,6 +64,15 @@ def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     assert all(row.text == f"own{at} start{at}\nend{at}" and row.removed == [(2, 53, 0)] for at, row in result.items())
 
 
+def test_a_repeat_goes_whole_although_most_of_it_is_older_than_its_source(spark):
+    quoted, heads = prose(1, 90), [prose(10 + words, words) for words in (1, 3, 8, 20)]
+    sources = [f"{head} {quoted} {head}" for head in heads]
+    copies = [f"before{at} {source} after{at}" for at, source in enumerate(sources)]
+    result = remove_repeated_passages(documents(spark, list(enumerate([quoted, *sources, *copies]))))
+    kept = [quoted, *(f"{head} {head}" for head in heads), *(f"before{at} after{at}" for at in range(len(heads)))]
+    assert [row.text for row in result.orderBy("doc_id").collect()] == kept
+
+
 def test_odd_rows(spark, as_if_large):
     rows = [*odd_rows(), (9100, prose(902, 60))]
     result = remove_repeated_passages(documents(spark, rows)).collect()

@@ -53,7 +53,7 @@ def test_every_exact_passage_of_an_earlier_document_goes(spark, data_dir, sql):
         removed = {at for span in found[doc_id].removed for at in range(span.start, span.end)}
         left.update((doc_id, at) for at in range(len(words)) if at not in removed)
     assert all(found[doc_id].shares_passage for doc_id, _ in repeated)
-    assert len(repeated & left) < 0.005 * len(repeated)
+    assert repeated and not repeated & left
 
 
 def test_quality_on_held_out_labels(spark, data_dir, sql):

@@ -7,7 +7,8 @@ Language Model Memorization Evaluation", SIGMOD 2023). Each window is joined wit
 its min-hash. Where the intervals of enough hash functions overlap, the passages are verified.
 
 A passage that this leaves in place is then held against all earlier holders of its rarest shingles, so
-neither the luck of the hashes nor the choice of the earliest window lets a repeat through.
+neither the luck of the hashes nor the choice of the earliest window lets a repeat through. One that has
+lost only some of its words is looked up as a whole, so that nothing stays of an exact repeat.
 
 Only stretches whose shingles mostly occur in other texts take part. They are cut into overlapping tiles,
 so that no row grows with the length of a text.
@@ -29,13 +30,14 @@ from wayfold.llm.batches import map_batches, map_stream
 from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, merge_spans, nulls_last
 from wayfold.llm.counting import Counts, revisit_with_counts
 from wayfold.llm.words import count_words, shingle_sets, text_shingles
-from wayfold.operators.sizing import splittable
+from wayfold.operators.sizing import broadcast_if_small, splittable
 from wayfold.scratch import store
 
 _TILE_STARTS = 256
 _TRIAL_SOURCES = 16
 _TILES = "text_id long, age long, origin long, shingles array<long>, counts array<long>"
 _WINDOWS = "minhash long, tile long, age long, root int, first int, last int"
+_PASSAGES = "bag long, text_id long, age long, start long"
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """Cut out of each document what nearly repeats a document with a smaller id.
 
     Every removed word lies in a passage that matches an earlier one, and no such passage stays whole.
-    Repeats within a document stay.
+    Of a passage that is repeated exactly, every word goes. Repeats within a document stay.
 
     One row per input row: ``doc_id``, ``n_words``, the ``removed`` spans of words, each with the
     ``source_id`` of an earlier holder, ``is_source`` if text was cut elsewhere in its favour, and the
@@ -97,6 +99,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         intact = _with_intact_passages(intact, matches, rule)
         pairs = _holders_of_rare_shingles(intact, tiles, sources).join(intact, "tile")
         matches = matches.unionByName(_verify(pairs, tiles, "starts", partial(_spans_anywhere, rule)))
+    matches = matches.drop("tile").unionByName(_remnants_of_exact_repeats(tiles, matches, rule))
     return _cut(docs.select("doc_id", "text"), store(_cuts(texts, matches), "cuts"), rule)
 
 
@@ -167,24 +170,32 @@ def _colliding_tiles(tiles: DataFrame, rule: PassageRule) -> DataFrame:
     return agreed.groupBy("tile", "source").agg(F.collect_set("shift").alias("shifts"))
 
 
-def _with_intact_passages(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``tiles`` in which ``matches`` leave a passage whole, with those ``starts`` and their ``rare`` shingles."""
+def _with_spans(tiles: DataFrame, matches: DataFrame, how: str) -> DataFrame:
     removed = matches.groupBy("tile").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    columns = f"{_TILES}, tile long, starts array<int>, rare array<long>"
-    return store(map_batches(tiles.join(removed, "tile", "left"), partial(_intact, rule), columns, 128), "intact-tiles")
+    return tiles.join(removed, "tile", how)
 
 
-def _intact(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
-    """Of each whole passage, one more of its rarest shingles is taken than a match may lack."""
-    shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"])
+def _shingles_lost(rule: PassageRule, tiles: pa.RecordBatch, shingles: Ragged) -> np.ndarray:
+    """How many shingles of the passage from each place lie in the ``spans`` of its tile."""
     start, end = (field.to_numpy() for field in tiles["spans"].flatten().flatten())
     to_batch = (shingles.offsets[:-1] - tiles["origin"].to_numpy())[tiles["spans"].value_parent_indices()]
     gone = np.zeros(len(shingles.values), bool)
     gone[Ragged.ranges(start + to_batch, end - start - rule.shingle_words + 1).values] = True
+    return sliding_sum(gone, rule.width)
+
+
+def _with_intact_passages(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``tiles`` in which ``matches`` leave a passage whole, with those ``starts`` and their ``rare`` shingles."""
+    columns = f"{_TILES}, tile long, starts array<int>, rare array<long>"
+    return store(map_batches(_with_spans(tiles, matches, "left"), partial(_intact, rule), columns, 128), "intact-tiles")
+
 
+def _intact(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
+    """Of each whole passage, one more of its rarest shingles is taken than a match may lack."""
+    shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"])
     whole = _possible_starts(rule, counts)
-    whole = whole[sliding_sum(gone, rule.width)[whole] == 0]
-    is_start, is_rare = np.zeros((2, len(gone)), bool)
+    whole = whole[_shingles_lost(rule, tiles, shingles)[whole] == 0]
+    is_start, is_rare = np.zeros((2, len(shingles.values)), bool)
     if len(whole):
         passages = sliding_window_view(with_places(counts.values.view(np.uint64) << 32), rule.width)[whole]
         spare = rule.width - rule.overlap
@@ -218,6 +229,38 @@ def _postings(tiles: pa.RecordBatch) -> dict:
     }
 
 
+def _remnants_of_exact_repeats(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that ``matches`` remove only in part, although an earlier text has the very same shingles.
+
+    Each meets only the earliest holder of its bag of shingles, however many there are.
+    """
+    cut_tiles = _with_spans(tiles, matches, "inner")
+    remnants = store(map_batches(cut_tiles, partial(_shared_passages, rule, True), _PASSAGES, 128), "remnants")
+    holders = map_batches(tiles, partial(_shared_passages, rule, False), _PASSAGES, 128)
+    holders = holders.join(broadcast_if_small(remnants.select("bag")), "bag", "left_semi")
+    source = F.min("age").alias("source_id"), F.min_by("text_id", "age").alias("source_text")
+    earliest = holders.groupBy("bag").agg(*source)
+    repeated = remnants.join(splittable(earliest), "bag").where(F.col("source_id") < F.col("age"))
+    return store(repeated.withColumn("end", F.col("start") + rule.words).drop("bag", "age"), "passages")
+
+
+def _shared_passages(rule: PassageRule, partly_lost: bool, tiles: pa.RecordBatch) -> dict:
+    """The passages whose shingles all occur in other texts. The sum of their hashes stands for their ``bag``."""
+    shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"])
+    starts = _possible_starts(rule, counts)
+    starts = starts[sliding_sum(counts.values > 1, rule.width)[starts] == rule.width]
+    if partly_lost:
+        lost = _shingles_lost(rule, tiles, shingles)[starts]
+        starts = starts[(lost > 0) & (lost < rule.width)]
+    tile = shingles.owners()[starts]
+    return {
+        "bag": sliding_sum(shingles.values, rule.width)[starts],
+        "text_id": tiles["text_id"].take(tile),
+        "age": tiles["age"].take(tile),
+        "start": starts - shingles.offsets[tile] + tiles["origin"].to_numpy()[tile],
+    }
+
+
 def _verify(pairs: DataFrame, tiles: DataFrame, hint: str, find_spans: Callable) -> DataFrame:
     """The spans of words that ``find_spans`` gives for the shingles of each pair of tiles and its ``hint``."""
     sources = tiles.select(
