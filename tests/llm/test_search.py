@@ -42,6 +42,12 @@ def test_a_row_that_just_reaches_the_floor_through_a_weak_term_is_found():
     assert (rows.tolist(), scores.tolist()) == ([0], [10])
 
 
+def test_a_term_named_twice_weighs_the_sum():
+    index = InvertedIndex(Ragged(np.array([0, 1, 1, 0, 1]), np.array([0, 3, 5])), np.array([9, 1, 1, 9, 1]))
+    rows, scores = index.reaching(np.array([0, 1, 1]), np.array([1, 1, 1]), floor=13)
+    assert (rows.tolist(), scores.tolist()) == ([0], [13])
+
+
 def test_odd_embeddings(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0]), (2, []), (3, None), (4, [None]), (5, [math.nan]), (6, [-math.inf])]
     vectors = quantize(spark.createDataFrame([*rows, (7, [-1.0] * 5000)], "vec_id long, embedding array<float>"))

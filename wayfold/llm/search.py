@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import Ragged
+from wayfold.llm.arrays import Ragged, changes
 from wayfold.scratch import store
 
 _WAVE_GROWTH = 16
@@ -46,8 +46,9 @@ def top_k(
     """The ``k`` vectors of highest inner product with each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and the integer arrays ``terms`` and ``weights``. Weights may be negative,
-    and absent terms weigh 0, so vectors may be empty or differ in length. Scores must fit 64 bits. A task
-    holds ``shard_rows`` vectors and ``block_rows`` queries at a time.
+    and absent terms weigh 0, so vectors may be empty or differ in length. A term that a vector names twice
+    weighs the sum. Scores must fit 64 bits. A task holds ``shard_rows`` vectors and ``block_rows`` queries
+    at a time.
 
     Ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Rows with a null in
     any of the three columns take no part. A repeated vector is found as often as it comes, and a repeated
@@ -97,10 +98,13 @@ class InvertedIndex:
 
     def __init__(self, terms: Ragged, weights: np.ndarray):
         order = np.argsort(terms.values, kind="stable")
-        self._terms, starts = np.unique(terms.values[order], return_index=True)
-        rows = Ragged(terms.owners()[order], np.append(starts, len(order)))
-        self._postings = list(zip(rows, rows.holding(weights[order])))
-        self._extremes = np.stack([rows.reduce(weights[order], how) for how in (np.minimum, np.maximum)])
+        term, row = terms.values[order], terms.owners()[order]
+        distinct = np.flatnonzero(changes(term) | changes(row))
+        weights = np.add.reduceat(weights[order], distinct)
+        self._terms, starts = np.unique(term[distinct], return_index=True)
+        rows = Ragged(row[distinct], np.append(starts, len(distinct)))
+        self._postings = list(zip(rows, rows.holding(weights)))
+        self._extremes = np.stack([rows.reduce(weights, how) for how in (np.minimum, np.maximum)])
         self._size = len(terms)
 
     def reaching(self, terms: np.ndarray, weights: np.ndarray, floor: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,18 +121,24 @@ class InvertedIndex:
 
         scores = np.zeros(self._size, np.int64)
         for rows, values, weight in steps[:essential]:
-            np.add.at(scores, rows, values * weight)
+            scores[rows if len(rows) < self._size else slice(None)] += values * weight
         alive = np.flatnonzero(scores + outlook[essential] >= floor)
         scores = scores[alive]
         for (rows, values, weight), rest in zip(steps[essential:], outlook[essential + 1 :]):
             if not len(alive):
                 break
-            at = rows.searchsorted(alive)
-            scores += values.take(at, mode="clip") * weight * (rows.take(at, mode="clip") == alive)
+            scores += self._probe(rows, values, alive) * weight
             competitive = np.flatnonzero(scores >= floor - rest)
             alive, scores = alive[competitive], scores[competitive]
         return alive, scores
 
+    def _probe(self, rows: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A term's weight in the ``wanted`` rows. If every row has the term, there is nothing to search."""
+        if len(rows) == self._size:
+            return values[wanted]
+        at = rows.searchsorted(wanted)
+        return values.take(at, mode="clip") * (rows.take(at, mode="clip") == wanted)
+
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     index = InvertedIndex(Ragged.from_lists(shard["terms"]), Ragged.from_lists(shard["weights"]).values)
