@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tests.executions import plans_run
+from wayfold import settings
 from wayfold.analytics.quality import group_copies
 from wayfold.models import detours
+from wayfold.operators.trips import point_features
 from wayfold.queries import catalog, points, trips
 from wayfold.queries.inputs import place_index, track_points
 from wayfold.queries.recordings import parse_gpx_documents
@@ -82,6 +84,14 @@ def test_a_timeline_groups_only_the_trips_of_its_day(spark, data_dir):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(trip,", "".join(plans))
 
 
+@pytest.mark.parametrize("limit, join", [(1 << 26, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_point_table_reads_its_points_twice_and_joins_by_measured_size(spark, data_dir, limit, join):
+    with session_settings(spark, {settings.BROADCAST_BYTES: limit}), plans_run(spark) as plans:
+        point_features(track_points(spark, data_dir)).write.format("noop").mode("append").save()
+    assert len(re.findall(r"Location: .*/track_points\b", "".join(plans))) == 2
+    assert re.findall(r"\w+Join", plans[0]) == [join]
+
+
 @pytest.mark.parametrize(
     "name, table, scans",
     [

@@ -33,7 +33,7 @@ from wayfold.operators.reducers import (
     last_value,
     total,
 )
-from wayfold.operators.sizing import splittable
+from wayfold.operators.sizing import fits_broadcast, splittable
 from wayfold.scratch import materialize
 
 Scope = Literal["trip", "segment"]
@@ -218,11 +218,14 @@ def with_sequence(points: DataFrame) -> DataFrame:
 
 def with_trip_values(points: DataFrame, trips: DataFrame) -> DataFrame:
     """Inner-join one row per trip to its points, block by block, so that a long trip is no hot key."""
-    points = in_blocks(points)
-    per_block = points.select(*BLOCK_KEY).distinct().join(splittable(trips), "trip")
-    added = [name for name in trips.columns if name != "trip"]
-    # Spark overestimates a derived table, and would rather broadcast the points if their files are small.
-    return points.join(per_block.hint("merge"), list(BLOCK_KEY)).select(*points.columns, *added)
+    per_block = in_blocks(points).select(*BLOCK_KEY).distinct().join(splittable(trips), "trip")
+    return _join_blocks(points, per_block, broadcast=False)
+
+
+def with_block_values(points: DataFrame, per_block: DataFrame) -> DataFrame:
+    """Inner-join one row per block to its points. If those rows measure small enough, no point is shuffled."""
+    per_block = materialize(per_block)
+    return _join_blocks(points, per_block, broadcast=fits_broadcast(per_block))
 
 
 def fold_trips(
@@ -233,6 +236,7 @@ def fold_trips(
     leg_maxima: Mapping[str, Column] | None = None,
     leg_values: Mapping[str, Column] | None = None,
     skip_nulls: bool = False,
+    per_block: bool = False,
 ) -> DataFrame:
     """One row per trip, summing up its points and the legs between them in a single pass.
 
@@ -243,6 +247,7 @@ def fold_trips(
         leg_maxima: Greatest values of an expression over the legs.
         leg_values: Columns to work out once per leg, for the totals and maxima to use.
         skip_nulls: Link each known value to the known value before it, passing over nulls.
+        per_block: Repeat a trip's row for each of its blocks, with the ``BLOCK_KEY``, for ``with_block_values``.
     """
     leg_totals, leg_maxima, leg_values = leg_totals or {}, leg_maxima or {}, dict(leg_values or {})
     opening, carry = (first_known, _LAST_KNOWN) if skip_nulls else (first_value, _PREVIOUS)
@@ -268,6 +273,7 @@ def fold_trips(
         .groupBy(*BLOCK_KEY)
         .agg(*merge)
     )
+    blocks = pieces = materialize(pieces) if per_block else pieces
 
     # Between two consecutive pieces lies one leg that neither has counted.
     bridged = {name: F.col(name) + term for name, term in leg_terms.items()}
@@ -277,7 +283,8 @@ def fold_trips(
         linking = {f"previous_{name}": carry.from_earlier(f"_closing_{name}", window) for name in linked}
         ranked = pieces.withColumns(linking | {"_rank": F.row_number().over(window)})
         pieces = ranked.withColumns(leg_values).withColumns(bridged).groupBy(*level.keys).agg(*merge)
-    return pieces.select("trip", *results)
+    trips = pieces.select("trip", *results)
+    return blocks.select(*BLOCK_KEY).join(splittable(trips), "trip") if per_block else trips
 
 
 def collapse_runs(
@@ -324,6 +331,14 @@ def collapse_runs(
     return runs.where(F.col("points") > 1) if skip_single_points else runs
 
 
+def _join_blocks(points: DataFrame, per_block: DataFrame, broadcast: bool) -> DataFrame:
+    points = in_blocks(points)
+    added = [name for name in per_block.columns if name not in BLOCK_KEY]
+    # Spark overestimates a derived table, and would rather broadcast the points if their files are small.
+    hinted = per_block.hint("broadcast" if broadcast else "merge")
+    return points.join(hinted, list(BLOCK_KEY)).select(*points.columns, *added)
+
+
 def _summarise_blocks(points: DataFrame, columns: Sequence[str], *carries: _Carry) -> tuple[DataFrame, list[DataFrame]]:
     """The points without floods, and for each carry what leaves every block, from one pass that is kept."""
     points = in_blocks(points)

@@ -13,7 +13,7 @@ from wayfold.functions import clock
 from wayfold.functions.addresses import ADDRESS_FIELDS
 from wayfold.functions.geodesy import geodesic_km
 from wayfold.functions.numbers import average_speed, speed_kmh
-from wayfold.operators.blocks import Scope, fold_trips, with_previous, with_trip_values, without_blocks
+from wayfold.operators.blocks import BLOCK_KEY, Scope, fold_trips, with_block_values, with_previous
 from wayfold.operators.reducers import (
     Measure,
     count_where,
@@ -119,8 +119,11 @@ def trip_metrics(points: DataFrame) -> DataFrame:
     Pauses count as time, and the legs between segments as distance. The speed is worked out from the
     whole minutes, so that the three published figures agree with each other.
     """
-    measures = {"points": count_where(), **end_measures()}
-    trips = fold_trips(points, measures, linked=["latitude", "longitude"], leg_totals={"distance": leg_km()})
+    return _measured(points, {"points": count_where(), **end_measures()})
+
+
+def _measured(points: DataFrame, measures: Mapping[str, Measure], per_block: bool = False) -> DataFrame:
+    trips = fold_trips(points, measures, ["latitude", "longitude"], {"distance": leg_km()}, per_block=per_block)
     return with_duration_and_speed(trips)
 
 
@@ -153,9 +156,9 @@ def with_weekday_hour(points: DataFrame, time_zone: str | None = None) -> DataFr
 
 def point_features(enriched: DataFrame) -> DataFrame:
     """The point table: enriched points with their weekday and hour and their trip's metrics."""
-    metrics = trip_metrics(enriched).select("trip", *TRIP_VALUES)
-    features = with_weekday_hour(without_blocks(with_trip_values(enriched, metrics)))
-    return features.select(*enriched.columns, *FEATURES)
+    times = {name: end_measures()[name] for name in ("start_time", "end_time")}
+    metrics = _measured(enriched, times, per_block=True).select(*BLOCK_KEY, *TRIP_VALUES)
+    return with_weekday_hour(with_block_values(enriched, metrics)).select(*enriched.columns, *FEATURES)
 
 
 def trip_table(
