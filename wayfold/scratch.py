@@ -17,7 +17,7 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    Only a local session may go without one; it gets a temporary folder.
+    Only a local session may go without one; it gets a temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="wayfold-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,8 +60,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     with session_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -72,3 +72,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that this run has just made, under a name of its own."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
