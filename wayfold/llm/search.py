@@ -73,7 +73,7 @@ def top_k(
     done = 0
     while done < shards:
         last = min(max(done * _WAVE_GROWTH, 1), shards) - 1
-        floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
+        floors = best.where(F.col("rank") == k).selectExpr("query", "score AS floor", "vec_id AS floor_id")
         sides = (
             queries.join(floors, "query", "left").withColumn("shard", F.explode(F.sequence(F.lit(done), F.lit(last)))),
             vectors.where(F.col("shard").between(done, last)).withColumn(
@@ -143,17 +143,20 @@ class InvertedIndex:
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     index = InvertedIndex(Ragged.from_lists(shard["terms"]), Ragged.from_lists(shard["weights"]).values)
     ids, found = shard["vec_id"].to_numpy(), []
-    for query, query_id, floor, terms, weights in zip(
+    for query, query_id, floor, floor_id, terms, weights in zip(
         block["query"].to_pylist(),
         block["vec_id"].to_pylist(),
         block["floor"].fill_null(_NO_FLOOR).to_pylist(),
+        block["floor_id"].fill_null(0).to_pylist(),
         Ragged.from_lists(block["terms"]),
         Ragged.from_lists(block["weights"]),
     ):
         rows, scores = index.reaching(terms, weights, floor)
+        # A large group of copies ties with the floor in every shard. Only those that win the tie are merged.
+        wins = (scores > floor) | (ids[rows] < floor_id)
         if skip_own_id:
-            others = ids[rows] != query_id
-            rows, scores = rows[others], scores[others]
+            wins &= ids[rows] != query_id
+        rows, scores = rows[wins], scores[wins]
         best = np.lexsort((ids[rows], -scores))[:k]
         found += [(query, query_id, *hit) for hit in zip(ids[rows[best]], scores[best])]
     return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query", "query_id", "vec_id", "score"])
