@@ -1,6 +1,7 @@
 """Web archives by round trip, and their index against a plain sort."""
 
 import gzip
+import hashlib
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import in_order, prose
 from wayfold.llm.captures import capture_histories, merge_runs, url_key
-from wayfold.llm.warc import read_archives, resolve_revisits, write_archives
+from wayfold.llm.warc import read_archives, read_crawl, resolve_revisits, write_archives
 
 PAGES = "page_id long, url string, html string"
 # Made up for the test: a page that imitates the end of its record and the start of another.
@@ -81,3 +82,38 @@ def test_the_tree_of_losers_sorts(runs):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert resolve_revisits(capture_histories(read_archives(spark, str(tmp_path)))).collect() == []
+
+
+def crawled(kind: str, number: int, block: bytes, more: str = "") -> bytes:
+    """A made-up record in the manner of WARC 1.0 crawlers: other case, a folded header and a SHA-1 digest."""
+    head = (
+        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID:\r\n\t<urn:x:{number}>\r\n{more}"
+        f"WARC-Target-URI: <http://example.com/a b>\r\nWARC-Date: 2024-01-0{number}T00:00:00Z\r\n"
+        f"WARC-Payload-Digest: sha1:{'A' * 32}\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_the_archives_of_a_crawler_give_one_history(spark, tmp_path):
+    assert read_crawl(spark, str(tmp_path)).collect() == []
+    head, body = b"HTTP/1.1 200 OK\r\n\r\n", b"\xff\r\n\r\nbody"
+    archives = {
+        "b 1%.warc.gz": [crawled("request", 2, b"GET / HTTP/1.1"), crawled("response", 3, head + body)],
+        "a.warc.gz": [crawled("revisit", 4, head, "WARC-Refers-To: <urn:x:3>\r\n"), crawled("revisit", 5, head)],
+        "other.txt.gz": [b"no archive"],
+    }
+    for name, records in archives.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records)))
+    history = resolve_revisits(capture_histories(read_crawl(spark, str(tmp_path)))).orderBy("position").collect()
+    assert {row.url_key for row in history} == {"com,example)/a%20b"}
+    assert [(row.capture_number, row.record_type, row.payload, row.payload_digest) for row in history] == [
+        (1, "response", body, hashlib.sha256(body).hexdigest()),
+        (2, "revisit", body, hashlib.sha256(body).hexdigest()),
+        (3, "revisit", None, None),
+    ]
+
+
+def test_records_that_share_a_gzip_member_are_not_lost_in_silence(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(crawled("warcinfo", 1, b"") + crawled("response", 2, b"")))
+    with pytest.raises(PythonException, match="exactly one record"):
+        read_crawl(spark, str(tmp_path)).collect()

@@ -7,6 +7,7 @@ those count that the manifest names, which Spark commits. So a lost or repeated
 
 import hashlib
 import itertools
+import re
 import string
 import uuid
 import zlib
@@ -30,6 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
+_SHA256 = re.compile("sha256:([0-9a-f]{64})")
 _MANIFEST = "file string, records long, bytes long"
 _RECORDS = (
     "file string, offset long, length long, record_id string, record_type string, page_id long, url string, "
@@ -77,18 +79,31 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     no ``payload`` and no ``payload_bytes`` of its own. Without ``payloads``, no record has a ``payload``.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(files.escape_pattern(f"{folder}/manifest"))
-    archives = manifest.repartitionByRange(max(manifest.count(), 1), "file").select("file", "bytes")
-    records = map_stream(archives, partial(_read_files, files.arrow_uri(spark, folder), payloads), _RECORDS, size=256)
-    return records.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    return _read_listed(manifest, folder, payloads)
+
+
+def read_crawl(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Like ``read_archives``, for all ``*.warc.gz`` files that a crawler left in ``folder``, without a manifest.
+
+    Only responses and revisits give rows. A payload is what follows the HTTP head, as stored, and its digest
+    is its SHA-256 whatever the crawler used. An archive that isn't compressed record by record is an error.
+    """
+    listing = spark.read.load(files.escape_pattern(folder), "binaryFile", pathGlobFilter="*.warc.gz")
+    archives = listing.select(F.substring_index("path", "/", -1).alias("file"), F.col("length").alias("bytes"))
+    return _read_listed(archives, folder, payloads)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload of its response, and the response's page id as ``refers_to``."""
-    stored = F.struct("page_id", "payload_bytes", "payload").alias("original")
+    """Give each revisit the payload of its response, and the response's page id as ``refers_to``.
+
+    Both are null if the response isn't among the ``records``.
+    """
+    stored = F.struct("page_id", "payload_digest", "payload_bytes", "payload").alias("original")
     responses = records.where(F.col("record_type") == "response")
     originals = responses.select(F.col("record_id").alias("refers_to_record"), stored).distinct()
     revisits = records.where(F.col("record_type") == "revisit").join(splittable(originals), "refers_to_record", "left")
     inherited = {name: F.col("original")[name] for name in ("payload_bytes", "payload")}
+    inherited["payload_digest"] = F.coalesce("payload_digest", "original.payload_digest")
     resolved = revisits.withColumns(inherited).select(*records.columns, F.col("original.page_id").alias("refers_to"))
     return responses.unionByName(resolved, allowMissingColumns=True)
 
@@ -128,6 +143,13 @@ def _write_files(uri: str, file_bytes: int, rows: Iterable[tuple]) -> Iterator[t
         yield name, records, size
 
 
+def _read_listed(archives: DataFrame, folder: str, payloads: bool) -> DataFrame:
+    read_files = partial(_read_files, files.arrow_uri(archives.sparkSession, folder), payloads)
+    one_per_task = archives.repartitionByRange(max(archives.count(), 1), "file").select("file", "bytes")
+    records = map_stream(one_per_task, read_files, _RECORDS, size=256)
+    return records.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+
+
 def _members(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
     """The offset, length and content of each gzip member in the first ``size`` bytes."""
     offset, pending = 0, b""
@@ -144,20 +166,32 @@ def _members(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
         offset += length
 
 
-def _parse(record: bytes, with_payload: bool) -> tuple:
+def _split(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's headers by their names in lower case, and its block."""
     head, _, rest = record.partition(_BLANK_LINE)
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2]
-    digest, is_response = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"] == "response"
-    if is_response and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of record {headers['WARC-Record-ID']} doesn't match its digest.")
+    lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+    if lines[0] == "WARC/1.0" and "warc-target-uri" in headers:
+        headers["warc-target-uri"] = headers["warc-target-uri"].strip("<>")
+    size = int(headers["content-length"])
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError(f"The gzip member of {headers['warc-record-id']} doesn't hold exactly one record.")
+    return headers, rest[:size]
+
+
+def _capture(headers: dict[str, str], block: bytes, with_payload: bool) -> tuple:
+    payload, is_response = block.partition(_BLANK_LINE)[2], headers["warc-type"] == "response"
+    stated = _SHA256.fullmatch(headers.get("warc-payload-digest", ""))
+    digest = hashlib.sha256(payload).hexdigest() if is_response else stated and stated[1]
+    if stated and stated[1] != digest:
+        raise ValueError(f"The payload of record {headers['warc-record-id']} doesn't match its digest.")
     return (
-        headers["WARC-Record-ID"],
-        headers["WARC-Type"],
-        int(headers["WARC-Page-ID"]) if "WARC-Page-ID" in headers else None,
-        headers["WARC-Target-URI"],
-        headers["WARC-Date"],
-        headers.get("WARC-Refers-To"),
+        headers["warc-record-id"],
+        headers["warc-type"],
+        int(headers["warc-page-id"]) if "warc-page-id" in headers else None,
+        quote(headers["warc-target-uri"], safe=string.punctuation),
+        headers["warc-date"],
+        headers.get("warc-refers-to"),
         digest,
         len(payload) if is_response else None,
         payload if is_response and with_payload else None,
@@ -169,4 +203,6 @@ def _read_files(uri: str, payloads: bool, archives: Iterable[tuple]) -> Iterator
     for name, size in archives:
         with file_system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as stream:
             for offset, length, record in _members(stream, size):
-                yield name, offset, length, *_parse(record, payloads)
+                headers, block = _split(record)
+                if headers["warc-type"] in ("response", "revisit"):
+                    yield name, offset, length, *_capture(headers, block, payloads)
