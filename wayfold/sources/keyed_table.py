@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.frames import join_groups, keep_last, stack
-from wayfold.operators.sizing import key_filter
+from wayfold.operators.sizing import fits_broadcast, key_filter
 from wayfold.sources import files
 from wayfold.sources.layers import MARK_SUCCESS
 
@@ -111,24 +111,30 @@ class KeyedTable:
 
 
 def current_rows_sql(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
-    """A self-contained query for the rows of the ``KeyedTable`` in ``folder``; None before any write."""
+    """A self-contained query for the rows of the ``KeyedTable`` in ``folder``; None before any write.
+
+    Spark would judge the updated keys by the size of their rows, and shuffle the whole base to leave them out.
+    So the keys are measured here, once, and the query broadcasts them if they fit.
+    """
     base, updates = _current(spark, folder)
     names = ",".join(entry.name for entry in updates)
     paths = {"base": base, "logged": updates and f"{folder}/_log/{{{names}}}"}
     parts = {name: f"parquet.`{path}`" for name, path in paths.items() if path}
-    return _overlay(keys, **parts) if parts else None
+    few_keys = bool(updates) and fits_broadcast(spark.read.parquet(paths["logged"]).select(*keys).distinct())
+    return _overlay(keys, few_keys, **parts) if parts else None
 
 
-def _overlay(keys: Sequence[str], base: str | None = None, logged: str | None = None) -> str:
+def _overlay(keys: Sequence[str], few_keys: bool = False, base: str | None = None, logged: str | None = None) -> str:
     if not logged:
         return f"SELECT * FROM {base}"
     key_list = ", ".join(f"`{key}`" for key in keys)
     same_key = " AND ".join(f"kept.`{key}` <=> latest.`{key}`" for key in keys)
-    untouched = f"SELECT * FROM {base} AS kept LEFT ANTI JOIN latest ON {same_key} UNION ALL" if base else ""
+    hint = "/*+ BROADCAST(latest) */" if few_keys else ""
+    untouched = f"SELECT {hint} * FROM {base} AS kept LEFT ANTI JOIN latest ON {same_key} UNION ALL" if base else ""
     return f"""
         WITH latest AS (SELECT {key_list}, max(_update) AS _latest FROM {logged} GROUP BY {key_list})
         {untouched}
-        SELECT * EXCEPT (_removed, _update)
+        SELECT {hint} * EXCEPT (_removed, _update)
         FROM {logged} AS kept LEFT ANTI JOIN latest ON {same_key} AND _latest > _update
         WHERE NOT _removed
     """
