@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,20 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in ``folder``, or else the one that ``compute`` gives, stored there.
+
+    It outlives the application. Each attempt has a subfolder of its own, so a broken one is neither read nor removed.
+    """
+    attempts = (f"{folder}/{name}" for name in sorted(files.child_names(spark, folder)))
+    table = next((attempt for attempt in attempts if files.exists(spark, f"{attempt}/_FINISHED")), None)
+    if table is None:
+        table = run_folder(spark, folder, "attempt")
+        compute().write.parquet(table, compression="zstd")
+        files.write_note(spark, f"{table}/_FINISHED", "")
+    return spark.read.parquet(files.escape_pattern(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the ``with`` block. Lost partitions are recomputed."""
