@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.builders import frame, in_process_database, track
 from tests.compare import assert_same_rows
-from tests.executions import rows_scanned
+from tests.executions import plans_run, rows_scanned
 from wayfold import scratch, settings
 from wayfold.session import session_settings
 from wayfold.sources import geojson
@@ -67,6 +67,18 @@ def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):
     assert_same_rows(reopened.read("updated"), new)
 
 
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_an_updated_table_is_shuffled_only_if_its_changed_trips_are_too_many_to_broadcast(spark, tmp_path, limit):
+    kept, changed = track("kept", [(0, 1, 1)]), track("changed", [(n, 2, 2) for n in range(500)])
+    tables = CatalogTables(spark, str(tmp_path))
+    with session_settings(spark, {settings.BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        tables.replace("points", frame(spark, kept + changed[:1]))
+        tables.replace_trips("points", frame(spark, changed), frame(spark, changed))
+        with plans_run(spark) as plans:
+            assert_same_rows(tables.read("points"), kept + changed)
+    assert ("SortMergeJoin" in plans[0], "BroadcastHashJoin" in plans[0]) == (limit == 0, limit > 0)
+
+
 def test_the_session_chooses_where_tables_go(spark, tmp_path):
     assert isinstance(open_tables(spark, str(tmp_path)), CatalogTables)
     with session_settings(spark, {settings.JDBC_URL: in_process_database()}):
@@ -140,6 +152,14 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_pat
     assert scratch.new_folder(session, "job").startswith(f"{tmp_path}/job-")
 
 
+@pytest.mark.parametrize("rows", [[("a", 1)], []])
+def test_a_table_is_computed_once_and_a_broken_attempt_is_left_alone(spark, tmp_path, rows):
+    frame(spark, [("half", 0)], SCHEMA).write.parquet(f"{tmp_path}/run-1")
+    assert_same_rows(scratch.store_once(spark, str(tmp_path), lambda: frame(spark, rows, SCHEMA)), rows)
+    assert_same_rows(scratch.store_once(spark, str(tmp_path), pytest.fail), rows)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["run-1", "run-2"]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
