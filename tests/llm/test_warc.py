@@ -39,6 +39,21 @@ def test_round_trip_with_revisits(spark, tmp_path, as_if_large):
         assert it.payload_bytes == len(it.payload) and (it.payload in record) == (it.record_type == "response")
 
 
+@pytest.mark.parametrize(
+    "value, date",
+    [
+        ("timestamp '2023-11-05 01:30:00.25-05:00'", datetime(2023, 11, 5, 6, 30, 0, 250_000)),
+        ("'2023-11-05T08:30:00+02:00'", datetime(2023, 11, 5, 6, 30)),
+        ("'2023-03-12 02:30:00'", datetime(2023, 3, 12, 2, 30)),
+        ("'last week'", datetime(1970, 1, 1)),
+        ("array(2023)", datetime(1970, 1, 1)),
+    ],
+)
+def test_records_are_dated_in_utc_whatever_the_column_holds(spark, tmp_path, as_if_large, value, date):
+    write_archives(spark.createDataFrame([(1, "a", "")], PAGES).withColumn("fetched_at", F.expr(value)), str(tmp_path))
+    assert [row.fetched_at for row in read_archives(spark, str(tmp_path)).collect()] == [date]
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     write_archives(spark.createDataFrame([(1, "a", prose(1, 100))], PAGES), str(tmp_path))
     [archive] = tmp_path.glob("*.warc.gz")
@@ -113,6 +128,28 @@ def test_the_archives_of_a_crawler_give_one_history(spark, tmp_path):
     ]
 
 
+def test_a_crawl_is_read_from_all_its_folders(spark, tmp_path):
+    names = ["a.warc.gz", "segment=1/warc é/a.warc.gz", "two/a.warc.gz"]
+    for number, name in enumerate(names, 1):
+        archive = tmp_path / "my crawl" / name
+        archive.parent.mkdir(parents=True)
+        archive.write_bytes(gzip.compress(crawled("response", number, b"HTTP/1.1 200 OK\r\n\r\n" + name.encode())))
+    records = read_crawl(spark, f"{tmp_path}/my crawl/")
+    assert in_order(records.select("file", F.col("payload").cast("string"))) == list(zip(names, names))
+
+
+def test_a_chunked_response_has_the_payload_and_digest_of_a_plain_one(spark, tmp_path):
+    body = b"one\r\n0\r\n\r\nand two"
+    chunks = b"A;note=1\r\n%b\r\n7\r\n%b\r\n0\r\nExpires: never\r\n\r\n" % (body[:10], body[10:])
+    plain, chunked = (b"HTTP/1.1 200 OK\r\n%b\r\n" % line for line in (b"", b"transfer-encoding: Chunked\r\n"))
+    cut_off = chunks[:15]
+    payloads = {chunked + chunks: body, chunked + body: body, chunked + cut_off: cut_off, plain + chunks: chunks}
+    records = (crawled("response", number, block) for number, block in enumerate(payloads, 1))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = read_crawl(spark, str(tmp_path)).orderBy("offset").select("payload", "payload_digest").collect()
+    assert found == [(payload, hashlib.sha256(payload).hexdigest()) for payload in payloads.values()]
+
+
 def test_records_that_share_a_gzip_member_are_not_lost_in_silence(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(crawled("warcinfo", 1, b"") + crawled("response", 2, b"")))
     with pytest.raises(PythonException, match="exactly one record"):

@@ -17,7 +17,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import map_stream
@@ -27,11 +27,15 @@ from wayfold.scratch import store
 from wayfold.sources import files
 
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+_IN_UTC = {"timeZone": "UTC"}
+_AS_DATE = {"timestampFormat": _DATE_FORMAT, "timestampNTZFormat": _DATE_FORMAT, **_IN_UTC}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _SHA256 = re.compile("sha256:([0-9a-f]{64})")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\b")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _MANIFEST = "file string, records long, bytes long"
 _RECORDS = (
     "file string, offset long, length long, record_id string, record_type string, page_id long, url string, "
@@ -46,16 +50,16 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100,
     and the others are revisits of it. Rows that tie for the least id, such as repeated rows, are all
     responses, and a null id comes last. Null html is empty, and payloads of any length are stored whole.
 
-    A record is dated by the column ``fetched_at``, in UTC, or else 1970. A null URL is ``about:blank``, and
+    A record is dated in UTC by the column ``fetched_at``: a timestamp, its text, or seconds since 1970. A time
+    without a zone is taken as UTC, and a missing or unreadable one as 1970. A null URL is ``about:blank``, and
     characters that a header can't hold are percent-encoded. No pages give an empty manifest.
     """
     spark = pages.sparkSession
-    fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
-    fetched_at = F.coalesce(fetched_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(0)
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce("url", F.lit("about:blank")).alias("url"),
-        F.to_csv(F.struct(fetched_at), {"timestampNTZFormat": _DATE_FORMAT}).alias("date"),
+        _record_date(fetched_at).alias("date"),
         F.sha2(or_empty("html"), 256).alias("digest"),
         or_empty("html").cast("binary").alias("payload"),
     )
@@ -83,13 +87,16 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 
 def read_crawl(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """Like ``read_archives``, for all ``*.warc.gz`` files that a crawler left in ``folder``, without a manifest.
+    """Like ``read_archives``, for all ``*.warc.gz`` files that a crawler left at any depth below ``folder``.
 
-    Only responses and revisits give rows. A payload is what follows the HTTP head, as stored, and its digest
-    is its SHA-256 whatever the crawler used. An archive that isn't compressed record by record is an error.
+    Only responses and revisits give rows. A payload is the HTTP body, joined if it came in well-formed chunks
+    but not decompressed, and its digest is its SHA-256 whatever the crawler used. An archive that isn't
+    compressed record by record is an error.
     """
-    listing = spark.read.load(files.escape_pattern(folder), "binaryFile", pathGlobFilter="*.warc.gz")
-    archives = listing.select(F.substring_index("path", "/", -1).alias("file"), F.col("length").alias("bytes"))
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = reader.load(files.escape_pattern(folder), "binaryFile")
+    below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
+    archives = listing.select(below_folder.alias("file"), F.col("length").alias("bytes"))
     return _read_listed(archives, folder, payloads)
 
 
@@ -108,6 +115,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _record_date(fetched_at: Column) -> Column:
+    """Unlike a cast, the way through JSON takes any type, ignores the session's time zone and never fails."""
+    spelled = F.to_json(F.struct(fetched_at.alias("time")), _AS_DATE)
+    instant = F.coalesce(F.from_json(spelled, "time timestamp", _IN_UTC)["time"], F.timestamp_seconds(F.lit(0)))
+    return F.to_csv(F.struct(instant), _AS_DATE)
+
+
 def _capture_headers(page_id: int | None, url: str, date: str, digest: str) -> tuple[str, str, str]:
     """The record id, which follows from the capture alone, the target URI and the date."""
     record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id} {date} {digest} {url}")
@@ -179,11 +193,27 @@ def _split(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:size]
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked HTTP body. Anything else stays, as some crawlers join chunks but keep the header."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        end = line.end() + int(line[1], 16)
+        if end == line.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[line.end() : end])
+        at = end + 2
+    return body
+
+
 def _capture(headers: dict[str, str], block: bytes, with_payload: bool) -> tuple:
-    payload, is_response = block.partition(_BLANK_LINE)[2], headers["warc-type"] == "response"
+    head, _, body = block.partition(_BLANK_LINE)
+    payload, is_response = _joined_chunks(body) if _CHUNKED.search(head) else body, headers["warc-type"] == "response"
     stated = _SHA256.fullmatch(headers.get("warc-payload-digest", ""))
     digest = hashlib.sha256(payload).hexdigest() if is_response else stated and stated[1]
-    if stated and stated[1] != digest:
+    # Crawlers differ in whether they digest a chunked body before or after joining it.
+    if stated and stated[1] != digest and stated[1] != hashlib.sha256(body).hexdigest():
         raise ValueError(f"The payload of record {headers['warc-record-id']} doesn't match its digest.")
     return (
         headers["warc-record-id"],
