@@ -7,6 +7,7 @@ read in full, and no documents in means no documents out.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wayfold.llm.mixing import balanced_mixture
 from wayfold.llm.pii import fit_pii_finder
 from wayfold.llm.quality import fit_quality_classifier
 from wayfold.llm.queries import read_table
-from wayfold.scratch import store
+from wayfold.scratch import store, store_once
 from wayfold.session import build_session
 
 
@@ -60,11 +61,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each stage's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, storing each stage's result in the shared folder.
+
+    In a ``workspace`` the results outlive the application, and a run that was stopped goes on with its first
+    unfinished stage. Finished stages are taken as they are, so changed tables need a new workspace.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = store_once(spark, f"{workspace}/{name}", compute) if workspace else store(compute(), name)
     return docs
 
 
@@ -72,5 +78,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--workspace", help="a shared folder that keeps each stage's result, to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.workspace).write.parquet(arguments.output)

@@ -6,6 +6,7 @@ import zlib
 
 import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.llm.samples import documents, in_order, odd_rows
@@ -112,3 +113,24 @@ def test_the_pipeline_over_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, data_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_goes_on_with_its_first_unfinished_stage(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def longer(spark, docs, data_dir):
+        calls.append("longer")
+        return docs.where("n_chars > 1000")
+
+    def fails_once(spark, docs, data_dir):
+        calls.append("fails_once")
+        return docs if calls.count("fails_once") > 1 else docs.where("assert_true(n_chars < 0) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("longer", longer), ("fails_once", fails_once)])
+    workspace = str(tmp_path / "work [1]")
+    with pytest.raises(SparkRuntimeException, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data_dir, workspace)
+    expected = in_order(queries.read_table(spark, data_dir, "documents").where("n_chars > 1000"))
+    for _ in range(2):
+        assert in_order(corpus_pipeline.run(spark, data_dir, workspace)) == expected
+    assert calls == ["longer", "fails_once", "fails_once"]
