@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, in_order, odd_rows, prose
+from wayfold import settings
 from wayfold.llm.mixing import MISSING, OTHER, balanced_mixture, calibrate, rake
 from wayfold.llm.topics import fit_topics
+from wayfold.session import session_settings
 
 MORE = ", source string, lang string, subject string, n long"
 DIMENSIONS = ("source", "lang", "subject")
@@ -60,6 +62,27 @@ def test_small_sources_are_pooled_not_dropped(spark):
     assert cells["source"].nunique() == 3 and cells["rate"].min() > 0
 
 
+@pytest.mark.parametrize("limits", [{}, {settings.BROADCAST_BYTES: 0}], ids=["small", "large"])
+def test_every_source_of_a_long_tail_meets_its_own_target(spark, limits):
+    sizes = [1_000_000] * 300 + [250_000] * 1000
+    docs = documents(spark, [(at, str(at), f"site{at}", "en", "x", n) for at, n in enumerate(sizes)], MORE)
+    with session_settings(spark, limits):
+        drawn = fit(docs).draw(docs).orderBy("row.doc_id").collect()
+    assert [row.rate for row in drawn] == pytest.approx([0.34375] * 300 + [0.6875] * 1000)
+
+
+def test_a_large_table_of_cells_gets_the_rates_of_a_small_one(spark):
+    sizes = {"a": (900, 310), "b": (600, 190), None: (300, 100), "scarce": (3, 1), "wordless": (0, 0)}
+    rows = [(0, "", source, lang, "x", n) for source, pair in sizes.items() for lang, n in zip(("en", "de"), pair)]
+    docs = documents(spark, [*rows, (0, "", "a", "en", "unwanted", 50)], MORE)
+    targets = {"subject": {"x": 1, "absent": 1}}
+    small = fit(docs, targets=targets).cells
+    with session_settings(spark, {settings.BROADCAST_BYTES: 0}):
+        large = fit(docs, targets=targets).cells
+    assert {0, 1} < set(small["rate"]) and large.drop(columns="rate").equals(small.drop(columns="rate"))
+    assert list(large["rate"]) == pytest.approx(list(small["rate"]), abs=1e-9)
+
+
 def test_topics_cut_across_languages(spark):
     languages, subjects = ([prose(seed, 15) for seed in seeds] for seeds in ((1, 2), (3, 4)))
     rows = [(n, f"{languages[n % 2] * 3} {subjects[n // 2 % 2]} {prose(9 + n, 5)}", str(n % 2)) for n in range(80)]

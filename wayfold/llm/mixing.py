@@ -11,31 +11,45 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.topics import fit_topics
 from wayfold.llm.words import count_words
+from wayfold.operators.sizing import broadcast_if_small, fits_broadcast, splittable
 from wayfold.scratch import store
 
 MISSING = "(missing)"
 OTHER = "(other)"
 
-_MAX_CELLS = 1_000_000
+_SWEEPS = 500
+_TOLERANCE = 1e-10
+# A goal out of reach would raise its cells' wishes for ever, so they stop at this multiple of the highest rate.
+_MAX_WISH = 1e6
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The rate at which to draw each of the ``cells``, a table with the dimensions, ``tokens`` and ``rate``."""
+    """The ``rates`` at which to draw the cells, a table with the dimensions, ``tokens`` and ``rate``.
+
+    In a dimension that has ``named`` values, all others count as ``OTHER``.
+    """
 
     dimensions: Mapping[str, Column]
     tokens: Column
-    targets: Mapping[str, Mapping[str, float]]
-    cells: pd.DataFrame
+    named: Mapping[str, Sequence[str]]
+    rates: DataFrame
+
+    @property
+    def cells(self) -> pd.DataFrame:
+        """All ``rates`` in local memory, for inspection."""
+        return self.rates.orderBy(*self.dimensions).toArrow().to_pandas()
 
     def expected_shares(self, dimension: str) -> dict[str, float]:
         """The shares that the rates lead to. They are the targets, unless the corpus can't supply those."""
-        drawn = (self.cells["tokens"] * self.cells["rate"]).groupby(self.cells[dimension]).sum()
+        sums = self.rates.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("rate")))
+        drawn = pd.Series(dict(sums.collect()), dtype=float)
         return (drawn / drawn.sum()).to_dict()
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -45,10 +59,8 @@ class Mixture:
         row depends only on ``seed``, ``doc_id`` and ``text``, so repeated rows and repeated runs agree.
         """
         names = list(self.dimensions)
-        schema = ", ".join([*(f"`{name}` string" for name in names), "rate double"])
-        rates = docs.sparkSession.createDataFrame(self.cells[[*names, "rate"]].to_numpy(object).tolist(), schema)
-        rows = _pool(_describe(docs, self.dimensions, self.tokens, F.struct("*").alias("row")), self.targets)
-        rated = rows.join(F.broadcast(rates), names, "left").fillna({"rate": 0.0})
+        rows = _pool(_describe(docs, self.dimensions, self.tokens, F.struct("*").alias("row")), self.named)
+        rated = rows.join(broadcast_if_small(self.rates.drop("tokens")), names, "left").fillna({"rate": 0.0})
         luck = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 40)) / (1 << 40)
         return rated.select("row", *names, "tokens", "rate", F.floor(F.col("rate") + luck).alias("copies"))
 
@@ -66,14 +78,14 @@ def calibrate(
     size: float = 0.5,
     max_rate: float = 1.0,
     temperature: float = 2.0,
-    max_values: int = 256,
+    max_values: int | None = None,
 ) -> Mixture:
     """Find rates that draw ``size`` times the corpus's ``tokens``, in the shares that ``targets`` gives.
 
     ``targets`` maps a dimension to weights for its values, as text. Null is the value ``MISSING``. Unnamed
     values together are ``OTHER``, which weighs 0 unless it is named. A dimension without targets has its own
-    shares flattened to the power ``1 / temperature``, with all but its ``max_values`` largest as ``OTHER``.
-    So the table of cells is bounded by the targets, however many sources there are.
+    shares flattened to the power ``1 / temperature``: every value gets a target, however many there are.
+    Only if ``max_values`` is given do all but that many largest share one target, as ``OTHER``.
 
     No rate exceeds ``max_rate``; a value with too few tokens gives all it has and falls short. Targets for
     absent values go to the others in proportion. Null or negative token counts are 0, and such documents
@@ -81,19 +93,20 @@ def calibrate(
     """
     described = _describe(docs, dimensions, tokens)
     totals = store(described.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
-    given = targets or {}
-    targets = {name: given.get(name) or _flattened(totals, name, temperature, max_values) for name in dimensions}
-    pooled = _pool(totals, targets).groupBy(*dimensions).agg(F.sum("tokens").alias("tokens"))
-    cells = pooled.orderBy(*dimensions).limit(_MAX_CELLS + 1).toArrow().to_pandas()
-    if len(cells) > _MAX_CELLS:
-        raise ValueError(f"The targets make more than {_MAX_CELLS} cells. Name fewer values or dimensions.")
-
-    margins = []
-    for name, weights in targets.items():
-        codes, values = pd.factorize(cells[name])
-        margins.append((codes, np.array([weights.get(value, 0.0) for value in values], float)))
-    rates = rake(cells["tokens"].to_numpy(float), margins, size, max_rate)
-    return Mixture(dimensions, tokens, targets, cells.assign(rate=rates))
+    named, weights = {}, {}
+    for name in dimensions:
+        if given := (targets or {}).get(name):
+            named[name] = list(given)
+            rows = [(value, float(weight)) for value, weight in given.items()]
+            weights[name] = docs.sparkSession.createDataFrame(rows, f"`{name}` string, _weight double")
+            continue
+        weights[name] = totals.groupBy(name).agg(F.pow(F.sum("tokens"), 1 / temperature).alias("_weight"))
+        if max_values is not None:
+            named[name] = [row[0] for row in weights[name].orderBy(F.desc("_weight"), name).take(max_values)]
+            weights[name] = _pooled_sums(weights[name], {name: named[name]}, "_weight")
+    cells = store(_pooled_sums(totals, named, "tokens"), "cells") if named else totals
+    rake_cells = _rake_in_memory if fits_broadcast(cells) else rake_table
+    return Mixture(dimensions, tokens, named, rake_cells(cells, weights, size, max_rate))
 
 
 def balanced_mixture(docs: DataFrame, **options) -> Mixture:
@@ -107,8 +120,8 @@ def rake(
     margins: Sequence[tuple[np.ndarray, np.ndarray]],
     size: float,
     max_rate: float,
-    sweeps: int = 500,
-    tolerance: float = 1e-10,
+    sweeps: int = _SWEEPS,
+    tolerance: float = _TOLERANCE,
 ) -> np.ndarray:
     """The rate of each cell. A margin gives each cell's value as a number, and the weight of each value."""
     goals = []
@@ -122,28 +135,75 @@ def rake(
         for (codes, _), goal in zip(margins, goals):
             drawn = np.bincount(codes, tokens * np.minimum(wishes, max_rate), len(goal))
             factors = np.divide(goal, drawn, out=np.zeros_like(goal), where=drawn > 0)
-            # A goal out of reach would raise its cells' wishes for ever.
-            wishes = np.minimum(wishes * factors[codes], 1e6 * max_rate)
+            wishes = np.minimum(wishes * factors[codes], _MAX_WISH * max_rate)
         if np.abs(np.minimum(wishes, max_rate) - before).max(initial=0) < tolerance:
             break
     return np.minimum(wishes, max_rate)
 
 
+def rake_table(
+    cells: DataFrame,
+    weights: Mapping[str, DataFrame],
+    size: float,
+    max_rate: float,
+    sweeps: int = _SWEEPS,
+    tolerance: float = _TOLERANCE,
+) -> DataFrame:
+    """``cells`` with the ``rate`` that ``rake`` gives them, for a table of any size.
+
+    ``weights`` has a table for each dimension, with its values and their ``_weight``.
+    """
+    budget = size * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    goals = {name: _goals(cells, name, weighted, budget) for name, weighted in weights.items()}
+    # A dimension has a factor for each goal, so measuring the goals settles the joins of all sweeps.
+    for_join = {name: F.broadcast if fits_broadcast(goal) else splittable for name, goal in goals.items()}
+    rate = F.least("_wish", F.lit(float(max_rate)))
+    factor = F.when(F.col("_drawn") > 0, F.col("_goal") / F.col("_drawn")).otherwise(0.0)
+    scaled = F.least(F.col("_wish") * F.col("_factor"), F.lit(_MAX_WISH * max_rate))
+
+    raked = cells.withColumn("_wish", F.lit(float(size)))
+    for _ in range(sweeps):
+        raked = raked.withColumn("_before", rate)
+        for name, goal in goals.items():
+            drawn = raked.groupBy(name).agg(F.sum(F.col("tokens") * rate).alias("_drawn"))
+            factors = store(drawn.join(goal, name).select(name, factor.alias("_factor")), "factors")
+            raked = raked.join(for_join[name](factors), name).withColumn("_wish", scaled).drop("_factor")
+        moved = F.abs(rate - F.col("_before")) >= tolerance
+        raked = store(raked.select(*cells.columns, "_wish", moved.alias("_moved")), "wishes")
+        if raked.where("_moved").isEmpty():
+            break
+    return raked.select(*cells.columns, rate.alias("rate"))
+
+
+def _goals(cells: DataFrame, name: str, weights: DataFrame, budget: float) -> DataFrame:
+    """Each value's part of the ``budget``, shared out by weight among the values that have tokens."""
+    supply = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).join(weights, name, "left")
+    weight = F.coalesce(F.when(F.col("tokens") > 0, F.col("_weight")), F.lit(0.0))
+    total = supply.agg(F.sum(weight)).first()[0] or 1
+    return store(supply.select(name, (budget * weight / total).alias("_goal")), "goals")
+
+
+def _rake_in_memory(cells: DataFrame, weights: Mapping[str, DataFrame], size: float, max_rate: float) -> DataFrame:
+    """What ``rake_table`` gives, without its jobs for every sweep, for ``cells`` that measure small."""
+    table, margins = cells.toArrow().sort_by([(name, "ascending") for name in weights]), []
+    for name, weighted in weights.items():
+        codes, values = pd.factorize(table[name].to_pandas())
+        weight = weighted.toArrow().to_pandas().set_index(name)["_weight"]
+        margins.append((codes, weight.reindex(values, fill_value=0.0).to_numpy(float)))
+    rates = rake(table["tokens"].to_numpy().astype(float), margins, size, max_rate)
+    return store(cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(rates))), "rates")
+
+
 def _describe(docs: DataFrame, dimensions: Mapping[str, Column], tokens: Column, *more: Column) -> DataFrame:
     labels = (F.coalesce(value.cast("string"), F.lit(MISSING)).alias(name) for name, value in dimensions.items())
     return docs.select(*more, *labels, F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"))
 
 
-def _pool(rows: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def _pool(rows: DataFrame, named: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.withColumns(
-        {name: F.when(F.col(name).isin(list(named)), F.col(name)).otherwise(OTHER) for name, named in targets.items()}
+        {name: F.when(F.col(name).isin(list(values)), F.col(name)).otherwise(OTHER) for name, values in named.items()}
     )
 
 
-def _flattened(totals: DataFrame, name: str, temperature: float, max_values: int) -> dict[str, float]:
-    """Each value's tokens to the power ``1 / temperature``, and the sum of that over the smaller values."""
-    weights = totals.groupBy(name).agg(F.pow(F.sum("tokens"), 1 / temperature).alias("weight"))
-    largest = dict(weights.orderBy(F.desc("weight"), name).limit(max_values).collect())
-    if len(largest) < max_values:
-        return largest
-    return dict(_pool(weights, {name: largest}).groupBy(name).agg(F.sum("weight")).collect())
+def _pooled_sums(rows: DataFrame, named: Mapping[str, Sequence[str]], amount: str) -> DataFrame:
+    return _pool(rows, named).groupBy(*rows.drop(amount).columns).agg(F.sum(amount).alias(amount))
