@@ -26,6 +26,23 @@ def repeated_starts(rows, rule: PassageRule) -> dict[int, set[int]]:
     return found
 
 
+def repeated_words(texts: list[str], rule: PassageRule) -> dict[int, set[int]]:
+    """Per text, the words from the first to the last common shingle of each match with an earlier one."""
+    holders, bags, found = defaultdict(set), {}, defaultdict(set)
+    for doc_id, words in enumerate(map(str.split, texts)):
+        shingles = list(map(" ".join, zip(*(words[at:] for at in range(rule.shingle_words)))))
+        for start in range(len(shingles) - rule.width + 1):
+            bag = bags[doc_id, start] = Counter(shingles[start : start + rule.width])
+            for other in set().union(*map(holders.__getitem__, bag)):
+                overlap = (bag & bags[other]).total() if other[0] < doc_id else 0
+                if overlap >= rule.threshold * (2 * rule.width - overlap):
+                    common = [at for at in range(start, start + rule.width) if shingles[at] in bags[other]]
+                    found[doc_id].update(range(common[0], common[-1] + rule.shingle_words))
+            for shingle in bag:
+                holders[shingle].add((doc_id, start))
+    return found
+
+
 @pytest.mark.parametrize("min_width", [1, 6])
 def test_subtrees_equal_those_of_a_recursive_build(min_width):
     values = np.random.default_rng(0).integers(0, 9, 200).astype(np.uint64) << 32
@@ -73,6 +90,20 @@ def test_a_repeat_goes_whole_although_most_of_it_is_older_than_its_source(spark)
     assert [row.text for row in result.orderBy("doc_id").collect()] == kept
 
 
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(collisions=8)])
+def test_the_fringe_of_a_near_repeat_goes_too(spark, rule):
+    texts = []
+    for seed in range(0, 18, 3):
+        quoted, near, far = prose(seed, 70), prose(seed + 1, 3), prose(seed + 2, 7)
+        texts += [quoted, *(f"{far} {word} {near} {quoted} {near} {word} {far}" for word in ("one", "other"))]
+    texts += [edited(prose(50, 340), seed, 6) for seed in range(5)]
+    expected = repeated_words(texts, rule)
+    result = remove_repeated_passages(documents(spark, list(enumerate(texts))), rule).orderBy("doc_id").collect()
+    assert [row.text for row in result[2:18:3]] == [""] * 6
+    for row in result:
+        assert expected[row.doc_id] <= {at for span in row.removed for at in range(span.start, span.end)}
+
+
 def test_odd_rows(spark, as_if_large):
     rows = [*odd_rows(), (9100, prose(902, 60))]
     result = remove_repeated_passages(documents(spark, rows)).collect()

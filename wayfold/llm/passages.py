@@ -6,9 +6,9 @@ them, so a text has few windows (Peng, Wang and Deng, "Near-Duplicate Sequence S
 Language Model Memorization Evaluation", SIGMOD 2023). Each window is joined with the earliest that has
 its min-hash. Where the intervals of enough hash functions overlap, the passages are verified.
 
-A passage that this leaves in place is then held against all earlier holders of its rarest shingles, so
-neither the luck of the hashes nor the choice of the earliest window lets a repeat through. One that has
-lost only some of its words is looked up as a whole, so that nothing stays of an exact repeat.
+A passage that has lost only some of its words is then looked up as a whole, which settles exact repeats.
+Every passage that could still lose a word is held against all earlier holders of its rarest shingles, so
+neither the luck of the hashes nor the choice of the earliest window lets any part of a repeat through.
 
 Only stretches whose shingles mostly occur in other texts take part. They are cut into overlapping tiles,
 so that no row grows with the length of a text.
@@ -37,7 +37,7 @@ _TILE_STARTS = 256
 _TRIAL_SOURCES = 16
 _TILES = "text_id long, age long, origin long, shingles array<long>, counts array<long>"
 _WINDOWS = "minhash long, tile long, age long, root int, first int, last int"
-_PASSAGES = "bag long, text_id long, age long, start long"
+_PASSAGES = "bag long, tile long, text_id long, age long, start long"
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ class PassageRule:
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out of each document what nearly repeats a document with a smaller id.
 
-    Every removed word lies in a passage that matches an earlier one, and no such passage stays whole.
-    Of a passage that is repeated exactly, every word goes. Repeats within a document stay.
+    Every removed word lies in a passage that matches an earlier one. Of each such passage, every word goes
+    from the first to the last shingle that the two have in common. Repeats within a document stay.
 
     One row per input row: ``doc_id``, ``n_words``, the ``removed`` spans of words, each with the
     ``source_id`` of an earlier holder, ``is_source`` if text was cut elsewhere in its favour, and the
@@ -94,12 +94,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     colliding = _colliding_tiles(tiles, rule).join(tiles, "tile")
     matches = _verify(colliding, tiles, "shifts", partial(_spans_in_line, rule))
-    intact, trial = tiles, among_about(_TRIAL_SOURCES, "count", "source_age")
+    matches = matches.unionByName(_remnants_of_exact_repeats(tiles, matches, rule))
+    unsettled, trial = tiles, among_about(_TRIAL_SOURCES, "count", "source_age")
     for sources in (trial, ~trial):
-        intact = _with_intact_passages(intact, matches, rule)
-        pairs = _holders_of_rare_shingles(intact, tiles, sources).join(intact, "tile")
+        unsettled = _with_unsettled_passages(unsettled, matches, rule)
+        pairs = _holders_of_rare_shingles(unsettled, tiles, sources).join(unsettled, "tile")
         matches = matches.unionByName(_verify(pairs, tiles, "starts", partial(_spans_anywhere, rule)))
-    matches = matches.drop("tile").unionByName(_remnants_of_exact_repeats(tiles, matches, rule))
     return _cut(docs.select("doc_id", "text"), store(_cuts(texts, matches), "cuts"), rule)
 
 
@@ -184,31 +184,67 @@ def _shingles_lost(rule: PassageRule, tiles: pa.RecordBatch, shingles: Ragged) -
     return sliding_sum(gone, rule.width)
 
 
-def _with_intact_passages(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``tiles`` in which ``matches`` leave a passage whole, with those ``starts`` and their ``rare`` shingles."""
+def _words_at_stake(rule: PassageRule, tiles: pa.RecordBatch, counts: Ragged, starts: np.ndarray) -> np.ndarray:
+    """Per passage at ``starts``, flags for the words that are left between its first and last shared shingle."""
+    overhang = (rule.shingle_words - 1) * np.arange(len(tiles) + 1)
+    offsets = counts.offsets + overhang
+    start, end = (field.to_numpy() for field in tiles["spans"].flatten().flatten())
+    to_batch = (offsets[:-1] - tiles["origin"].to_numpy())[tiles["spans"].value_parent_indices()]
+    left = np.ones(offsets[-1], bool)
+    left[Ragged.ranges(start + to_batch, end - start).values] = False
+    first, last = _ends(sliding_window_view(counts.values > 1, rule.width)[starts])
+    word = np.arange(rule.words)
+    inside = (word >= first) & (word < last + rule.shingle_words)
+    return inside & sliding_window_view(left, rule.words)[starts + overhang[counts.owners()[starts]]]
+
+
+def _ends(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the first and of the last flag in each row, as columns."""
+    return flags.argmax(axis=1)[:, None], flags.shape[1] - 1 - flags[:, ::-1].argmax(axis=1)[:, None]
+
+
+def _rare_places(rule: PassageRule, counts: np.ndarray, starts: np.ndarray, at_stake: np.ndarray) -> np.ndarray:
+    """Per passage, shingles of which a match must have one in order to take a word ``at_stake``.
+
+    Three sets would do: one more of the rarest shingles than a match may lack, those from the first such word
+    on, and those up to the last. The one with the fewest holders is taken, so that the fringe of a common
+    passage doesn't meet all its holders.
+    """
+    passages = sliding_window_view(with_places(counts.view(np.uint64) << 32), rule.width)[starts]
+    spare, place, (first, last) = rule.width - rule.overlap, np.arange(rule.width), _ends(at_stake)
+    rarest = passages <= np.partition(passages, spare, axis=1)[:, spare, None]
+    choices = np.stack([rarest, place + rule.shingle_words > first, place <= last])
+    others = sliding_window_view(counts - 1, rule.width)[starts]
+    cheapest = np.argmin([others.sum(axis=1, where=choice) for choice in choices], axis=0)
+    return places(passages[choices[cheapest, np.arange(len(starts))]])
+
+
+def _with_unsettled_passages(tiles: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``tiles`` with passages that could lose more than ``matches``, their ``starts`` and ``rare`` shingles."""
     columns = f"{_TILES}, tile long, starts array<int>, rare array<long>"
-    return store(map_batches(_with_spans(tiles, matches, "left"), partial(_intact, rule), columns, 128), "intact-tiles")
+    unsettled = map_batches(_with_spans(tiles, matches, "left"), partial(_unsettled, rule), columns, 128)
+    return store(unsettled, "unsettled-tiles")
 
 
-def _intact(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
-    """Of each whole passage, one more of its rarest shingles is taken than a match may lack."""
+def _unsettled(rule: PassageRule, tiles: pa.RecordBatch) -> dict:
     shingles, counts = Ragged.from_lists(tiles["shingles"]), Ragged.from_lists(tiles["counts"])
-    whole = _possible_starts(rule, counts)
-    whole = whole[_shingles_lost(rule, tiles, shingles)[whole] == 0]
+    found = _possible_starts(rule, counts)
+    found = found[_shingles_lost(rule, tiles, shingles)[found] < rule.width]
     is_start, is_rare = np.zeros((2, len(shingles.values)), bool)
-    if len(whole):
-        passages = sliding_window_view(with_places(counts.values.view(np.uint64) << 32), rule.width)[whole]
-        spare = rule.width - rule.overlap
-        is_start[whole] = is_rare[places(np.partition(passages, spare, axis=1)[:, : spare + 1])] = True
+    if len(found):
+        at_stake = _words_at_stake(rule, tiles, counts, found)
+        can_lose = at_stake.any(axis=1)
+        found, at_stake = found[can_lose], at_stake[can_lose]
+        is_start[found] = is_rare[_rare_places(rule, counts.values, found, at_stake)] = True
     starts = shingles.holding(shingles.positions()).keep(is_start)
     rare, _ = shingles.keep(is_rare & (counts.values > 1)).tally()
     columns = dict(zip(tiles.schema.names, tiles.columns)) | {"starts": starts.to_lists(), "rare": rare.to_lists()}
     return {name: column.filter(starts.sizes > 0) for name, column in columns.items()}
 
 
-def _holders_of_rare_shingles(intact: DataFrame, tiles: DataFrame, sources: Column) -> DataFrame:
-    """Pair the ``intact`` tiles with the earlier ``sources`` that could match one of their passages."""
-    probes = intact.select("tile", "age", F.explode("rare").alias("shingle"))
+def _holders_of_rare_shingles(unsettled: DataFrame, tiles: DataFrame, sources: Column) -> DataFrame:
+    """Pair the ``unsettled`` tiles with the earlier ``sources`` that could match one of their passages."""
+    probes = unsettled.select("tile", "age", F.explode("rare").alias("shingle"))
     postings = map_batches(tiles, _postings, "shingle long, count long, source long, source_age long", 128)
     met = probes.join(postings.where(sources), "shingle").where(F.col("source_age") < F.col("age"))
     return met.select("tile", "source").distinct()
@@ -255,6 +291,7 @@ def _shared_passages(rule: PassageRule, partly_lost: bool, tiles: pa.RecordBatch
     tile = shingles.owners()[starts]
     return {
         "bag": sliding_sum(shingles.values, rule.width)[starts],
+        "tile": tiles["tile"].take(tile),
         "text_id": tiles["text_id"].take(tile),
         "age": tiles["age"].take(tile),
         "start": starts - shingles.offsets[tile] + tiles["origin"].to_numpy()[tile],
