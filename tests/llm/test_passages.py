@@ -8,6 +8,7 @@ import pytest
 from tests.llm.samples import documents, edited, odd_rows, prose
 from wayfold.llm.arrays import Ragged, cartesian_subtrees
 from wayfold.llm.passages import PassageRule, remove_repeated_passages
+from wayfold.llm.queries import near_duplicate_passages
 
 
 def repeated_starts(rows, rule: PassageRule) -> dict[int, set[int]]:
@@ -104,6 +105,14 @@ def test_the_fringe_of_a_near_repeat_goes_too(spark, rule):
         assert expected[row.doc_id] <= {at for span in row.removed for at in range(span.start, span.end)}
 
 
+def test_a_class_holds_all_linked_documents_and_their_copies(spark, tmp_path):
+    p, q, r, s = (prose(seed, 60) for seed in range(4))
+    texts = [p, q, f"{p} {q}", r, f"{r} {s}", f"{r} {s}", f"{s} end", prose(8, 60), prose(8, 60), "short", "short"]
+    documents(spark, list(enumerate(texts, 1))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = near_duplicate_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.class_id for row in result] == [1, 1, 1, 4, 4, 4, 4, 8, 8, 10, 11]
+
+
 def test_odd_rows(spark, as_if_large):
     rows = [*odd_rows(), (9100, prose(902, 60))]
     result = remove_repeated_passages(documents(spark, rows)).collect()

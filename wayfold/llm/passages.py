@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import Ragged, cartesian_subtrees, changes, mix, places, sliding_sum, with_places
 from wayfold.llm.batches import map_batches, map_stream
+from wayfold.llm.components import connected_components
 from wayfold.llm.corpus import DistinctTexts, among_about, digest, look_up, merge_spans, nulls_last
 from wayfold.llm.counting import Counts, revisit_with_counts
 from wayfold.llm.words import count_words, shingle_sets, text_shingles
@@ -77,7 +78,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     One row per input row: ``doc_id``, ``n_words``, the ``removed`` spans of words, each with the
     ``source_id`` of an earlier holder, ``is_source`` if text was cut elsewhere in its favour, and the
-    remaining ``text``.
+    remaining ``text``. ``class_id`` is the least id among the documents that it is linked with, directly or
+    through others, by a verified match or as a copy.
 
     Null, empty and short texts are returned as they are. Texts count in full, however long. Rows with the
     same id, repeated rows among them, take nothing from each other, and a null id comes after all others.
@@ -360,6 +362,14 @@ def _covered_words(rule: PassageRule, starts: np.ndarray, common: np.ndarray) ->
     return [(found[0], found[-1] + rule.shingle_words) for found in shared]
 
 
+def _classes(texts: DistinctTexts, matches: DataFrame) -> DataFrame:
+    """For each text in ``matches``, the least document id of its connected component as ``class_id``."""
+    links = store(matches.select(F.col("text_id").alias("a"), F.col("source_text").alias("b")).distinct(), "links")
+    members = connected_components(links).withColumnRenamed("node", "text_id")
+    least = members.join(texts.rows, "text_id").groupBy("component").agg(F.min("first_doc").alias("class_id"))
+    return members.join(splittable(least), "component").select("text_id", "class_id")
+
+
 def _cuts(texts: DistinctTexts, matches: DataFrame) -> DataFrame:
     """A row for each text that loses spans, lends them or has copies."""
     spans = merge_spans(matches, "text_id", [F.min("source_id").alias("source_id")]).groupBy("text_id")
@@ -367,7 +377,8 @@ def _cuts(texts: DistinctTexts, matches: DataFrame) -> DataFrame:
     lenders = matches.select(F.col("source_text").alias("text_id"), F.lit(True).alias("lends")).distinct()
     joined = texts.rows.join(spans, "text_id", "left").join(lenders, "text_id", "left")
     involved = joined.where(F.col("spans").isNotNull() | F.col("lends") | (F.col("copies") > 1))
-    return involved.select("digest", "first_doc", "last_doc", "spans", "lends")
+    classed = involved.join(_classes(texts, matches), "text_id", "left")
+    return classed.select("digest", "first_doc", "last_doc", "spans", "lends", "class_id")
 
 
 def _cut(docs: DataFrame, cuts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -377,7 +388,8 @@ def _cut(docs: DataFrame, cuts: DataFrame, rule: PassageRule) -> DataFrame:
     is_source = ~is_copy & F.coalesce("lends", has_passage & (F.col("last_doc") > age), F.lit(False))
     whole = F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first_doc").alias("source_id"))
     removed = F.when(is_copy, F.array(whole)).otherwise(F.coalesce("spans", F.array()))
-    marked = marked.select("row.*", "n_words", removed.alias("removed"), is_source.alias("is_source"))
+    class_id = F.coalesce("class_id", F.when(has_passage, F.col("first_doc")), "row.doc_id").alias("class_id")
+    marked = marked.select("row.*", "n_words", removed.alias("removed"), is_source.alias("is_source"), class_id)
 
     def remaining(words: Column) -> Column:
         starts, ends = F.array_prepend("removed.end", 0), F.array_append("removed.start", F.col("n_words"))
@@ -387,4 +399,4 @@ def _cut(docs: DataFrame, cuts: DataFrame, rule: PassageRule) -> DataFrame:
     # The one-element array has the text split once, not once per span.
     cut = F.transform(F.array(F.regexp_extract_all("text", F.lit(r"(?:^\s*)?\S+\s*"), 0)), remaining)[0]
     text = F.when(F.size("removed") > 0, cut).otherwise(F.col("text"))
-    return marked.select("doc_id", "n_words", "removed", "is_source", text.alias("text"))
+    return marked.select("doc_id", "n_words", "removed", "is_source", text.alias("text"), "class_id")

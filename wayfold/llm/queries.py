@@ -44,13 +44,13 @@ def calibrated_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words that nearly repeat an earlier document.
 
-    ``class_id`` is the earliest document that it lost a passage to, or else itself. ``shares_passage``
-    holds both for a document that lost a passage and for the one that kept it.
+    ``class_id`` is the earliest document that a chain of verified matches links it with, or else itself.
+    ``shares_passage`` holds both for a document that lost a passage and for the one that kept it.
     """
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
-        F.coalesce(F.array_min("removed.source_id"), "doc_id").alias("class_id"),
+        "class_id",
         (F.col("is_source") | (F.size("removed") > 0)).alias("shares_passage"),
         "n_words",
         _covered("removed").alias("n_removed"),
