@@ -48,3 +48,16 @@ def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
         scans = (node for node in _items(record.planGraph(run.executionId()).allNodes()) if "parquet" in node.name())
         counters = (it for scan in scans for it in _items(scan.metrics()) if it.name() == "number of output rows")
         rows += [int(values.get(counter.accumulatorId(), "0").replace(",", "")) for counter in counters]
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the rows that each shuffle wrote."""
+    rows, last_id = [], _last_id(spark)
+    yield rows
+    record = spark._jsparkSession.sharedState().statusStore()
+    for run in _executions_after(spark, last_id):
+        values = {pair._1(): pair._2() for pair in _items(record.executionMetrics(run.executionId()).toSeq())}
+        shuffles = (it for it in _items(record.planGraph(run.executionId()).allNodes()) if it.name() == "Exchange")
+        counters = (it for node in shuffles for it in _items(node.metrics()) if it.name() == "shuffle records written")
+        rows += [int(values.get(counter.accumulatorId(), "0").replace(",", "")) for counter in counters]

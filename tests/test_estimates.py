@@ -10,6 +10,7 @@ import pytest
 from tests import brute_force
 from tests.builders import frame, table_rows, track
 from tests.compare import assert_same_rows, stated_rows
+from tests.executions import rows_shuffled
 from wayfold.analytics import routes, sampling, sketches
 from wayfold.operators.trips import trip_ends
 from wayfold.queries import jobs, maps, reports
@@ -106,6 +107,16 @@ def test_partners_barely_closer_than_the_crowd_are_all_found_without_pairing_the
     assert routes._pairs_in_reach(rarest, rarest, 0.7).count() == 2 * pairs
 
 
+def test_dissimilar_trips_on_the_same_few_streets_are_not_shuffled_pair_by_pair(spark, as_if_large):
+    chooser, trips = random.Random(1), 1500
+    ways = [chooser.sample(range(40), 12) for _ in range(trips - 1)]
+    ways.append([*ways[0][1:], 40])
+    rows = [row for n, way in enumerate(ways) for row in track(f"{n}", [(None, (y + 0.5) / 200, 1) for y in way])]
+    with rows_shuffled(spark) as shuffled:
+        assert_finds_similar_trips(routes.similar_routes(frame(spark, rows)), rows)
+    assert trips < sum(shuffled) < 500 * trips
+
+
 def test_a_sample_is_a_tenth_of_each_hour_with_all_its_points(spark, folder, tmp_path):
     trips = brute_force.by_trip(table_rows(folder, "track_points"))
     hours = {trip: next((point.time.hour for point in points if point.time), None) for trip, points in trips.items()}

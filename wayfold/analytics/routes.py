@@ -11,7 +11,7 @@ from wayfold.functions.fingerprints import fingerprint
 from wayfold.functions.grid import cell_columns, cell_from_id, cell_id
 from wayfold.operators.blocks import POINT_KEY, concatenate, with_running_total, with_trip_values
 from wayfold.operators.frames import stack, with_prefix
-from wayfold.operators.sizing import splittable
+from wayfold.operators.sizing import shuffles_sized_for, splittable
 from wayfold.scratch import materialize
 
 _MIN_HASHES = 64
@@ -19,6 +19,8 @@ _MIN_HASHES = 64
 # and narrow ones find it where there is little traffic.
 _BANDS = {2: 8, 3: 12, 4: 16, 6: 16, 8: 12}
 _ESTIMATE_SLACK = 0.15
+_MASKS = tuple(f"mask_{word}" for word in range(4))
+_HOLDERS_PER_ROW = 8192
 
 
 def popular_routes(points: DataFrame, cells_per_degree: int = 100, min_cells: int = 3, min_trips: int = 2) -> DataFrame:
@@ -54,41 +56,69 @@ def similar_routes(
 
     Similarity is the Jaccard index of two trips' cells, and is reported exactly. Most trips find a partner
     among two members drawn from each of their MinHash buckets. The others are held against every trip
-    that shares one of their rarest cells, which misses nothing.
+    that shares one of their rarest cells, which misses nothing. Bit masks of the footprints rule out nearly
+    all dissimilar pairs where they arise, so only promising ones are shuffled and compared cell by cell.
     """
-    cells = materialize(footprints(points, cells_per_degree))
+    with shuffles_sized_for(points):
+        cells = materialize(footprints(points, cells_per_degree))
+        trips = materialize(_describe_trips(cells, min_cells))
+
+        outlines = trips.select("id", "size", *_MASKS)
+        likely = _with_both(_bucket_pairs(trips), outlines, "id").where(_jaccard(_most_shared()) >= min_similarity)
+        agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
+        partners = _similar(likely, trips, "id", min_similarity)
+        partners = partners.where(agreeing >= (min_similarity - _ESTIMATE_SLACK) * _MIN_HASHES)
+        both_ways = F.stack(F.lit(2), "trip", "other_trip", "other_trip", "trip").alias("trip", "other_trip")
+        drawn = materialize(_best_partners(partners.select(both_ways, "similarity")))
+
+        rarest = materialize(_rarest_cells(cells, min_similarity, min_cells))
+        searched = _pairs_in_reach(rarest.join(drawn, "trip", "left_anti"), rarest, min_similarity)
+        return stack(drawn, materialize(_best_partners(_similar(searched, trips, "trip", min_similarity))))
+
+
+def _describe_trips(cells: DataFrame, min_cells: int) -> DataFrame:
+    """One row per trip with enough cells: an ``id``, its ``cells``, their ``size``, masks and MinHash ``signature``."""
     signature = F.array(*(F.min(F.hash(F.lit(seed), "cell")) for seed in range(_MIN_HASHES)))
-    sized = cells.groupBy("trip").agg(F.count("*").alias("size"), signature.alias("signature"))
-    trips = materialize(sized.where(F.col("size") >= min_cells).withColumn("id", F.monotonically_increasing_id()))
-
-    agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    likely = (
-        _bucket_pairs(trips)
-        .join(trips, "id")
-        .join(with_prefix(trips, "other_", trips.columns), "other_id")
-        .where((smaller / larger >= min_similarity) & (agreeing >= (min_similarity - _ESTIMATE_SLACK) * _MIN_HASHES))
-    )
-    both_ways = F.stack(F.lit(2), "trip", "other_trip", "other_trip", "trip").alias("trip", "other_trip")
-    drawn = materialize(_similar(likely, cells, min_similarity).select(both_ways, "similarity"))
+    described = {"size": F.count("*"), "cells": F.collect_list("cell"), "signature": signature, **_masks()}
+    # A partial signature is far larger than the few cells that it stands for, so the cells are shuffled instead.
+    trips = cells.repartition("trip").groupBy("trip").agg(*(value.alias(name) for name, value in described.items()))
+    return trips.where(F.col("size") >= min_cells).withColumn("id", F.monotonically_increasing_id())
+
+
+def _masks() -> dict[str, Column]:
+    """Aggregates of 64 bits each, among which every ``cell`` flips one bit."""
+    word = F.pmod(F.xxhash64("cell"), F.lit(len(_MASKS)))
+    bit = F.expr("shiftleft(1L, pmod(hash(cell), 64))")
+    return {name: F.bit_xor(F.when(word == number, bit).otherwise(0)) for number, name in enumerate(_MASKS)}
+
+
+def _most_shared() -> Column:
+    """No two trips share more cells than this: each bit in which their masks differ takes a cell that one lacks."""
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _MASKS)
+    return F.least("size", "other_size", F.shiftright(F.col("size") + F.col("other_size") - differing, 1))
 
-    rarest = materialize(_rarest_cells(cells, min_similarity, min_cells))
-    searched = _pairs_in_reach(rarest.join(drawn, "trip", "left_anti"), rarest, min_similarity)
-    return stack(drawn, _similar(searched, cells, min_similarity)).groupBy("trip").agg(
-        F.min_by("other_trip", F.struct(-F.col("similarity"), "other_trip")).alias("similar_trip"),
-        F.max("similarity").alias("similarity"),
-    )
 
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
-def _similar(pairs: DataFrame, cells: DataFrame, min_similarity: float) -> DataFrame:
+
+def _with_both(pairs: DataFrame, trips: DataFrame, key: str) -> DataFrame:
+    """The columns of ``trips`` for both sides of the ``pairs`` of ``key`` and ``other_<key>``."""
+    others, other_key = with_prefix(trips, "other_", trips.columns), f"other_{key}"
+    return pairs.select(key, other_key).join(trips, key).join(others, other_key)
+
+
+def _similar(pairs: DataFrame, trips: DataFrame, key: str, min_similarity: float) -> DataFrame:
     """The ``pairs`` that are similar enough, with their exact ``similarity``."""
-    shared = F.count("*")
-    return (
-        pairs.join(cells, "trip")
-        .join(with_prefix(cells, "other_", ["trip"]), ["other_trip", "cell"])
-        .groupBy("trip", "other_trip", "size", "other_size")
-        .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+    shared = F.array_size(F.array_intersect("cells", "other_cells"))
+    compared = _with_both(pairs, trips.where(F.col("trip").isNotNull()), key)
+    return compared.withColumn("similarity", _jaccard(shared)).where(F.col("similarity") >= min_similarity)
+
+
+def _best_partners(similar: DataFrame) -> DataFrame:
+    return similar.groupBy("trip").agg(
+        F.min_by("other_trip", F.struct(-F.col("similarity"), "other_trip")).alias("similar_trip"),
+        F.max("similarity").alias("similarity"),
     )
 
 
@@ -99,6 +129,8 @@ def _rarest_cells(cells: DataFrame, min_similarity: float, min_cells: int) -> Da
     ranked = cells.join(splittable(traffic), "cell").select(
         "trip",
         "cell",
+        "traffic",
+        *(mask.over(footprint).alias(name) for name, mask in _masks().items()),
         F.count("*").over(footprint).alias("size"),
         F.row_number().over(footprint.orderBy(F.desc("traffic"), "cell")).alias("left"),
     )
@@ -108,23 +140,22 @@ def _rarest_cells(cells: DataFrame, min_similarity: float, min_cells: int) -> Da
 def _pairs_in_reach(seekers: DataFrame, rarest: DataFrame, min_similarity: float) -> DataFrame:
     """Pair ``seekers`` with the trips that share a rare cell and have enough cells left to be similar.
 
-    The trips of a cell are first reduced to their different sizes and places, so a crowd that a seeker
-    can't match is never paired with it.
+    The trips of a cell are first bundled by their sizes and places, so a crowd that a seeker can't match
+    is never paired with it. The other bundles are sifted by their masks within the join's own tasks.
     """
-
-    def suffices(shared: Column) -> Column:
-        return shared / (F.col("size") + F.col("other_size") - shared) >= min_similarity
-
-    others, kind = with_prefix(rarest, "other_", ["trip", "size", "left"]), ["cell", "other_size", "other_left"]
+    others = with_prefix(rarest, "other_", ["trip", "size", "left", *_MASKS])
+    part = F.pmod(F.xxhash64("other_trip"), F.ceil(F.col("traffic") / _HOLDERS_PER_ROW)).alias("part")
+    holders = F.collect_list(F.struct(*(f"other_{name}" for name in ("trip", *_MASKS)))).alias("holders")
+    bundles = others.groupBy("cell", "other_size", "other_left", part).agg(holders)
     left = F.least("left", "other_left")
     return (
-        seekers.join(splittable(others.select(*kind).distinct()), "cell")
-        .where(suffices(left))
-        .join(others, kind)
-        .where(F.col("trip") != F.col("other_trip"))
+        seekers.join(bundles, "cell")
+        .where(_jaccard(left) >= min_similarity)
+        .select("trip", "size", "other_size", left.alias("left"), *_MASKS, F.inline("holders"))
+        .where((_jaccard(_most_shared()) >= min_similarity) & (F.col("trip") != F.col("other_trip")))
         .groupBy("trip", "other_trip", "size", "other_size")
-        .agg((F.count("*") + F.min(left) - 1).alias("at_most"))
-        .where(suffices(F.col("at_most")))
+        .agg((F.count("*") + F.min("left") - 1).alias("at_most"))
+        .where(_jaccard(F.col("at_most")) >= min_similarity)
     )
 
 

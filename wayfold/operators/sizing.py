@@ -1,6 +1,9 @@
 """Choices of join and partitioning that depend on how large a table or a key turns out to be."""
 
+import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,34 @@ from pyspark.sql import functions as F
 from wayfold import settings
 from wayfold.operators.frames import join_groups
 from wayfold.scratch import materialize
+from wayfold.session import session_settings
+from wayfold.sources import files
+
+_STORED_POINT_BYTES = 20
+_SHUFFLED_ROW_BYTES = 32
+_FILES_MEASURED = 64
+
+
+def stored_points(points: DataFrame) -> int:
+    """About how many points the files behind ``points`` hold, by their size. It runs no job and decides no result."""
+    paths = sorted(points.inputFiles())
+    measured = paths[:: len(paths) // _FILES_MEASURED + 1]
+    size = sum(files.size(points.sparkSession, unquote(path)) for path in measured)
+    return size * len(paths) // max(len(measured), 1) // _STORED_POINT_BYTES
+
+
+def shuffles_sized_for(points: DataFrame) -> AbstractContextManager:
+    """Give the jobs inside the ``with`` block shuffle partitions of a fixed size, however many ``points`` are stored.
+
+    Unlike an explicit repartitioning, this keeps partial aggregates and the splitting of hot keys.
+    """
+    spark, partitions = points.sparkSession, "spark.sql.shuffle.partitions"
+    task_rows = settings.task_rows(spark)
+    sized = {
+        partitions: max(math.ceil(stored_points(points) / task_rows), int(spark.conf.get(partitions))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_rows * _SHUFFLED_ROW_BYTES,
+    }
+    return session_settings(spark, sized)
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BLOCK_BITS = "spark.wayfold.blockBits"
 BROADCAST_BYTES = "spark.wayfold.broadcastBytes"
+TASK_ROWS = "spark.wayfold.taskRows"
 JDBC_URL = "spark.wayfold.jdbcUrl"
 JDBC_CONNECTIONS = "spark.wayfold.jdbcConnections"
 
@@ -18,6 +19,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many points one task sorts or groups. More points get more tasks, not larger ones."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def jdbc_url(spark: SparkSession) -> str | None:
     """The database that SQL tables are published to. Without one they go to Spark's catalog."""
     return spark.conf.get(JDBC_URL, None)

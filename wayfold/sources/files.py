@@ -57,7 +57,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of the files directly in ``folder``."""
+    """The bytes of the files directly in ``folder``, or of that one file."""
     file_system, target = _locate(spark, folder)
     return sum(status.getLen() for status in file_system.listStatus(target) if status.isFile())
 
