@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame, track
 from tests.compare import assert_same_rows
+from tests.executions import rows_shuffled
 from wayfold.analytics import rides
 from wayfold.operators.blocks import in_blocks
 
@@ -48,6 +49,26 @@ def test_trips_that_only_start_together_are_never_paired(spark, trips):
     assert_same_rows(possible, [(f"{trip}", f"{trip ^ 1}") for trip in range(trips)])
 
 
+def test_trips_that_merely_cross_do_not_shuffle_their_points_for_each_other(spark, as_if_large):
+    # On a grid, every northbound trip meets every eastbound one exactly once.
+    rows, streets = [], range(40)
+    for street in streets:
+        rows += track(f"north {street}", [(60 * (n + street), 40 + n / 100, 30 + street / 100) for n in streets])
+        rows += track(f"east {street}", [(60 * (n + street), 40 + street / 100, 30 + n / 100) for n in streets])
+    with rows_shuffled(spark) as shuffled:
+        assert rides.shared_rides(frame(spark, rows)).collect() == []
+    assert len(rows) < sum(shuffled) < len(rows) * len(streets) / 3
+
+
+def test_points_at_a_busy_spot_count_towards_a_shared_ride(spark, as_if_large):
+    rows = []
+    for trip in range(100):
+        latitudes = [1] * 4 + [2 + trip // 2 / 10] + [20 + trip / 10] * 5
+        rows += track(f"{trip:02}", [(60 * n, latitude, 1) for n, latitude in enumerate(latitudes)])
+    expected = [(f"{trip:02}", f"{trip + 1:02}", 5, 10, 5, 10) for trip in range(0, 100, 2)]
+    assert_same_rows(rides.shared_rides(frame(spark, rows)), expected)
+
+
 def test_the_pairs_of_many_copies_are_made_in_several_tasks(spark):
     rows = [point for copy in range(1000) for point in track(f"{copy}", [(n, 1, 1) for n in range(5)])]
     tasks = rides.shared_rides(frame(spark, rows)).groupBy(F.spark_partition_id())

@@ -12,11 +12,15 @@ from wayfold.functions.geodesy import chord_km, sphere_vector, squared_chord
 from wayfold.functions.grid import cube_of, with_cubes_in_reach
 from wayfold.operators.blocks import BLOCK_KEY, POINT_KEY, distinct_blocks, with_trip_values, without_blocks
 from wayfold.operators.frames import stack, with_prefix
-from wayfold.operators.sizing import splittable
+from wayfold.operators.sizing import broadcast_if_small, shuffles_sized_for, splittable
 from wayfold.scratch import materialize
 
-_AXES = ("x", "y", "z")
 _BOX = ["cube", "slot"]
+# A box is this many reaches long on each of its four axes, so that a point looks into fewer than two on average.
+_REACHES_PER_BOX = 12
+# A busy spot is a box with more than a few visits, and this many times those of a trip's ordinary boxes.
+_FEW_VISITS = 64
+_TIMES_ORDINARY = 4
 _COPIES_PER_SALT = 64
 
 
@@ -30,21 +34,20 @@ def shared_rides(
     """
     timed = points.where(F.col("time").isNotNull()).select(*POINT_KEY, "time", "latitude", "longitude")
     content = fingerprint("time", "latitude", "longitude").alias("fingerprint")
-    trips = materialize(
-        group_copies(materialize(distinct_blocks(timed).groupBy("trip").agg(content)))
-        .select("trip", "kept_trip", "copies", F.col("fingerprint.rows").alias("points"))
-    )
     is_compared = (F.col("trip") == F.col("kept_trip")) & (F.col("points") >= min_points)
-    compared = distinct_blocks(with_trip_values(timed, trips.where(is_compared).select("trip")))
     reach = _Reach(max_seconds, max_km)
-    visits = materialize(reach.visits(compared))
-
-    matched = F.col("matched")
-    close = (
-        _matched_points(visits, _possible_pairs(visits, reach, min_points, min_share), trips, reach)
-        .join(trips, "trip")
-        .where((matched >= min_points) & (matched >= min_share * F.col("points")))
-    )
+    with shuffles_sized_for(points):
+        trips = materialize(
+            group_copies(materialize(distinct_blocks(timed).groupBy("trip").agg(content)))
+            .select("trip", "kept_trip", "copies", F.col("fingerprint.rows").alias("points"))
+        )
+        compared = distinct_blocks(with_trip_values(timed, trips.where(is_compared).select("trip")))
+        visits = materialize(reach.visits(compared))
+        close = materialize(
+            _matched_points(visits, _possible_pairs(visits, reach, min_points, min_share), trips, reach)
+            .join(trips, "trip")
+            .where(_is_enough(F.col("matched"), min_points, min_share))
+        )
     side = F.struct("kept_trip", "matched", "points", "copies")
     mutual = (
         close.groupBy(F.least("trip", "other_trip"), F.greatest("trip", "other_trip"))
@@ -58,7 +61,7 @@ def shared_rides(
 
 @dataclass(frozen=True)
 class _Reach:
-    """How close two points must be to meet. Space and time are cut into boxes three times that size."""
+    """How close two points must be to meet. Space and time are cut into boxes several times that size."""
 
     seconds: int
     km: float
@@ -66,18 +69,19 @@ class _Reach:
     def visits(self, points: DataFrame) -> DataFrame:
         """The ``fixes`` of each block in each box, so that a point meets one row per passing block."""
         vector = sphere_vector(F.col("latitude"), F.col("longitude"))
-        fix = F.struct("step", "time", *(axis.alias(name) for axis, name in zip(vector, _AXES)))
-        box = {"cube": cube_of(vector, self._side_km), "slot": self._slot(F.col("time"))}
-        return without_blocks(points.withColumns(box).groupBy(*BLOCK_KEY, *box).agg(F.collect_list(fix).alias("fixes")))
+        micros = clock.micros_between(clock.clock_time("1970-01-01"), F.col("time"))
+        fixes = F.collect_list(F.struct("step", "micros", "latitude", "longitude")).alias("fixes")
+        box = {"cube": cube_of(vector, self._side_km), "slot": self._slot(F.col("micros"))}
+        return without_blocks(points.withColumn("micros", micros).withColumns(box).groupBy(*BLOCK_KEY, *box).agg(fixes))
 
     def meetings(self, seekers: DataFrame, visits: DataFrame, *keys: str) -> DataFrame:
-        """A row for each ``fix`` of ``seekers`` and each visit by an ``other_trip`` that it meets."""
-        time, vector, chord = F.col("fix.time"), tuple(F.col("fix")[axis] for axis in _AXES), chord_km(self.km)
-        earliest, latest = clock.add_seconds(time, -self.seconds), clock.add_seconds(time, self.seconds)
+        """How many fixes of each ``trip`` of ``seekers`` are ``matched`` by the visits of an ``other_trip``."""
+        fix, chord, micros = F.col("fix"), chord_km(self.km), round(self.seconds * 1_000_000)
+        vector, earliest, latest = sphere_vector(fix.latitude, fix.longitude), fix.micros - micros, fix.micros + micros
 
         def meets(other: Column) -> Column:
-            is_near = squared_chord(vector, tuple(other[axis] for axis in _AXES)) <= chord**2
-            return other.time.between(earliest, latest) & is_near
+            is_near = squared_chord(vector, sphere_vector(other.latitude, other.longitude)) <= chord**2
+            return other.micros.between(earliest, latest) & is_near
 
         return (
             seekers.select("trip", "segment", *keys, F.explode("fixes").alias("fix"))
@@ -85,32 +89,45 @@ class _Reach:
             .withColumn("slot", F.explode(F.sequence(self._slot(earliest), self._slot(latest))))
             .join(visits.select(*_BOX, F.col("trip").alias("other_trip"), "fixes"), [*_BOX, *keys])
             .where((F.col("trip") != F.col("other_trip")) & F.exists("fixes", meets))
+            .groupBy("trip", "other_trip")
+            .agg(F.count_distinct("segment", "fix.step").alias("matched"))
         )
 
     @property
     def _side_km(self) -> float:
-        return max(3 * self.km, 0.001)
+        return max(_REACHES_PER_BOX * self.km, 0.001)
+
+    def _slot(self, micros: Column) -> Column:
+        return F.floor(micros / (max(_REACHES_PER_BOX * self.seconds, 1) * 1_000_000))
 
-    def _slot(self, time: Column) -> Column:
-        return clock.time_slot(time, max(3 * self.seconds, 1))
+
+def _is_enough(fixes: Column, min_points: int, min_share: float) -> Column:
+    return (fixes >= min_points) & (fixes >= min_share * F.col("points"))
 
 
 def _possible_pairs(visits: DataFrame, reach: _Reach, min_points: int, min_share: float) -> DataFrame:
-    """The trips that each ``trip`` meets on the least crowded part of its way.
+    """The trips that each ``trip`` would meet often enough if they also met at all of its busy spots.
 
-    That part has one point more than a partner may miss, so every partner is among them. Trips that only
-    cross at a busy spot are not.
+    Those spots hold fewer points than a partner needs, so every partner is met elsewhere too. Trips that
+    only cross at a busy spot are never paired, and those that cross elsewhere fall short of the count.
     """
-    crowds = visits.groupBy(*_BOX).agg(F.count("*").alias("crowd"))
-    rated = materialize(visits.join(splittable(crowds), _BOX))
-    trip, fixes = Window.partitionBy("trip"), F.col("fixes")
-    levels = rated.groupBy("trip", "crowd").agg(F.sum(F.size("fixes")).alias("fixes"))
-    levels = levels.withColumns(
-        {"as_crowded": F.sum(fixes).over(trip.orderBy(F.desc("crowd"))), "points": F.sum(fixes).over(trip)}
+    trip, crowd, fixes, limit = Window.partitionBy("trip"), F.col("crowd"), F.col("fixes"), F.col("limit")
+    crowds = materialize(visits.groupBy(*_BOX).agg(F.count("*").alias("crowd")).where(crowd > _FEW_VISITS))
+    rated = visits.join(broadcast_if_small(crowds), _BOX, "left").fillna(0, ["crowd"])
+    ordinary = F.max(F.when(_is_enough(F.col("as_crowded"), min_points, min_share), crowd)).over(trip)
+    limits = materialize(
+        rated.groupBy("trip", "crowd")
+        .agg(F.sum(F.size("fixes")).alias("fixes"))
+        .withColumn("as_crowded", F.sum(fixes).over(trip.orderBy(F.desc("crowd"))))
+        .withColumn("points", F.sum(fixes).over(trip))
+        .withColumn("limit", _TIMES_ORDINARY * ordinary)
+        .groupBy("trip", "points", "limit")
+        .agg(F.sum(F.when(crowd > limit, fixes).otherwise(0)).alias("at_busy_spots"))
     )
-    needed = levels.where(F.col("as_crowded") >= F.greatest(min_share * F.col("points"), F.lit(min_points)))
-    quiet = rated.join(splittable(needed.select("trip", "crowd")), ["trip", "crowd"], "left_semi")
-    return reach.meetings(quiet, visits).select("trip", "other_trip").distinct()
+    exceeded = limits.where(F.col("at_busy_spots") > 0).select("trip", "limit")
+    quiet = rated.join(broadcast_if_small(exceeded), "trip", "left").where(limit.isNull() | (crowd <= limit))
+    may_suffice = _is_enough(F.col("matched") + F.col("at_busy_spots"), min_points, min_share)
+    return reach.meetings(quiet, visits).join(limits, "trip").where(may_suffice).select("trip", "other_trip")
 
 
 def _matched_points(visits: DataFrame, possible: DataFrame, trips: DataFrame, reach: _Reach) -> DataFrame:
@@ -119,20 +136,22 @@ def _matched_points(visits: DataFrame, possible: DataFrame, trips: DataFrame, re
     Only the times of the shorter trip are looked at, so a long one isn't read once for each partner.
     """
     sized = F.struct("points", "trip")
-    mutual = (
+    mutual = materialize(
         possible.join(trips, "trip")
         .groupBy(F.least("trip", "other_trip"), F.greatest("trip", "other_trip"))
         .agg(F.min(sized).trip.alias("trip"), F.max(sized).trip.alias("other_trip"))
         .where(F.col("trip") != F.col("other_trip"))
+        .select("trip", "other_trip")
     )
+    paired = materialize(mutual.select(F.explode(F.array("trip", "other_trip")).alias("trip")).distinct())
+    visits = materialize(visits.join(broadcast_if_small(paired), "trip", "left_semi"))
     together = (
         mutual.join(splittable(visits.select("trip", "slot").distinct()), "trip")
         .withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
         .select("slot", F.stack(F.lit(2), "trip", "other_trip", "other_trip", "trip").alias("trip", "other_trip"))
         .distinct()
     )
-    met = reach.meetings(visits.join(together, ["trip", "slot"]), visits, "other_trip")
-    return met.groupBy("trip", "other_trip").agg(F.count_distinct("segment", "fix.step").alias("matched"))
+    return reach.meetings(visits.join(together, ["trip", "slot"]), visits, "other_trip")
 
 
 def _name_pairs(pairs: DataFrame, trips: DataFrame) -> DataFrame:
