@@ -61,3 +61,18 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
         shuffles = (it for it in _items(record.planGraph(run.executionId()).allNodes()) if it.name() == "Exchange")
         counters = (it for node in shuffles for it in _items(node.metrics()) if it.name() == "shuffle records written")
         rows += [int(values.get(counter.accumulatorId(), "0").replace(",", "")) for counter in counters]
+
+
+@contextmanager
+def rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the shuffled rows that each task of this thread's jobs read."""
+    rows, context, tag = [], spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    yield rows
+    context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    record = context._jsc.sc().statusStore()
+    for job in context._jsc.sc().statusTracker().getJobIdsForTag(tag):
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            metrics = (task.taskMetrics() for task in _items(record.taskList(stage, 0, 10_000)))
+            rows += [it.get().shuffleReadMetrics().recordsRead() for it in metrics if it.isDefined()]

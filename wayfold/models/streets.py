@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.geodesy import KM_PER_DEGREE, wrap_longitude
-from wayfold.functions.grid import CELL, cell_columns, cell_from_id, cell_id
+from wayfold.functions.grid import CELL, cell_columns, cell_from_id, cell_id, tile_of
 from wayfold.functions.numbers import speed_kmh
 from wayfold.models import centre_lines
+from wayfold.operators.blocks import BLOCK_KEY
 from wayfold.operators.frames import stack
 from wayfold.operators.graphs import connected_cells
+from wayfold.operators.sizing import broadcast_if_small, shuffles_sized_for, spread, stored_points
 from wayfold.operators.trips import with_legs
 from wayfold.scratch import materialize
 
 CELLS_PER_DEGREE = 4000
 
+_VISIT_TILE_BITS = 8
+
 
 class StreetRules(NamedTuple):
     """The thresholds of learning and matching.
@@ -64,14 +68,17 @@ def street_traffic(points: DataFrame, rules: StreetRules = StreetRules()) -> Dat
     One more row, whose ``street_id`` is null, holds the travel that matches no street. So the km add up
     to the length of all plausible legs.
     """
-    visits = materialize(cell_visits(points, rules))
-    network = learn_streets(visits, rules)
-    usage = match_trips(visits, network, rules).groupBy("street_id")
-    totals = usage.agg(
-        F.count("*").alias("trips"),
-        F.sum("km").alias("travelled_km"),
-        speed_kmh(F.sum("timed_km"), F.sum("seconds")).alias("speed"),
-    )
+    with shuffles_sized_for(points):
+        visits = materialize(cell_visits(points, rules))
+        network = learn_streets(visits, rules)
+        usage = match_trips(visits, network, rules).groupBy("street_id")
+        totals = materialize(
+            usage.agg(
+                F.count("*").alias("trips"),
+                F.sum("km").alias("travelled_km"),
+                speed_kmh(F.sum("timed_km"), F.sum("seconds")).alias("speed"),
+            )
+        )
     return network.streets.join(totals, "street_id", "full").fillna(0, ["trips", "travelled_km"])
 
 
@@ -87,19 +94,27 @@ def cell_visits(points: DataFrame, rules: StreetRules = StreetRules()) -> DataFr
     def between(name: str, wrap=lambda degrees: degrees) -> Column:
         return wrap(F.col(f"previous_{name}") + wrap(F.col(name) - F.col(f"previous_{name}")) * along)
 
-    return (
+    per_block = (
         drawn.withColumn("pieces", F.floor(F.col("leg_km") / half_cell_km) + 1)
         .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
         .withColumns({"latitude": between("latitude"), "longitude": between("longitude", wrap_longitude)})
         .withColumns(cell_columns(CELLS_PER_DEGREE))
-        .groupBy("trip", *CELL)
+        .groupBy(*BLOCK_KEY, *CELL)
         .agg(
             F.sum(F.col("leg_km") / pieces).alias("km"),
             F.sum(F.when(has_speed, F.col("leg_km") / pieces)).alias("timed_km"),
             F.sum(F.when(has_speed, F.col("leg_seconds") / pieces)).alias("seconds"),
             (rules.sharp_km / F.greatest(F.min("leg_km"), F.lit(rules.sharp_km))).alias("weight"),
         )
+        .withColumn("tile", tile_of(cell_id(*map(F.col, CELL)), _VISIT_TILE_BITS))
     )
+    # A trip's cells stay together tile by tile, so they compress well and add up per street before a shuffle.
+    tiled = spread(per_block, ["trip", "tile"], stored_points(points))
+    return tiled.groupBy("trip", "tile", *CELL).agg(*_travel_sums(), F.max("weight").alias("weight")).drop("tile")
+
+
+def _travel_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("km", "timed_km", "seconds")]
 
 
 def learn_streets(visits: DataFrame, rules: StreetRules = StreetRules(), tile_cells: int = 256) -> StreetNetwork:
@@ -172,9 +187,11 @@ def match_trips(visits: DataFrame, network: StreetNetwork, rules: StreetRules =
 
     What a trip covers off the streets, or in merely crossing one, is in a row with a null ``street_id``.
     """
-    sums = [F.sum(name).alias(name) for name in ("km", "timed_km", "seconds")]
-    lengths = network.cells.join(network.streets.select("street_id", "length_km"), "street_id")
-    touched = visits.join(lengths, list(CELL), "left").groupBy("trip", "street_id", "length_km").agg(*sums)
+    sums, cell = _travel_sums(), cell_id(*map(F.col, CELL))
+    cells = broadcast_if_small(materialize(network.cells.select(cell.alias("cell"), "street_id")))
+    lengths = broadcast_if_small(network.streets.select("street_id", "length_km"))
+    placed = visits.withColumn("cell", cell).join(cells, "cell", "left")
+    touched = placed.groupBy("trip", "street_id").agg(*sums).join(lengths, "street_id", "left")
     is_used = F.col("km") >= F.least(F.col("length_km") / 2, F.lit(rules.used_km))
     moving = touched.where(F.col("km") > 0)
     return moving.groupBy("trip", F.when(is_used, F.col("street_id")).alias("street_id")).agg(*sums)

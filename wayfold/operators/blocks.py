@@ -33,7 +33,7 @@ from wayfold.operators.reducers import (
     last_value,
     total,
 )
-from wayfold.operators.sizing import fits_broadcast, splittable
+from wayfold.operators.sizing import fits_broadcast, splittable, spread
 from wayfold.scratch import materialize
 
 Scope = Literal["trip", "segment"]
@@ -162,20 +162,20 @@ def concatenate(
 
 def with_previous(points: DataFrame, columns: Sequence[str], within: Scope = "trip") -> DataFrame:
     """Each point once, with ``previous_<column>`` from the point before it in its trip or segment."""
-    points, (closing,) = _summarise_blocks(points, columns, _PREVIOUS)
-    seeded = _union(points, _carried(closing, _LEVELS[within], columns, _PREVIOUS))
+    points, count, (closing,) = _summarise_blocks(points, columns, _PREVIOUS)
+    seeded = spread(_union(points, _carried(closing, _LEVELS[within], columns, _PREVIOUS)), BLOCK_KEY, count)
     window = _BLOCK.window()
     return _first_copies(seeded, window, {f"previous_{name}": F.lag(name).over(window) for name in columns})
 
 
 def with_neighbours(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each point once, with ``previous_<column>`` and ``next_<column>`` from either side of it."""
-    points, (closing, opening) = _summarise_blocks(points, columns, _PREVIOUS, _NEXT)
+    points, count, (closing, opening) = _summarise_blocks(points, columns, _PREVIOUS, _NEXT)
     heads = _carried(closing, _LEVELS["trip"], columns, _PREVIOUS)
     tails = _carried(opening, _LEVELS["trip"], columns, _NEXT, backwards=True).withColumn("_tail", F.lit(True))
     window = Window.partitionBy(*BLOCK_KEY).orderBy("_tail", "step")
     return (
-        _union(_union(points, heads), tails)
+        spread(_union(_union(points, heads), tails), BLOCK_KEY, count)
         .withColumn("_copy", F.lag("step").over(window) == F.col("step"))
         .where(~F.col("_copy").eqNullSafe(True))
         .withColumns(
@@ -189,8 +189,8 @@ def with_neighbours(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def forward_fill(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each point once, with nulls in ``columns`` replaced by the trip's nearest earlier value."""
-    points, (known,) = _summarise_blocks(points, columns, _LAST_KNOWN)
-    seeded = _union(points, _carried(known, _LEVELS["trip"], columns, _LAST_KNOWN))
+    points, count, (known,) = _summarise_blocks(points, columns, _LAST_KNOWN)
+    seeded = spread(_union(points, _carried(known, _LEVELS["trip"], columns, _LAST_KNOWN)), BLOCK_KEY, count)
     window = _BLOCK.window()
     return _first_copies(seeded, window, {name: F.last(name, True).over(_so_far(window)) for name in columns})
 
@@ -339,8 +339,10 @@ def _join_blocks(points: DataFrame, per_block: DataFrame, broadcast: bool) -> Da
     return points.join(hinted, list(BLOCK_KEY)).select(*points.columns, *added)
 
 
-def _summarise_blocks(points: DataFrame, columns: Sequence[str], *carries: _Carry) -> tuple[DataFrame, list[DataFrame]]:
-    """The points without floods, and for each carry what leaves every block, from one pass that is kept."""
+def _summarise_blocks(
+    points: DataFrame, columns: Sequence[str], *carries: _Carry
+) -> tuple[DataFrame, int, list[DataFrame]]:
+    """The points without floods, the rows read, and for each carry what leaves every block, from one kept pass."""
     points = in_blocks(points)
     leaving = {
         f"_carry_{number}": F.struct(*(carry.summarise(F.col(name), F.col("step")).alias(name) for name in columns))
@@ -348,9 +350,10 @@ def _summarise_blocks(points: DataFrame, columns: Sequence[str], *carries: _Carr
     }
     parts = (value.alias(name) for name, value in leaving.items())
     summaries = materialize(points.groupBy(*BLOCK_KEY).agg(F.count("*").alias("_rows"), *parts))
-    is_flooded = not summaries.where(F.col("_rows") > 2 << settings.block_bits(points.sparkSession)).isEmpty()
+    count, fullest = summaries.agg(F.sum("_rows"), F.max("_rows")).first()
+    is_flooded = (fullest or 0) > 2 << settings.block_bits(points.sparkSession)
     per_carry = [summaries.select(*BLOCK_KEY, f"{name}.*") for name in leaving]
-    return distinct_points(points) if is_flooded else points, per_carry
+    return distinct_points(points) if is_flooded else points, count or 0, per_carry
 
 
 def _seeds(

@@ -27,6 +27,13 @@ def stored_points(points: DataFrame) -> int:
     return size * len(paths) // max(len(measured), 1) // _STORED_POINT_BYTES
 
 
+def spread(rows: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
+    """Partition ``rows`` by ``keys`` into enough tasks for so many ``points``. A few tasks' worth is left to Spark."""
+    spark = rows.sparkSession
+    tasks = math.ceil(points / settings.task_rows(spark))
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def shuffles_sized_for(points: DataFrame) -> AbstractContextManager:
     """Give the jobs inside the ``with`` block shuffle partitions of a fixed size, however many ``points`` are stored.
 
