@@ -33,3 +33,7 @@ def assert_runs_in_small_tasks(spark, folder: str, name: str) -> None:
 
 def test_streets_are_learned_in_small_tasks(spark, folder):
     assert_runs_in_small_tasks(spark, folder, "infer_street_network")
+
+
+def test_city_visits_are_found_in_small_tasks(spark, folder):
+    assert_runs_in_small_tasks(spark, folder, "city_visits")

@@ -33,7 +33,7 @@ from wayfold.operators.reducers import (
     last_value,
     total,
 )
-from wayfold.operators.sizing import fits_broadcast, splittable, spread
+from wayfold.operators.sizing import fits_broadcast, splittable, spread, stored_points
 from wayfold.scratch import materialize
 
 Scope = Literal["trip", "segment"]
@@ -115,7 +115,7 @@ def without_floods(points: DataFrame) -> DataFrame:
 
 def distinct_blocks(points: DataFrame) -> DataFrame:
     """Each point once, partitioned by block."""
-    return _first_copies(in_blocks(points), _BLOCK.window(), {})
+    return _first_copies(_by_block(points), _BLOCK.window(), {})
 
 
 def map_blocks(
@@ -126,7 +126,7 @@ def map_blocks(
     Besides the points it gets the row numbers at which the blocks start, and after them the row count.
     """
     window = _BLOCK.window()
-    marked = _first_copies(in_blocks(points), window, {"_opens": F.lag("step").over(window).isNull()})
+    marked = _first_copies(_by_block(points), window, {"_opens": F.lag("step").over(window).isNull()})
 
     def in_whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
@@ -213,7 +213,7 @@ def with_sequence(points: DataFrame) -> DataFrame:
     window = _BLOCK.window()
     # Every block's seed takes the first rank, and copies of a point share theirs.
     seq = F.coalesce(F.max("seq").over(_so_far(window)), F.lit(0)) + F.dense_rank().over(window) - 2
-    return _first_copies(seeded, window, {"seq": seq})
+    return _first_copies(spread(seeded, BLOCK_KEY, stored_points(points)), window, {"seq": seq})
 
 
 def with_trip_values(points: DataFrame, trips: DataFrame) -> DataFrame:
@@ -331,6 +331,11 @@ def collapse_runs(
     return runs.where(F.col("points") > 1) if skip_single_points else runs
 
 
+def _by_block(points: DataFrame) -> DataFrame:
+    """``in_blocks``, in as many partitions as the stored points need. An earlier step's partitioning is kept."""
+    return points if "_block" in points.columns else spread(in_blocks(points), BLOCK_KEY, stored_points(points))
+
+
 def _join_blocks(points: DataFrame, per_block: DataFrame, broadcast: bool) -> DataFrame:
     points = in_blocks(points)
     added = [name for name in per_block.columns if name not in BLOCK_KEY]
