@@ -22,6 +22,7 @@ from wayfold.sources import files, gpx
 _LISTING = "file_path string, length bigint"
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_BYTES_PER_BATCH = 1 << 20
 _TASK_BYTES = 64 << 20
 _OPENING_BYTES = 16 << 10
 
@@ -124,7 +125,12 @@ def _read_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         except FileNotFoundError:
             return b""
 
-    for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            paths = batch["file_path"].slice(start, _FILES_PER_BATCH)
-            yield pa.record_batch({"file_path": paths, "content": list(map(content, paths.to_pylist()))})
+    paths, contents = [], []
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        paths.append(path)
+        contents.append(content(path))
+        if len(paths) == _FILES_PER_BATCH or sum(map(len, contents)) >= _BYTES_PER_BATCH:
+            yield pa.record_batch({"file_path": paths, "content": contents})
+            paths, contents = [], []
+    if paths:
+        yield pa.record_batch({"file_path": paths, "content": contents})
