@@ -37,3 +37,7 @@ def test_streets_are_learned_in_small_tasks(spark, folder):
 
 def test_city_visits_are_found_in_small_tasks(spark, folder):
     assert_runs_in_small_tasks(spark, folder, "city_visits")
+
+
+def test_the_point_table_is_built_in_small_tasks(spark, folder):
+    assert_runs_in_small_tasks(spark, folder, "point_features")

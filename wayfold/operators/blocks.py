@@ -263,7 +263,7 @@ def fold_trips(
     window = _BLOCK.window()
     linking = {f"previous_{name}": carry.from_earlier(name, window) for name in linked}
     pieces = (
-        _first_copies(in_blocks(points), window, linking)
+        _first_copies(_by_block(points), window, linking)
         .withColumns(leg_values)
         .withColumns(
             {name: measure.value for name, measure in measures.items()}
@@ -337,7 +337,7 @@ def _by_block(points: DataFrame) -> DataFrame:
 
 
 def _join_blocks(points: DataFrame, per_block: DataFrame, broadcast: bool) -> DataFrame:
-    points = in_blocks(points)
+    points = in_blocks(points) if broadcast else _by_block(points)
     added = [name for name in per_block.columns if name not in BLOCK_KEY]
     # Spark overestimates a derived table, and would rather broadcast the points if their files are small.
     hinted = per_block.hint("broadcast" if broadcast else "merge")
