@@ -38,7 +38,8 @@ def ingest(workspace: Workspace, recordings: TrackFolder, strict: bool = False)
 
     With ``strict``, a rejected file raises ``RejectedFileError`` before the layer is touched.
     """
-    parsed = store(gpx.parse_documents(recordings.read()).drop("file_text"), "parsed")
+    with gpx.small_batches(recordings.spark):
+        parsed = store(gpx.parse_documents(recordings.read()).drop("file_text"), "parsed")
     rejected = parsed.where(F.col("status") != gpx.OK)
     workspace.rejected.replace(rejected.select("file_path", F.col("status").alias("reason")))
     if strict and (first := workspace.rejected.read().orderBy("file_path").first()):

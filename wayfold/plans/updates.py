@@ -25,7 +25,8 @@ def store_recordings(workspace: Workspace, documents: DataFrame, index: AddressS
     again changes nothing.
     """
     deleted = F.col("file_text").isNull().alias("deleted")
-    parsed = materialize(gpx.parse_documents(documents).select("file_path", deleted, "status", "segments"))
+    with gpx.small_batches(documents.sparkSession):
+        parsed = materialize(gpx.parse_documents(documents).select("file_path", deleted, "status", "segments"))
     points = gpx.document_points(parsed)
     summaries = materialize(summarise_trips(points, index))
 

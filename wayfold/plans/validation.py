@@ -25,15 +25,16 @@ def validate_files(documents: DataFrame, quarantine: str, selection: Selection =
     points = F.flatten("segments")
     untimed = F.filter(points, lambda point: point.time.isNull())
     faulty = ~F.col("status").isin(gpx.OK, SKIPPED)
-    checked = materialize(
-        parsed.withColumn("status", F.when(selected, F.col("status")).otherwise(SKIPPED)).select(
-            "file_path",
-            "status",
-            F.octet_length("file_text").cast("long").alias("size_bytes"),
-            F.array_size(points).cast("long").alias("points"),
-            F.array_size(untimed).cast("long").alias("untimed_points"),
-            F.when(faulty, F.col("file_text")).alias("file_text"),
+    with gpx.small_batches(documents.sparkSession):
+        checked = materialize(
+            parsed.withColumn("status", F.when(selected, F.col("status")).otherwise(SKIPPED)).select(
+                "file_path",
+                "status",
+                F.octet_length("file_text").cast("long").alias("size_bytes"),
+                F.array_size(points).cast("long").alias("points"),
+                F.array_size(untimed).cast("long").alias("untimed_points"),
+                F.when(faulty, F.col("file_text")).alias("file_text"),
+            )
         )
-    )
     save_layer(checked.where(faulty).select("file_path", "status", "file_text").hint("rebalance"), quarantine)
     return checked.drop("file_text")

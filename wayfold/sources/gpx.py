@@ -3,21 +3,25 @@
 Only the first track of a document is read. Waypoints, routes, metadata and extensions are ignored.
 """
 
+from contextlib import AbstractContextManager
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import read_time
 from wayfold.functions.geodesy import is_position
 from wayfold.functions.numbers import read_number
 from wayfold.operators.frames import with_costly_column
+from wayfold.session import session_settings
 
 OK = "ok"
 MALFORMED = "malformed"
 
+_BYTES_PER_BATCH = 1 << 20
+
 _POINT = "struct<_lat: string, _lon: string, ele: string, time: string>"
 _GPX = f"struct<trk: array<struct<trkseg: array<struct<trkpt: array<{_POINT}>>>>>>"
 # ``_VALUE`` and ``xs_any`` catch any text and any other element beside the root.
@@ -33,6 +37,14 @@ _DECLARATION = (
 _PLAIN_START = rf"\A\x{{FEFF}}?(?:{_DECLARATION})?{_SPACE}*(?=<gpx[\s>])"
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the actions inside the ``with`` block pass documents to Python about a megabyte at a time.
+
+    Spark would pass thousands at once, and a Python worker keeps several times the memory of its largest batch.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BYTES_PER_BATCH})
+
+
 def parse_documents(documents: DataFrame, text: str = "file_text") -> DataFrame:
     """Add each document's ``status`` and, if that is ``'ok'``, its ``segments``: arrays of points.
 
@@ -98,7 +110,8 @@ def _enveloped(text: Column) -> Column:
 
 
 def _bare_roots(documents: pa.Array) -> pa.Array:
-    return pa.array([text and _bare_root(text) for text in documents.to_pylist()], pa.string())
+    texts = (document.as_py() for document in documents)
+    return pa.array([text and _bare_root(text) for text in texts], pa.string())
 
 
 def _bare_root(document: str) -> str:
